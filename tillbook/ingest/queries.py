@@ -13,7 +13,7 @@ from tillbook.ingest.loader import STANDARD_CSV, RawLoader, load_landing
 from tillbook.model import CATALOGUE, CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity
 from tillbook.operators.checks import row_counts
 from tillbook.operators.relational import union_all
-from tillbook.sources.archive import read_archive, restore_files, with_archived_names
+from tillbook.sources.archive import csv_lines, json_lines, restore_files, with_archived_names
 from tillbook.sources.deliveries import read_deliveries
 from tillbook.sources.formats import CsvFormat, JsonLinesFormat, LineFormat
 from tillbook.warehouse import Warehouse
@@ -21,10 +21,6 @@ from tillbook.warehouse import Warehouse
 ORDERS_VIEW = "orders_view"
 
 
-def csv_lines(spark: SparkSession, data_dir: str, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    return read_archive(spark, f"{data_dir}/csv_lines.parquet", entities)
-
-
 def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed CSV files into the six raw tables, and count stored rows, rejected lines and nulls."""
 
@@ -69,10 +65,8 @@ def load_named_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jsonl_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON-lines catalogue exports into three typed tables, and list their records together."""
-    lines = read_archive(spark, f"{data_dir}/json_lines.parquet", CATALOGUE)
-    products, categories, departments = (
-        loader.table.read() for loader in _load(lines, CATALOGUE, JsonLinesFormat())
-    )
+    loaders = _load(json_lines(spark, data_dir), CATALOGUE, JsonLinesFormat())
+    products, categories, departments = (loader.table.read() for loader in loaders)
     records = [
         products.selectExpr(
             "file_name",

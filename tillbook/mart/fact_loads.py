@@ -64,10 +64,10 @@ def load_fact(
 
     Lines that arrive later than that mark are lost, unless ``lookback_days`` reprocesses the days before
     it. Reprocessing needs a key to merge on, so it sends lines without an id to the quarantine.
-    Repeating the last run does nothing and returns None.
+    A run that is not later than the last one does nothing and returns None.
     """
     fact, run = warehouse.fact, run_label(run_time)
-    if fact.contents().notes.get("last_run") == run:
+    if fact.contents().notes.get("last_run", "") >= run:
         return None
     if lookback_days is not None:
         items = _quarantine_unkeyed_lines(warehouse, items, orders, "lookback")

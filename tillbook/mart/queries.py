@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.times import utc_now
 from tillbook.ingest.loader import RawLoader, load_landing, loaded_deliveries
-from tillbook.ingest.queries import csv_lines
 from tillbook.mart import fact_loads
 from tillbook.mart.refresh import TEST_REPORTS, rebuild_staging, refresh
 from tillbook.mart.repair import drift, repair_keys
@@ -19,7 +18,7 @@ from tillbook.plans.fact import FACT_KEY, order_lines
 from tillbook.plans.staging import staged
 from tillbook.reports.sales import sales_by
 from tillbook.session import in_parallel, local_rows
-from tillbook.sources.archive import restore_files
+from tillbook.sources.archive import csv_lines, restore_files
 from tillbook.sources.deliveries import read_deliveries
 from tillbook.warehouse import Warehouse
 

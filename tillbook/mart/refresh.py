@@ -30,8 +30,8 @@ def refresh(
     run_time: datetime,
     tasks: Collection[str] = TASKS,
     lookback_days: int | None = None,
-) -> None:
-    """Bring the warehouse up to what had been delivered by ``run_time``.
+) -> DataFrame | None:
+    """Bring the warehouse up to what had been delivered by ``run_time``. Returns the test report, if tests ran.
 
     The tasks share data only through stored tables, so a scheduler may start each alone. A task that
     fails stops the later ones; to restart, call this again with the same run time. Finished work is
@@ -48,8 +48,7 @@ def refresh(
     if "fact" in tasks:
         items, orders = warehouse.staging(ORDER_ITEMS).read(), warehouse.staging(ORDERS).read()
         load_fact(warehouse, items, orders, warehouse.read_dimensions(), run_time, lookback_days)
-    if "tests" in tasks:
-        run_data_tests(warehouse, run_time)
+    return run_data_tests(warehouse, run_time) if "tests" in tasks else None
 
 
 def rebuild_staging(raw: Deliveries, warehouse: Warehouse) -> None:

@@ -94,6 +94,7 @@ def order_lines(items: DataFrame, orders: DataFrame, dimensions: Dimensions) ->
 
     Repeats on either side multiply. Only the given dimensions are joined, so a report pays for no
     more than it reads. Customers are matched on the headers, which are far fewer than the lines.
+    Columns of ``items`` beyond the staged ones are passed through.
     """
     headers = orders.selectExpr(
         "order_id",

@@ -10,14 +10,14 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.model import Entity
+from tillbook.model import CATALOGUE, ENTITIES, Entity
 from tillbook.operators.relational import aggregate, union_all
 from tillbook.session import in_parallel, local_rows, scratch_folder
 from tillbook.sources.folder import Folder
 from tillbook.sources.lines import volume_name
 
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, table_name string, line_text string, landed_at timestamp_ntz"
-LINES_PER_VOLUME = 250_000
+LINES_PER_VOLUME = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,17 @@ class Landing:
         return [name for arrival in self.arrivals(entity) for name in arrival]
 
 
-def read_archive(spark: SparkSession, path: str, entities: Iterable[Entity]) -> DataFrame:
-    """The archived lines of the files meant for the given entities."""
+def csv_lines(spark: SparkSession, data_dir: str, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
+    """The archived lines of the CSV files meant for the given entities."""
+    return _read_archive(spark, f"{data_dir}/csv_lines.parquet", entities)
+
+
+def json_lines(spark: SparkSession, data_dir: str, entities: Iterable[Entity] = CATALOGUE) -> DataFrame:
+    """The archived lines of the JSON-lines files meant for the given entities."""
+    return _read_archive(spark, f"{data_dir}/json_lines.parquet", entities)
+
+
+def _read_archive(spark: SparkSession, path: str, entities: Iterable[Entity]) -> DataFrame:
     lines = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
     return lines.where(F.col("table_name").isin([entity.name for entity in entities]))
 

@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.times import utc_now
 from tillbook.history.snapshot import Snapshot
 from tillbook.ingest.loader import RawLoader
-from tillbook.ingest.queries import csv_lines
 from tillbook.mart.fact_loads import backfill_dimensions
 from tillbook.model import CATEGORIES, ENTITIES, ORDER_CORRECTIONS, ORDER_ITEMS, ORDERS, PRODUCTS, TRANSACTIONS
 from tillbook.plans.fact import latest_headers
 from tillbook.reports.sales import ORDER_MONTH, sales_by
 from tillbook.session import materialize
-from tillbook.sources.archive import restore_files, with_archived_names
+from tillbook.sources.archive import csv_lines, restore_files, with_archived_names
 from tillbook.sources.deliveries import read_deliveries
 from tillbook.sources.lines import volumes_of
 from tillbook.streaming.files import load_new_files
