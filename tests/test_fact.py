@@ -74,7 +74,7 @@ def test_an_empty_fact_takes_everything_after_the_beginning_of_time(warehouse):
     assert values(warehouse.fact.read(), "order_item_id") == [1]
 
 
-def test_an_upsert_rewrites_only_the_months_that_lose_rows(spark, warehouse):
+def test_an_upsert_rewrites_only_the_folders_that_lose_rows(spark, warehouse):
     def rows(*keys_and_months):
         dated = [(key, day(1, month)) for key, month in keys_and_months]
         return local_rows(spark, dated, "id bigint, order_date timestamp_ntz")
@@ -90,6 +90,8 @@ def test_an_upsert_rewrites_only_the_months_that_lose_rows(spark, warehouse):
         [(2, 2), (3, 3), (None, 3), (1, 3), (1, 3), (4, 3), (None, 4)]
     )
     assert table.contents().partitions == ["2024-02", "2024-03", "2024-04"]
+    upsert(table, rows((4, 4)), "id")
+    assert table.read().count() == 7
     assert march.items() < table.contents().folders.items()
 
 

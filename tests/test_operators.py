@@ -1,4 +1,4 @@
-"""Ranks, components and co-occurrence against brute force."""
+"""Ranks, components, co-occurrence and key filters against brute force."""
 
 import random
 from collections import Counter
@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from tests.support import bag, settings_of
+from tillbook.operators import key_filter
 from tillbook.operators.components import connected_components, link_by_shared_values
 from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.ranking import with_quantile_scores
@@ -57,3 +58,16 @@ def test_giant_baskets_count_without_being_expanded(spark):
     two_giants_and_a_twosome = "explode(array(-1L, -2L, id div 2)) AS basket"
     pairs = frequent_pairs(spark.range(items).selectExpr(two_giants_and_a_twosome, "id AS item"), min_shared=3)
     assert bag(pairs, "item_b - item_a", "shared") == {(1, 3): items // 2}
+
+
+@pytest.mark.parametrize("max_masks", [1000, 0])
+def test_key_filters_keep_every_match_with_or_without_a_broadcast(spark, monkeypatch, max_masks):
+    monkeypatch.setattr(key_filter, "MAX_BROADCAST_MASKS", max_masks)
+    wanted_ids = [None, -(2**63), -65, -1, 0, 0, 31, 32, 63, 64, 2**63 - 1]
+    stored_ids = [None, -(2**63), *range(-130, 130), 63, 2**63 - 2, 2**63 - 1]
+    wanted, stored = (local_rows(spark, zip(ids), "id bigint") for ids in (wanted_ids, stored_ids))
+
+    matches = Counter((key,) for key in stored_ids if key is not None and key in wanted_ids)
+    assert bag(key_filter.rows_with_keys(stored, wanted, "id")) == matches
+    assert bag(key_filter.possible_partners(stored, "id", wanted, "id")) >= matches
+    assert key_filter.rows_with_keys(stored, wanted.where("id IS NULL"), "id").isEmpty()

@@ -1,5 +1,7 @@
 """Hashed keys. They need no sequence or lookup, so every run and every task derives the same ones."""
 
+from collections.abc import Iterable
+
 from tillbook.functions.times import timestamp_text
 
 # Stands for a null, which concat_ws would otherwise skip.
@@ -20,3 +22,8 @@ def version_id(key: str) -> str:
 def dimension_key(key: str) -> str:
     """The key by which facts point to a version: its natural key and its start to the millisecond."""
     return surrogate_key(key, timestamp_text("valid_from", fraction_digits=3))
+
+
+def fingerprint(columns: Iterable[str]) -> str:
+    """A 64-bit hash of a row. Each column's nullness is hashed too, since xxhash64 skips nulls."""
+    return f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})"

@@ -1,5 +1,6 @@
 """Strict conversions from text, and the normal form in which text is matched."""
 
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 # How a value of each type may be written. Casts alone also take "1e3", "2.5" as an id, or a zone.
@@ -20,6 +21,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def not_among(text: str, values: Iterable[str]) -> str:
+    """Whether the text is none of the values, compared exactly; null if the text is null."""
+    return f"{text} NOT IN ({', '.join(map(literal, values))})"
+
+
 def from_text(text: str, sql_type: str) -> str:
     """The value that a text field stands for; null if it is empty, malformed or out of range.
 

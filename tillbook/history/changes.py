@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.measures import ratio
 from tillbook.model import CUSTOMERS
 from tillbook.operators.relational import aggregate, look_up
 from tillbook.operators.temporal import as_of, changes_of, current
@@ -110,3 +111,16 @@ def history_difference(old: DataFrame, new: DataFrame, key: str, shown: Sequence
         *(f"coalesce(after, before).{name} AS {name}" for name in shown),
     )
     return versions.where("change_kind IS NOT NULL")
+
+
+def churn(history: DataFrame, key: str) -> DataFrame:
+    """Per run, how many ids were new and how many changed, and the changed share of those known before.
+
+    A share near 1 usually means that the source changed its formatting and not its data.
+    """
+    is_first = f"valid_from = min(valid_from) OVER (PARTITION BY {key})"
+    versions = history.selectExpr("scd_updated_at AS run_ts", f"{is_first} AS is_first")
+    runs = aggregate(versions, ["run_ts"], new_ids="count_if(is_first)", changed_ids="count_if(NOT is_first)")
+    # This window sees one row per run.
+    known = runs.selectExpr("*", "sum(new_ids) OVER (ORDER BY run_ts) AS known_ids")
+    return known.selectExpr("*", f"{ratio('changed_ids', 'known_ids - new_ids')} AS changed_share")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.history import changes
 from tillbook.history.snapshot import Snapshot, rebuild_dimension
-from tillbook.model import CATALOGUE, CATEGORIES, CUSTOMERS, DEPARTMENTS, ORDERS, PRODUCTS, Master
+from tillbook.model import CATALOGUE, CATEGORIES, CUSTOMERS, DEPARTMENTS, MASTERS, ORDERS, PRODUCTS, Master
+from tillbook.operators.relational import union_all
 from tillbook.operators.scd2 import Tracking, changed_attributes
 from tillbook.plans.dimensions import calendar, full_dimensions, full_history, hierarchy_timeline
 from tillbook.sources.deliveries import delivered_at, read_deliveries
@@ -123,6 +124,15 @@ def customer_state_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.state_migration(full_history(read_deliveries(spark, data_dir), CUSTOMERS))
 
 
+def history_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the new and the changed ids of every snapshot and run, to spot an extract that floods history."""
+    raw = read_deliveries(spark, data_dir)
+    return union_all(
+        changes.churn(full_history(raw, master), master.key).selectExpr(f"'{master.snapshot_name}' AS table_name", "*")
+        for master in MASTERS
+    )
+
+
 def _replay_extracts(
     spark: SparkSession, data_dir: str, master: Master, tracking: Tracking | None = None
 ) -> DataFrame:

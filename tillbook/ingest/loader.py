@@ -74,7 +74,9 @@ class RawLoader:
         outcomes = union_all(
             [staged.read().selectExpr("file_name", "reason IS NULL AS typed"), self._named(file_names)]
         )
-        per_file = aggregate(outcomes, ["file_name"], rows_loaded="count_if(typed)", rows_rejected="count_if(NOT typed)")
+        per_file = aggregate(
+            outcomes, ["file_name"], rows_loaded="count_if(typed)", rows_rejected="count_if(NOT typed)"
+        )
         rejected = staged.only(["rejected"]).select(["file_name", "line_text", *FAULT_COLUMNS, "run_ts"])
         self.quarantine.put(load_name, rejected.read())
         recorded = self._ledger.put(load_name, per_file)

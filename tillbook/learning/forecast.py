@@ -42,18 +42,19 @@ def forecast_revenue(fact: DataFrame, cutoff: date, horizon_days: int = 28) -> D
 
 
 def _gapless_history(days: DataFrame) -> DataFrame:
-    """Each department's ``net`` on every day since its first sale, and a ``typical`` net to learn shapes from.
+    """Each department's ``typical`` net on every day since its first sale.
 
-    In the typical net, freak days are pulled in to the department's 2nd and 98th percentile, so that
-    one bulk order does not pass for a trend or for a strong weekday.
+    No day counts as further from the median than twice the 2nd or 98th percentile is, so that one
+    bulk order does not pass for a new level, a trend or a strong weekday.
     """
     starts = aggregate(days.where("day < 0"), ["department_id"], first_day=f"greatest(min(day), -{HISTORY_DAYS})")
+    tamed = "least(greatest(net, 2 * usual[0] - usual[1]), 2 * usual[2] - usual[1])"
     return (
         starts.selectExpr("department_id", "explode(sequence(first_day, -1)) AS day")
         .join(days, ["department_id", "day"], "left")
-        .selectExpr("department_id", "day", "pmod(day, 7) AS weekday", "double(coalesce(net, 0)) AS net")
-        .selectExpr("*", "percentile(net, array(0.02, 0.98)) OVER (PARTITION BY department_id) AS usual")
-        .selectExpr("department_id", "day", "weekday", "net", "least(greatest(net, usual[0]), usual[1]) AS typical")
+        .selectExpr("department_id", "day", "double(coalesce(net, 0)) AS net")
+        .selectExpr("*", "percentile(net, array(0.02, 0.5, 0.98)) OVER (PARTITION BY department_id) AS usual")
+        .selectExpr("department_id", "day", "pmod(day, 7) AS weekday", f"{tamed} AS typical")
     )
 
 
@@ -65,7 +66,7 @@ def _level_and_trend(history: DataFrame) -> DataFrame:
     fits = aggregate(
         history,
         ["department_id"],
-        level=f"avg(net) FILTER (WHERE day >= -{LEVEL_DAYS})",
+        level=f"avg(typical) FILTER (WHERE day >= -{LEVEL_DAYS})",
         level_day=f"avg(day) FILTER (WHERE day >= -{LEVEL_DAYS})",
         scale=f"greatest(avg(abs(typical)), avg(abs(typical)) FILTER (WHERE day >= -{LEVEL_DAYS}))",
         slope="regr_slope(typical, day)",

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.times import run_label, timestamp, utc_now
 from tillbook.model import MASTERS, ORDER_CORRECTIONS, ORDER_ITEMS, ORDERS, Master
+from tillbook.operators.key_filter import possible_partners
 from tillbook.operators.merge import Merge, high_water_mark, past_mark, upsert
-from tillbook.operators.relational import aggregate, in_key_range
+from tillbook.operators.relational import aggregate
 from tillbook.operators.temporal import known_at
 from tillbook.plans.dimensions import Dimensions, build_dimension, full_history
 from tillbook.plans.fact import FACT_KEY, FACT_NAME, corrected_headers, fact_rows, order_lines
@@ -74,7 +75,7 @@ def load_fact(
     mark = high_water_mark(fact, "order_date") if fact.exists() else None
     if mark is not None:
         orders = orders.where(past_mark("order_date", mark, lookback_days))
-        items = in_key_range(items, "order_item_order_id", orders, "order_id")
+        items = possible_partners(items, "order_item_order_id", orders, "order_id")
     merge = upsert(fact, fact_rows(items, orders, dimensions, run_time), FACT_KEY, last_run=run)
     return FactLoad(run_time, mark, merge)
 
@@ -133,6 +134,7 @@ def merge_corrections(
     """
     warehouse.quarantine(ORDER_CORRECTIONS.name).put(run_label(run_time), corrections.where("order_id IS NULL"))
     headers = corrected_headers(corrections)
+    items = possible_partners(items, "order_item_order_id", corrections, "order_id")
     items = _quarantine_unkeyed_lines(warehouse, items, headers, f"corrections-{run_label(run_time)}")
     return upsert(warehouse.fact, fact_rows(items, headers, dimensions, run_time), FACT_KEY)
 

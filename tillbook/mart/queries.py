@@ -10,7 +10,16 @@ from tillbook.mart import fact_loads
 from tillbook.mart.refresh import TEST_REPORTS, rebuild_staging, refresh
 from tillbook.mart.repair import drift, repair_keys
 from tillbook.mart.summary import update_daily_summary
-from tillbook.model import ENTITIES, ORDER_CORRECTIONS, ORDER_ITEMS, ORDERS
+from tillbook.model import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEPARTMENTS,
+    ENTITIES,
+    ORDER_CORRECTIONS,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+)
 from tillbook.operators.checks import column_profile
 from tillbook.operators.relational import aggregate, look_up, union_all
 from tillbook.plans.dimensions import full_dimensions
@@ -28,6 +37,36 @@ REFRESH_SUMMARY = (
 )
 
 
+def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every delivered order header, unchanged and without audit columns."""
+    return staged(read_deliveries(spark, data_dir), ORDERS)
+
+
+def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every delivered order line, unchanged and without audit columns."""
+    return staged(read_deliveries(spark, data_dir), ORDER_ITEMS)
+
+
+def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the latest customer extract, unchanged and without audit columns."""
+    return staged(read_deliveries(spark, data_dir), CUSTOMERS)
+
+
+def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the latest product extract, unchanged and without audit columns."""
+    return staged(read_deliveries(spark, data_dir), PRODUCTS)
+
+
+def stg_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the latest category extract, unchanged and without audit columns."""
+    return staged(read_deliveries(spark, data_dir), CATEGORIES)
+
+
+def stg_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the latest department extract, unchanged and without audit columns."""
+    return staged(read_deliveries(spark, data_dir), DEPARTMENTS)
+
+
 def staging_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the six staging tables and profile every stored column, to show that it came through whole."""
     warehouse = Warehouse.temporary(spark)

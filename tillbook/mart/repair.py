@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillbook.functions.keys import fingerprint
 from tillbook.functions.measures import total_or_zero
 from tillbook.functions.times import timestamp
 from tillbook.operators.relational import aggregate, union_all
@@ -45,22 +46,26 @@ def follow_new_versions(fact: Table, dimensions: Dimensions, since: datetime) ->
 
 
 def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The order items whose rows, taken as bags and apart from the load time, differ between two facts."""
-    compared = [name for name in FACT_COLUMNS if name != "loaded_at"]
+    """The order items whose rows, taken as bags and apart from the load time, differ between two facts.
+
+    Bags of one size are compared by the sum of their rows' 64-bit fingerprints, so that four narrow
+    columns are shuffled instead of two whole facts.
+    """
+    content = fingerprint(name for name in FACT_COLUMNS if name != "loaded_at")
     sides = union_all(
-        [stored.selectExpr(*compared, "true AS is_stored"), rebuilt.selectExpr(*compared, "false AS is_stored")]
+        fact.selectExpr(FACT_KEY, "net_sales_amount", f"CAST({content} AS DECIMAL(20,0)) AS content", f"{side} AS side")
+        for fact, side in [(stored, -1), (rebuilt, 1)]
     )
-    variants = aggregate(sides, compared, stored="count_if(is_stored)", rebuilt="count_if(NOT is_stored)")
     items = aggregate(
-        variants,
+        sides,
         [FACT_KEY],
         reason="""
-            CASE WHEN sum(stored) = 0 THEN 'missing'
-                 WHEN sum(stored) != sum(rebuilt) THEN 'row_count'
-                 WHEN bool_or(stored != rebuilt) THEN 'values' END""",
-        stored_rows="sum(stored)",
-        rebuilt_rows="sum(rebuilt)",
-        net_difference=total_or_zero("(rebuilt - stored) * net_sales_amount"),
+            CASE WHEN count_if(side < 0) = 0 THEN 'missing'
+                 WHEN count_if(side < 0) != count_if(side > 0) THEN 'row_count'
+                 WHEN sum(side * content) != 0 THEN 'values' END""",
+        stored_rows="count_if(side < 0)",
+        rebuilt_rows="count_if(side > 0)",
+        net_difference=total_or_zero("side * net_sales_amount"),
     )
     return items.where("reason IS NOT NULL")
 

@@ -14,7 +14,11 @@ totals AS (
 )
 SELECT
     order_item_id,
-    CASE WHEN stored_rows = 0 THEN 'missing' WHEN stored_rows != rebuilt_rows THEN 'row_count' ELSE 'values' END AS reason,
+    CASE
+        WHEN stored_rows = 0 THEN 'missing'
+        WHEN stored_rows != rebuilt_rows THEN 'row_count'
+        ELSE 'values'
+    END AS reason,
     stored_rows,
     rebuilt_rows,
     net_difference

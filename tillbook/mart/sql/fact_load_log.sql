@@ -6,6 +6,8 @@ SELECT
     (SELECT count(*) FROM fact_at_each_run WHERE loaded_at = run_ts) AS candidate_count,
     (SELECT count(*) FROM taken_rows WHERE loaded_at = run_ts) AS taken_count,
     (SELECT count(*) FROM taken_rows WHERE replaced_at = run_ts) AS replaced_count,
-    (SELECT count(*) FROM taken_rows WHERE loaded_at <= run_ts AND coalesce(replaced_at > run_ts, true)) AS stored_count,
+    (
+        SELECT count(*) FROM taken_rows WHERE loaded_at <= run_ts AND coalesce(replaced_at > run_ts, true)
+    ) AS stored_count,
     mark_after
 FROM high_water_marks

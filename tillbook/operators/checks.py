@@ -10,7 +10,7 @@ from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.text import literal
+from tillbook.functions.text import literal, not_among
 from tillbook.operators.relational import aggregate, union_all
 from tillbook.session import local_rows
 
@@ -30,7 +30,7 @@ def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
     """The non-null values outside the accepted ones, with their ``row_count``."""
-    return aggregate(rows.where(_not_among(column, accepted)), [column], row_count="count(*)")
+    return aggregate(rows.where(not_among(column, accepted)), [column], row_count="count(*)")
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
@@ -59,8 +59,26 @@ def column_profile(rows: DataFrame) -> DataFrame:
     ).select("column_name", "record_count", "null_count", "distinct_count")
 
 
+@dataclass(frozen=True)
+class Rule(ABC):
+    """A test of one column of a table."""
+
+    name: ClassVar[str]
+
+    table: str
+    column: str
+
+
+class RowRule(Rule):
+    """A rule that each row passes or fails on its own."""
+
+    @abstractmethod
+    def broken(self) -> str:
+        """The SQL condition under which a row fails."""
+
+
 class Probe(NamedTuple):
-    """The values of one column, in the rows that meet a condition, that a rule needs to see."""
+    """The values of one column, in the rows that meet a condition."""
 
     table: str
     column: str
@@ -68,48 +86,37 @@ class Probe(NamedTuple):
     is_parent: bool = False
 
 
-@dataclass(frozen=True)
-class Rule(ABC):
-    """A test of one column.
+class ValueRule(Rule):
+    """A rule about the distinct values that its probes pick.
 
-    Its probes pick values. ``failures`` then says how many failures one distinct value stands for,
-    from its ``row_count`` in the tested table and from whether it is ``in_parent``.
+    ``failures`` is SQL for how many failures one value stands for, given its ``row_count`` in the
+    tested table and whether it is ``in_parent``.
     """
 
-    name: ClassVar[str]
     failures: ClassVar[str]
 
-    table: str
-    column: str
-
-    @abstractmethod
-    def probes(self) -> list[Probe]: ...
+    def probes(self) -> list[Probe]:
+        return [Probe(self.table, self.column, f"{self.column} IS NOT NULL")]
 
 
-@dataclass(frozen=True)
-class NotNull(Rule):
+class NotNull(RowRule):
     """Fails once for every row in which the column is null."""
 
     name = "not_null"
-    failures = "row_count"
 
-    def probes(self) -> list[Probe]:
-        return [Probe(self.table, self.column, f"{self.column} IS NULL")]
+    def broken(self) -> str:
+        return f"{self.column} IS NULL"
 
 
-@dataclass(frozen=True)
-class Unique(Rule):
+class Unique(ValueRule):
     """Fails once for every non-null value that is repeated."""
 
     name = "unique"
     failures = "IF(row_count > 1, 1, 0)"
 
-    def probes(self) -> list[Probe]:
-        return [Probe(self.table, self.column, f"{self.column} IS NOT NULL")]
-
 
 @dataclass(frozen=True)
-class AcceptedValues(Rule):
+class AcceptedValues(ValueRule):
     """Fails once for every non-null value outside the list."""
 
     name = "accepted_values"
@@ -118,11 +125,11 @@ class AcceptedValues(Rule):
     accepted: tuple[str, ...]
 
     def probes(self) -> list[Probe]:
-        return [Probe(self.table, self.column, _not_among(self.column, self.accepted))]
+        return [Probe(self.table, self.column, not_among(self.column, self.accepted))]
 
 
 @dataclass(frozen=True)
-class Relationship(Rule):
+class Relationship(ValueRule):
     """Fails once for every row whose non-null value the parent table lacks."""
 
     name = "relationships"
@@ -132,23 +139,20 @@ class Relationship(Rule):
     parent_column: str
 
     def probes(self) -> list[Probe]:
-        return [
-            Probe(self.table, self.column, f"{self.column} IS NOT NULL"),
-            Probe(self.parent, self.parent_column, f"{self.parent_column} IS NOT NULL", is_parent=True),
-        ]
+        return [*super().probes(), Probe(self.parent, self.parent_column, "true", is_parent=True)]
 
 
-@dataclass(frozen=True)
-class _RowCount(Rule):
+class _RowCount(RowRule):
     """Counts a table's rows in the scan that tests it."""
 
     name = "row_count"
-    failures = "row_count"
 
-    column: str = "NULL"
+    def broken(self) -> str:
+        return "true"
 
-    def probes(self) -> list[Probe]:
-        return [Probe(self.table, self.column, "true")]
+
+# In place of a rule's number, marks the probe whose value lists the row rules that a row breaks.
+_ROW_VERDICT = -1
 
 
 def run_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
@@ -157,55 +161,65 @@ def run_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFra
     However many rules there are, each table is scanned once and all probed values meet in one
     aggregation, in which repeats of a value are combined before the shuffle.
     """
-    counted = [*rules, *map(_RowCount, dict.fromkeys(rule.table for rule in rules))]
-    probes_of = defaultdict(list)
-    for number, rule in enumerate(counted):
-        for probe in rule.probes():
-            probes_of[probe.table].append((number, probe))
+    row_counters = (_RowCount(table, "*") for table in dict.fromkeys(rule.table for rule in rules))
+    numbered = dict(enumerate([*rules, *row_counters]))
     values = aggregate(
-        union_all(_probed_values(tables[table], probes) for table, probes in probes_of.items()),
+        union_all(_probed_values(tables[table], probes) for table, probes in _probes_by_table(numbered).items()),
         ["rule_no", "number", "text"],
         row_count="count_if(NOT is_parent)",
         in_parent="bool_or(is_parent)",
     )
-    totals = aggregate(values, ["rule_no"], failures=f"sum({_failures(counted)})")
+    failed_rules = f"IF(rule_no = {_ROW_VERDICT}, CAST(split(text, ',') AS ARRAY<INT>), array(rule_no))"
+    failed = (
+        values.selectExpr("rule_no", "text", f"{_failures_per_value(numbered)} AS failures")
+        .where("failures > 0")
+        .selectExpr(f"explode({failed_rules}) AS rule_no", "failures")
+    )
     declared = local_rows(
         values.sparkSession,
-        [(number, rule.table, rule.column, rule.name) for number, rule in enumerate(counted)],
+        [(number, rule.table, rule.column, rule.name) for number, rule in numbered.items()],
         "rule_no int, table_name string, column_name string, rule string",
     )
-    report = declared.join(totals, "rule_no", "left").fillna(0, "failures")
+    report = declared.join(aggregate(failed, ["rule_no"], failures="sum(failures)"), "rule_no", "left")
     return report.selectExpr(
         "table_name",
         "column_name",
         "rule",
-        "failures",
-        "failures = 0 AS passed",
+        "coalesce(failures, 0) AS failures",
+        "failures IS NULL AS passed",
         f"max(IF(rule = '{_RowCount.name}', failures, 0)) OVER (PARTITION BY table_name) AS record_count",
     ).where(f"rule != '{_RowCount.name}'")
 
 
+def _probes_by_table(rules: Mapping[int, Rule]) -> dict[str, list[tuple[int, Probe]]]:
+    """The probes of the value rules, and for each table one more that stands for all its row rules."""
+    probes, verdicts = defaultdict(list), defaultdict(list)
+    for number, rule in rules.items():
+        if isinstance(rule, RowRule):
+            verdicts[rule.table].append(f"IF({rule.broken()}, '{number}', NULL)")
+        else:
+            for probe in rule.probes():
+                probes[probe.table].append((number, probe))
+    for table, broken in verdicts.items():
+        probes[table].append((_ROW_VERDICT, Probe(table, f"concat_ws(',', {', '.join(broken)})", "true")))
+    return probes
+
+
 def _probed_values(rows: DataFrame, probes: Sequence[tuple[int, Probe]]) -> DataFrame:
     """One row per probed value. Integers travel as ``number``, which shuffles smaller than ``text``."""
     integers = {name for name, kind in rows.dtypes if kind in ("tinyint", "smallint", "int", "bigint")}
     cells = []
     for rule_no, probe in probes:
         number, text = (probe.column, "NULL") if probe.column in integers else ("NULL", probe.column)
-        cells.append(
-            f"IF({probe.condition}, {rule_no}, NULL), {probe.is_parent}, "
-            f"CAST({number} AS BIGINT), CAST({text} AS STRING)"
-        )
+        cells.append(f"IF({probe.condition}, {rule_no}, NULL), {probe.is_parent}, bigint({number}), string({text})")
     stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (rule_no, is_parent, number, text)"
     return rows.selectExpr(stacked).where("rule_no IS NOT NULL")
 
 
-def _failures(rules: Sequence[Rule]) -> str:
+def _failures_per_value(rules: Mapping[int, Rule]) -> str:
     numbers_of = defaultdict(list)
-    for number, rule in enumerate(rules):
-        numbers_of[rule.failures].append(str(number))
+    for number, rule in rules.items():
+        if isinstance(rule, ValueRule):
+            numbers_of[rule.failures].append(str(number))
     branches = (f"WHEN rule_no IN ({', '.join(numbers)}) THEN {count}" for count, numbers in numbers_of.items())
-    return f"CASE {' '.join(branches)} END"
-
-
-def _not_among(column: str, values: Sequence[str]) -> str:
-    return f"{column} NOT IN ({', '.join(map(literal, values))})"
+    return f"CASE WHEN rule_no = {_ROW_VERDICT} THEN row_count {' '.join(branches)} END"

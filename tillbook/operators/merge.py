@@ -10,9 +10,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillbook.functions.times import BEGINNING_OF_TIME, UNDATED, timestamp
-from tillbook.operators.relational import aggregate, rows_with_keys, union_all
+from tillbook.operators.key_filter import rows_with_keys
+from tillbook.operators.relational import aggregate, union_all
 from tillbook.session import materialize
-from tillbook.sources.table import WHOLE_TABLE, Table
+from tillbook.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -34,21 +35,22 @@ def upsert(table: Table, delta: DataFrame, key: str, **notes: Any) -> Merge:
     """Let the delta's rows replace all stored rows of the same key, and add the others.
 
     Repeats within the delta all stay, and a null key matches nothing. The delta is computed and
-    written once. Of the stored rows only the keys are searched, and only the partitions that lose a
-    row are rewritten, wherever the replacing row now belongs.
+    written once. Of the stored rows only the keys are searched, and only the folders that lose a row
+    are rewritten, wherever the replacing row now belongs. A folder is one write's share of a partition.
     """
     stored, incoming = table.contents(), table.stage(delta)
     written = incoming.read()
     replaced_keys, replaced_in = written.select(key).limit(0), {}
     if stored.folders and incoming.folders:
-        partition = table.partition_by or f"'{WHOLE_TABLE}'"
-        matches = rows_with_keys(stored.read(), written, key)
-        hits = materialize(aggregate(matches, [key, f"{partition} AS partition"], copies="count(*)"))
+        matches = rows_with_keys(stored.read().selectExpr(key, "_metadata.file_path"), written, key)
+        folder = "regexp_extract(file_path, '^(.*)/') AS folder"
+        hits = materialize(aggregate(matches, [key, folder], copies="count(*)"))
         replaced_keys = hits.select(key)
-        replaced_in = dict(aggregate(hits, ["partition"], copies="sum(copies)").collect())
+        replaced_in = dict(aggregate(hits, ["folder"], copies="sum(copies)").collect())
     if replaced_in:
-        survivors = stored.only(replaced_in).read().join(replaced_keys, key, "left_anti")
-        stored = stored.without(replaced_in) + table.stage(survivors, split_by=table.partition_by)
+        touched, untouched = stored.split_off(replaced_in)
+        survivors = touched.read().join(replaced_keys, key, "left_anti")
+        stored = untouched + table.stage(survivors, split_by=table.partition_by)
     table.publish(stored + incoming, **notes)
     return Merge(written, replaced_keys.distinct(), sum(replaced_in.values()))
 

@@ -42,18 +42,3 @@ def greatest_per_key(rows: DataFrame, key: str, rank_by: Sequence[str], **measur
     """
     winners = aggregate(rows, [key], winner=f"max(struct({', '.join(rank_by)}))", **measures)
     return winners.select(key, "winner.*", *measures)
-
-
-def in_key_range(stored: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
-    """The stored rows whose integer key lies between the least and the greatest wanted key.
-
-    The bounds are pushed into the scan. Ids mostly grow with time, so a join with a recent batch skips
-    the row groups of older data.
-    """
-    low, high = wanted.selectExpr(f"min({wanted_key})", f"max({wanted_key})").first()
-    return stored.limit(0) if low is None else stored.where(f"{key} BETWEEN {low} AND {high}")
-
-
-def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose integer key occurs in ``wanted``."""
-    return look_up(in_key_range(stored, key, wanted, key), wanted.select(key).distinct(), [key], "left_semi")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import total_or_zero
-from tillbook.model import FOREIGN_KEYS, Entity, Master
+from tillbook.functions.measures import SALES_TOTALS, total_or_zero
+from tillbook.model import CATALOGUE, CUSTOMERS, FOREIGN_KEYS, PRODUCTS, Entity, Master
 from tillbook.operators.checks import orphans
 from tillbook.operators.relational import aggregate, look_up, union_all
 from tillbook.plans.dimensions import Dimensions, tracking_of
@@ -48,6 +49,26 @@ def dangling_keys(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     return orphans(used.where("key.key_value IS NOT NULL"), "key", known, "key").select("key.*", "row_count")
 
 
+def unmatched_sales(fact: DataFrame) -> DataFrame:
+    """Why fact rows lack a surrogate key, and the sales at stake, by key and root cause.
+
+    Down the catalogue only the first missing key is blamed: an unknown product has no category to find.
+    """
+
+    def cause(master: Master, reached: str = "true") -> str:
+        return f"""
+            '{master.surrogate_key}',
+            CASE WHEN {master.surrogate_key} IS NOT NULL OR NOT ({reached}) THEN NULL
+                 WHEN order_date IS NULL THEN 'undated'
+                 WHEN {master.key} IS NULL THEN 'null_id'
+                 ELSE 'no_version' END"""
+
+    causes = [cause(CUSTOMERS), cause(PRODUCTS)]
+    causes += (cause(parent, f"{child.surrogate_key} IS NOT NULL") for child, parent in pairwise(CATALOGUE))
+    blamed = fact.selectExpr("*", f"stack({len(causes)}, {', '.join(causes)}) AS (column_name, cause)")
+    return aggregate(blamed.where("cause IS NOT NULL"), ["column_name", "cause"], **SALES_TOTALS)
+
+
 def offending_extract_rows(extracts: DataFrame, master: Master) -> DataFrame:
     """The rows, without secrets, that history capture sets aside: null ids and ids whose rows disagree."""
     state = tracking_of(master).state
@@ -86,7 +107,8 @@ def sales_reconciliation(items: DataFrame, orders: DataFrame) -> DataFrame:
         **{f"{kind}_rows": f"sum(line_count * {weight})" for kind, weight in weights.items()},
         **{f"{kind}_net": total_or_zero(f"net * {weight}") for kind, weight in weights.items()},
     )
-    built = aggregate(order_lines(items, orders, {}), ["run_ts"], fact_rows="count(*)", fact_net=total_or_zero("net_sales_amount"))
+    fact = order_lines(items, orders, {})
+    built = aggregate(fact, ["run_ts"], fact_rows="count(*)", fact_net=total_or_zero("net_sales_amount"))
     return expected.join(built, "run_ts", "left").selectExpr(
         "run_ts",
         *(f"{kind}_rows" for kind in weights),

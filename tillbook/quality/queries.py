@@ -49,6 +49,11 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.select("column_name", "order_item_id", "order_id", *(master.key for master in MASTERS))
 
 
+def dq_unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up why fact rows lack a customer, product, category or department, and the sales that this hides."""
+    return audits.unmatched_sales(sales_lines(read_deliveries(spark, data_dir), *MASTERS))
+
+
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order statuses outside the accepted ones, exactly as written."""
     orders = staged(read_deliveries(spark, data_dir), ORDERS)

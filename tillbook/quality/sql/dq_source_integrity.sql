@@ -23,7 +23,8 @@ WITH children (relationship, id, found) AS (
 ),
 relationships AS (
     SELECT unnest([
-        'orders_customers', 'order_items_orders', 'order_items_products', 'products_categories', 'categories_departments'
+        'orders_customers', 'order_items_orders', 'order_items_products',
+        'products_categories', 'categories_departments'
     ]) AS relationship
 )
 SELECT

@@ -80,3 +80,14 @@ def linked_accounts(customers: DataFrame) -> DataFrame:
     return look_up(grouped, sizes, ["group_id"], "left").selectExpr(
         "customer_id", "group_id", "coalesce(others, 0) + 1 AS group_size"
     )
+
+
+def household_sales(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Sales per group of ``linked_accounts``. A buyer who is in no extract is a household alone."""
+    lines = look_up(fact, accounts.where("group_id != customer_id"), ["customer_id"], "left")
+    return aggregate(
+        lines,
+        ["coalesce(group_id, customer_id) AS household_id"],
+        buying_accounts="count(DISTINCT customer_id)",
+        **SALES_TOTALS,
+    )

@@ -60,8 +60,9 @@ def best_sellers(items: DataFrame, min_share: float = 0.001) -> DataFrame:
     groups = aggregate(
         lines, ["merge_group"], sketch=f"approx_top_k_accumulate(product_id, {tracked})", line_count="count(*)"
     )
-    merged = aggregate(groups, [], sketch=f"approx_top_k_combine(sketch, {tracked})", total_lines="sum(line_count)")
-    return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (product_id, line_estimate)", "total_lines")
-        .where(f"line_estimate > {0.75 * min_share} * total_lines")
+    # Grouped by a constant, because a task without rows must not try to combine zero sketches.
+    merged = aggregate(
+        groups, ["'all' AS scope"], sketch=f"approx_top_k_combine(sketch, {tracked})", total_lines="sum(line_count)"
     )
+    leaders = f"inline(approx_top_k_estimate(sketch, {reported})) AS (product_id, line_estimate)"
+    return merged.selectExpr(leaders, "total_lines").where(f"line_estimate > {0.75 * min_share} * total_lines")

@@ -53,7 +53,12 @@ def top_products(fact: DataFrame, how_many: int = 10) -> DataFrame:
     best_first = "OVER (PARTITION BY order_year, category_id ORDER BY is_category DESC, net DESC, product_id)"
     leaders = totals.selectExpr("*", f"row_number() {best_first} AS place").where(f"place <= {how_many + 1}")
     return leaders.selectExpr(
-        *category, "place - 1 AS sales_rank", "product_id", "line_count", "net", f"first(net) {best_first} AS category_net"
+        *category,
+        "place - 1 AS sales_rank",
+        "product_id",
+        "line_count",
+        "net",
+        f"first(net) {best_first} AS category_net",
     ).where("sales_rank > 0")
 
 

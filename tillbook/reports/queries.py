@@ -46,7 +46,7 @@ def sales_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue with its change from the previous month with sales and its running total."""
-    return sales.monthly_trend(_lines(spark, data_dir))
+    return sales.trend(_lines(spark, data_dir))
 
 
 def daily_revenue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +113,11 @@ def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.linked_accounts(read_deliveries(spark, data_dir)[CUSTOMERS])
 
 
+def sales_by_household(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per group of linked accounts, with how many of its accounts have bought."""
+    return customers.household_sales(_lines(spark, data_dir), linked_customer_accounts(spark, data_dir))
+
+
 def approx_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct buyers per department and month, and over all time."""
     return estimates.distinct_buyers(_lines(spark, data_dir, PRODUCTS, CATEGORIES))

@@ -4,7 +4,6 @@ Windows here run after aggregation, over one row per month or day, so the calend
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.functions.measures import SALES_TOTALS, ratio, total_or_zero
 from tillbook.functions.times import month_of
@@ -13,6 +12,7 @@ from tillbook.operators.relational import aggregate
 
 ORDER_MONTH = f"{month_of('order_date_key')} AS order_month"
 ORDER_YEAR = "year(order_date_key) AS order_year"
+GRAINS = ("week", "month", "quarter", "year")
 
 
 def sales_by(fact: DataFrame, *groups: str) -> DataFrame:
@@ -31,16 +31,19 @@ def status_shares(fact: DataFrame) -> DataFrame:
     return sales_by(fact, ORDER_MONTH, "order_status").selectExpr("*", f"{share} AS net_share")
 
 
-def monthly_trend(fact: DataFrame) -> DataFrame:
-    """Monthly sales, the change from the previous month with sales, and the running net.
+def trend(fact: DataFrame, grain: str = "month") -> DataFrame:
+    """Sales per period (``order_<grain>``), the change from the previous period with sales, and the running net.
 
     Undated lines form a row of their own that takes no part in either.
     """
-    by_month = "OVER (PARTITION BY order_month IS NULL ORDER BY order_month)"
-    return sales_by(fact, ORDER_MONTH).selectExpr(
+    if grain not in GRAINS:
+        raise ValueError(f"Unknown grain {grain!r}; choose from {GRAINS}.")
+    period = f"order_{grain}"
+    in_order = f"OVER (PARTITION BY {period} IS NULL ORDER BY {period})"
+    return sales_by(fact, f"trunc(order_date_key, '{grain}') AS {period}").selectExpr(
         "*",
-        f"net - lag(net) {by_month} AS net_change",
-        f"IF(order_month IS NULL, NULL, sum(coalesce(net, 0)) {by_month}) AS running_net",
+        f"net - lag(net) {in_order} AS net_change",
+        f"IF({period} IS NULL, NULL, sum(coalesce(net, 0)) {in_order}) AS running_net",
     )
 
 

@@ -10,11 +10,14 @@ WITH RECURSIVE contacts AS (
     FROM raw_customers
     WHERE customer_id IS NOT NULL
 ),
-links (one, other) AS (
-    SELECT a.customer_id, b.customer_id FROM contacts AS a JOIN contacts AS b USING (email) WHERE contains(email, '@')
+ties (one, other) AS (
+    SELECT customer_id, min(customer_id) OVER (PARTITION BY email) FROM contacts WHERE contains(email, '@')
     UNION
-    SELECT a.customer_id, b.customer_id FROM contacts AS a JOIN contacts AS b USING (street, city, state, zipcode)
+    SELECT customer_id, min(customer_id) OVER (PARTITION BY street, city, state, zipcode)
+    FROM contacts
+    WHERE street || city || state || zipcode IS NOT NULL
 ),
+links AS (SELECT one, other FROM ties UNION SELECT other, one FROM ties),
 reached (customer_id, origin) AS (
     SELECT customer_id, customer_id FROM contacts
     UNION

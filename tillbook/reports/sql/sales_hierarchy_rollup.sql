@@ -1,7 +1,9 @@
 -- Sales at each level of the hierarchy at order time.
 -- uses: fact_sales
 SELECT
-    ['product', 'category', 'department', 'total'][1 + bit_count(grouping(department_id, category_id, product_id))] AS grain,
+    CASE bit_count(grouping(department_id, category_id, product_id))
+        WHEN 0 THEN 'product' WHEN 1 THEN 'category' WHEN 2 THEN 'department' ELSE 'total'
+    END AS grain,
     department_id,
     category_id,
     product_id,

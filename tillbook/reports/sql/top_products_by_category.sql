@@ -1,7 +1,12 @@
 -- The ten products with the greatest net in each year and category.
 -- uses: fact_sales
 WITH sold AS (
-    SELECT year(order_date)::INT AS order_year, category_id, product_id, count(*) AS line_count, sum(net_sales_amount) AS net
+    SELECT
+        year(order_date)::INT AS order_year,
+        category_id,
+        product_id,
+        count(*) AS line_count,
+        sum(net_sales_amount) AS net
     FROM fact_sales
     WHERE category_id IS NOT NULL AND net_sales_amount IS NOT NULL
     GROUP BY ALL

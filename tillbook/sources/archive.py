@@ -94,7 +94,8 @@ def restore_files(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) ->
         .sortWithinPartitions("volume", "line_no")
         .drop("line_no")
         .write.partitionBy("volume")
-        .text(unnamed.path)
+        .option("maxRecordsPerFile", 0)
+        .text(unnamed.path, compression="none")
     )
 
     def give_name(file: Row) -> LandedFile:

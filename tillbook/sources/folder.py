@@ -6,6 +6,7 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -65,13 +66,13 @@ class Folder:
         self.move(draft, self.path_of(name))
 
     @cached_property
-    def _hadoop_path(self):
+    def _hadoop_path(self) -> JavaClass:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
-    def _location(self):
+    def _location(self) -> JavaObject:
         return self._hadoop_path(self.path)
 
     @cached_property
-    def _file_system(self):
+    def _file_system(self) -> JavaObject:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder deletes it first, so a failure loses the table. Here every write goes
 to a new folder, and a small numbered pointer file then names the folders that make up the table.
-Untouched partitions are named again instead of being copied. A table has one writer at a time.
+Untouched folders are named again instead of being copied. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from tillbook.sources.folder import Folder
 
+POINTERS = "_versions"
+WRITE_PREFIX = "write-"
 PARTITION = "part"
 WHOLE_TABLE = "all"
 
@@ -43,6 +45,12 @@ class Contents:
     def without(self, partitions: Iterable[str]) -> Contents:
         return self.only(set(self.partitions) - set(partitions))
 
+    def split_off(self, folder_uris: Iterable[str]) -> tuple[Contents, Contents]:
+        """The folders with the given full paths, and the others."""
+        named = {uri[uri.rindex(WRITE_PREFIX) :] for uri in folder_uris}
+        others = {path: name for path, name in self.folders.items() if path not in named}
+        return replace(self, folders={path: self.folders[path] for path in named}), replace(self, folders=others)
+
     def as_partition(self, name: str) -> Contents:
         return replace(self, folders=dict.fromkeys(self.folders, name))
 
@@ -72,7 +80,7 @@ class Table:
 
     @property
     def _pointers(self) -> Folder:
-        return self.folder / "_versions"
+        return self.folder / POINTERS
 
     def exists(self) -> bool:
         return bool(self._pointers.names())
@@ -99,7 +107,7 @@ class Table:
         a hot one is shared between tasks. With ``split_by``, a SQL expression, each task instead
         sorts its own rows into folders of that name, without a shuffle.
         """
-        name = f"write-{uuid.uuid4().hex}"
+        name = WRITE_PREFIX + uuid.uuid4().hex
         target = self.folder / name
         label = split_by or self.partition_by
         if label is None:
@@ -137,10 +145,10 @@ class Table:
         return staged.read()
 
     def superseded_paths(self) -> list[str]:
-        """Folders that the table no longer uses, for a retention job to remove while no job is running."""
+        """Folders and pointers that the table no longer uses, for a retention job to remove between runs."""
         used = set(self.contents().folders)
         used_writes = {path.partition("/")[0] for path in used}
-        unused = []
+        unused = [f"{POINTERS}/{version}" for version in self._pointers.names()[:-1]]
         for write in self.folder.names():
             if write not in used_writes:
                 unused.append(write)

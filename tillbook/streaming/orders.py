@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.text import literal
+from tillbook.functions.text import not_among
 from tillbook.model import ORDER_CORRECTIONS, ORDER_STATUSES, ORDERS
+from tillbook.operators.key_filter import rows_with_keys
 from tillbook.operators.merge import accumulate, upsert
-from tillbook.operators.relational import aggregate, rows_with_keys
+from tillbook.operators.relational import aggregate
 from tillbook.plans.fact import corrected_headers, latest_headers
 from tillbook.sources.table import Table
 from tillbook.streaming.inbox import batch_label, rows_of
@@ -36,7 +37,7 @@ class OrderChecks:
             null_dates="count_if(order_date IS NULL)",
             null_customers="count_if(order_customer_id IS NULL)",
             null_statuses="count_if(order_status IS NULL)",
-            bad_statuses=f"count_if(order_status NOT IN ({', '.join(map(literal, ORDER_STATUSES))}))",
+            bad_statuses=f"count_if({not_among('order_status', ORDER_STATUSES)})",
         )
         debuts = aggregate(self._remember_new_ids(orders, batch_id), ["run_ts"], new_ids="count(*)")
         results = counts.join(debuts, "run_ts", "left").selectExpr(

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.measures import SALES_TOTALS
 from tillbook.model import ORDER_ITEMS, ORDERS, TRANSACTIONS, Entity
+from tillbook.operators.key_filter import possible_partners, rows_with_keys
 from tillbook.operators.merge import accumulate, upsert
-from tillbook.operators.relational import aggregate, greatest_per_key, in_key_range, rows_with_keys, union_all
+from tillbook.operators.relational import aggregate, greatest_per_key, union_all
 from tillbook.plans.dimensions import Dimensions
 from tillbook.plans.fact import FACT_COLUMNS, FACT_KEY, FACT_NAME, order_lines
 from tillbook.session import in_parallel, materialize
@@ -32,8 +33,8 @@ def receive_pairs(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> Data
     all_orders = warehouse.raw(ORDERS).read()
     earlier_items = warehouse.raw(ORDER_ITEMS).contents().without([label]).read()
     pairs = [
-        order_lines(new_items, in_key_range(all_orders, "order_id", new_items, "order_item_order_id"), {}),
-        order_lines(in_key_range(earlier_items, "order_item_order_id", new_orders, "order_id"), new_orders, {}),
+        order_lines(new_items, possible_partners(all_orders, "order_id", new_items, "order_item_order_id"), {}),
+        order_lines(possible_partners(earlier_items, "order_item_order_id", new_orders, "order_id"), new_orders, {}),
     ]
     return union_all(pairs).drop("run_ts")
 
@@ -67,7 +68,7 @@ class DailyRevenue:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         items, groups = rows_of(batch, ORDER_ITEMS), ["order_date_key", "department_id"]
-        orders = in_key_range(self.orders, "order_id", items, "order_item_order_id")
+        orders = possible_partners(self.orders, "order_id", items, "order_item_order_id")
         additive = {name: SALES_TOTALS[name] for name in ("line_count", "quantity", "gross", "net")}
         increments = aggregate(order_lines(items, orders, self.dimensions), groups, **additive)
         accumulate(self.table, increments, groups, batch_id)
@@ -101,7 +102,7 @@ class LatestLineFact:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         items = rows_of(batch, ORDER_ITEMS)
-        headers = in_key_range(self.headers, "order_id", items, "order_item_order_id")
+        headers = possible_partners(self.headers, "order_id", items, "order_item_order_id")
         reason = f"CASE WHEN {FACT_KEY} IS NULL THEN 'null_id' WHEN order_id IS NULL THEN 'unknown_order' END"
         matched = items.join(headers.select("order_id"), items.order_item_order_id == headers.order_id, "left")
         judged = materialize(matched.selectExpr(*items.columns, f"{reason} AS reason"))

@@ -52,7 +52,7 @@ class Warehouse:
         return self.table("dimensions", master.dimension_name)
 
     def by_order_month(self, name: str) -> Table:
-        """A mart of dated orders or lines. A merge rewrites only the months in which it replaces rows."""
+        """A mart of dated orders or lines, partitioned by the month of ``order_date``."""
         return self.table("marts", name, partition_by=month_label("order_date"))
 
     @property
