@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 from tillbook.session import local_rows, tune
 from tillbook.sources.deliveries import Deliveries
 
+# Tests run thousands of tiny jobs, on which the optimising compiler and a large heap only cost time.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn256m"
+
 
 def start_spark():
     """A small local session. Its time zone has daylight saving, so that any dependence on it shows."""
@@ -21,6 +24,7 @@ def start_spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

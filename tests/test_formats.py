@@ -127,7 +127,8 @@ def test_json_reasons(spark):
     expected = {
         '{"department_id":"x","department_id":1,"more":{"a":1,"a":2}}': (1, None, None, None, None),
         '{"department_id":"2","department_name":""}': (None, "", "bad_value", "department_id", '"2"'),
-        '{},{"_seal":0}]': (None, None, "not_one_object", None, None),
+        '{},{"_seal":0}]}': (None, None, "not_one_object", None, None),
+        '{"department_name":{"a":1,"a":2}}': (None, None, "not_one_object", None, None),
     }
     assert parse_departments(spark, JsonLinesFormat(), expected) == expected
 

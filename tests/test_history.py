@@ -115,7 +115,8 @@ def test_a_late_extract_leaves_the_history_that_a_timely_one_would_have(spark, s
 
 def test_the_dimension_backdates_even_an_id_that_came_later(spark, warehouse, snapshot):
     snapshot.backfill(extracts(spark, (1, "a", 1), (2, "a", 2), (2, "b", 3)))
-    dimension = rebuild_dimension(warehouse, DEPARTMENTS).where("department_id = 2")
+    rebuild_dimension(warehouse, DEPARTMENTS)
+    dimension = warehouse.dimension(DEPARTMENTS).read().where("department_id = 2")
     assert bag(dimension, "valid_from", "scd_updated_at") == Counter([(datetime(1900, 1, 1), day(2)), (day(3), day(3))])
 
 

@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 from pathlib import Path
@@ -11,6 +12,7 @@ from tillbook.session import local_rows
 from tillbook.sources.archive import ARCHIVE_SCHEMA, restore_files
 from tillbook.sources.folder import Folder
 from tillbook.sources.table import Table
+from tillbook.streaming.files import load_new_files
 
 
 @pytest.fixture
@@ -91,3 +93,13 @@ def test_a_long_archived_file_is_restored_in_volumes_that_load_as_one(spark, loa
     assert "".join(Path(folder.path_of(name)).read_text() for name in folder.names()).splitlines() == texts
     assert bag(loader.load(folder, ["d.csv"], day(1))) == Counter([("d.csv", "LOADED", 24, 0)])
     assert values(loader.table.read(), "department_id") == list(range(2, 26))
+
+
+def test_a_watched_folder_loads_a_late_file_however_old_it_is(loader, land, warehouse):
+    folder = land({"new.csv": "\n1,Toys"})
+    load_new_files(loader, folder, warehouse.root / "progress")
+    land({"old.csv": "\n2,Pets"})
+    os.utime(folder.path_of("old.csv"), (0, day(1).timestamp() - 10**8))
+    for _ in range(2):
+        load_new_files(loader, folder, warehouse.root / "progress")
+    assert values(loader.table.read(), "department_id") == [1, 2]

@@ -26,7 +26,7 @@ def test_an_empty_table_keeps_its_columns(spark, table):
 
 
 def test_a_table_can_be_overwritten_from_itself_while_it_is_being_read(spark, table):
-    before = table.overwrite(spark.range(3))
+    before = table.overwrite(spark.range(3)).read()
     table.overwrite(before.selectExpr("id + 10 AS id"))
     assert values(table.read(), "id") == [10, 11, 12]
     assert values(before, "id") == [0, 1, 2]

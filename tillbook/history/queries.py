@@ -101,7 +101,7 @@ def dim_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the calendar dimension to which the fact's ``order_date_key`` points."""
     days = calendar(read_deliveries(spark, data_dir)[ORDERS])
-    return Warehouse.temporary(spark).table("dimensions", "dim_dates").overwrite(days)
+    return Warehouse.temporary(spark).table("dimensions", "dim_dates").overwrite(days).read()
 
 
 def product_hierarchy_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,4 +144,5 @@ def _replay_extracts(
 def _build_dimension(spark: SparkSession, data_dir: str, master: Master) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     Snapshot.of(warehouse, master).backfill(read_deliveries(spark, data_dir)[master])
-    return rebuild_dimension(warehouse, master)
+    rebuild_dimension(warehouse, master)
+    return warehouse.dimension(master).read()

@@ -1,20 +1,21 @@
-"""A history table that successive full extracts advance."""
+"""A history table that successive full extracts advance, and the stored dimension built on it."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tillbook.functions.times import BEGINNING_OF_TIME, run_label, timestamp
-from tillbook.model import Master
+from tillbook.model import MASTERS, Master
 from tillbook.operators import scd2
 from tillbook.operators.scd2 import CLOSED, OPEN, OUT_OF_ORDER, REJECTED, Tracking
 from tillbook.operators.temporal import as_of
-from tillbook.plans.dimensions import build_dimension, tracking_of
-from tillbook.session import materialize
-from tillbook.sources.deliveries import delivered_at, run_times
+from tillbook.plans.dimensions import Dimensions, build_dimension, full_history, tracking_of
+from tillbook.session import in_parallel, materialize
+from tillbook.sources.deliveries import Deliveries, delivered_at, run_times
 from tillbook.sources.table import Table
 from tillbook.warehouse import Warehouse
 
@@ -98,6 +99,15 @@ class Snapshot:
         self.table.publish(self.table.stage(history, split_by=f"IF(valid_to IS NULL, '{OPEN}', '{CLOSED}')"))
 
 
-def rebuild_dimension(warehouse: Warehouse, master: Master) -> DataFrame:
+def rebuild_dimension(warehouse: Warehouse, master: Master) -> None:
     """Replace the entity's dimension by one built from its stored snapshot."""
-    return warehouse.dimension(master).overwrite(build_dimension(warehouse.snapshot(master).read(), master))
+    warehouse.dimension(master).overwrite(build_dimension(warehouse.snapshot(master).read(), master))
+
+
+def backfill_dimensions(raw: Deliveries, warehouse: Warehouse, masters: Collection[Master] = MASTERS) -> Dimensions:
+    """Store the dimensions over all delivered extracts, and return them as stored."""
+
+    def store(master: Master) -> DataFrame:
+        return warehouse.dimension(master).overwrite(build_dimension(full_history(raw, master), master)).read()
+
+    return dict(zip(masters, in_parallel(warehouse.spark, store, masters)))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillbook.functions.times import timestamp
 from tillbook.model import Entity
 from tillbook.operators.relational import aggregate, union_all
-from tillbook.session import in_parallel, local_rows
+from tillbook.session import in_parallel, local_rows, side_by_side
 from tillbook.sources.archive import Landing
 from tillbook.sources.deliveries import Deliveries
 from tillbook.sources.folder import Folder
@@ -78,15 +79,18 @@ class RawLoader:
             outcomes, ["file_name"], rows_loaded="count_if(typed)", rows_rejected="count_if(NOT typed)"
         )
         rejected = staged.only(["rejected"]).select(["file_name", "line_text", *FAULT_COLUMNS, "run_ts"])
-        self.quarantine.put(load_name, rejected.read())
-        recorded = self._ledger.put(load_name, per_file)
+        recorded, _ = side_by_side(
+            self.warehouse.spark,
+            partial(self._ledger.put, load_name, per_file),
+            partial(self.quarantine.put, load_name, rejected.read()),
+        )
 
         typed = staged.only(["typed"]).select([*self.entity.columns, "file_name", "run_ts"])
         self.table.publish(
             self.table.contents().without([load_name]) + typed.as_partition(load_name),
             loads=sorted({*self._finished_loads(), load_name}),
         )
-        return recorded
+        return recorded.read()
 
     def check_row_count(self) -> None:
         """Fail unless the raw table holds exactly the rows that its loads accepted."""

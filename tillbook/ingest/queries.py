@@ -100,7 +100,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every landed CSV line that cannot be typed, with the place and the field to mend."""
     rejected = rejected_lines(csv_lines(spark, data_dir), ENTITIES, STANDARD_CSV)
-    return Warehouse.temporary(spark).quarantine("csv_lines").overwrite(rejected)
+    return Warehouse.temporary(spark).quarantine("csv_lines").overwrite(rejected).read()
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

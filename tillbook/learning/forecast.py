@@ -42,19 +42,21 @@ def forecast_revenue(fact: DataFrame, cutoff: date, horizon_days: int = 28) -> D
 
 
 def _gapless_history(days: DataFrame) -> DataFrame:
-    """Each department's ``typical`` net on every day since its first sale.
+    """Each department's net on every day since its first sale, guarded against freak days.
 
-    No day counts as further from the median than twice the 2nd or 98th percentile is, so that one
-    bulk order does not pass for a new level, a trend or a strong weekday.
+    A freak day lies more than twice as far from the median as the 2nd or 98th percentile. It counts
+    towards the level only up to that bound (``capped``) and has no ``typical`` net, so that one bulk
+    order does not pass for a trend or a strong weekday.
     """
     starts = aggregate(days.where("day < 0"), ["department_id"], first_day=f"greatest(min(day), -{HISTORY_DAYS})")
-    tamed = "least(greatest(net, 2 * usual[0] - usual[1]), 2 * usual[2] - usual[1])"
+    capped = "least(greatest(net, 2 * usual[0] - usual[1]), 2 * usual[2] - usual[1])"
     return (
         starts.selectExpr("department_id", "explode(sequence(first_day, -1)) AS day")
         .join(days, ["department_id", "day"], "left")
         .selectExpr("department_id", "day", "double(coalesce(net, 0)) AS net")
         .selectExpr("*", "percentile(net, array(0.02, 0.5, 0.98)) OVER (PARTITION BY department_id) AS usual")
-        .selectExpr("department_id", "day", "pmod(day, 7) AS weekday", f"{tamed} AS typical")
+        .selectExpr("*", "pmod(day, 7) AS weekday", f"{capped} AS capped")
+        .selectExpr("department_id", "day", "weekday", "capped", "IF(net = capped, net, NULL) AS typical")
     )
 
 
@@ -66,12 +68,12 @@ def _level_and_trend(history: DataFrame) -> DataFrame:
     fits = aggregate(
         history,
         ["department_id"],
-        level=f"avg(typical) FILTER (WHERE day >= -{LEVEL_DAYS})",
+        level=f"avg(capped) FILTER (WHERE day >= -{LEVEL_DAYS})",
         level_day=f"avg(day) FILTER (WHERE day >= -{LEVEL_DAYS})",
         scale=f"greatest(avg(abs(typical)), avg(abs(typical)) FILTER (WHERE day >= -{LEVEL_DAYS}))",
         slope="regr_slope(typical, day)",
         explained="regr_r2(typical, day)",
-        day_count="count(*)",
+        day_count="count(typical)",
     )
     certainty = "greatest(1 - try_divide(1 - explained, explained * (day_count - 2)), 0)"
     maturity = f"day_count / (day_count + {4 * LEVEL_DAYS})"
@@ -81,9 +83,8 @@ def _level_and_trend(history: DataFrame) -> DataFrame:
 
 def _weekday_factors(history: DataFrame) -> DataFrame:
     """Each weekday's net relative to the week's mean, shrunk towards 1 by the share that noise explains."""
-    weekdays = aggregate(
-        history, ["department_id", "weekday"], mean="avg(typical)", noise="var_samp(typical) / count(*)"
-    )
+    noise = "try_divide(var_samp(typical), count(typical))"
+    weekdays = aggregate(history, ["department_id", "weekday"], mean="avg(typical)", noise=noise)
     week = "OVER (PARTITION BY department_id)"
     trust = f"greatest(1 - try_divide(avg(noise) {week}, var_samp(mean) {week}), 0)"
     deviation = f"try_divide(mean - avg(mean) {week}, avg(abs(mean)) {week})"

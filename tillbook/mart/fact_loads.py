@@ -9,15 +9,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillbook.functions.times import run_label, timestamp, utc_now
-from tillbook.model import MASTERS, ORDER_CORRECTIONS, ORDER_ITEMS, ORDERS, Master
+from tillbook.history.snapshot import backfill_dimensions
+from tillbook.model import ORDER_CORRECTIONS, ORDER_ITEMS, ORDERS
 from tillbook.operators.key_filter import possible_partners
 from tillbook.operators.merge import Merge, high_water_mark, past_mark, upsert
 from tillbook.operators.relational import aggregate
 from tillbook.operators.temporal import known_at
-from tillbook.plans.dimensions import Dimensions, build_dimension, full_history
+from tillbook.plans.dimensions import Dimensions
 from tillbook.plans.fact import FACT_KEY, FACT_NAME, corrected_headers, fact_rows, order_lines
 from tillbook.plans.staging import staged
-from tillbook.session import in_parallel, local_rows
+from tillbook.session import local_rows
 from tillbook.sources.deliveries import Deliveries
 from tillbook.warehouse import Warehouse
 
@@ -37,20 +38,12 @@ class FactLoad:
     merge: Merge
 
 
-def backfill_dimensions(raw: Deliveries, warehouse: Warehouse, masters: tuple[Master, ...] = MASTERS) -> Dimensions:
-    """Store the dimensions over all delivered extracts, and return them as stored."""
-
-    def store(master: Master) -> DataFrame:
-        return warehouse.dimension(master).overwrite(build_dimension(full_history(raw, master), master))
-
-    return dict(zip(masters, in_parallel(warehouse.spark, store, masters)))
-
-
 def rebuild_fact(
     warehouse: Warehouse, items: DataFrame, orders: DataFrame, dimensions: Dimensions, run_time: datetime
 ) -> DataFrame:
     """Replace the fact by one built from all lines, and return it as stored."""
-    return warehouse.fact.overwrite(fact_rows(items, orders, dimensions, run_time), last_run=run_label(run_time))
+    rows = fact_rows(items, orders, dimensions, run_time)
+    return warehouse.fact.overwrite(rows, last_run=run_label(run_time)).read()
 
 
 def load_fact(

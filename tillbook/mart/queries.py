@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.times import utc_now
+from tillbook.history.snapshot import backfill_dimensions
 from tillbook.ingest.loader import RawLoader, load_landing, loaded_deliveries
 from tillbook.mart import fact_loads
 from tillbook.mart.refresh import TEST_REPORTS, rebuild_staging, refresh
@@ -128,7 +129,7 @@ def fact_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrected orders into the stored fact, and mark each row as replaced, inserted or kept."""
     raw, warehouse = read_deliveries(spark, data_dir), Warehouse.temporary(spark)
-    items, dimensions = staged(raw, ORDER_ITEMS), fact_loads.backfill_dimensions(raw, warehouse)
+    items, dimensions = staged(raw, ORDER_ITEMS), backfill_dimensions(raw, warehouse)
     fact_loads.rebuild_fact(warehouse, items, staged(raw, ORDERS), dimensions, raw.last_run([ORDERS]))
     corrected_at = raw.last_run([ORDER_CORRECTIONS])
     merge = fact_loads.merge_corrections(warehouse, raw[ORDER_CORRECTIONS], items, dimensions, corrected_at)

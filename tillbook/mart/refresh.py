@@ -18,6 +18,7 @@ from tillbook.plans.staging import staged
 from tillbook.quality.rules import RULES
 from tillbook.session import in_parallel
 from tillbook.sources.deliveries import Deliveries
+from tillbook.sources.table import Table
 from tillbook.warehouse import Warehouse
 
 TASKS = ("staging", "snapshots", "dimensions", "fact", "tests")
@@ -67,9 +68,10 @@ def capture_history(warehouse: Warehouse, run_time: datetime) -> None:
 
 def run_data_tests(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Run the declared rules on the stored tables, and keep the report beside those of earlier runs."""
-    tables = {name: table.read() for name, table in warehouse.star_schema().items()}
+    stored = warehouse.star_schema()
+    tables = dict(zip(stored, in_parallel(warehouse.spark, Table.read, stored.values())))
     report = run_rules(tables, RULES).selectExpr(f"{timestamp(run_time)} AS run_ts", "*")
-    return warehouse.audit(TEST_REPORTS).put(run_label(run_time), report)
+    return warehouse.audit(TEST_REPORTS).put(run_label(run_time), report).read()
 
 
 def table_census(warehouse: Warehouse, run_time: datetime) -> DataFrame:

@@ -35,14 +35,17 @@ def repair_keys(fact: Table, dimensions: Dimensions) -> DataFrame:
     return changed.read()
 
 
-def follow_new_versions(fact: Table, dimensions: Dimensions, since: datetime) -> Rematch:
-    """Bring stored rows in line with the versions opened from ``since`` on.
+def follow_new_versions(fact: Table, dimensions: Dimensions, since: datetime | None) -> Contents:
+    """The fact, not yet published, brought in line with the versions opened from ``since`` on, if any.
 
     Such a version can only concern a row that had no match (a first version is backdated) or one that
     is dated at or after its start.
     """
+    if since is None or not fact.exists():
+        return fact.contents()
     suspect = f"{LACKS_A_KEY} OR order_date >= {timestamp(since)}"
-    return _rematch(fact, dimensions, suspect, f"before != {VERSIONS}")
+    changed, rest = _rematch(fact, dimensions, suspect, f"before != {VERSIONS}")
+    return rest + changed
 
 
 def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.text import literal, not_among
 from tillbook.operators.relational import aggregate, union_all
-from tillbook.session import local_rows
+from tillbook.session import local_rows, materialize
 
 
 def duplicates(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that occur more than once, with their number of rows and of different rows."""
-    variants = aggregate(rows.where(f"{column} IS NOT NULL"), rows.columns, copies="count(*)")
-    return aggregate(variants, [column], row_count="sum(copies)", variant_count="count(*)").where("row_count > 1")
+    """The non-null values that occur more than once, with their number of rows and of different rows.
+
+    The column is counted alone first, so that whole rows are compared only for the repeated values.
+    """
+    counts = aggregate(rows.where(f"{column} IS NOT NULL"), [column], copies="count(*)")
+    repeated = rows.join(materialize(counts.where("copies > 1")), column, "left_semi")
+    variants = aggregate(repeated, rows.columns, copies="count(*)")
+    return aggregate(variants, [column], row_count="sum(copies)", variant_count="count(*)")
 
 
 def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -29,13 +29,14 @@ def possible_partners(stored: DataFrame, key: str, wanted: DataFrame, wanted_key
 
 def _narrow(stored: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, bool]:
     """The stored rows that may have one of the keys, and whether all of them do."""
-    mask_no = "shiftright(wanted_key, 6)"
-    low, high, mask_count = keys.selectExpr("min(wanted_key)", "max(wanted_key)", f"count(DISTINCT {mask_no})").first()
-    if mask_count == 0:
+    low, high, key_count = keys.selectExpr("min(wanted_key)", "max(wanted_key)", "count(wanted_key)").first()
+    if key_count == 0:
         return stored.limit(0), True
     in_range = stored.where(f"{key} BETWEEN {low} AND {high}")
-    if mask_count > MAX_BROADCAST_MASKS:
+    masks = aggregate(
+        keys, ["shiftright(wanted_key, 6) AS mask_no"], mask="bit_or(shiftleft(1L, int(wanted_key & 63)))"
+    )
+    if key_count > MAX_BROADCAST_MASKS and masks.count() > MAX_BROADCAST_MASKS:
         return in_range, False
-    masks = aggregate(keys, [f"{mask_no} AS mask_no"], mask="bit_or(shiftleft(1L, int(wanted_key & 63)))")
     is_wanted = F.expr(f"shiftright({key}, 6) = mask_no AND getbit(mask, int({key} & 63)) = 1")
     return in_range.join(F.broadcast(masks), is_wanted, "left_semi"), True

@@ -120,12 +120,16 @@ def order_lines(items: DataFrame, orders: DataFrame, dimensions: Dimensions) ->
     return attach_versions(paired, dimensions, CATALOGUE)
 
 
-def fact_rows(items: DataFrame, orders: DataFrame, dimensions: Dimensions, loaded_at: datetime) -> DataFrame:
-    """Whole rows of the fact table, stamped with their load time."""
-    lines = order_lines(items, orders, dimensions)
+def stamped(lines: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Order lines with all four versions as rows of the fact table, under one load time."""
     return lines.withColumn("loaded_at", F.expr(timestamp(loaded_at))).selectExpr(*FACT_COLUMNS)
 
 
+def fact_rows(items: DataFrame, orders: DataFrame, dimensions: Dimensions, loaded_at: datetime) -> DataFrame:
+    """The rows of the fact table for the given lines and orders."""
+    return stamped(order_lines(items, orders, dimensions), loaded_at)
+
+
 def sales_lines(raw: Deliveries, *masters: Master) -> DataFrame:
     """The fact over everything delivered, with the columns of the named dimensions only."""
     return order_lines(staged(raw, ORDER_ITEMS), staged(raw, ORDERS), full_dimensions(raw, masters))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.model import ENTITIES, MASTERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PRODUCTS, Master
+from tillbook.model import ENTITIES, MASTERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PRODUCTS, Entity, Master
 from tillbook.operators import checks
 from tillbook.operators.relational import union_all
 from tillbook.plans.dimensions import build_dimension, full_history
@@ -34,12 +34,13 @@ def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that occur more than once in each staging table, telling copies from conflicts."""
     raw = read_deliveries(spark, data_dir)
-    return union_all(
-        checks.duplicates(staged(raw, entity), entity.key).selectExpr(
+
+    def repeated_ids(entity: Entity) -> DataFrame:
+        return checks.duplicates(staged(raw, entity), entity.key).selectExpr(
             f"'{entity.staging_name}' AS table_name", f"{entity.key} AS id_value", "row_count", "variant_count"
         )
-        for entity in ENTITIES
-    )
+
+    return union_all(in_parallel(spark, repeated_ids, ENTITIES))
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def dq_extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def validate(master: Master) -> DataFrame:
         offending = audits.offending_extract_rows(raw[master], master)
-        return audits.extract_rejects(warehouse.quarantine(f"{master.name}_extracts").overwrite(offending), master)
+        quarantined = warehouse.quarantine(f"{master.name}_extracts").overwrite(offending)
+        return audits.extract_rejects(quarantined.read(), master)
 
     return union_all(in_parallel(spark, validate, MASTERS))
 

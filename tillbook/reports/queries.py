@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.history.snapshot import backfill_dimensions
 from tillbook.model import CATALOGUE, CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Master
-from tillbook.plans.dimensions import calendar, full_dimensions
-from tillbook.plans.fact import sales_lines
+from tillbook.plans.dimensions import Dimensions, calendar, full_dimensions
+from tillbook.plans.fact import order_lines, sales_lines
+from tillbook.plans.staging import staged
 from tillbook.reports import customers, estimates, products, sales
 from tillbook.sources.deliveries import read_deliveries
+from tillbook.warehouse import Warehouse
 
 
 def sales_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +60,9 @@ def daily_revenue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch for each line, through its surrogate keys, customer and product attributes that the fact lacks."""
-    raw = read_deliveries(spark, data_dir)
     wanted = {CUSTOMERS: ("customer_email", "customer_street"), PRODUCTS: ("product_description", "product_image")}
-    lines = sales_lines(raw, *wanted)
-    for master, dimension in full_dimensions(raw, wanted).items():
+    lines, dimensions = _lines_and_dimensions(spark, data_dir, *wanted)
+    for master, dimension in dimensions.items():
         lines = sales.attach_attributes(lines, dimension, master, *wanted[master])
     fetched = (name for master, attributes in wanted.items() for name in (master.surrogate_key, *attributes))
     return lines.select("order_item_id", "order_id", "order_date", *fetched, "net_sales_amount")
@@ -73,8 +75,7 @@ def sales_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how sales would shift between departments if today's hierarchy replaced that of order time."""
-    raw = read_deliveries(spark, data_dir)
-    return products.restatement(sales_lines(raw, PRODUCTS, CATEGORIES), full_dimensions(raw, [PRODUCTS, CATEGORIES]))
+    return products.restatement(*_lines_and_dimensions(spark, data_dir, PRODUCTS, CATEGORIES))
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +136,10 @@ def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lines(spark: SparkSession, data_dir: str, *masters: Master) -> DataFrame:
     return sales_lines(read_deliveries(spark, data_dir), *masters)
+
+
+def _lines_and_dimensions(spark: SparkSession, data_dir: str, *masters: Master) -> tuple[DataFrame, Dimensions]:
+    """For a report that joins the dimensions a second time; they are stored, so that they are built once."""
+    raw = read_deliveries(spark, data_dir)
+    dimensions = backfill_dimensions(raw, Warehouse.temporary(spark), masters)
+    return order_lines(staged(raw, ORDER_ITEMS), staged(raw, ORDERS), dimensions), dimensions

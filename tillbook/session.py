@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -74,8 +75,13 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run independent Spark jobs side by side. A failure is raised once all of them have ended."""
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark jobs at the same time. A failure is raised once all of them have ended."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Do the same work for each item, side by side."""
+    return side_by_side(spark, *(partial(work, item) for item in items))

@@ -72,7 +72,11 @@ class CsvFormat:
 
 # The JSON types, as Spark names them, that may fill a column of each type.
 JSON_TYPES = {"bigint": "BIGINT", "decimal": "BIGINT|DECIMAL|DOUBLE", "string": "STRING"}
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -91,21 +95,22 @@ class JsonLinesFormat:
         # from_json ignores whatever follows the first value. So the line is parsed inside an array that
         # ends in a seal made from the line's hash: it is exactly one value if the seal comes second.
         seal = "xxhash64(line_text)"
-        sealed = F.expr(f"""concat('[', line_text, ',{{"_seal":', {seal}, '}}]')""")
+        sealed = F.expr(f"""concat('{{"pair":[', line_text, ',{{"_seal":', {seal}, '}}]}}')""")
         members = ", ".join(f"{name}: variant" for name in (*columns, "_seal"))
+        schema = f"pair array<struct<{members}>>, unreadable string"
         is_one_object = f"""
-            size(parsed) = 2 AND get(parsed, 0) IS NOT NULL
-            AND try_variant_get(get(parsed, 1)._seal, '$', 'bigint') = {seal}"""
+            parsed.unreadable IS NULL AND size(parsed.pair) = 2 AND get(parsed.pair, 0) IS NOT NULL
+            AND try_variant_get(get(parsed.pair, 1)._seal, '$', 'bigint') = {seal}"""
 
         values, faults = [], [_fault(f"({is_one_object}) IS NOT TRUE", "not_one_object")]
         for name, kind in columns.items():
-            written = f"get(parsed, 0).{name}"
+            written = f"get(parsed.pair, 0).{name}"
             has_type = f"schema_of_variant({written}) RLIKE '^({JSON_TYPES[type_family(kind)]})'"
             values.append(f"IF({has_type}, try_variant_get({written}, '$', '{kind}'), NULL) AS {name}")
             is_bad = f"{name} IS NULL AND {written} IS NOT NULL AND NOT is_variant_null({written})"
             faults.append(_fault(is_bad, "bad_value", name, f"to_json({written})"))
 
-        parsed = lines.withColumn("parsed", F.from_json(sealed, f"array<struct<{members}>>", STRICT_JSON))
+        parsed = lines.withColumn("parsed", F.from_json(sealed, schema, STRICT_JSON))
         return _with_first_fault(parsed.selectExpr("*", *values), faults).drop("parsed")
 
 

@@ -20,6 +20,9 @@ from tillbook.sources.folder import Folder
 
 CONTINUED = ".continued-"
 
+# By default a stream silently skips files that were last modified a week before its newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def volume_name(file_name: str, volume: int) -> str:
     return f"{file_name}{CONTINUED}{volume:05d}" if volume else file_name
@@ -42,7 +45,7 @@ def read_lines(folder: Folder, file_names: Collection[str], line_ending: str) ->
 
 def stream_lines(folder: Folder, line_ending: str) -> DataFrame:
     """The lines of every file that appears in the folder."""
-    return _with_origin(folder.spark.readStream.text(folder.path, lineSep=line_ending))
+    return _with_origin(folder.spark.readStream.options(**ANY_FILE_AGE).text(folder.path, lineSep=line_ending))
 
 
 def without_first_lines(lines: DataFrame) -> DataFrame:

@@ -132,17 +132,17 @@ class Table:
         }
         self._pointers.write_text(f"{number:010d}.json", json.dumps(saved))
 
-    def overwrite(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Replace all rows, and return them as stored. ``rows`` may be derived from this table."""
+    def overwrite(self, rows: DataFrame, **notes: Any) -> Contents:
+        """Replace all rows, and return what was written. ``rows`` may be derived from this table."""
         staged = self.stage(rows)
         self.publish(staged, **notes)
-        return staged.read()
+        return staged
 
-    def put(self, partition: str, rows: DataFrame) -> DataFrame:
-        """Append rows under a name, and return them as stored. A retry replaces its earlier attempt."""
+    def put(self, partition: str, rows: DataFrame) -> Contents:
+        """Append rows under a name, and return what was written. A retry replaces its earlier attempt."""
         staged = self.stage(rows).as_partition(partition)
         self.publish(self.contents().without([partition]) + staged)
-        return staged.read()
+        return staged
 
     def superseded_paths(self) -> list[str]:
         """Folders and pointers that the table no longer uses, for a retention job to remove between runs."""

@@ -14,6 +14,7 @@ from tillbook.operators.relational import union_all
 from tillbook.session import in_parallel, scratch_folder
 from tillbook.sources.deliveries import Deliveries
 from tillbook.sources.folder import Folder
+from tillbook.sources.lines import ANY_FILE_AGE
 
 BatchJob = Callable[[DataFrame, int], None]
 
@@ -32,7 +33,7 @@ class Inbox:
     def _stream_of(self, entity: Entity) -> DataFrame:
         folder = self.root / entity.name
         folder.create()
-        reader = self.root.spark.readStream.schema(entity.raw_schema).option("recursiveFileLookup", True)
+        reader = self.root.spark.readStream.schema(entity.raw_schema).options(recursiveFileLookup=True, **ANY_FILE_AGE)
         return reader.parquet(folder.path).selectExpr("*", f"'{entity.name}' AS entity")
 
 

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.times import timestamp, utc_now
+from tillbook.functions.times import utc_now
 from tillbook.history.snapshot import Snapshot, rebuild_dimension
 from tillbook.mart.repair import follow_new_versions
 from tillbook.model import MASTERS, Master
-from tillbook.plans.fact import FACT_COLUMNS, attach_versions
-from tillbook.session import in_parallel
+from tillbook.plans.fact import attach_versions, stamped
+from tillbook.session import side_by_side
 from tillbook.streaming.inbox import batch_label, rows_of
 from tillbook.streaming.sales import receive_pairs
 from tillbook.warehouse import Warehouse
@@ -30,24 +31,32 @@ class LiveWarehouse:
     warehouse: Warehouse
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fact = self.warehouse.fact
-        stored = fact.contents()
-        if stored.notes.get("batch_id", -1) >= batch_id:
+        spark, fact = self.warehouse.spark, self.warehouse.fact
+        if fact.contents().notes.get("batch_id", -1) >= batch_id:
             return
-        captured = in_parallel(self.warehouse.spark, lambda master: self._capture(master, batch, batch_id), MASTERS)
-        first_extract = min(chain(*captured), default=None)
-        dimensions = self.warehouse.read_dimensions()
+        # Each of the six entities takes its rows from the batch, whose files should be read only once.
+        batch.persist()
+        try:
+            pairs, *extract_times = side_by_side(
+                spark,
+                partial(receive_pairs, self.warehouse, batch, batch_id),
+                *(partial(self._capture, master, batch, batch_id) for master in MASTERS),
+            )
+        finally:
+            batch.unpersist()
 
-        if stored.folders and first_extract:
-            changed, rest = follow_new_versions(fact, dimensions, since=first_extract)
-            stored = rest + changed
-        new_rows = attach_versions(receive_pairs(self.warehouse, batch, batch_id), dimensions)
-        stamped = new_rows.selectExpr("*", f"{timestamp(utc_now())} AS loaded_at").selectExpr(*FACT_COLUMNS)
-        fact.publish(stored + fact.stage(stamped), batch_id=batch_id)
+        dimensions = self.warehouse.read_dimensions()
+        new_rows = stamped(attach_versions(pairs, dimensions), utc_now())
+        earlier, added = side_by_side(
+            spark,
+            partial(follow_new_versions, fact, dimensions, since=min(chain(*extract_times), default=None)),
+            partial(fact.stage, new_rows),
+        )
+        fact.publish(earlier + added, batch_id=batch_id)
 
     def _capture(self, master: Master, batch: DataFrame, batch_id: int) -> list[datetime]:
         """Advance one snapshot and its dimension, and return the times of the batch's extracts."""
-        extracts = self.warehouse.raw(master).put(batch_label(batch_id), rows_of(batch, master))
+        extracts = self.warehouse.raw(master).put(batch_label(batch_id), rows_of(batch, master)).read()
         run_times = Snapshot.of(self.warehouse, master).apply_all(extracts)
         if run_times or not self.warehouse.dimension(master).exists():
             rebuild_dimension(self.warehouse, master)

@@ -52,7 +52,7 @@ class OrderChecks:
         earlier = seen.contents().without([batch_label(batch_id)])
         if earlier.folders:
             ids = ids.join(rows_with_keys(earlier.read(), orders, "order_id"), "order_id", "left_anti")
-        return seen.put(batch_label(batch_id), ids)
+        return seen.put(batch_label(batch_id), ids).read()
 
 
 @dataclass(frozen=True)
@@ -73,6 +73,6 @@ class CurrentOrders:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Log the batch, then derive the headers that it concerns anew from all their logged corrections."""
         label, log = batch_label(batch_id), self.warehouse.raw(ORDER_CORRECTIONS)
-        arrived = log.put(label, rows_of(batch, ORDER_CORRECTIONS))
+        arrived = log.put(label, rows_of(batch, ORDER_CORRECTIONS)).read()
         self.warehouse.quarantine(ORDER_CORRECTIONS.name).put(label, arrived.where("order_id IS NULL"))
         upsert(self.table, corrected_headers(rows_with_keys(log.read(), arrived, "order_id")), "order_id")

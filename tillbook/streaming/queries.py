@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.times import utc_now
-from tillbook.history.snapshot import Snapshot
+from tillbook.history.snapshot import Snapshot, backfill_dimensions
 from tillbook.ingest.loader import RawLoader
-from tillbook.mart.fact_loads import backfill_dimensions
 from tillbook.model import CATEGORIES, ENTITIES, ORDER_CORRECTIONS, ORDER_ITEMS, ORDERS, PRODUCTS, TRANSACTIONS
 from tillbook.plans.fact import latest_headers
 from tillbook.reports.sales import ORDER_MONTH, sales_by

@@ -27,7 +27,7 @@ def receive_pairs(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> Data
     label = batch_label(batch_id)
 
     def receive(entity: Entity) -> DataFrame:
-        return warehouse.raw(entity).put(label, rows_of(batch, entity))
+        return warehouse.raw(entity).put(label, rows_of(batch, entity)).read()
 
     new_orders, new_items = in_parallel(warehouse.spark, receive, TRANSACTIONS)
     all_orders = warehouse.raw(ORDERS).read()
