@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import bag, customer, day, deliveries, item, order, product, values
 from tillbook.mart.refresh import TASKS, TEST_REPORTS, refresh, table_census
+from tillbook.model import CUSTOMERS, ORDERS
 from tillbook.sources.table import Table
 
 
@@ -49,6 +50,19 @@ def test_a_refresh_that_stops_midway_can_be_restarted(raw, warehouse, monkeypatc
     assert bag(census, "record_count", "id_count", "last_run_count") == {(2, 1, 1): 4, (1, 1, 0): 4, (2, 2, 1): 1}
 
 
+def test_extended_staging_equals_rebuilt_staging_without_copying_old_deliveries(raw, warehouse):
+    def stage(run):
+        refresh(raw, warehouse, day(run), ["staging"], extend_staging=True)
+        return warehouse.staging(ORDERS).contents()
+
+    first = stage(10)
+    for extended in (stage(20), stage(20)):
+        assert values(extended.read(), "order_id") == [1, 2]
+        assert first.folders.items() < extended.folders.items()
+    assert values(warehouse.staging(CUSTOMERS).read(), "customer_state") == ["ZR"]
+    assert values(stage(10).read(), "order_id") == [1]
+
+
 def test_unknown_tasks_and_missing_input_are_refused(raw, warehouse):
     with pytest.raises(ValueError, match="facts"):
         refresh(raw, warehouse, day(10), ["facts"])

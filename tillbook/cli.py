@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -29,6 +30,8 @@ TESTS_FAILED = 3
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
     return options.command(options) or 0
 
 
@@ -47,7 +50,8 @@ def _refresh(options: Namespace) -> int:
     """Stage, capture history, rebuild the dimensions, load the fact and run the data tests."""
     warehouse = _warehouse(options)
     raw = read_deliveries(_spark(), options.data_dir) if options.data_dir else loaded_deliveries(warehouse)
-    report = refresh(raw, warehouse, options.run_time, options.task or TASKS, options.lookback_days)
+    tasks = options.task or TASKS
+    report = refresh(raw, warehouse, options.run_time, tasks, options.lookback_days, options.extend_staging)
     if report is None:
         return 0
     failed = report.where("NOT passed").select("table_name", "column_name", "rule", "failures")
@@ -121,6 +125,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--data-dir", help="read delivered Parquet tables here instead of the warehouse's raw layer")
     run.add_argument("--task", action="append", choices=TASKS, help="run only this task; may be repeated")
     run.add_argument("--lookback-days", type=int, help="also reprocess this many days before the high-water mark")
+    run.add_argument("--extend-staging", action="store_true", help="stage only the new orders and lines")
     run.add_argument("--strict", action="store_true", help=f"exit with status {TESTS_FAILED} if a data test fails")
 
     command("rebuild-fact", _rebuild_fact, warehouse, timed)

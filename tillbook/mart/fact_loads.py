@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -22,6 +23,8 @@ from tillbook.session import local_rows
 from tillbook.sources.deliveries import Deliveries
 from tillbook.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 LOAD_LOG = "fact_loads"
 LOAD_LOG_SCHEMA = (
     "run_ts timestamp_ntz, mark_before timestamp_ntz, candidate_count bigint, taken_count bigint, "
@@ -42,8 +45,7 @@ def rebuild_fact(
     warehouse: Warehouse, items: DataFrame, orders: DataFrame, dimensions: Dimensions, run_time: datetime
 ) -> DataFrame:
     """Replace the fact by one built from all lines, and return it as stored."""
-    rows = fact_rows(items, orders, dimensions, run_time)
-    return warehouse.fact.overwrite(rows, last_run=run_label(run_time)).read()
+    return warehouse.fact.overwrite(fact_rows(items, orders, dimensions, run_time)).read()
 
 
 def load_fact(
@@ -62,6 +64,7 @@ def load_fact(
     """
     fact, run = warehouse.fact, run_label(run_time)
     if fact.contents().notes.get("last_run", "") >= run:
+        logger.warning("The fact has already been loaded for %s or a later run; nothing is loaded.", run_time)
         return None
     if lookback_days is not None:
         items = _quarantine_unkeyed_lines(warehouse, items, orders, "lookback")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.times import utc_now
+from tillbook.functions.times import END_OF_TIME, utc_now
 from tillbook.history.snapshot import backfill_dimensions
 from tillbook.ingest.loader import RawLoader, load_landing, loaded_deliveries
 from tillbook.mart import fact_loads
-from tillbook.mart.refresh import TEST_REPORTS, rebuild_staging, refresh
+from tillbook.mart.refresh import TEST_REPORTS, refresh, stage_sources
 from tillbook.mart.repair import drift, repair_keys
 from tillbook.mart.summary import update_daily_summary
 from tillbook.model import (
@@ -71,7 +71,7 @@ def stg_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the six staging tables and profile every stored column, to show that it came through whole."""
     warehouse = Warehouse.temporary(spark)
-    rebuild_staging(read_deliveries(spark, data_dir), warehouse)
+    stage_sources(read_deliveries(spark, data_dir), warehouse, END_OF_TIME)
     return union_all(
         column_profile(warehouse.staging(entity).read()).selectExpr(f"'{entity.staging_name}' AS table_name", "*")
         for entity in ENTITIES

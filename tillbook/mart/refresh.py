@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.times import run_label, timestamp
+from tillbook.functions.times import END_OF_TIME, run_label, timestamp
 from tillbook.history.snapshot import Snapshot, rebuild_dimension
 from tillbook.mart.fact_loads import load_fact
-from tillbook.model import ENTITIES, MASTERS, ORDER_ITEMS, ORDERS, Master
+from tillbook.model import ENTITIES, MASTERS, ORDER_ITEMS, ORDERS, TRANSACTIONS, Entity, Master
 from tillbook.operators.checks import run_rules
 from tillbook.operators.relational import union_all
 from tillbook.plans.fact import FACT_KEY, FACT_NAME
@@ -21,6 +23,8 @@ from tillbook.sources.deliveries import Deliveries
 from tillbook.sources.table import Table
 from tillbook.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 TASKS = ("staging", "snapshots", "dimensions", "fact", "tests")
 TEST_REPORTS = "test_reports"
 
@@ -31,30 +35,50 @@ def refresh(
     run_time: datetime,
     tasks: Collection[str] = TASKS,
     lookback_days: int | None = None,
+    extend_staging: bool = False,
 ) -> DataFrame | None:
     """Bring the warehouse up to what had been delivered by ``run_time``. Returns the test report, if tests ran.
 
     The tasks share data only through stored tables, so a scheduler may start each alone. A task that
     fails stops the later ones; to restart, call this again with the same run time. Finished work is
     then found done or is redone with the same result. Failed data tests are reported and undo nothing.
+
+    With ``extend_staging``, orders and lines that an earlier refresh has staged are not copied again.
     """
     if unknown := set(tasks) - set(TASKS):
         raise ValueError(f"Unknown tasks {sorted(unknown)}; choose from {TASKS}.")
-    if "staging" in tasks:
-        rebuild_staging(raw.until(run_time), warehouse)
-    if "snapshots" in tasks:
-        capture_history(warehouse, run_time)
-    if "dimensions" in tasks:
-        in_parallel(warehouse.spark, lambda master: rebuild_dimension(warehouse, master), MASTERS)
-    if "fact" in tasks:
-        items, orders = warehouse.staging(ORDER_ITEMS).read(), warehouse.staging(ORDERS).read()
-        load_fact(warehouse, items, orders, warehouse.read_dimensions(), run_time, lookback_days)
-    return run_data_tests(warehouse, run_time) if "tests" in tasks else None
+    steps = {
+        "staging": partial(stage_sources, raw, warehouse, run_time, extend_staging),
+        "snapshots": partial(capture_history, warehouse, run_time),
+        "dimensions": partial(rebuild_dimensions, warehouse),
+        "fact": partial(advance_fact, warehouse, run_time, lookback_days),
+        "tests": partial(run_data_tests, warehouse, run_time),
+    }
+    results = {}
+    for task in sorted(set(tasks), key=TASKS.index):
+        logger.info("Refresh of %s: running %s.", run_time, task)
+        results[task] = steps[task]()
+    return results.get("tests")
+
+
+def stage_sources(raw: Deliveries, warehouse: Warehouse, run_time: datetime, extend: bool = False) -> None:
+    """Replace the six staging tables by what had been delivered by ``run_time``.
+
+    With ``extend``, a transaction table only gains the deliveries since it was last staged. The result
+    is the same as long as past deliveries are left alone, and the cost no longer grows with history.
+    """
 
+    def stage(entity: Entity) -> None:
+        table, delivered = warehouse.staging(entity), raw.until(run_time)
+        stored = table.contents()
+        staged_until = datetime.fromisoformat(stored.notes.get("staged_until", END_OF_TIME.isoformat()))
+        if extend and entity in TRANSACTIONS and staged_until <= run_time:
+            contents = stored + table.stage(staged(delivered.after(staged_until), entity))
+        else:
+            contents = table.stage(staged(delivered, entity))
+        table.publish(contents, staged_until=run_time.isoformat())
 
-def rebuild_staging(raw: Deliveries, warehouse: Warehouse) -> None:
-    """Replace the six staging tables."""
-    in_parallel(warehouse.spark, lambda entity: warehouse.staging(entity).overwrite(staged(raw, entity)), ENTITIES)
+    in_parallel(warehouse.spark, stage, ENTITIES)
 
 
 def capture_history(warehouse: Warehouse, run_time: datetime) -> None:
@@ -66,6 +90,17 @@ def capture_history(warehouse: Warehouse, run_time: datetime) -> None:
     in_parallel(warehouse.spark, capture, MASTERS)
 
 
+def rebuild_dimensions(warehouse: Warehouse) -> None:
+    """Replace the four dimensions by ones built from the stored snapshots."""
+    in_parallel(warehouse.spark, partial(rebuild_dimension, warehouse), MASTERS)
+
+
+def advance_fact(warehouse: Warehouse, run_time: datetime, lookback_days: int | None = None) -> None:
+    """Merge the new staged lines into the fact."""
+    items, orders = warehouse.staging(ORDER_ITEMS).read(), warehouse.staging(ORDERS).read()
+    load_fact(warehouse, items, orders, warehouse.read_dimensions(), run_time, lookback_days)
+
+
 def run_data_tests(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Run the declared rules on the stored tables, and keep the report beside those of earlier runs."""
     stored = warehouse.star_schema()

@@ -27,11 +27,13 @@ class Deliveries:
 
     def until(self, run_time: datetime) -> Deliveries:
         """What had been delivered by the run at ``run_time``."""
-        return Deliveries(self.spark, lambda entity: self[entity].where(f"run_ts <= {timestamp(run_time)}"))
+        return self._where(f"run_ts <= {timestamp(run_time)}")
 
     def before(self, run_time: datetime) -> Deliveries:
-        """What had been delivered for the runs before ``run_time``."""
-        return Deliveries(self.spark, lambda entity: self[entity].where(f"run_ts < {timestamp(run_time)}"))
+        return self._where(f"run_ts < {timestamp(run_time)}")
+
+    def after(self, run_time: datetime) -> Deliveries:
+        return self._where(f"run_ts > {timestamp(run_time)}")
 
     def run_times(self, entities: Iterable[Entity] = ENTITIES) -> list[datetime]:
         """The runs for which any of the entities has rows, oldest first."""
@@ -41,6 +43,9 @@ class Deliveries:
         """The latest of those runs, or the present if nothing has been delivered."""
         return max(self.run_times(entities), default=utc_now())
 
+    def _where(self, condition: str) -> Deliveries:
+        return Deliveries(self.spark, lambda entity: self[entity].where(condition))
+
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     """Open a folder of ``raw_<entity>.parquet`` tables and feeds with their fixed schemas."""
