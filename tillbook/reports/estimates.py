@@ -1,4 +1,4 @@
-"""Dashboard figures from mergeable sketches: tasks exchange a few kilobytes each instead of their rows."""
+"""Dashboard figures from mergeable sketches: tasks exchange summaries of bounded size instead of their rows."""
 
 from pyspark.sql import DataFrame
 
