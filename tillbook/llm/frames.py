@@ -55,6 +55,18 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a step that reads ``doc_id`` and ``text``, and return just the columns of ``docs``.
+
+    The others pass under spare names, so nothing that the step adds can replace them.
+    """
+    names = [
+        name if name in ("doc_id", "text") else spare_name(docs, f"column{number}")
+        for number, name in enumerate(docs.columns)
+    ]
+    return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns."""
     name = spare_name(rows, "fields")

@@ -11,11 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import bpe, language, simhash, urls
+from tillbook.llm import bpe, language, quality, simhash, toxicity, urls
+from tillbook.llm.decontamination import find_contamination
+from tillbook.llm.html_extraction import compose_labelled_pages, extract_main_text, train_extractor
+from tillbook.llm.sentence_dedup import remove_repeated_spans
+from tillbook.llm.suffix_dedup import remove_repeated_bytes
+from tillbook.operators.relational import aggregate, look_up
 from tillbook.session import local_rows
 
 SIMHASH_SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 2
+TOXIC_FROM = 0.3
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # Host, path and verdict.
@@ -39,6 +45,18 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A quarter of the documents is held out of training.
+
+    A document with several labels counts as toxic if any of them says so.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(2, of=4).alias("held_out"))
+    labels = aggregate(read_table(spark, data_dir, "labels"), ["doc_id"], toxic="max(toxic)")
+    model = toxicity.train_toxicity_model(look_up(docs.where("NOT held_out"), labels, ["doc_id"]))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", predicted)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -63,12 +81,56 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distances from the nearest of the corpus's languages, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    judged = quality.judge_quality(docs.select("doc_id", "text"), quality.learn_references(docs))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "nearest_lang", "character_distance", "word_distance")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the longest of ``URL_RULES`` that fits, and the verdict; ``allow`` if none does."""
     judged = urls.judge_urls(read_table(spark, data_dir, "pages"), local_rows(spark, URL_RULES, urls.RULE_SCHEMA))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text. The pages have no labels, so the model learns from their prose in known layouts."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_extractor(compose_labelled_pages(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_length=50).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of sentences that occur earlier, and how much that has removed."""
+    return remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, of which items, and whether that is too many."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of a document's id, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
