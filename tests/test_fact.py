@@ -1,10 +1,11 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import bag, customer, day, deliveries, item, order, product, values
-from tillbook.mart.fact_loads import load_fact, merge_corrections, rebuild_fact
+from tillbook.mart.fact_loads import load_fact, merge_corrections, rebuild_fact, replay_fact_loads
 from tillbook.mart.repair import repair_keys
 from tillbook.mart.summary import update_daily_summary
 from tillbook.model import MASTERS, ORDER_CORRECTIONS, ORDER_ITEMS, ORDERS
@@ -12,6 +13,7 @@ from tillbook.operators.merge import high_water_mark, upsert
 from tillbook.plans.dimensions import full_dimensions
 from tillbook.plans.fact import sales_lines
 from tillbook.session import local_rows
+from tillbook.sources.table import Table
 
 
 def load(warehouse, order_dates, run_time, lookback_days=None):
@@ -74,25 +76,73 @@ def test_an_empty_fact_takes_everything_after_the_beginning_of_time(warehouse):
     assert values(warehouse.fact.read(), "order_item_id") == [1]
 
 
-def test_an_upsert_rewrites_only_the_folders_that_lose_rows(spark, warehouse):
-    def rows(*keys_and_months):
-        dated = [(key, day(1, month)) for key, month in keys_and_months]
-        return local_rows(spark, dated, "id bigint, order_date timestamp_ntz")
+def dated(spark, *keys_and_months):
+    rows = [(key, datetime(2024 + (month - 1) // 12, (month - 1) % 12 + 1, 1)) for key, month in keys_and_months]
+    return local_rows(spark, rows, "id bigint, order_date timestamp_ntz")
 
+
+def test_an_upsert_replaces_every_row_of_a_key_and_none_for_a_null(spark, warehouse):
     table = warehouse.by_order_month("lines")
-    table.overwrite(rows((1, 1), (1, 2), (2, 2), (3, 3), (None, 3)))
-    march = table.contents().only(["2024-03"]).folders
+    table.overwrite(dated(spark, (1, 1), (1, 2), (2, 2), (3, 3), (None, 3)))
 
-    merge = upsert(table, rows((1, 3), (1, 3), (4, 3), (None, 4)), "id")
+    merge = upsert(table, dated(spark, (1, 3), (1, 3), (4, 3), (None, 4)), "id")
     assert merge.replaced_count == 2
-    assert bag(merge.actions()) == Counter([(1, "replaced"), (4, "inserted"), (None, "inserted")])
+    assert bag(merge.labelled_rows(), "id", "month(order_date)", "merge_action") == {
+        **{(key, month, "kept"): 1 for key, month in [(2, 2), (3, 3), (None, 3)]},
+        **{(1, 3, "replaced"): 2, (4, 3, "inserted"): 1, (None, 4, "inserted"): 1},
+    }
+    assert bag(table.read()) == bag(merge.labelled_rows().drop("merge_action"))
+    assert upsert(table, dated(spark, (4, 4), (1, 1)), "id").replaced_count == 3
     assert bag(table.read(), "id", "month(order_date)") == Counter(
-        [(2, 2), (3, 3), (None, 3), (1, 3), (1, 3), (4, 3), (None, 4)]
+        [(1, 1), (2, 2), (3, 3), (None, 3), (4, 4), (None, 4)]
+    )
+
+
+def test_replacing_a_key_in_each_of_24_months_writes_no_surviving_row_again(spark, warehouse):
+    table, months = warehouse.by_order_month("lines"), range(1, 25)
+    first = table.overwrite(dated(spark, *((10 * month + number, month) for month in months for number in range(5))))
+    upsert(table, dated(spark, *((10 * month, month) for month in months)), "id")
+
+    assert first.folders.items() < table.contents().folders.items()
+    assert table.contents().read_files().count() == 24 * 5 + 24
+    assert bag(table.read()) == bag(first.read())
+
+
+def test_the_mark_falls_back_when_a_merge_empties_the_latest_month(spark, warehouse):
+    table = warehouse.by_order_month("lines")
+    table.overwrite(dated(spark, (1, 2), (2, 5)))
+    upsert(table, dated(spark, (2, 1)), "id")
+    assert high_water_mark(table, "order_date") == day(1, 2)
+
+
+def test_compaction_leaves_only_current_rows_in_the_files(spark, warehouse, monkeypatch):
+    table = warehouse.by_order_month("lines")
+    tidy = table.overwrite(dated(spark, (1, 1), (2, 2), (None, 2), (None, 2), (3, 3))).only(["2024-03"])
+    upsert(table, dated(spark, (1, 2)), "id")
+    current = bag(table.read())
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "publish", Mock(side_effect=ConnectionError))
+        table.compact()
+    assert bag(table.read()) == current
+
+    assert table.compact() == ["2024-01", "2024-02"]
+    compacted = table.contents()
+    assert bag(compacted.read_files()) == bag(table.read()) == current
+    assert len(compacted.folders) == 2 and tidy.folders.items() < compacted.folders.items()
+    assert table.compact() == [] and table.contents() == compacted
+    assert upsert(table, dated(spark, (1, 3)), "id").replaced_count == 1
+
+
+def test_a_lookback_quarantines_each_line_without_an_id_once(spark, warehouse):
+    raw = deliveries(
+        spark,
+        orders=[order(1, day(1), day(2)), order(2, day(20), day(21))],
+        order_items=[item(None, 1, day(2)), item(None, 2, day(2)), item(5, 2, day(21)), item(None, 1, day(22))],
     )
-    assert table.contents().partitions == ["2024-02", "2024-03", "2024-04"]
-    upsert(table, rows((4, 4)), "id")
-    assert table.read().count() == 7
-    assert march.items() < table.contents().folders.items()
+    replay_fact_loads(raw, warehouse, lookback_days=7)
+    stored = warehouse.quarantine("fact_sales").contents()
+    assert [values(stored.only([run]).read(), "order_id") for run in stored.partitions] == [[1], [2], [1]]
+    assert values(warehouse.fact.read(), "order_item_id") == [5]
 
 
 def test_corrections_move_lines_and_the_summary_follows(spark, warehouse):
@@ -126,11 +176,12 @@ def test_a_repair_fills_in_late_keys_and_leaves_all_else(spark, warehouse):
     raw = deliveries(
         spark,
         orders=[order(number, day(5), day(1), customer=number) for number in (1, 2, 3)],
-        order_items=[item(1, 1, day(1)), item(2, 2, day(1)), item(2, 2, day(1)), item(2, 3, day(1))],
+        order_items=[item(1, 1, day(1)), *(item(key, 2, day(1)) for key in (2, 2, None)), item(2, 3, day(1))],
         customers=[customer(1, day(1)), customer(1, day(2), state="ZR"), customer(2, day(2), state="XD")],
     )
     rebuild_fact(warehouse, raw[ORDER_ITEMS], raw[ORDERS], full_dimensions(raw.until(day(1))), day(1))
 
-    assert values(repair_keys(warehouse.fact, full_dimensions(raw)), "order_id") == [2, 2]
-    assert bag(warehouse.fact.read(), "order_id", "customer_state") == {(1, "QB"): 1, (2, "XD"): 2, (3, None): 1}
+    assert values(repair_keys(warehouse.fact, full_dimensions(raw)), "order_id") == [2, 2, 2]
+    assert bag(warehouse.fact.read(), "order_id", "customer_state") == {(1, "QB"): 1, (2, "XD"): 3, (3, None): 1}
+    assert warehouse.fact.contents().read_files().count() == 5 + 3
     assert repair_keys(warehouse.fact, full_dimensions(raw)).isEmpty()

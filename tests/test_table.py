@@ -1,4 +1,5 @@
 from pathlib import Path
+from shutil import copytree
 
 import pytest
 
@@ -62,3 +63,13 @@ def test_superseded_paths_hold_exactly_the_files_that_the_table_no_longer_reads(
     used = {Path(uri.removeprefix("file:")) for uri in table.read().inputFiles()}
     assert superseded == set(Path(table.folder.path).rglob("*.parquet")) - used
     assert values(table.read(), "id") == [0, 2, 7]
+
+
+def test_removed_rows_stay_out_of_a_copy_of_what_the_table_still_uses(spark, table, tmp_path):
+    table.overwrite(spark.range(2))
+    stored = table.overwrite(spark.range(6))
+    table.publish(table.stage_removal(stored, stored.read_with_places().where("id IN (1, 5)")).rest)
+
+    unused, copy = set(table.superseded_paths()), tmp_path / "write-a copy"
+    copytree(table.folder.path, copy, ignore=lambda at, names: [name for name in names if f"{at}/{name}" in unused])
+    assert values(Table(Folder(spark, str(copy))).read(), "id") == [0, 2, 3, 4]

@@ -14,7 +14,7 @@ from tillbook.history.snapshot import backfill_dimensions
 from tillbook.model import ORDER_CORRECTIONS, ORDER_ITEMS, ORDERS
 from tillbook.operators.key_filter import possible_partners
 from tillbook.operators.merge import Merge, high_water_mark, past_mark, upsert
-from tillbook.operators.relational import aggregate
+from tillbook.operators.relational import aggregate, union_all
 from tillbook.operators.temporal import known_at
 from tillbook.plans.dimensions import Dimensions
 from tillbook.plans.fact import FACT_KEY, FACT_NAME, corrected_headers, fact_rows, order_lines
@@ -67,7 +67,7 @@ def load_fact(
         logger.warning("The fact has already been loaded for %s or a later run; nothing is loaded.", run_time)
         return None
     if lookback_days is not None:
-        items = _quarantine_unkeyed_lines(warehouse, items, orders, "lookback")
+        items = _quarantine_unkeyed_lines(warehouse, items, orders, "lookback", run)
     mark = high_water_mark(fact, "order_date") if fact.exists() else None
     if mark is not None:
         orders = orders.where(past_mark("order_date", mark, lookback_days))
@@ -98,15 +98,18 @@ def replay_fact_loads(
         rebuild_fact(warehouse, staged(raw, ORDER_ITEMS), staged(raw, ORDERS), dimensions, utc_now())
 
 
-def log_load(warehouse: Warehouse, load: FactLoad, items: DataFrame, orders: DataFrame) -> None:
-    """Record the load that has just ended: its marks, and how many rows it saw, took, replaced and left."""
-    lines_per_order = aggregate(items, ["order_item_order_id AS order_id"], line_count="count(*)")
-    headers_per_order = aggregate(orders, ["order_id"], header_count="count(*)")
+def log_load(warehouse: Warehouse, load: FactLoad, raw: Deliveries) -> None:
+    """Record the load that has just ended: its marks, and how many rows it saw, took, replaced and left.
+
+    The candidates are those of the previous entry and the pairs that the deliveries since then have completed.
+    """
+    earlier_entries = read_load_log(warehouse).where(f"run_ts < {timestamp(load.run_time)}")
+    logged_until, known = earlier_entries.selectExpr("max(run_ts)", "max_by(candidate_count, run_ts)").first()
     mark_before = timestamp(load.mark_before) if load.mark_before else "CAST(NULL AS TIMESTAMP_NTZ)"
-    entry = lines_per_order.join(headers_per_order, "order_id").selectExpr(
+    entry = _completed_pairs(raw.until(load.run_time), logged_until).selectExpr(
         f"{timestamp(load.run_time)} AS run_ts",
         f"{mark_before} AS mark_before",
-        "coalesce(sum(line_count * header_count), 0) AS candidate_count",
+        f"{known or 0} + coalesce(sum(line_count * header_count), 0) AS candidate_count",
         f"{load.merge.delta.count()}L AS taken_count",
         f"{load.merge.replaced_count}L AS replaced_count",
         f"{warehouse.fact.read().count()}L AS stored_count",
@@ -131,11 +134,35 @@ def merge_corrections(
     warehouse.quarantine(ORDER_CORRECTIONS.name).put(run_label(run_time), corrections.where("order_id IS NULL"))
     headers = corrected_headers(corrections)
     items = possible_partners(items, "order_item_order_id", corrections, "order_id")
-    items = _quarantine_unkeyed_lines(warehouse, items, headers, f"corrections-{run_label(run_time)}")
+    items = _quarantine_unkeyed_lines(warehouse, items, headers, "corrections", run_label(run_time))
     return upsert(warehouse.fact, fact_rows(items, headers, dimensions, run_time), FACT_KEY)
 
 
-def _quarantine_unkeyed_lines(warehouse: Warehouse, items: DataFrame, orders: DataFrame, name: str) -> DataFrame:
-    """Set aside the order lines that have no id to merge on, and return the other items."""
-    warehouse.quarantine(FACT_NAME).put(name, order_lines(items.where(f"{FACT_KEY} IS NULL"), orders, {}))
+def _completed_pairs(raw: Deliveries, after: datetime | None) -> DataFrame:
+    """Counts of lines and headers per order, whose products are the pairs that were not complete by ``after``."""
+
+    def counted(items: DataFrame, orders: DataFrame) -> DataFrame:
+        lines = aggregate(items, ["order_item_order_id AS order_id"], line_count="count(*)")
+        return lines.join(aggregate(orders, ["order_id"], header_count="count(*)"), "order_id")
+
+    if after is None:
+        return counted(raw[ORDER_ITEMS], raw[ORDERS])
+    new_items, new_orders = raw.after(after)[ORDER_ITEMS], raw.after(after)[ORDERS]
+    their_orders = possible_partners(raw[ORDERS], "order_id", new_items, "order_item_order_id")
+    waiting_items = possible_partners(raw.until(after)[ORDER_ITEMS], "order_item_order_id", new_orders, "order_id")
+    return union_all([counted(new_items, their_orders), counted(waiting_items, new_orders)])
+
+
+def _quarantine_unkeyed_lines(
+    warehouse: Warehouse, items: DataFrame, orders: DataFrame, job: str, run: str
+) -> DataFrame:
+    """Set aside the order lines that have no id to merge on, and return the other items.
+
+    Lines that another run of the same job has set aside are not written again.
+    """
+    quarantine, name, unkeyed = warehouse.quarantine(FACT_NAME), f"{job}-{run}", items.where(f"{FACT_KEY} IS NULL")
+    lines = order_lines(unkeyed, possible_partners(orders, "order_id", unkeyed, "order_item_order_id"), {})
+    stored = quarantine.contents().without([name])
+    known = stored.only(partition for partition in stored.partitions if partition.startswith(job))
+    quarantine.put(name, lines.exceptAll(known.read()) if known.folders else lines)
     return items.where(f"{FACT_KEY} IS NOT NULL")

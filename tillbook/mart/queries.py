@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.measures import SALES_TOTALS
 from tillbook.functions.times import END_OF_TIME, utc_now
 from tillbook.history.snapshot import backfill_dimensions
 from tillbook.ingest.loader import RawLoader, load_landing, loaded_deliveries
@@ -22,11 +23,11 @@ from tillbook.model import (
     PRODUCTS,
 )
 from tillbook.operators.checks import column_profile
-from tillbook.operators.relational import aggregate, look_up, union_all
+from tillbook.operators.relational import aggregate, union_all
 from tillbook.plans.dimensions import full_dimensions
 from tillbook.plans.fact import FACT_KEY, order_lines
 from tillbook.plans.staging import staged
-from tillbook.reports.sales import sales_by
+from tillbook.reports.sales import ORDER_MONTH, sales_by
 from tillbook.session import in_parallel, local_rows
 from tillbook.sources.archive import csv_lines, restore_files
 from tillbook.sources.deliveries import read_deliveries
@@ -102,12 +103,7 @@ def fact_late_lookback(spark: SparkSession, data_dir: str, lookback_days: int =
 def fact_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each incremental load: its high-water marks, and how many rows it saw, took and replaced."""
     raw, warehouse = read_deliveries(spark, data_dir), Warehouse.temporary(spark)
-
-    def log(load: fact_loads.FactLoad) -> None:
-        delivered = raw.until(load.run_time)
-        fact_loads.log_load(warehouse, load, delivered[ORDER_ITEMS], delivered[ORDERS])
-
-    fact_loads.replay_fact_loads(raw, warehouse, after_each=log)
+    fact_loads.replay_fact_loads(raw, warehouse, after_each=lambda load: fact_loads.log_load(warehouse, load, raw))
     return fact_loads.read_load_log(warehouse)
 
 
@@ -133,8 +129,7 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     fact_loads.rebuild_fact(warehouse, items, staged(raw, ORDERS), dimensions, raw.last_run([ORDERS]))
     corrected_at = raw.last_run([ORDER_CORRECTIONS])
     merge = fact_loads.merge_corrections(warehouse, raw[ORDER_CORRECTIONS], items, dimensions, corrected_at)
-    marked = look_up(warehouse.fact.read(), merge.actions(), [FACT_KEY], "left")
-    return marked.fillna("kept", "merge_action")
+    return merge.labelled_rows()
 
 
 def sales_summary_upkeep(spark: SparkSession, data_dir: str, lookback_days: int = 7) -> DataFrame:
@@ -146,6 +141,26 @@ def sales_summary_upkeep(spark: SparkSession, data_dir: str, lookback_days: int
     return summary.read()
 
 
+def fact_compaction(spark: SparkSession, data_dir: str, lookback_days: int = 7) -> DataFrame:
+    """Compact the merged fact before and after its last load, and count what its data files then hold."""
+    raw, warehouse = read_deliveries(spark, data_dir), Warehouse.temporary(spark)
+    last_but_one = raw.run_times()[-2:-1]
+
+    def maintain(load: fact_loads.FactLoad) -> None:
+        if load.run_time in last_but_one:
+            warehouse.fact.compact()
+
+    fact_loads.replay_fact_loads(raw, warehouse, lookback_days, maintain)
+    warehouse.fact.compact()
+    return aggregate(
+        warehouse.fact.contents().read_files(),
+        [ORDER_MONTH, "loaded_at"],
+        line_count="count(*)",
+        item_count=f"count(DISTINCT {FACT_KEY})",
+        net=SALES_TOTALS["net"],
+    )
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole scheduled job once per delivery, and sum up each run's test report by table."""
     raw, warehouse = read_deliveries(spark, data_dir), Warehouse.temporary(spark)

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.keys import fingerprint
 from tillbook.functions.measures import total_or_zero
-from tillbook.functions.times import timestamp
+from tillbook.functions.times import BEGINNING_OF_TIME, UNDATED, timestamp
+from tillbook.model import Master
 from tillbook.operators.relational import aggregate, union_all
 from tillbook.plans.dimensions import Dimensions
 from tillbook.plans.fact import FACT_COLUMNS, FACT_KEY, SURROGATE_KEYS, VERSION_COLUMNS, attach_versions
-from tillbook.sources.table import Contents, Table
+from tillbook.sources.table import PLACE, Contents, Table
 
 LACKS_A_KEY = " OR ".join(f"{key} IS NULL" for key in SURROGATE_KEYS)
 VERSIONS = f"struct({', '.join(VERSION_COLUMNS)})"
+HAS_CHANGED = f"before != {VERSIONS}"
 OWN_COLUMNS = tuple(name for name in FACT_COLUMNS if name not in VERSION_COLUMNS)
 
 
@@ -30,22 +32,50 @@ class Rematch(NamedTuple):
 def repair_keys(fact: Table, dimensions: Dimensions) -> DataFrame:
     """Fill in the rows that were loaded before their customer or catalogue entry was known, and return them."""
     gains_a_key = " OR ".join(f"(before.{key} IS NULL AND {key} IS NOT NULL)" for key in SURROGATE_KEYS)
-    changed, rest = _rematch(fact, dimensions, LACKS_A_KEY, gains_a_key)
+    suspects = fact.contents().read_with_places().where(LACKS_A_KEY)
+    changed, rest = rematch(fact, suspects, dimensions, gains_a_key)
     fact.publish(rest + changed)
     return changed.read()
 
 
 def follow_new_versions(fact: Table, dimensions: Dimensions, since: datetime | None) -> Contents:
-    """The fact, not yet published, brought in line with the versions opened from ``since`` on, if any.
+    """The fact, not yet published, brought in line with the versions opened from ``since`` on, if any."""
+    stored = fact.contents()
+    if since is None or not stored.folders:
+        return stored
+    changed, rest = rematch(fact, rows_concerned(stored, dimensions, since), dimensions)
+    return rest + changed
+
 
-    Such a version can only concern a row that had no match (a first version is backdated) or one that
-    is dated at or after its start.
+def rows_concerned(stored: Contents, dimensions: Dimensions, since: datetime) -> DataFrame:
+    """The fact rows, with their places, that a version opened from ``since`` on can concern.
+
+    Those are the rows dated from then on and, as a first version is backdated, older rows of ids that are new.
+    Older months are read only if there are such ids.
     """
-    if since is None or not fact.exists():
-        return fact.contents()
-    suspect = f"{LACKS_A_KEY} OR order_date >= {timestamp(since)}"
-    changed, rest = _rematch(fact, dimensions, suspect, f"before != {VERSIONS}")
-    return rest + changed
+    dated, start = stored.without([UNDATED]), timestamp(since)
+    recent = dated.only(month for month in dated.partitions if month >= since.isoformat()[:7])
+    concerned = recent.read_with_places().where(f"order_date >= {start}")
+    if not (newcomers := _new_ids(dimensions, since)):
+        return concerned
+    lacking = " OR ".join(f"{master.surrogate_key} IS NULL" for master in newcomers)
+    older = dated.read_with_places().where(f"order_date < {start} AND ({lacking})")
+    for master, ids in newcomers.items():
+        older = older.join(ids.selectExpr(master.key, f"true AS new_in_{master.name}"), master.key, "left")
+    awaited = older.where(" OR ".join(f"new_in_{master.name}" for master in newcomers))
+    return concerned.union(awaited.select(*concerned.columns))
+
+
+def rematch(fact: Table, suspects: DataFrame, dimensions: Dimensions, accept: str = HAS_CHANGED) -> Rematch:
+    """Match ``suspects``, stored rows with their places, again and take the new match where ``accept`` holds.
+
+    ``accept`` sees the stored versions in the struct ``before``. Only the changed rows are written.
+    """
+    matched = attach_versions(suspects.selectExpr(*OWN_COLUMNS, *PLACE, f"{VERSIONS} AS before"), dimensions)
+    rest, changed = fact.contents(), fact.stage(matched.where(accept).select(*FACT_COLUMNS, *PLACE))
+    if changed.folders:
+        rest = fact.stage_removal(rest, changed.read().select(*PLACE)).rest
+    return Rematch(changed.select(FACT_COLUMNS), rest)
 
 
 def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -73,20 +103,10 @@ def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return items.where("reason IS NOT NULL")
 
 
-def _rematch(fact: Table, dimensions: Dimensions, suspect: str, accept: str) -> Rematch:
-    """Match the ``suspect`` rows again, and take the new match where ``accept`` holds.
-
-    ``accept`` sees the stored versions in the struct ``before``. Only months with a changed row are rewritten.
-    """
-
-    def matched_again(rows: DataFrame) -> DataFrame:
-        return attach_versions(rows.where(suspect).selectExpr(*OWN_COLUMNS, f"{VERSIONS} AS before"), dimensions)
-
-    stored = fact.contents()
-    changed = fact.stage(matched_again(stored.read()).where(accept).selectExpr(*FACT_COLUMNS))
-    if not changed.folders:
-        return Rematch(changed, stored)
-    months = stored.only(changed.partitions).read()
-    declined = matched_again(months).where(f"NOT ({accept})").selectExpr(*OWN_COLUMNS, "before.*")
-    unchanged = months.where(f"({suspect}) IS NOT TRUE").unionByName(declined)
-    return Rematch(changed, stored.without(changed.partitions) + fact.stage(unchanged, split_by=fact.partition_by))
+def _new_ids(dimensions: Dimensions, since: datetime) -> dict[Master, DataFrame]:
+    """The first versions opened from ``since`` on, for each dimension that has any."""
+    is_new = f"valid_from = {timestamp(BEGINNING_OF_TIME)} AND scd_updated_at >= {timestamp(since)}"
+    firsts = {master: versions.where(is_new) for master, versions in dimensions.items()}
+    names = union_all(versions.selectExpr(f"'{master.name}' AS name") for master, versions in firsts.items())
+    grown = {row.name for row in names.distinct().collect()}
+    return {master: versions for master, versions in firsts.items() if master.name in grown}

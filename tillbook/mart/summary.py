@@ -10,15 +10,15 @@ from tillbook.sources.table import Table
 def update_daily_summary(summary: Table, fact: Table) -> None:
     """Make ``summary`` equal the fact's sales per day and department, reading only the months that changed.
 
-    The summary remembers which fact folders it was computed from. So it catches up after any kind and
-    number of fact updates, including days that lost their lines, and a repeat does nothing.
+    The summary remembers which of the fact's files each month was computed from. So it catches up after any
+    kind and number of fact updates, including days that lost their lines, and a repeat does nothing.
     """
     stored, source = summary.contents(), fact.contents()
-    summarised = stored.notes.get("fact_folders")
-    if summarised == source.folders:
+    summarised, sources = stored.notes.get("fact_sources", {}), source.sources()
+    if summary.exists() and summarised == sources:
         return
-    stale_months = {month for _, month in (summarised or {}).items() ^ source.folders.items()}
+    stale_months = {month for month in {*summarised, *sources} if summarised.get(month) != sources.get(month)}
     days = sales_by(source.only(stale_months).read(), "order_date_key", "department_id")
     if stored.folders:
         days = days.unionByName(stored.read().where(~F.expr(month_label("order_date_key")).isin(stale_months)))
-    summary.overwrite(days, fact_folders=source.folders)
+    summary.overwrite(days, fact_sources=sources)

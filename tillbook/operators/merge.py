@@ -11,59 +11,52 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.times import BEGINNING_OF_TIME, UNDATED, timestamp
 from tillbook.operators.key_filter import rows_with_keys
-from tillbook.operators.relational import aggregate, union_all
-from tillbook.session import materialize
-from tillbook.sources.table import Table
+from tillbook.operators.relational import aggregate, look_up, union_all
+from tillbook.sources.table import PLACE, Contents, Removal, Table
 
 
 @dataclass(frozen=True)
 class Merge:
-    """What an upsert did: the rows it wrote, and the keys and number of the rows that gave way."""
+    """What an upsert did: the rows it wrote, those it kept, and the keys and number of those that gave way."""
 
     delta: DataFrame
+    kept: Contents
     replaced_keys: DataFrame
     replaced_count: int
 
-    def actions(self) -> DataFrame:
-        """Each key of the delta with its ``merge_action``: replaced if it was stored before, else inserted."""
+    def labelled_rows(self) -> DataFrame:
+        """The merged table with each row's ``merge_action``: replaced, inserted or kept. Only the delta is joined."""
         (key,) = self.replaced_keys.columns
         replaced = self.replaced_keys.selectExpr(key, "'replaced' AS merge_action")
-        return self.delta.select(key).distinct().join(replaced, key, "left").fillna("inserted", "merge_action")
+        delta = look_up(self.delta, replaced, [key], "left").fillna("inserted", "merge_action")
+        kept = self.kept.read().selectExpr("*", "'kept' AS merge_action")
+        return union_all([delta, kept]).select(*self.delta.columns, "merge_action")
 
 
 def upsert(table: Table, delta: DataFrame, key: str, **notes: Any) -> Merge:
     """Let the delta's rows replace all stored rows of the same key, and add the others.
 
-    Repeats within the delta all stay, and a null key matches nothing. The delta is computed and
-    written once. Of the stored rows only the keys are searched, and only the folders that lose a row
-    are rewritten, wherever the replacing row now belongs. A folder is one write's share of a partition.
+    Repeats within the delta all stay, and a null key matches nothing. The delta is computed and written once,
+    with a list of the rows that it replaces. Of the stored rows only the keys are read, and none is written again.
     """
     stored, incoming = table.contents(), table.stage(delta)
     written = incoming.read()
-    replaced_keys, replaced_in = written.select(key).limit(0), {}
+    removal = Removal(stored, written.select(key).limit(0), 0)
     if stored.folders and incoming.folders:
-        matches = rows_with_keys(stored.read().selectExpr(key, "_metadata.file_path"), written, key)
-        folder = "regexp_extract(file_path, '^(.*)/') AS folder"
-        hits = materialize(aggregate(matches, [key, folder], copies="count(*)"))
-        replaced_keys = hits.select(key)
-        replaced_in = dict(aggregate(hits, ["folder"], copies="sum(copies)").collect())
-    if replaced_in:
-        touched, untouched = stored.split_off(replaced_in)
-        survivors = touched.read().join(replaced_keys, key, "left_anti")
-        stored = untouched + table.stage(survivors, split_by=table.partition_by)
-    table.publish(stored + incoming, **notes)
-    return Merge(written, replaced_keys.distinct(), sum(replaced_in.values()))
+        matches = rows_with_keys(stored.read_with_places().select(key, *PLACE), written, key)
+        removal = table.stage_removal(stored, matches)
+    table.publish(removal.rest + incoming, **notes)
+    return Merge(written, removal.rest, removal.rows.distinct(), removal.count)
 
 
 def high_water_mark(table: Table, column: str) -> datetime:
     """The greatest time in a table partitioned by that column's month, or the beginning of time.
 
-    Only the latest month is read.
+    Only the latest month is read, unless merges have emptied it.
     """
     dated = table.contents().without([UNDATED])
-    if not dated.folders:
-        return BEGINNING_OF_TIME
-    return dated.only(dated.partitions[-1:]).read().selectExpr(f"max({column})").first()[0]
+    marks = (dated.only([month]).read().selectExpr(f"max({column})").first()[0] for month in dated.partitions[::-1])
+    return next(filter(None, marks), BEGINNING_OF_TIME)
 
 
 def past_mark(column: str, mark: datetime, lookback_days: int | None = None) -> str:

@@ -3,13 +3,17 @@
 Overwriting a Parquet folder deletes it first, so a failure loses the table. Here every write goes
 to a new folder, and a small numbered pointer file then names the folders that make up the table.
 Untouched folders are named again instead of being copied. A table has one writer at a time.
+
+Single rows are not cut out of their files either. Their places are written to a list, and readers leave
+them out with an anti-join until ``compact`` rewrites the partitions concerned.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -24,32 +28,49 @@ WRITE_PREFIX = "write-"
 PARTITION = "part"
 WHOLE_TABLE = "all"
 
+# Where a stored row lies. This tells even equal rows apart, and still holds when the table is moved.
+OWN_PATH = f"substring_index(_metadata.file_path, '/{WRITE_PREFIX}', -1)"
+PLACE = {
+    "place_folder": f"'{WRITE_PREFIX}' || regexp_extract({OWN_PATH}, '^(.*)/')",
+    "place_file": f"xxhash64({OWN_PATH})",
+    "place_row": "_metadata.row_index",
+}
+
 
 @dataclass(frozen=True)
 class Contents:
-    """Finished Parquet folders below ``root``, each mapped to the partition that it belongs to."""
+    """Finished Parquet folders below ``root``, each mapped to the partition that it belongs to.
+
+    ``removals`` names, for each folder that has lost rows, the lists that hold their places.
+    """
 
     root: Folder
     schema: StructType
     folders: Mapping[str, str]
     notes: Mapping[str, Any] = field(default_factory=dict)
+    removals: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @property
     def partitions(self) -> list[str]:
         return sorted(set(self.folders.values()))
 
+    @property
+    def removal_lists(self) -> list[str]:
+        return sorted(set().union(*self.removals.values()))
+
     def only(self, partitions: Iterable[str]) -> Contents:
         wanted = set(partitions)
-        return replace(self, folders={path: name for path, name in self.folders.items() if name in wanted})
+        folders = {path: name for path, name in self.folders.items() if name in wanted}
+        removals = {path: lists for path, lists in self.removals.items() if path in folders}
+        return replace(self, folders=folders, removals=removals)
 
     def without(self, partitions: Iterable[str]) -> Contents:
         return self.only(set(self.partitions) - set(partitions))
 
-    def split_off(self, folder_uris: Iterable[str]) -> tuple[Contents, Contents]:
-        """The folders with the given full paths, and the others."""
-        named = {uri[uri.rindex(WRITE_PREFIX) :] for uri in folder_uris}
-        others = {path: name for path, name in self.folders.items() if path not in named}
-        return replace(self, folders={path: self.folders[path] for path in named}), replace(self, folders=others)
+    def sources(self) -> dict[str, list[str]]:
+        """The folders and lists that make up each partition. While they stay the same, so do its rows."""
+        parts = {name: self.only([name]) for name in self.partitions}
+        return {name: sorted([*part.folders, *part.removal_lists]) for name, part in parts.items()}
 
     def as_partition(self, name: str) -> Contents:
         return replace(self, folders=dict.fromkeys(self.folders, name))
@@ -58,13 +79,44 @@ class Contents:
         return replace(self, schema=StructType([self.schema[name] for name in columns]))
 
     def __add__(self, newer: Contents) -> Contents:
-        return replace(newer, folders={**self.folders, **newer.folders})
+        return replace(newer, folders={**self.folders, **newer.folders}, removals={**self.removals, **newer.removals})
 
     def read(self) -> DataFrame:
-        spark = self.root.spark
+        """The current rows."""
+        return self.read_with_places().drop(*PLACE) if self.removals else self.read_files()
+
+    def read_with_places(self) -> DataFrame:
+        """The current rows with the columns of ``PLACE``. Only folders that have lost rows are joined."""
+
+        def placed(folders: Iterable[str]) -> DataFrame:
+            return self._scan(folders).selectExpr("*", *(f"{value} AS {name}" for name, value in PLACE.items()))
+
         if not self.folders:
-            return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.schema(self.schema).parquet(*map(self.root.path_of, self.folders))
+            return self.read_files().selectExpr("*", "'' AS place_folder", "0L AS place_file", "0L AS place_row")
+        intact = [path for path in self.folders if path not in self.removals]
+        if not self.removals:
+            return placed(intact)
+        gone = self._scan(self.removal_lists, "place_file bigint, place_row bigint")
+        left = placed(self.removals).join(gone, gone.columns, "left_anti").select(*self.schema.names, *PLACE)
+        return placed(intact).union(left) if intact else left
+
+    def read_files(self) -> DataFrame:
+        """All rows in the data files, removed ones included."""
+        if not self.folders:
+            return self.root.spark.createDataFrame([], self.schema).limit(0)
+        return self._scan(self.folders)
+
+    def _scan(self, folders: Iterable[str], schema: str | None = None) -> DataFrame:
+        return self.root.spark.read.schema(schema or self.schema).parquet(*map(self.root.path_of, folders))
+
+
+@dataclass(frozen=True)
+class Removal:
+    """What is left, to be published, and the ``count`` of ``rows`` that go."""
+
+    rest: Contents
+    rows: DataFrame
+    count: int
 
 
 @dataclass(frozen=True)
@@ -91,7 +143,8 @@ class Table:
         if not versions:
             return Contents(self.folder, StructType(), {})
         saved = json.loads(self._pointers.read_text(versions[-1]))
-        return Contents(self.folder, StructType.fromJson(saved["schema"]), saved["folders"], saved["notes"])
+        schema = StructType.fromJson(saved["schema"])
+        return Contents(self.folder, schema, saved["folders"], saved["notes"], saved.get("removals", {}))
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not affect the returned DataFrame."""
@@ -120,6 +173,14 @@ class Table:
         folders = {f"{name}/{entry}": entry.removeprefix(f"{PARTITION}=") for entry in target.names()}
         return Contents(self.folder, rows.schema, folders)
 
+    def stage_removal(self, contents: Contents, rows: DataFrame) -> Removal:
+        """Write down that ``rows`` of ``contents.read_with_places()`` are to go. No data file is touched."""
+        listed = Table(self.folder).stage(rows.hint("rebalance"))
+        counts = dict(listed.read().groupBy("place_folder").count().collect())
+        extended = {path: [*contents.removals.get(path, ()), *listed.folders] for path in counts}
+        rest = replace(contents, removals={**contents.removals, **extended})
+        return Removal(rest, listed.read().drop(*PLACE), sum(counts.values()))
+
     def publish(self, contents: Contents, **notes: Any) -> None:
         """Make ``contents`` the table. Notes, such as the last run applied, are saved in the same step."""
         versions = self._pointers.names()
@@ -128,6 +189,7 @@ class Table:
         saved = {
             "schema": contents.schema.jsonValue(),
             "folders": dict(contents.folders),
+            "removals": dict(contents.removals),
             "notes": {**earlier_notes, **notes},
         }
         self._pointers.write_text(f"{number:010d}.json", json.dumps(saved))
@@ -144,9 +206,24 @@ class Table:
         self.publish(self.contents().without([partition]) + staged)
         return staged
 
+    def compact(self) -> list[str]:
+        """Rewrite the partitions that lie in several folders or have lost rows, and return their names.
+
+        Afterwards the table's files hold exactly its current rows, and the old ones are among ``superseded_paths``.
+        """
+        if self.partition_by is None:
+            raise ValueError(f"{self.folder.path} has no partitioning by which to regroup its rows.")
+        stored = self.contents()
+        scattered = {name for name, n_folders in Counter(stored.folders.values()).items() if n_folders > 1}
+        untidy = sorted(scattered | {stored.folders[path] for path in stored.removals})
+        if untidy:
+            self.publish(stored.without(untidy) + self.stage(stored.only(untidy).read()))
+        return untidy
+
     def superseded_paths(self) -> list[str]:
         """Folders and pointers that the table no longer uses, for a retention job to remove between runs."""
-        used = set(self.contents().folders)
+        contents = self.contents()
+        used = {*contents.folders, *contents.removal_lists}
         used_writes = {path.partition("/")[0] for path in used}
         unused = [f"{POINTERS}/{version}" for version in self._pointers.names()[:-1]]
         for write in self.folder.names():
