@@ -4,12 +4,13 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import bag, day, settings_of, values
 from tillbook.ingest.loader import RawLoader
 from tillbook.model import DEPARTMENTS
 from tillbook.session import local_rows
-from tillbook.sources.archive import ARCHIVE_SCHEMA, restore_files
+from tillbook.sources.archive import ARCHIVE_SCHEMA, VOLUME_MARK, restore_files
 from tillbook.sources.folder import Folder
 from tillbook.sources.table import Table
 from tillbook.streaming.files import load_new_files
@@ -82,7 +83,8 @@ def test_a_load_that_dies_before_its_last_step_is_simply_repeated(loader, land,
     assert loader.quarantine.read().count() == 1
 
 
-def test_a_long_archived_file_is_restored_in_volumes_that_load_as_one(spark, loader):
+def test_a_long_archived_file_is_restored_in_volumes_that_load_as_one(spark, warehouse):
+    loader = RawLoader(warehouse, DEPARTMENTS, volume_mark=VOLUME_MARK)
     texts = [f"{number},Aisle" for number in range(1, 26)]
     archived = [("d.csv", number, "departments", text, day(1)) for number, text in enumerate(texts, start=1)]
     random.Random(1).shuffle(archived)
@@ -103,3 +105,43 @@ def test_a_watched_folder_loads_a_late_file_however_old_it_is(loader, land, ware
     for _ in range(2):
         load_new_files(loader, folder, warehouse.root / "progress")
     assert values(loader.table.read(), "department_id") == [1, 2]
+
+
+def test_no_file_name_is_reserved(loader, land, warehouse):
+    folder = land({"x.continued-1.csv": "id,name\n1,Toys", "x.continued-2.csv": "id,name\n2,Pets"})
+    assert bag(loader.load(folder, ["x.continued-1.csv"], day(1))) == {("x.continued-1.csv", "LOADED", 1, 0): 1}
+    load_new_files(loader, folder, warehouse.root / "progress")
+    assert bag(loader.loaded_files(), "rows_loaded", "rows_rejected") == {(1, 0): 2}
+
+
+def test_two_watched_folders_both_keep_their_rows(spark, loader, warehouse, tmp_path):
+    for number in (1, 2):
+        (tmp_path / f"shop{number}").mkdir()
+        (tmp_path / f"shop{number}" / "export.csv").write_text(f"id,name\n{number},Toys")
+        load_new_files(loader, Folder(spark, str(tmp_path / f"shop{number}")), warehouse.root / f"progress{number}")
+    assert values(loader.table.read(), "department_id") == [1, 2]
+    loader.check_row_count()
+
+
+def test_a_file_loads_once_across_lists_streams_and_checkpoints(loader, land, warehouse):
+    folder = land({"a.csv": "\n1,Toys", "b.csv": "\n2,Pets"})
+    loader.load(Folder(folder.spark, f"file:{folder.path}/"), ["a.csv"], day(1))
+    load_new_files(loader, folder, warehouse.root / "progress")
+    land({"c.csv": "\n3,Books"})
+    load_new_files(loader, folder, warehouse.root / "new-progress")
+    assert bag(loader.load(folder, ["b.csv", "c.csv"], day(2)), "load_status") == {("SKIPPED",): 2}
+    assert values(loader.table.read(), "department_id") == [1, 2, 3]
+
+
+def test_a_file_stream_that_dies_after_its_writes_loads_the_batch_once(loader, land, warehouse, monkeypatch):
+    folder, append = land({"a.csv": "\n1,Toys"}), RawLoader.append
+
+    def append_then_die(*arguments):
+        append(*arguments)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(RawLoader, "append", append_then_die)
+        load_new_files(loader, folder, warehouse.root / "progress")
+    load_new_files(loader, folder, warehouse.root / "progress")
+    assert values(loader.table.read(), "department_id") == [1]

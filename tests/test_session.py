@@ -1,10 +1,11 @@
 import threading
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support import settings_of
-from tillbook.session import in_parallel, materialize, scratch_folder, tune
+from tillbook.session import in_parallel, materialize, materialized, scratch_folder, tune
 from tillbook.sources.folder import Folder
 
 
@@ -20,6 +21,13 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     assert root.removeprefix("file:") in file
 
 
+def test_a_passing_copy_is_gone_after_its_block(spark):
+    with materialized(spark.range(3, numPartitions=1)) as rows:
+        file = Path(rows.inputFiles()[0].removeprefix("file:"))
+        assert rows.count() == 3 and file.exists()
+    assert not file.parents[1].exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

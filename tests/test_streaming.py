@@ -5,13 +5,15 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import bag, customer, day, deliveries, item, order, product
-from tillbook.model import ENTITIES, MASTERS, ORDER_CORRECTIONS, ORDERS
+from tests.support import bag, customer, day, deliveries, item, order, product, values
+from tillbook.mart.fact_loads import rebuild_fact
+from tillbook.mart.repair import rows_concerned
+from tillbook.model import ENTITIES, MASTERS, ORDER_CORRECTIONS, ORDER_ITEMS, ORDERS
 from tillbook.operators.relational import union_all
 from tillbook.plans.dimensions import full_dimensions
 from tillbook.plans.fact import latest_headers, sales_lines
 from tillbook.sources.deliveries import delivered_at
-from tillbook.streaming.inbox import Inbox, catch_up
+from tillbook.streaming.inbox import OWNER_FILE, ForeignStream, Inbox, catch_up
 from tillbook.streaming.live_warehouse import LiveWarehouse
 from tillbook.streaming.orders import CurrentOrders, OrderChecks
 from tillbook.streaming.sales import DailyRevenue, LatestLineFact, OrderLinePairs
@@ -61,6 +63,7 @@ def raw(spark):
             (7, *order(1, None, day(1), status="ON_HOLD")),
             (6, *order(1, day(1), day(2), status="PENDING")),
             (8, *order(3, day(1), day(2))),
+            (9, *order(None, day(1), day(2))),
         ],
     )
 
@@ -93,6 +96,7 @@ def test_an_older_correction_that_arrives_later_is_only_counted(raw, warehouse):
     assert bag(job.table.read(), "order_id", "order_date", "correction_id", "correction_count") == Counter(
         [(1, None, 7, 2), (2, None, None, 0), (3, day(1), 8, 1)]
     )
+    assert values(warehouse.quarantine("order_corrections").read(), "correction_id") == [9]
 
 
 def test_the_live_fact_equals_a_rebuild_after_every_delivery(spark, warehouse):
@@ -103,9 +107,48 @@ def test_the_live_fact_equals_a_rebuild_after_every_delivery(spark, warehouse):
         customers=[customer(1, day(1)), customer(1, day(2), state="ZR"), customer(2, day(2))],
         products=[product(1, day(1))],
         categories=[(1, 1, "Pots", day(1))],
-        departments=[(1, "Kitchen", day(1))],
+        departments=[(1, "Kitchen", day(1)), (None, "Nameless", day(1)), (2, "Toys", day(2)), (2, "Pets", day(2))],
     )
     for batch_id in (0, 1, 1):
         LiveWarehouse(warehouse)(batch_of(raw, day(batch_id + 1)), batch_id)
         rebuilt = sales_lines(raw.until(day(batch_id + 1)), *MASTERS)
         assert bag(warehouse.fact.read(), *rebuilt.columns) == bag(rebuilt)
+    assert bag(warehouse.quarantine("snap_departments").read(), "department_name", "reason") == Counter(
+        [("Nameless", "null_id"), ("Toys", "disagreeing_rows"), ("Pets", "disagreeing_rows")]
+    )
+
+
+def test_old_months_are_matched_again_only_for_new_ids(spark, warehouse):
+    raw = deliveries(
+        spark,
+        orders=[order(n, day(9, month), day(1), customer=n) for n, month in [(1, 1), (2, 1), (3, 1), (4, 3)]],
+        order_items=[item(number, number, day(1)) for number in (1, 2, 3, 4)],
+        customers=[customer(1, day(1)), customer(1, day(1, 3), state="ZR"), customer(2, day(2, 3))],
+    )
+    rebuild_fact(warehouse, raw[ORDER_ITEMS], raw[ORDERS], full_dimensions(raw.until(day(1))), day(1))
+
+    after_a_move = rows_concerned(warehouse.fact.contents(), full_dimensions(raw.until(day(1, 3))), day(1, 3))
+    assert all("2024-03" in path for path in after_a_move.inputFiles())
+    assert values(after_a_move, "order_id") == [4]
+    assert values(rows_concerned(warehouse.fact.contents(), full_dimensions(raw), day(2, 3)), "order_id") == [2, 4]
+
+
+def test_another_checkpoint_is_refused_instead_of_skipping_or_replacing_batches(raw, warehouse):
+    inbox, job = Inbox(warehouse.root / "inbox", [ORDERS]), OrderChecks(warehouse)
+    raw[ORDERS].write.parquet(inbox.root.path_of("orders/delivery"))
+    catch_up(inbox.stream(), job, warehouse.root / "progress")
+    stored = job.table.contents()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        catch_up(inbox.stream(), job, warehouse.root / "new-progress")
+    assert job.table.contents() == stored
+
+
+def test_every_job_refuses_a_table_of_another_stream(raw, warehouse):
+    lookups = raw[ORDERS], full_dimensions(raw)
+    jobs = [OrderLinePairs(warehouse), CurrentOrders(warehouse)]
+    jobs += [DailyRevenue(warehouse, *lookups), LatestLineFact(warehouse, *lookups)]
+    for job in jobs:
+        job.table.folder.write_text(OWNER_FILE, "another")
+    for job in (*jobs, LiveWarehouse(warehouse)):
+        with pytest.raises(ForeignStream):
+            job(batch_of(raw, day(1)), 0)

@@ -8,12 +8,13 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.times import timestamp
 from tillbook.model import Entity
 from tillbook.operators.relational import aggregate, union_all
 from tillbook.session import in_parallel, local_rows, side_by_side
-from tillbook.sources.archive import Landing
+from tillbook.sources.archive import VOLUME_MARK, Landing
 from tillbook.sources.deliveries import Deliveries
 from tillbook.sources.folder import Folder
 from tillbook.sources.formats import FAULT_COLUMNS, CsvFormat, LineFormat
@@ -27,11 +28,15 @@ STANDARD_CSV = CsvFormat(skip_header=True)
 
 @dataclass(frozen=True)
 class RawLoader:
-    """Loads one entity. Stored rows also carry their ``file_name`` and the ``run_ts`` they were loaded for."""
+    """Loads one entity. Stored rows also carry their ``file_name`` and the ``run_ts`` they were loaded for.
+
+    A file is known by its folder and its name. See ``sources.lines`` for the ``volume_mark``.
+    """
 
     warehouse: Warehouse
     entity: Entity
     line_format: LineFormat = STANDARD_CSV
+    volume_mark: str | None = None
 
     @property
     def table(self) -> Table:
@@ -46,15 +51,24 @@ class RawLoader:
         return self.warehouse.audit(f"{self.entity.raw_name}_files")
 
     def loaded_files(self) -> DataFrame:
-        """Every file loaded so far, with its ``rows_loaded`` and ``rows_rejected``."""
+        """Every file loaded so far, with its ``folder``, ``rows_loaded`` and ``rows_rejected``."""
         return self._ledger.contents().only(self._finished_loads()).read()
 
+    def loaded_from(self, folder: Folder, apart_from_load: str | None = None) -> DataFrame:
+        """The ``file_name`` of everything that finished loads have taken from ``folder``."""
+        ledger = self._ledger.contents().only(set(self._finished_loads()) - {apart_from_load})
+        if not ledger.folders:
+            return self._named([])
+        # Entries from before folders were recorded have none, and count for every folder.
+        is_there = F.coalesce("folder", F.lit(folder.uri)) == folder.uri if "folder" in ledger.schema.names else "true"
+        return ledger.read().where(is_there).select("file_name")
+
     def load(self, folder: Folder, file_names: Collection[str], run_time: datetime) -> DataFrame:
         """Load those of the named files that were not loaded before, and report on every named file."""
-        skipped = self._already_loaded(file_names)
+        skipped = self._already_loaded(folder, file_names)
         new = sorted(set(file_names) - skipped)
-        lines = read_lines(folder, new, self.line_format.line_ending)
-        loaded = self.append(lines, f"load-{len(self._finished_loads()) + 1}", run_time, new)
+        lines = self.data_lines(read_lines(folder, new, self.line_format.line_ending, self.volume_mark))
+        loaded = self.append(lines, folder, f"load-{len(self._finished_loads()) + 1}", run_time, new)
         reports = [
             loaded.selectExpr("file_name", "'LOADED' AS load_status", "rows_loaded", "rows_rejected"),
             self._named(skipped).selectExpr(
@@ -63,10 +77,14 @@ class RawLoader:
         ]
         return union_all(reports)
 
+    def data_lines(self, lines: DataFrame) -> DataFrame:
+        """Drop headers and empty lines from lines that come straight from their reader."""
+        return (without_first_lines(lines) if self.line_format.skip_header else lines).where("line_text != ''")
+
     def append(
-        self, lines: DataFrame, load_name: str, run_time: datetime, file_names: Collection[str] = ()
+        self, lines: DataFrame, folder: Folder, load_name: str, run_time: datetime, file_names: Collection[str] = ()
     ) -> DataFrame:
-        """Type and store freshly read lines, and return the counts per file.
+        """Type and store the data lines of files in ``folder``, and return the counts per file.
 
         The files are read and parsed once, without a shuffle. The raw table is published last and alone
         decides whether the load happened; a retry under the same name replaces whatever it left.
@@ -77,7 +95,7 @@ class RawLoader:
         )
         per_file = aggregate(
             outcomes, ["file_name"], rows_loaded="count_if(typed)", rows_rejected="count_if(NOT typed)"
-        )
+        ).withColumn("folder", F.lit(folder.uri))
         rejected = staged.only(["rejected"]).select(["file_name", "line_text", *FAULT_COLUMNS, "run_ts"])
         recorded, _ = side_by_side(
             self.warehouse.spark,
@@ -100,9 +118,7 @@ class RawLoader:
             raise RuntimeError(f"{self.entity.raw_name} holds {stored} rows, but {accepted} were loaded.")
 
     def _parse(self, lines: DataFrame, run_time: datetime) -> DataFrame:
-        if self.line_format.skip_header:
-            lines = without_first_lines(lines)
-        return self.line_format.parse(lines.where("line_text != ''"), self.entity.columns).selectExpr(
+        return self.line_format.parse(lines, self.entity.columns).selectExpr(
             *self.entity.columns,
             "file_name",
             f"{timestamp(run_time)} AS run_ts",
@@ -113,10 +129,10 @@ class RawLoader:
     def _finished_loads(self) -> list[str]:
         return self.table.contents().notes.get("loads", [])
 
-    def _already_loaded(self, file_names: Collection[str]) -> set[str]:
+    def _already_loaded(self, folder: Folder, file_names: Collection[str]) -> set[str]:
         if not self._finished_loads():
             return set()
-        known = self._named(file_names).join(self.loaded_files(), "file_name", "left_semi")
+        known = self._named(file_names).join(self.loaded_from(folder), "file_name", "left_semi")
         return {row.file_name for row in known.collect()}
 
     def _named(self, file_names: Collection[str]) -> DataFrame:
@@ -133,7 +149,7 @@ def load_landing(
     """Load all landed files of the entities, side by side, and return their loaders."""
 
     def load(entity: Entity) -> RawLoader:
-        loader = RawLoader(warehouse, entity, line_format)
+        loader = RawLoader(warehouse, entity, line_format, VOLUME_MARK)
         loader.load(landing.folder(entity), landing.names(entity), run_time)
         return loader
 

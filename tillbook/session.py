@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -40,11 +41,15 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Make a new folder that every executor can reach. It lasts as long as the application."""
-    folder = Folder(spark, _checkpoint_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder = _unused_folder(spark, _checkpoint_root(spark), purpose)
     folder.create_temporary()
     return folder
 
 
+def _unused_folder(spark: SparkSession, parent: str, purpose: str) -> Folder:
+    return Folder(spark, parent) / f"{purpose}-{uuid.uuid4().hex}"
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -52,7 +57,9 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    local_root = _unused_folder(spark, tempfile.gettempdir(), "tillbook")
+    local_root.create_temporary()
+    context.setCheckpointDir(local_root.path)
     return context.getCheckpointDir()
 
 
@@ -62,10 +69,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy survives the loss of any executor, has no lineage, and has a known size, from which
     Spark decides whether a later join may broadcast it.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, "step") / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _copy_into(scratch_folder(rows.sparkSession, "step"), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is removed after the block, so that a long-lived job piles up none."""
+    folder = _unused_folder(rows.sparkSession, _checkpoint_root(rows.sparkSession), "step")
+    remove = folder.create_temporary()
+    try:
+        yield _copy_into(folder, rows)
+    finally:
+        remove()
+
+
+def _copy_into(folder: Folder, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder.path_of("rows"))
+    return folder.spark.read.schema(rows.schema).parquet(folder.path_of("rows"))
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

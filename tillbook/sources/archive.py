@@ -14,10 +14,11 @@ from tillbook.model import CATALOGUE, ENTITIES, Entity
 from tillbook.operators.relational import aggregate, union_all
 from tillbook.session import in_parallel, local_rows, scratch_folder
 from tillbook.sources.folder import Folder
-from tillbook.sources.lines import volume_name
 
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, table_name string, line_text string, landed_at timestamp_ntz"
 LINES_PER_VOLUME = 1_000_000
+# No restored name holds this by itself, since ``name_on_disk`` encodes full stops.
+VOLUME_MARK = ".continued-"
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,7 @@ def restore_files(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) ->
         for number in file.volumes:
             written = unnamed / f"volume={file.file_id}-{number}"
             (part,) = written.names()
-            written.move(part, folder.path_of(volume_name(name, number)))
+            written.move(part, folder.path_of(f"{name}{VOLUME_MARK}{number:05d}" if number else name))
         return LandedFile(file.table_name, name, file.landed_at)
 
     return Landing(root, tuple(in_parallel(spark, give_name, listing)))

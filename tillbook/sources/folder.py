@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,6 +24,14 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The full address, which is the same however the path was spelt."""
+        return self._file_system.makeQualified(self._location).toString()
+
+    def holds(self, name: str) -> bool:
+        return self._file_system.exists(self._hadoop_path(self.path_of(name)))
+
     def names(self) -> list[str]:
         """The sorted entries that Spark does not treat as hidden; none if the folder is missing."""
         if not self._file_system.exists(self._location):
@@ -33,13 +42,19 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], object]:
+        """Create the folder, which must be new. It is removed when the application ends or the result is called."""
         if self._file_system.exists(self._location):
             raise FileExistsError(self.path)
         self.create()
         self._file_system.deleteOnExit(self._location)
 
+        def remove() -> None:
+            self._file_system.delete(self._location, True)
+            self._file_system.cancelDeleteOnExit(self._location)
+
+        return remove
+
     def move(self, name: str, destination: str) -> None:
         """Rename an entry to a full path that is not yet taken."""
         target = self._hadoop_path(destination)

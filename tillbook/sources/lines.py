@@ -3,8 +3,8 @@
 Files are read as plain text because Spark's CSV reader drops blank lines before it picks the header
 and cannot say why a line failed. Large files are split between tasks as usual.
 
-A very long file may land in volumes, ``name`` and then ``name.continued-00001`` and so on, so that it
-can be written in parallel too. The volumes count as one file.
+A very long file may land in volumes, ``name`` and then ``name<mark>00001`` and so on, so that it can be
+written in parallel too. A reader that is given the mark takes them as one file; otherwise no name is special.
 """
 
 from __future__ import annotations
@@ -14,38 +14,39 @@ from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from tillbook.functions.text import literal
 from tillbook.sources.folder import Folder
 
-CONTINUED = ".continued-"
-
 # By default a stream silently skips files that were last modified a week before its newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
-def volume_name(file_name: str, volume: int) -> str:
-    return f"{file_name}{CONTINUED}{volume:05d}" if volume else file_name
-
-
-def volumes_of(folder: Folder, file_names: Collection[str]) -> list[str]:
-    """The entries of ``folder`` that make up the named files, all of which must exist."""
+def volumes_of(folder: Folder, file_names: Collection[str], volume_mark: str | None) -> list[str]:
+    """The named files, and the further volumes of them that ``folder`` holds. Without a mark nothing is listed."""
     wanted = set(file_names)
-    volumes = [name for name in folder.names() if name.partition(CONTINUED)[0] in wanted]
-    if missing := wanted - set(volumes):
-        raise FileNotFoundError(f"{folder.path} does not hold {', '.join(sorted(missing))}.")
-    return volumes
+    further = (name for name in folder.names() if name.partition(volume_mark)[0] in wanted) if volume_mark else ()
+    return sorted(wanted.union(further))
 
 
-def read_lines(folder: Folder, file_names: Collection[str], line_ending: str) -> DataFrame:
-    """The lines of the named files. No other file in the folder is opened."""
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.path_of(name)) for name in volumes_of(folder, file_names)]
-    return _with_origin(folder.spark.read.text(paths, lineSep=line_ending))
+def read_lines(folder: Folder, file_names: Collection[str], line_ending: str, volume_mark: str | None) -> DataFrame:
+    """The lines of the named files, all of which must exist. No other file in the folder is opened."""
+    volumes = volumes_of(folder, file_names, volume_mark)
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.path_of(name)) for name in volumes]
+    try:
+        return _with_origin(folder.spark.read.text(paths, lineSep=line_ending), volume_mark)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(error.getMessageParameters()["path"]) from error
 
 
-def stream_lines(folder: Folder, line_ending: str) -> DataFrame:
+def stream_lines(folder: Folder, line_ending: str, volume_mark: str | None) -> DataFrame:
     """The lines of every file that appears in the folder."""
-    return _with_origin(folder.spark.readStream.options(**ANY_FILE_AGE).text(folder.path, lineSep=line_ending))
+    text = folder.spark.readStream.options(**ANY_FILE_AGE).text(folder.path, lineSep=line_ending)
+    return _with_origin(text, volume_mark)
 
 
 def without_first_lines(lines: DataFrame) -> DataFrame:
@@ -66,11 +67,11 @@ def without_first_lines(lines: DataFrame) -> DataFrame:
     return lines.mapInArrow(drop_openers, lines.schema)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame, volume_mark: str | None) -> DataFrame:
     # Spark reports file names in URI form, in which a plus sign stands for itself.
     volume = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return text.selectExpr(
-        f"substring_index({volume}, '{CONTINUED}', 1) AS file_name",
-        "value AS line_text",
-        f"_metadata.file_block_start = 0 AND NOT contains(_metadata.file_name, '{CONTINUED}') AS in_first_split",
-    )
+    name, opens_file = volume, "_metadata.file_block_start = 0"
+    if volume_mark:
+        name = f"substring_index({volume}, {literal(volume_mark)}, 1)"
+        opens_file += f" AND NOT contains({volume}, {literal(volume_mark)})"
+    return text.selectExpr(f"{name} AS file_name", "value AS line_text", f"{opens_file} AS in_first_split")

@@ -3,5 +3,6 @@
 Nothing here may expire: a line can follow its order after months, and an id is remembered for good.
 So state lives in Parquet tables instead of state stores, where it can grow as large as the warehouse
 and where a hot key can be split between tasks. Each job is a ``foreachBatch`` function that leaves the
-same tables behind when Spark hands it a batch for the second time.
+same tables behind when Spark hands it a batch for the second time. Batch numbers mean something only
+under one checkpoint, so a job refuses tables that a stream with another checkpoint has fed.
 """

@@ -6,13 +6,19 @@ from tillbook.functions.times import utc_now
 from tillbook.ingest.loader import RawLoader
 from tillbook.sources.folder import Folder
 from tillbook.sources.lines import stream_lines
-from tillbook.streaming.inbox import batch_label, catch_up
+from tillbook.streaming.inbox import batch_label, catch_up, stream_id
 
 
 def load_new_files(loader: RawLoader, folder: Folder, checkpoint: Folder) -> None:
-    """Load every file that has appeared in ``folder`` since the last call with this checkpoint, exactly once."""
+    """Load every file in ``folder`` that is not yet in the loader's table, exactly once.
+
+    The checkpoint only saves reading old files again; the loader's ledger decides. So several watched folders
+    and loads by name may feed one table, and a lost checkpoint may be replaced by a new one.
+    """
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        loader.append(lines, batch_label(batch_id), utc_now())
+        name = f"stream-{stream_id(folder.spark)}-{batch_label(batch_id)}"
+        new = loader.data_lines(lines).join(loader.loaded_from(folder, apart_from_load=name), "file_name", "left_anti")
+        loader.append(new, folder, name, utc_now())
 
-    catch_up(stream_lines(folder, loader.line_format.line_ending), load, checkpoint)
+    catch_up(stream_lines(folder, loader.line_format.line_ending, loader.volume_mark), load, checkpoint)

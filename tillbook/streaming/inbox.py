@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.times import timestamp
 from tillbook.model import Entity
@@ -15,9 +15,16 @@ from tillbook.session import in_parallel, scratch_folder
 from tillbook.sources.deliveries import Deliveries
 from tillbook.sources.folder import Folder
 from tillbook.sources.lines import ANY_FILE_AGE
+from tillbook.sources.table import Table
 
 BatchJob = Callable[[DataFrame, int], None]
 
+OWNER_FILE = "_stream"
+
+
+class ForeignStream(RuntimeError):
+    """A table is fed by a stream with another checkpoint, whose batch numbers stand for other rows."""
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -80,3 +87,19 @@ def _arrival_filters(run_times: Sequence[datetime], max_batches: int | None) ->
 def batch_label(batch_id: int) -> str:
     """A partition name for what one batch appended, so that its replay replaces just that."""
     return f"batch-{batch_id:06d}"
+
+
+def stream_id(spark: SparkSession) -> str:
+    """The id of the stream whose batch this thread is working on. Spark keeps it in the stream's checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
+def claim(*tables: Table) -> None:
+    """Tie tables that remember batch numbers to the present stream, or refuse if another has fed them."""
+    stream = stream_id(tables[0].spark)
+    unclaimed = [table for table in tables if not table.folder.holds(OWNER_FILE)]
+    for table in tables:
+        if table not in unclaimed and table.folder.read_text(OWNER_FILE) != stream:
+            raise ForeignStream(f"{table.folder.path} belongs to a stream with another checkpoint; resume that one.")
+    for table in unclaimed:
+        table.folder.write_text(OWNER_FILE, stream)

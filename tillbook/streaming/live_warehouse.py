@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from tillbook.functions.times import utc_now
 from tillbook.history.snapshot import Snapshot, rebuild_dimension
 from tillbook.mart.repair import follow_new_versions
-from tillbook.model import MASTERS, Master
+from tillbook.model import ENTITIES, MASTERS, Master
 from tillbook.plans.fact import attach_versions, stamped
 from tillbook.session import side_by_side
-from tillbook.streaming.inbox import batch_label, rows_of
+from tillbook.streaming.inbox import batch_label, claim, rows_of
 from tillbook.streaming.sales import receive_pairs
 from tillbook.warehouse import Warehouse
 
@@ -32,6 +32,7 @@ class LiveWarehouse:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, fact = self.warehouse.spark, self.warehouse.fact
+        claim(fact, *map(self.warehouse.raw, ENTITIES))
         if fact.contents().notes.get("batch_id", -1) >= batch_id:
             return
         # Each of the six entities takes its rows from the batch, whose files should be read only once.

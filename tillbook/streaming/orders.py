@@ -13,7 +13,7 @@ from tillbook.operators.merge import accumulate, upsert
 from tillbook.operators.relational import aggregate
 from tillbook.plans.fact import corrected_headers, latest_headers
 from tillbook.sources.table import Table
-from tillbook.streaming.inbox import batch_label, rows_of
+from tillbook.streaming.inbox import batch_label, claim, rows_of
 from tillbook.warehouse import Warehouse
 
 
@@ -28,6 +28,7 @@ class OrderChecks:
         return self.warehouse.audit("order_checks")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        claim(self.table)
         orders = rows_of(batch, ORDERS)
         counts = aggregate(
             orders,
@@ -73,6 +74,7 @@ class CurrentOrders:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Log the batch, then derive the headers that it concerns anew from all their logged corrections."""
         label, log = batch_label(batch_id), self.warehouse.raw(ORDER_CORRECTIONS)
+        claim(self.table, log)
         arrived = log.put(label, rows_of(batch, ORDER_CORRECTIONS)).read()
         self.warehouse.quarantine(ORDER_CORRECTIONS.name).put(label, arrived.where("order_id IS NULL"))
         upsert(self.table, corrected_headers(rows_with_keys(log.read(), arrived, "order_id")), "order_id")

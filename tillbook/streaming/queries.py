@@ -9,7 +9,7 @@ from tillbook.model import CATEGORIES, ENTITIES, ORDER_CORRECTIONS, ORDER_ITEMS,
 from tillbook.plans.fact import latest_headers
 from tillbook.reports.sales import ORDER_MONTH, sales_by
 from tillbook.session import materialize
-from tillbook.sources.archive import csv_lines, restore_files, with_archived_names
+from tillbook.sources.archive import VOLUME_MARK, csv_lines, restore_files, with_archived_names
 from tillbook.sources.deliveries import read_deliveries
 from tillbook.sources.lines import volumes_of
 from tillbook.streaming.files import load_new_files
@@ -28,9 +28,9 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = restore_files(csv_lines(spark, data_dir, [ORDER_ITEMS]))
     waiting, watched = landing.folder(ORDER_ITEMS), landing.root / "watched"
     watched.create()
-    loader = RawLoader(Warehouse.temporary(spark), ORDER_ITEMS)
+    loader = RawLoader(Warehouse.temporary(spark), ORDER_ITEMS, volume_mark=VOLUME_MARK)
     for names in landing.arrivals(ORDER_ITEMS):
-        for volume in volumes_of(waiting, names):
+        for volume in volumes_of(waiting, names, VOLUME_MARK):
             waiting.move(volume, watched.path_of(volume))
         load_new_files(loader, watched, landing.root / "progress")
     if not loader.table.exists():

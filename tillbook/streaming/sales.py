@@ -13,9 +13,9 @@ from tillbook.operators.merge import accumulate, upsert
 from tillbook.operators.relational import aggregate, greatest_per_key, union_all
 from tillbook.plans.dimensions import Dimensions
 from tillbook.plans.fact import FACT_COLUMNS, FACT_KEY, FACT_NAME, order_lines
-from tillbook.session import in_parallel, materialize
+from tillbook.session import in_parallel, materialized
 from tillbook.sources.table import Table
-from tillbook.streaming.inbox import batch_label, rows_of
+from tillbook.streaming.inbox import batch_label, claim, rows_of
 from tillbook.warehouse import Warehouse
 
 
@@ -50,6 +50,7 @@ class OrderLinePairs:
         return self.warehouse.table("marts", "order_lines")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        claim(self.table, *map(self.warehouse.raw, TRANSACTIONS))
         pairs = receive_pairs(self.warehouse, batch, batch_id)
         self.table.put(batch_label(batch_id), pairs.selectExpr(*sorted(pairs.columns, key=FACT_COLUMNS.index)))
 
@@ -67,6 +68,7 @@ class DailyRevenue:
         return self.warehouse.table("marts", "daily_revenue")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        claim(self.table)
         items, groups = rows_of(batch, ORDER_ITEMS), ["order_date_key", "department_id"]
         orders = possible_partners(self.orders, "order_id", items, "order_item_order_id")
         additive = {name: SALES_TOTALS[name] for name in ("line_count", "quantity", "gross", "net")}
@@ -101,15 +103,15 @@ class LatestLineFact:
         return self.warehouse.fact
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        claim(self.table)
         items = rows_of(batch, ORDER_ITEMS)
         headers = possible_partners(self.headers, "order_id", items, "order_item_order_id")
         reason = f"CASE WHEN {FACT_KEY} IS NULL THEN 'null_id' WHEN order_id IS NULL THEN 'unknown_order' END"
         matched = items.join(headers.select("order_id"), items.order_item_order_id == headers.order_id, "left")
-        judged = materialize(matched.selectExpr(*items.columns, f"{reason} AS reason"))
-        self.warehouse.quarantine(FACT_NAME).put(batch_label(batch_id), judged.where("reason IS NOT NULL"))
-
-        winners = self._beating_stored_rows(judged.where("reason IS NULL")).withColumnRenamed("run_ts", "loaded_at")
-        upsert(self.table, order_lines(winners, headers, self.dimensions).selectExpr(*FACT_COLUMNS), FACT_KEY)
+        with materialized(matched.selectExpr(*items.columns, f"{reason} AS reason")) as judged:
+            self.warehouse.quarantine(FACT_NAME).put(batch_label(batch_id), judged.where("reason IS NOT NULL"))
+            winners = self._beating_stored_rows(judged.where("reason IS NULL")).withColumnRenamed("run_ts", "loaded_at")
+            upsert(self.table, order_lines(winners, headers, self.dimensions).selectExpr(*FACT_COLUMNS), FACT_KEY)
 
     def _beating_stored_rows(self, items: DataFrame) -> DataFrame:
         best = greatest_per_key(items, FACT_KEY, list(LINE_PRECEDENCE))
