@@ -1,6 +1,7 @@
 """The line formats against plain Python readers. The broken lines are made up for the tests."""
 
 import json
+import random
 import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
@@ -53,9 +54,14 @@ def read_product(line):
             raise ValueError(field)
 
 
+def exact_number(text):
+    # Decimal refuses absurd exponents, which can only stand for zero or for more than any price.
+    return Decimal(text if 0 < abs(float(text)) < 1e300 else float(text))
+
+
 def read_json(line, columns):
     # int() refuses NaN and Infinity, which are not JSON.
-    record = json.loads(line, parse_float=Decimal, parse_constant=int)
+    record = json.loads(line, parse_float=exact_number, parse_constant=int)
     if not isinstance(record, dict):
         raise ValueError(line)
     for name, kind in columns.items():
@@ -127,12 +133,39 @@ def test_json_reasons(spark):
     expected = {
         '{"department_id":"x","department_id":1,"more":{"a":1,"a":2}}': (1, None, None, None, None),
         '{"department_id":"2","department_name":""}': (None, "", "bad_value", "department_id", '"2"'),
-        '{},{"_seal":0}]}': (None, None, "not_one_object", None, None),
-        '{"department_name":{"a":1,"a":2}}': (None, None, "not_one_object", None, None),
+        '{},{"seal":true}]}': (None, None, "not_one_object", None, None),
+        '{"department_name":{"a":1,"a":2}}': (None, None, "bad_value", "department_name", "{...}"),
+        '{"department_name":1.50}': (None, None, "bad_value", "department_name", "1.50"),
     }
     assert parse_departments(spark, JsonLinesFormat(), expected) == expected
 
 
+AWKWARD_JSON = [
+    '{"product_id":1,"product_name":{"a":1,"a":2},"product_name":"ok"}',
+    '{"product_id":2,"_seal":{"a":1,"a":2},"seal":7,"pair":[],"unreadable":1,":product_id":9}',
+    '{"product_id":3,"unused":' + "9" * 1200 + "}",
+    '{"product_id":4,"product_price":1.00499999999999999999e0}',
+    '{"product_id":5,"product_price":-1.004' + "9" * 60 + "}",
+    '{"product_id":-0,"product_price":100.5E-2 , "product_name":":1:","product_image":"\\\\\\"\\u00e9, 7]"}',
+    '{"product_id":7,"product_id":null,"product_price":0e999}',
+    ' {"product\\u005fid":8,"Product_Name":5,"product_price":1e-999999,"x":[1,-2.5,[true],{"y":"}"}]}\t',
+]
+
+
+def test_awkward_and_damaged_json_lines_agree_with_the_plain_reader(spark):
+    chance, texts = random.Random(0), set(AWKWARD_JSON)
+    texts.update(["{1:2}", '{"a":01}', '{"a":"x\\1}', '{"a":1.}', '{"a":NaN}', '{"product_id":1e0}', "7", "null", "[]"])
+    for _ in range(3000):
+        text = chance.choice([line for line in AWKWARD_JSON if len(line) < 200])
+        at = chance.randrange(len(text))
+        texts.add(text[:at] + chance.choice(['"', "\\", *"{}[]:,.-e01 ", ""]) + text[at + chance.randint(0, 2) :])
+    expected = accepted(zip(texts), lambda text: (text, *read_json(text, PRODUCTS.columns)))
+    assert set(AWKWARD_JSON) < {text for text, *_ in expected}
+
+    parsed = JsonLinesFormat().parse(local_rows(spark, zip(texts), "line_text string"), PRODUCTS.columns)
+    assert bag(parsed.where("reason IS NULL"), "line_text", *PRODUCTS.columns) == expected
+
+
 @pytest.mark.parametrize("separator", ["", "||", '"'])
 def test_unusable_separators_are_refused(separator):
     with pytest.raises(ValueError, match="separator"):

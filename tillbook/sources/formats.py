@@ -70,8 +70,11 @@ class CsvFormat:
         return _with_first_fault(typed, faults).drop("fields")
 
 
-# The JSON types, as Spark names them, that may fill a column of each type.
-JSON_TYPES = {"bigint": "BIGINT", "decimal": "BIGINT|DECIMAL|DOUBLE", "string": "STRING"}
+# Spark's JSON reader hides whether a value was quoted, and takes long numbers through a double. So every string
+# and number is first rewritten as a string that shows its kind: "abc" as ":abc", and 1.50 as "1.50:".
+JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)(?:"|\\?\z)'
+JSON_NUMBER = r"(?<![0-9])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,}\]])"
+TAGGED_LINE = f"""regexp_replace(line_text, {literal(f"(?s){JSON_STRING}|{JSON_NUMBER}")}, '"$2:$1"')"""
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -92,23 +95,24 @@ class JsonLinesFormat:
 
     def parse(self, lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Add the typed columns and the fault columns to each line."""
-        # from_json ignores whatever follows the first value. So the line is parsed inside an array that
-        # ends in a seal made from the line's hash: it is exactly one value if the seal comes second.
-        seal = "xxhash64(line_text)"
-        sealed = F.expr(f"""concat('{{"pair":[', line_text, ',{{"_seal":', {seal}, '}}]}}')""")
-        members = ", ".join(f"{name}: variant" for name in (*columns, "_seal"))
-        schema = f"pair array<struct<{members}>>, unreadable string"
-        is_one_object = f"""
-            parsed.unreadable IS NULL AND size(parsed.pair) = 2 AND get(parsed.pair, 0) IS NOT NULL
-            AND try_variant_get(get(parsed.pair, 1)._seal, '$', 'bigint') = {seal}"""
+        # from_json ignores whatever follows the first value. So the line is parsed inside an array that ends
+        # in a seal, whose key no tagged line can hold: it is exactly one value if the seal comes second.
+        sealed = F.expr(f"""concat('{{"pair":[', {TAGGED_LINE}, ',{{"seal":true}}]}}')""")
+        members = ", ".join(f"`:{name}`: string" for name in columns)
+        schema = f"pair array<struct<{members}, seal: boolean>>, unreadable string"
+        is_one_object = """
+            parsed.unreadable IS NULL AND size(parsed.pair) = 2
+            AND get(parsed.pair, 0) IS NOT NULL AND get(parsed.pair, 1).seal"""
 
         values, faults = [], [_fault(f"({is_one_object}) IS NOT TRUE", "not_one_object")]
         for name, kind in columns.items():
-            written = f"get(parsed.pair, 0).{name}"
-            has_type = f"schema_of_variant({written}) RLIKE '^({JSON_TYPES[type_family(kind)]})'"
-            values.append(f"IF({has_type}, try_variant_get({written}, '$', '{kind}'), NULL) AS {name}")
-            is_bad = f"{name} IS NULL AND {written} IS NOT NULL AND NOT is_variant_null({written})"
-            faults.append(_fault(is_bad, "bad_value", name, f"to_json({written})"))
+            tagged = f"get(parsed.pair, 0).`:{name}`"
+            text = f"IF(startswith({tagged}, ':'), substring({tagged}, 2), NULL)"
+            number = f"IF(startswith({tagged}, ':') OR NOT endswith({tagged}, ':'), NULL, btrim({tagged}, ':'))"
+            values.append(f"{text if kind == 'string' else _from_json_number(number, kind)} AS {name}")
+            other = f"decode(left({tagged}, 1), '{{', '{{...}}', '[', '[...]', {tagged})"
+            shown = f"""coalesce('"' || {text} || '"', {number}, {other})"""
+            faults.append(_fault(f"{name} IS NULL AND {tagged} IS NOT NULL", "bad_value", name, shown))
 
         parsed = lines.withColumn("parsed", F.from_json(sealed, schema, STRICT_JSON))
         return _with_first_fault(parsed.selectExpr("*", *values), faults).drop("parsed")
@@ -117,6 +121,13 @@ class JsonLinesFormat:
 LineFormat = CsvFormat | JsonLinesFormat
 
 
+def _from_json_number(written: str, kind: str) -> str:
+    if type_family(kind) != "decimal":
+        return from_text(written, kind)
+    # Zero is settled first, because a decimal cannot be made from an exponent of any size.
+    return f"try_cast(IF(try_cast({written} AS double) = 0, '0', {written}) AS {kind})"
+
+
 def _fault(condition: str, reason: str, column: str | None = None, value: str = "NULL") -> str:
     column_name = literal(column) if column else "NULL"
     return f"WHEN {condition} THEN array('{reason}', {column_name}, {value})"
