@@ -1,7 +1,8 @@
 """A daily revenue forecast per department: recent level, plus trend, times weekday pattern.
 
 The fact is reduced to one row per department and day first. Everything after that, windows included,
-works on at most ``HISTORY_DAYS`` rows per department.
+works on one row per department and calendar day. Every day before the cutoff is learned from; older ones
+weigh less.
 """
 
 from datetime import date
@@ -13,19 +14,29 @@ from tillbook.operators.relational import aggregate
 from tillbook.session import materialize
 
 # Whole weeks, so that no weekday weighs more than another.
-HISTORY_DAYS = 728
 LEVEL_DAYS = 28
+# How many equally weighted days would hold as much evidence as the weighted ones.
+EFFECTIVE_DAYS = "try_divide(pow(sum(weight), 2), sum(weight * weight))"
 
 
-def forecast_revenue(fact: DataFrame, cutoff: date, horizon_days: int = 28) -> DataFrame:
-    """Forecast the days from ``cutoff`` on from those before it, beside what was really sold."""
+def forecast_revenue(
+    fact: DataFrame, cutoff: date, horizon_days: int = 28, half_life_days: float = 728, freak_share: float = 0.02
+) -> DataFrame:
+    """Forecast the days from ``cutoff`` on from all those before it, beside what was really sold.
+
+    A day's weight in the trend and the weekday pattern halves with every ``half_life_days`` of age.
+
+    So that one bulk order does not pass for a trend or a strong weekday, a day is a freak if it lies more than
+    twice as far from the median as the highest or lowest ``freak_share`` of the days begin. It counts towards
+    the level only up to that bound, and not towards trend and pattern. With a share of 0 no day is a freak.
+    """
     days = aggregate(
         fact.where("department_id IS NOT NULL"),
         ["department_id", f"datediff(order_date_key, DATE '{cutoff}') AS day"],
         net=total_or_zero("net_sales_amount"),
     )
     days = materialize(days.where(f"day < {horizon_days}"))
-    history = materialize(_gapless_history(days))
+    history = materialize(_gapless_history(days, half_life_days, freak_share))
     ahead = (
         _level_and_trend(history)
         .selectExpr("*", f"explode(sequence(0, {horizon_days - 1})) AS day")
@@ -41,25 +52,30 @@ def forecast_revenue(fact: DataFrame, cutoff: date, horizon_days: int = 28) -> D
     )
 
 
-def _gapless_history(days: DataFrame) -> DataFrame:
-    """Each department's net on every day since its first sale, guarded against freak days.
-
-    A freak day lies more than twice as far from the median as the 2nd or 98th percentile. It counts
-    towards the level only up to that bound (``capped``) and has no ``typical`` net, so that one bulk
-    order does not pass for a trend or a strong weekday.
-    """
-    starts = aggregate(days.where("day < 0"), ["department_id"], first_day=f"greatest(min(day), -{HISTORY_DAYS})")
+def _gapless_history(days: DataFrame, half_life_days: float, freak_share: float) -> DataFrame:
+    """Each department's net on every day since its first sale, ``capped`` for freak days, and the day's weight."""
+    starts = aggregate(days.where("day < 0"), ["department_id"], first_day="min(day)")
+    usual = f"percentile(net, array({freak_share}D, 0.5D, {1 - freak_share}D), ceil(1e6 * recency))"
     capped = "least(greatest(net, 2 * usual[0] - usual[1]), 2 * usual[2] - usual[1])"
     return (
         starts.selectExpr("department_id", "explode(sequence(first_day, -1)) AS day")
         .join(days, ["department_id", "day"], "left")
         .selectExpr("department_id", "day", "double(coalesce(net, 0)) AS net")
-        .selectExpr("*", "percentile(net, array(0.02, 0.5, 0.98)) OVER (PARTITION BY department_id) AS usual")
-        .selectExpr("*", "pmod(day, 7) AS weekday", f"{capped} AS capped")
-        .selectExpr("department_id", "day", "weekday", "capped", "IF(net = capped, net, NULL) AS typical")
+        .selectExpr("*", "pmod(day, 7) AS weekday", f"pow(2, day / {half_life_days}D) AS recency")
+        .selectExpr("*", f"{usual} OVER (PARTITION BY department_id) AS usual")
+        .selectExpr("*", f"{capped} AS capped")
+        .selectExpr("department_id", "day", "weekday", "net", "capped", "IF(net = capped, recency, 0) AS weight")
     )
 
 
+def _mean(value: str) -> str:
+    return f"try_divide(sum(weight * {value}), sum(weight))"
+
+
+def _covariance(one: str, other: str) -> str:
+    return f"({_mean(f'{one} * {other}')} - {_mean(one)} * {_mean(other)})"
+
+
 def _level_and_trend(history: DataFrame) -> DataFrame:
     """The mean of the last weeks, and the daily ``growth`` of a line through the whole history.
 
@@ -70,12 +86,12 @@ def _level_and_trend(history: DataFrame) -> DataFrame:
         ["department_id"],
         level=f"avg(capped) FILTER (WHERE day >= -{LEVEL_DAYS})",
         level_day=f"avg(day) FILTER (WHERE day >= -{LEVEL_DAYS})",
-        scale=f"greatest(avg(abs(typical)), avg(abs(typical)) FILTER (WHERE day >= -{LEVEL_DAYS}))",
-        slope="regr_slope(typical, day)",
-        explained="regr_r2(typical, day)",
-        day_count="count(typical)",
-    )
-    certainty = "greatest(1 - try_divide(1 - explained, explained * (day_count - 2)), 0)"
+        scale=f"greatest({_mean('abs(net)')}, avg(abs(net)) FILTER (WHERE day >= -{LEVEL_DAYS} AND weight > 0))",
+        slope=f"IF(count_if(weight > 0) > 2, try_divide({_covariance('net', 'day')}, {_covariance('day', 'day')}), 0)",
+        reverse_slope=f"try_divide({_covariance('net', 'day')}, {_covariance('net', 'net')})",
+        day_count=EFFECTIVE_DAYS,
+    ).selectExpr("*", "least(abs(slope * reverse_slope), 1) AS explained")
+    certainty = "greatest(1 - try_divide(1 - explained, explained * greatest(day_count - 2, 0)), 0)"
     maturity = f"day_count / (day_count + {4 * LEVEL_DAYS})"
     growth = f"coalesce(try_divide(slope, scale) * {certainty} * {maturity}, 0)"
     return fits.selectExpr("department_id", "level", "level_day", f"{growth} AS growth")
@@ -83,8 +99,8 @@ def _level_and_trend(history: DataFrame) -> DataFrame:
 
 def _weekday_factors(history: DataFrame) -> DataFrame:
     """Each weekday's net relative to the week's mean, shrunk towards 1 by the share that noise explains."""
-    noise = "try_divide(var_samp(typical), count(typical))"
-    weekdays = aggregate(history, ["department_id", "weekday"], mean="avg(typical)", noise=noise)
+    noise = f"IF({EFFECTIVE_DAYS} > 1.5, abs({_covariance('net', 'net')}) / ({EFFECTIVE_DAYS} - 1), NULL)"
+    weekdays = aggregate(history, ["department_id", "weekday"], mean=_mean("net"), noise=noise)
     week = "OVER (PARTITION BY department_id)"
     trust = f"greatest(1 - try_divide(avg(noise) {week}, var_samp(mean) {week}), 0)"
     deviation = f"try_divide(mean - avg(mean) {week}, avg(abs(mean)) {week})"

@@ -1,10 +1,11 @@
 """Scores for new orders, learned from the earlier orders that were marked as suspected fraud."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import timestamp
@@ -13,14 +14,10 @@ from tillbook.session import materialize
 
 FRAUD_STATUS = "SUSPECTED_FRAUD"
 
-# What is known of an order when it is placed, as a band number and the number of bands.
-# Each band gets a weight of its own, so the model can find thresholds and odd hours by itself.
-TRAITS = {
-    "hour_band": ("hour(order_date)", 24),
-    "largest_line_band": ("largest_quantity", 10),
-    "quantity_band": ("log2(1 + total_quantity)", 7),
-    "value_band": ("log10(1 + net)", 5),
-}
+# The amounts known of an order when it is placed. Each enters by its logarithm, which has no upper limit, and
+# by steps at quantiles of the training orders, so that the model can also find thresholds.
+AMOUNTS = ("total_quantity", "largest_quantity", "net")
+STEP_QUANTILES = (0.2, 0.4, 0.6, 0.8, 0.9, 0.97)
 # How many orders' worth of evidence pull each weight towards zero.
 PRIOR_STRENGTH = 1.0
 
@@ -46,22 +43,45 @@ def order_profiles(orders: DataFrame, items: DataFrame) -> DataFrame:
 def score_orders(profiles: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the orders before ``cutoff`` and give each later one its probability of fraud as ``score``.
 
-    Orders with the same traits are counted first, so the logistic regression iterates over a table of
-    bounded size and the orders themselves are read only once for training.
+    Orders with the same hour and steps are counted and their amounts averaged first, so the logistic regression
+    iterates over a table of bounded size. Where all these traits explain the training orders no better than
+    chance would let them, the score rests on the quantity alone.
     """
-    bands = (f"int(least(greatest({value}, 0), {count - 1})) AS {name}" for name, (value, count) in TRAITS.items())
-    banded = materialize(profiles.selectExpr("order_id", "order_date", "total_quantity", "is_fraud", *bands))
-    earlier = banded.where(f"order_date < {timestamp(cutoff)}")
-    later = banded.where(f"order_date >= {timestamp(cutoff)}")
+    logs = {f"log_{name}": f"signum({name}) * log1p(abs(double({name})))" for name in AMOUNTS}
+    shown = ["order_id", "order_date", "total_quantity", "is_fraud"]
+    traits = (f"{value} AS {name}" for name, value in {"hour": "hour(order_date)", **logs}.items())
+    orders = materialize(profiles.selectExpr(*shown, *traits))
+    earlier = orders.where(f"order_date < {timestamp(cutoff)}")
+    later = orders.where(f"order_date >= {timestamp(cutoff)}")
 
-    frauds, seen = earlier.selectExpr("count_if(is_fraud)", "count(*)").first()
+    # Rounding leaves a few thousand distinct logarithms at most, which bounds the memory of exact quantiles.
+    quantiles = (f"percentile(round({log}, 2), array{STEP_QUANTILES})" for log in logs)
+    frauds, seen, *edges = earlier.selectExpr("count_if(is_fraud)", "count(*)", *quantiles).first()
     if frauds in (0, seen):
-        return later.withColumn("score", F.lit((frauds + 1) / (seen + 2))).drop(*TRAITS)
-
-    indicators = (f"double({name} = {band})" for name, (_, count) in TRAITS.items() for band in range(count))
-    features = array_to_vector(F.expr(f"array({', '.join(indicators)})"))
-    counted = aggregate(earlier, [*TRAITS, "double(is_fraud) AS label"], orders="count(*)")
-    learner = LogisticRegression(weightCol="orders", regParam=PRIOR_STRENGTH / seen, standardization=False, tol=1e-4)
-    model = learner.fit(counted.withColumn("features", features))
-    scored = model.transform(later.withColumn("features", features))
-    return scored.select(*later.drop(*TRAITS).columns, vector_to_array("probability")[1].alias("score"))
+        return later.select(*shown, F.lit((frauds + 1) / (seen + 2)).alias("score"))
+
+    steps = [f"round({log}, 2) > {edge}D" for log, own in zip(logs, edges) for edge in sorted(set(own))]
+    cells = aggregate(
+        earlier,
+        ["hour", f"array({', '.join(steps)}) AS steps"],
+        frauds="count_if(is_fraud)",
+        others="count_if(NOT is_fraud)",
+        **{log: f"avg({log})" for log in logs},
+    )
+    counted = materialize(cells.selectExpr("hour", *logs, "stack(2, 1D, frauds, 0D, others) AS (label, orders)"))
+    candidates = [["log_total_quantity"], [*logs, *steps, *(f"hour = {hour}" for hour in range(24))]]
+    fits = [(*_fit(counted, terms, seen), terms) for terms in candidates]
+    model, _, terms = min(fits, key=lambda fit: fit[1])
+    scored = model.transform(later.withColumn("features", _features(terms)))
+    return scored.select(*shown, vector_to_array("probability")[1].alias("score"))
+
+
+def _fit(counted: DataFrame, terms: Sequence[str], n_orders: int) -> tuple[LogisticRegressionModel, float]:
+    """A model over SQL ``terms``, and Akaike's information criterion for it; the less, the better."""
+    learner = LogisticRegression(weightCol="orders", regParam=PRIOR_STRENGTH / n_orders, standardization=False, tol=1e-4)
+    model = learner.fit(counted.where("orders > 0").withColumn("features", _features(terms)))
+    return model, 2 * (n_orders * model.summary.objectiveHistory[-1] + len(terms))
+
+
+def _features(terms: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*(F.expr(f"double({term})") for term in terms)))
