@@ -26,10 +26,15 @@ def labelled(spark, rows):
     return local_rows(spark, rows, "text string, toxic int")
 
 
+def train(spark, rows, **options):
+    numbered = local_rows(spark, [(number, *row) for number, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    return train_toxicity_model(numbered.drop("toxic"), numbered.drop("text"), **options)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [example(seed) for seed in range(900)] + [(None, 0), ("unlabelled", None)] + [example(0)] * 300
-    return train_toxicity_model(labelled(spark, rows), shard_bytes=300_000)
+    return train(spark, rows, shard_bytes=300_000)
 
 
 def test_one_update_follows_the_published_formula():
@@ -64,5 +69,5 @@ def test_odd_rows(spark, model):
 
 @pytest.mark.parametrize("rows", [[], [(f"fine text {number}", 0) for number in range(30)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
-    (row,) = score_toxicity(documents(spark, [(1, "fine")]), train_toxicity_model(labelled(spark, rows))).collect()
+    (row,) = score_toxicity(documents(spark, [(1, "fine")]), train(spark, rows)).collect()
     assert 0 <= row.score < 0.3

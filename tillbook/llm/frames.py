@@ -7,14 +7,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.llm.arrays import slices_by_size
-from tillbook.operators.relational import look_up
-from tillbook.session import local_rows, tune
+from tillbook.operators.relational import aggregate, look_up
+from tillbook.session import local_rows, materialize, tune
 
 CHUNK_SIZE = 1 << 20
 
@@ -112,22 +112,32 @@ def with_computed(
     return with_fields(rows, function(F.struct(payload, *others)))
 
 
-def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int, balance_by: str | None = None) -> DataFrame:
+def bounded_sample(
+    examples: DataFrame, max_rows: int, max_bytes: int, balance_by: str | None = None, labels: DataFrame | None = None
+) -> DataFrame:
     """A repeatable sample of distinct training examples: at most ``max_rows`` with ``max_bytes`` of ``text`` in all.
 
     Examples are drawn in the order of their hash, which is added as ``draw``; one that no longer fits is passed
-    over. The values of ``balance_by`` take turns, with up to 1,000 examples each. Only hashes and sizes are
-    ranked, and each task sends on no more of them than can be drawn.
+    over. All values of ``balance_by`` are drawn at about the same pace, however rare they are. With ``labels``,
+    only examples whose ``doc_id`` is found there are drawn, and its columns take the place of the id.
+    Only hashes and sizes are shuffled, and then the texts that were drawn.
     """
-    hashed = examples.withColumn("draw", F.xxhash64(*examples.columns))
-    stratum = F.col(balance_by) if balance_by else F.lit(0)
-    tickets = hashed.select("draw", F.octet_length("text").alias("size"), stratum.alias("stratum")).distinct()
-    turn = F.row_number().over(Window.partitionBy("stratum").orderBy("draw")) if balance_by else F.lit(1)
-    queue = tickets.withColumn("turn", turn).where("turn <= 1000").orderBy("turn", "draw").limit(max_rows)
+    keys, label_names = ([], []) if labels is None else (["doc_id"], labels.drop("doc_id").columns)
+    hashed = examples.withColumn("draw", F.xxhash64(*examples.drop(*keys).columns))
+    stratum = F.xxhash64(balance_by) if balance_by else F.lit(0)
+    tickets = hashed.select("draw", F.octet_length("text").alias("size"), stratum.alias("stratum"), *keys)
+    tickets = materialize((tickets if labels is None else look_up(tickets, labels, keys).drop(*keys)).distinct())
+    # Hashes are uniform, so the size of its stratum tells a ticket's turn without a sort of all tickets.
+    if balance_by:
+        counted = look_up(tickets, aggregate(tickets, ["stratum"], n_tickets="count(*)"), ["stratum"])
+    else:
+        counted = tickets.withColumn("n_tickets", F.lit(tickets.count()))
+    early = counted.withColumn("turn", F.expr("(draw / pow(2, 64) + 0.5) * n_tickets")).where(f"turn <= {2 * max_rows}")
+    queue = early.orderBy("turn", "draw", *label_names).limit(max_rows).select("size", "draw", *label_names)
     drawn, room = [], max_bytes
-    for draw, size in queue.select("draw", "size").collect():
+    for size, *ticket in queue.collect():
         if size <= room:
-            drawn.append((draw,))
+            drawn.append(ticket)
             room -= size
-    chosen = local_rows(examples.sparkSession, drawn, "draw long")
-    return hashed.join(F.broadcast(chosen), "draw", "left_semi").distinct()
+    chosen = local_rows(examples.sparkSession, drawn, queue.drop("size").schema.toDDL())
+    return hashed.drop(*keys).join(F.broadcast(chosen), "draw").distinct()

@@ -16,7 +16,6 @@ from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.html_extraction import compose_labelled_pages, extract_main_text, train_extractor
 from tillbook.llm.sentence_dedup import remove_repeated_spans
 from tillbook.llm.suffix_dedup import remove_repeated_bytes
-from tillbook.operators.relational import aggregate, look_up
 from tillbook.session import local_rows
 
 SIMHASH_SHINGLE_WORDS = 3
@@ -46,13 +45,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity. A quarter of the documents is held out of training.
-
-    A document with several labels counts as toxic if any of them says so.
-    """
+    """Each document's toxicity. A quarter of the documents is held out of training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(2, of=4).alias("held_out"))
-    labels = aggregate(read_table(spark, data_dir, "labels"), ["doc_id"], toxic="max(toxic)")
-    model = toxicity.train_toxicity_model(look_up(docs.where("NOT held_out"), labels, ["doc_id"]))
+    model = toxicity.train_toxicity_model(docs.where("NOT held_out"), read_table(spark, data_dir, "labels"))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", predicted)
 

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillbook.llm.frames import bounded_sample, utf8_of, with_computed
+from tillbook.operators.relational import aggregate
 from tillbook.session import materialize
 
 # Words end at ASCII characters other than letters and digits, and at Latin-1, general and East Asian punctuation.
 ASCII_BREAKS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
-OTHER_BREAKS = re.compile("[\x80-\xbf -⁯　-〿]")
+OTHER_BREAKS = re.compile(r"[\x80-\xbf -⁯　-〿]")
 
 # Distance 1 makes bigrams, and the greater ones make skip-grams.
 PAIR_DISTANCES = (1, 2, 3)
@@ -91,20 +92,23 @@ def hashed_features(text: bytes) -> np.ndarray:
 
 
 def train_toxicity_model(
-    examples: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     learner: Ftrl = Ftrl(),
     max_examples: int = 20_000,
     max_bytes: int = 64 << 20,
     shard_bytes: int = 8 << 20,
 ) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1), leaving out rows without a label. A null text is empty.
+    """Learn from the ``text`` of those ``docs`` for whose ``doc_id`` the ``labels`` give ``toxic`` (0 or 1).
 
+    A null text is empty, and a document with several labels is toxic if any of them says so.
     The model is fitted on a sample of at most ``max_examples`` distinct examples with ``max_bytes`` of text,
     which also bounds its size. Shards of about ``shard_bytes`` are fitted side by side and their weights averaged.
     Without any example the model finds nothing toxic.
     """
-    labelled = examples.where("toxic IS NOT NULL").select(utf8_of().alias("text"), F.col("toxic").cast("boolean"))
-    sample = materialize(bounded_sample(labelled, max_examples, max_bytes))
+    verdicts = aggregate(labels.where("toxic IS NOT NULL"), ["doc_id"], toxic="bool_or(boolean(toxic))")
+    texts = docs.select("doc_id", utf8_of().alias("text"))
+    sample = materialize(bounded_sample(texts, max_examples, max_bytes, labels=verdicts))
     n_examples, n_bytes = sample.selectExpr("count(*)", "sum(octet_length(text))").first()
     if not n_examples:
         return ToxicityModel(np.array([BIAS]), np.array([-np.inf]))
@@ -123,7 +127,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _fit(shard: pa.Table, learner: Ftrl) -> pa.Table:
     """The bias and the non-zero weights for one shard. A feature of a single example is not learnt."""
-    shard = shard.sort_by("draw")
+    shard = shard.sort_by([("draw", "ascending"), ("toxic", "ascending")])
     labels, bags = shard["toxic"].to_numpy(), []
     for text in shard["text"].to_pylist():
         hashes, counts = np.unique(hashed_features(text), return_counts=True)
