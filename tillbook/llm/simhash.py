@@ -89,15 +89,16 @@ def close_fingerprints(nodes: DataFrame, radius: int, tile_size: int) -> DataFra
         for part, width in enumerate(widths)
     )
     placed = nodes.selectExpr("node", f"{' + '.join(counts)} AS cell")
-    # A crowded cell is dealt over as many tiles as it needs.
-    cells = aggregate(placed, ["cell"], n_tiles=f"ceil(count(*) / {tile_size})")
-    dealt = look_up(placed, cells, ["cell"]).withColumn("tile_no", F.expr("pmod(xxhash64(node), n_tiles)"))
-    tiles = aggregate(dealt, ["cell", "tile_no"], tile="collect_list(node)")
-    steps = F.explode(F.lit(np.array(_steps_within(radius, len(widths), base), np.int64)))
-    visitors = tiles.withColumn("step", steps).selectExpr(
-        "cell + step AS cell", "step", "tile_no AS other_no", "tile AS other"
+    # A crowded cell is dealt over as many tiles as it needs, and nothing after that is grouped by cell alone.
+    cells = materialize(aggregate(placed, ["cell"], n_tiles=f"ceil(count(*) / {tile_size})"))
+    dealt = placed.join(cells, "cell").selectExpr("node", "array(cell, pmod(xxhash64(node), n_tiles)) AS tile_id")
+    tiles = aggregate(dealt, ["tile_id"], tile="collect_list(node)")
+    pairs = (
+        _tile_pairs(cells, _steps_within(radius, len(widths), base))
+        .join(tiles.toDF("other_id", "other"), "other_id")
+        .join(tiles, "tile_id")
+        .select("tile", "other")
     )
-    pairs = tiles.join(visitors, "cell").where("step > 0 OR other_no <= tile_no").select("tile", "other")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -110,6 +111,14 @@ def close_fingerprints(nodes: DataFrame, radius: int, tile_size: int) -> DataFra
     return pairs.mapInArrow(compare, "node long, root long")
 
 
+def _tile_pairs(cells: DataFrame, steps: list[int]) -> DataFrame:
+    """The ids of every two tiles, once, whose cells are one of ``steps`` apart. All other pairs are skipped."""
+    ids = cells.selectExpr("cell", "explode(transform(sequence(0, n_tiles - 1), no -> array(cell, no))) AS tile_id")
+    stepping = ids.withColumn("step", F.explode(F.lit(np.array(steps, np.int64))))
+    visitors = stepping.selectExpr("cell + step AS cell", "tile_id AS other_id")
+    return ids.join(visitors, "cell").where("other_id <= tile_id").drop("cell")
+
+
 def _part_widths(n_fingerprints: int, tile_size: int) -> list[int]:
     """The bit widths of the fewest parts for which a typical fingerprint shares its counts with at most a tile."""
     for n_parts in range(1, MAX_PARTS + 1):
