@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -43,7 +44,7 @@ def snapshot(warehouse):
 EXTRACT_ROW = st.tuples(st.none() | st.integers(1, 15), st.sampled_from(["a", "A", "", None]), st.integers(1, 3))
 
 
-@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(rows=st.lists(EXTRACT_ROW, min_size=40, max_size=80))
 def test_run_by_run_and_one_pass_history_both_follow_the_rules(spark, rows):
     snapshot = Snapshot.of(Warehouse.temporary(spark), DEPARTMENTS)
@@ -54,6 +55,38 @@ def test_run_by_run_and_one_pass_history_both_follow_the_rules(spark, rows):
     assert interval_defects(stored, "department_id").isEmpty()
 
 
+def test_every_way_in_which_an_id_can_be_sent_in_three_extracts(spark, snapshot):
+    sendings = [[], ["a"], ["a", "a"], ["A"], [None], ["a", None]]
+    courses = enumerate(product(sendings, repeat=3))
+    rows = [(key, name, run) for key, course in courses for run, names in enumerate(course, 1) for name in names]
+    snapshot.apply_all(extracts(spark, *rows))
+    assert bag(snapshot.table.read(), *VERSION) == history_by_hand(rows)
+
+    resumed = Snapshot.of(Warehouse.temporary(spark), DEPARTMENTS)
+    resumed.backfill(extracts(spark, *(row for row in rows if row[2] < 3)))
+    resumed.apply_all(extracts(spark, *rows))
+    assert bag(resumed.table.read()) == bag(snapshot.table.read())
+    assert bag(resumed.quarantine.read()) == bag(snapshot.quarantine.read())
+    assert resumed.quarantine.contents().partitions == snapshot.quarantine.contents().partitions
+
+
+def test_a_stale_extract_is_refused_if_it_would_change_anything(spark, snapshot):
+    snapshot.apply_all(extracts(spark, (1, "a", 1), (1, "a", 3)))
+    snapshot.apply(extracts(spark, (1, "a", 2)), day(2))
+    for row in [(1, "b", 2), (2, "new", 2)]:
+        with pytest.raises(OutOfOrderExtract, match="insert_late_extract"):
+            snapshot.apply(extracts(spark, row), day(2))
+    assert bag(snapshot.table.read(), *VERSION) == Counter([(1, "a", 1, None)])
+
+
+def test_a_withdrawn_extract_stays_out_when_another_is_withdrawn(spark, snapshot):
+    rows = [(1, "a", 1), (1, "b", 2), (1, "c", 3), (1, "c", 4), (2, "only", 2), (3, "a", 2), (3, "a", 4)]
+    snapshot.backfill(extracts(spark, *rows))
+    for run in (2, 3):
+        snapshot.withdraw(extracts(spark, *rows), day(run))
+    assert bag(snapshot.table.read(), *VERSION) == Counter([(1, "a", 1, 4), (1, "c", 4, None), (3, "a", 4, None)])
+
+
 def test_closed_versions_are_never_rewritten_and_a_repeat_changes_nothing(spark, snapshot):
     snapshot.apply_all(extracts(spark, (1, "a", 1), (2, "gone", 1), (1, None, 2)))
     closed_folders = snapshot.table.contents().only([CLOSED]).folders

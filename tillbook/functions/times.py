@@ -44,6 +44,11 @@ def run_label(run_time: datetime) -> str:
     return f"run-{run_time:%Y%m%dT%H%M%S%f}"
 
 
+def run_label_of(run_time: str) -> str:
+    """``run_label`` as a SQL expression."""
+    return f"'run-' || translate({timestamp_text(run_time, fraction_digits=6)}, ' -:.', 'T')"
+
+
 def valid_at(moment: str, start: str = "valid_from", end: str = "valid_to") -> str:
     """Whether ``start <= moment < end``, where a null end is open."""
     return f"({moment} >= {start} AND {moment} < coalesce({end}, {timestamp(END_OF_TIME)}))"

@@ -5,23 +5,28 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillbook.functions.times import BEGINNING_OF_TIME, run_label, timestamp
+from tillbook.functions.times import BEGINNING_OF_TIME, run_label, run_label_of, timestamp
 from tillbook.model import MASTERS, Master
 from tillbook.operators import scd2
+from tillbook.operators.relational import union_all
 from tillbook.operators.scd2 import CLOSED, OPEN, OUT_OF_ORDER, REJECTED, Tracking
 from tillbook.operators.temporal import as_of
 from tillbook.plans.dimensions import Dimensions, build_dimension, full_history, tracking_of
-from tillbook.session import in_parallel, materialize
+from tillbook.session import in_parallel, materialize, side_by_side
 from tillbook.sources.deliveries import Deliveries, delivered_at, run_times
-from tillbook.sources.table import Table
+from tillbook.sources.table import Contents, Table
 from tillbook.warehouse import Warehouse
 
+OPEN_OR_CLOSED = f"IF(valid_to IS NULL, '{OPEN}', '{CLOSED}')"
+
 
 class OutOfOrderExtract(ValueError):
-    """An extract changes a version that started at or after the extract's own run time."""
+    """An extract would change what a later extract, or another one of the same run, has established."""
 
 
 @dataclass(frozen=True)
@@ -44,20 +49,23 @@ class Snapshot:
     def apply(self, extract: DataFrame, run_time: datetime) -> DataFrame:
         """Advance the history by one full extract, and return how each id compared (see ``scd2.compare``).
 
-        Rows that cannot be used go to the quarantine. Applying the latest extract again changes nothing.
+        Rows that cannot be used go to the quarantine. Applying the latest extract again changes nothing,
+        and an older one that would change anything is refused.
         """
-        stored = self.table.contents()
+        stored, run = self.table.contents(), run_label(run_time)
+        last_run = max(run, stored.notes.get("last_run", ""))
         open_versions = stored.only([OPEN]).read() if stored.folders else None
         compared = scd2.compare(open_versions, extract, self.tracking, run_time)
         staged = self.table.stage(scd2.next_versions(compared, self.tracking), split_by="outcome")
-        if OUT_OF_ORDER in staged.partitions:
+        changes = compared.where("merge_action IN ('insert', 'update')")
+        if OUT_OF_ORDER in staged.partitions or (run < last_run and not changes.isEmpty()):
             raise OutOfOrderExtract(
-                f"The extract of {run_time} changes versions in {self.table.folder.path} that are not older."
+                f"The extract of {run_time} is not newer than what it would change in {self.table.folder.path}. "
+                "Use insert_late_extract for an extract that was missed."
             )
-        set_aside = scd2.rows_set_aside(extract, staged.only([REJECTED]).read(), self.tracking)
-        self.quarantine.put(run_label(run_time), set_aside.selectExpr("*", f"{timestamp(run_time)} AS run_ts"))
+        dated = extract.withColumn("run_ts", F.expr(timestamp(run_time)))
+        self.quarantine.put(run, self._set_aside(dated, staged))
         versions = staged.only([OPEN, CLOSED]).select(self.tracking.history_columns)
-        last_run = max(run_label(run_time), stored.notes.get("last_run", ""))
         self.table.publish(stored.without([OPEN]) + versions, last_run=last_run)
         return compared
 
@@ -78,8 +86,19 @@ class Snapshot:
         return times
 
     def backfill(self, extracts: DataFrame) -> None:
-        """Replace the history by that of the given extracts, in one pass instead of one run for each."""
-        self._store(scd2.history_of(extracts, self.tracking))
+        """Replace history and quarantine by what applying the extracts one by one would leave, in a single pass."""
+        history = scd2.history_of(extracts, self.tracking).withColumn("outcome", F.expr(OPEN_OR_CLOSED))
+        rejected = scd2.disagreements(extracts, self.tracking).selectExpr(
+            self.tracking.key, "run_ts AS scd_updated_at", f"'{REJECTED}' AS outcome"
+        )
+        staged, times = side_by_side(
+            self.table.spark,
+            partial(self.table.stage, union_all([history, rejected]), split_by="outcome"),
+            partial(run_times, extracts),
+        )
+        self.quarantine.publish(self.quarantine.stage(self._set_aside(extracts, staged), run_label_of("run_ts")))
+        versions = staged.only([OPEN, CLOSED]).select(self.tracking.history_columns)
+        self.table.publish(versions, last_run=max(map(run_label, times), default=""), withdrawn=[])
 
     def insert_late_extract(self, extracts: DataFrame, late_run: datetime) -> tuple[DataFrame, DataFrame]:
         """Repair the history when the extract of ``late_run`` turns up after newer ones.
@@ -87,16 +106,38 @@ class Snapshot:
         ``extracts`` holds all extracts, the late one included. Only the ids on which the late extract
         differs from the recorded history are rebuilt. Their versions before and after are returned.
         """
-        key, history = self.tracking.key, self.table.read()
+        key, stored, run = self.tracking.key, self.table.contents(), run_label(late_run)
+        history, extract = self.table.read(), delivered_at(extracts, late_run)
         recorded = as_of(history, late_run).selectExpr(key, f"{self.tracking.state} AS recorded")
-        late = scd2.agreed_states(delivered_at(extracts, late_run), self.tracking)
+        late = scd2.agreed_states(extract, self.tracking)
         affected = materialize(late.join(recorded, key, "left").where("NOT state <=> recorded").select(key))
-        rebuilt = scd2.history_of(extracts.join(affected, key, "left_semi"), self.tracking)
-        self._store(history.join(affected, key, "left_anti").unionByName(rebuilt))
+        withdrawn = sorted(set(stored.notes.get("withdrawn", ())) - {run})
+        repaired = self._stage_rebuilt(affected, extracts, withdrawn)
+        rejected = scd2.disagreements(extract, self.tracking)
+        self.quarantine.put(run, scd2.rows_set_aside(extract, rejected, self.tracking))
+        self.table.publish(repaired, last_run=max(run, stored.notes.get("last_run", "")), withdrawn=withdrawn)
         return history.join(affected, key, "left_semi"), self.table.read().join(affected, key, "left_semi")
 
-    def _store(self, history: DataFrame) -> None:
-        self.table.publish(self.table.stage(history, split_by=f"IF(valid_to IS NULL, '{OPEN}', '{CLOSED}')"))
+    def withdraw(self, extracts: DataFrame, faulty_run: datetime) -> None:
+        """Leave the history that ``extracts`` give without that of ``faulty_run`` and any withdrawn before.
+
+        Only the ids for which that extract opened a version are rebuilt. Its quarantined rows stay as evidence.
+        """
+        stored, run = self.table.contents(), run_label(faulty_run)
+        withdrawn = sorted({*stored.notes.get("withdrawn", ()), run})
+        if withdrawn != stored.notes.get("withdrawn"):
+            opened = self.table.read().where(f"scd_updated_at = {timestamp(faulty_run)}").select(self.tracking.key)
+            self.table.publish(self._stage_rebuilt(opened, extracts, withdrawn), withdrawn=withdrawn)
+
+    def _stage_rebuilt(self, ids: DataFrame, extracts: DataFrame, withdrawn: list[str]) -> Contents:
+        """The history with the versions of ``ids`` derived anew from the extracts that are not withdrawn."""
+        key, valid = self.tracking.key, extracts.where(~F.expr(run_label_of("run_ts")).isin(withdrawn))
+        rebuilt = scd2.history_of(valid.join(ids, key, "left_semi"), self.tracking)
+        return self.table.stage(self.table.read().join(ids, key, "left_anti").unionByName(rebuilt), OPEN_OR_CLOSED)
+
+    def _set_aside(self, extracts: DataFrame, staged: Contents) -> DataFrame:
+        rejected = staged.only([REJECTED]).read().withColumnRenamed("scd_updated_at", "run_ts")
+        return scd2.rows_set_aside(extracts, rejected, self.tracking)
 
 
 def rebuild_dimension(warehouse: Warehouse, master: Master) -> None:

@@ -60,13 +60,21 @@ class Tracking:
 
 def agreed_states(extracts: DataFrame, tracking: Tracking) -> DataFrame:
     """The ``state`` of each key in each extract (``run_ts``) in which its rows agree."""
-    states = aggregate(
+    return _state_ranges(extracts, tracking).where("state = greatest_state").drop("greatest_state")
+
+
+def disagreements(extracts: DataFrame, tracking: Tracking) -> DataFrame:
+    """Each key with each extract (``run_ts``) in which its rows disagree."""
+    return _state_ranges(extracts, tracking).where("state != greatest_state").select(tracking.key, "run_ts")
+
+
+def _state_ranges(extracts: DataFrame, tracking: Tracking) -> DataFrame:
+    return aggregate(
         extracts.where(f"{tracking.key} IS NOT NULL"),
         [tracking.key, "run_ts"],
         state=f"min({tracking.state})",
         greatest_state=f"max({tracking.state})",
     )
-    return states.where("state = greatest_state").drop("greatest_state")
 
 
 def history_of(extracts: DataFrame, tracking: Tracking) -> DataFrame:
@@ -156,12 +164,13 @@ def changed_attributes(tracking: Tracking) -> str:
     return f"IF(merge_action = 'update', concat_ws(',', {names}), NULL)"
 
 
-def rows_set_aside(extract: DataFrame, rejected_keys: DataFrame, tracking: Tracking) -> DataFrame:
-    """The extract rows that history ignored, each with its ``reason``."""
-    disagreeing = rejected_keys.selectExpr(tracking.key, "'disagreeing_rows' AS reason")
+def rows_set_aside(extracts: DataFrame, rejected: DataFrame, tracking: Tracking) -> DataFrame:
+    """The extract rows that history ignored, each with its ``reason``, given the rejected keys by ``run_ts``."""
+    disagreeing = rejected.selectExpr(tracking.key, "run_ts", "'disagreeing_rows' AS reason")
     return (
-        extract.select(*tracking.source_columns)
-        .join(disagreeing, tracking.key, "left")
+        extracts.select(*tracking.source_columns, "run_ts")
+        .join(disagreeing, [tracking.key, "run_ts"], "left")
+        .select(*tracking.source_columns, "reason", "run_ts")
         .withColumn("reason", F.expr(f"coalesce({tracking.row_defect}, reason)"))
         .where("reason IS NOT NULL")
     )
