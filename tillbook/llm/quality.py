@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,11 +18,13 @@ from tillbook.llm.frames import bind, positions, spare_name, text_of, with_field
 from tillbook.operators.relational import aggregate
 from tillbook.session import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space means the six characters of ASCII.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
 
 # Small and caseless letters, white space, capitals, digits, and the punctuation of prose. The rest is a last class.
 CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\x20\x09-\x0D", r"\p{Lu}\p{Lt}", r"\p{N}", r"""-.,;:'"()?""")
+WHITE_SPACE = 1
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -109,7 +111,7 @@ def _measures(text: Column, words: Column, references: References) -> Column:
     def with_counts(classes: Column, nearest: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(text) - classes[1],
+            "word_chars": F.length(text) - classes[WHITE_SPACE],
             "n_symbols": F.when(classes[len(CHARACTER_CLASSES)] > 0, F.regexp_count(text, F.lit(SYMBOL))).otherwise(0),
             "n_dup_lines": bind(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))),
             "n_repeat_words": _repeated_words(words),
@@ -124,31 +126,50 @@ def _measures(text: Column, words: Column, references: References) -> Column:
     return bind(_class_counts(text), with_classes)
 
 
-def _class_counts(text: Column, classes: Sequence[str] = CHARACTER_CLASSES) -> Column:
-    """The characters per class. Each class is stripped in turn, so only the first pattern reads the whole text."""
-    if not classes:
-        return F.array(F.length(text))
-    return bind(
-        F.regexp_replace(text, f"[{classes[0]}]+", ""),
-        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])),
-    )
+def _class_counts(text: Column) -> Column:
+    """The characters per class. Spaces and then each class are stripped in turn, so that little is read twice."""
+
+    def counts(unread: Column, classes: Sequence[str]) -> Column:
+        if not classes:
+            return F.array(F.length(unread))
+        return bind(
+            F.regexp_replace(unread, f"[{classes[0]}]+", ""),
+            lambda rest: F.concat(F.array(F.length(unread) - F.length(rest)), counts(rest, classes[1:])),
+        )
+
+    def with_spaces(unspaced: Column) -> Column:
+        spaces = F.octet_length(text) - F.octet_length(unspaced)
+        return F.transform(counts(unspaced, CHARACTER_CLASSES), lambda n, kind: n + spaces * (kind == WHITE_SPACE).cast("int"))
+
+    return bind(F.replace(text, F.lit(" ")), with_spaces)
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the runs of three words; each that equals its neighbour covers three positions, and so does that one."""
-    runs = F.transform(
-        positions(F.size(words) - 2),
-        lambda at: F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("run"), at.alias("at")),
-    )
+    """How many words lie in a run of three that occurs twice.
 
-    def covered(ordered: Column) -> Column:
-        twins = F.filter(positions(F.size(ordered) - 1), lambda rank: ordered[rank]["run"] == ordered[rank + 1]["run"])
-        ranges = F.transform(
-            twins, lambda rank: F.array(*(ordered[rank + twin]["at"] + step for twin in (0, 1) for step in range(3)))
-        )
-        return F.size(F.array_distinct(F.flatten(ranges)))
+    Sorting numbers that hold a run's hash above its start finds the suspects, and only those are sorted as text.
+    """
+
+    def run(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(3)]
+
+    def with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+        def twins(ordered: Column) -> Column:
+            ranks = F.filter(positions(F.size(ordered) - 1), lambda rank: key(ordered[rank]) == key(ordered[rank + 1]))
+            both = F.array_distinct(F.flatten(F.transform(ranks, lambda rank: F.array(rank, rank + 1))))
+            return F.transform(both, lambda rank: ordered[rank])
+
+        return bind(F.sort_array(items), twins)
+
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *run(start)).alias("run"), start.alias("start"))
 
-    return bind(F.sort_array(runs), covered)
+    numbers = F.transform(positions(F.size(words) - 2), lambda start: F.shiftleft(F.xxhash64(*run(start)), 31) + start)
+    suspects = with_a_twin(numbers, lambda number: F.shiftright(number, 31))
+    repeats = with_a_twin(F.transform(suspects, spelt_out), lambda suspect: suspect["run"])
+    covered = F.transform(repeats, lambda repeat: F.sequence(repeat["start"], repeat["start"] + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def _nearest(classes: Column, words: Column, references: References) -> Column:
