@@ -17,8 +17,9 @@ from tillbook.llm.frames import ascii_lower, attach, bind, keeping_columns, posi
 from tillbook.operators.relational import aggregate, look_up, union_all
 from tillbook.session import materialize, tune
 
-# A word is a run of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words end at ASCII characters other than letters and digits. Listed one by one, these become a lookup table in
+# Java, which is three times as fast as a union of ranges.
+WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 
 
 def find_contamination(
@@ -114,15 +115,13 @@ def _candidates(texts: DataFrame, windows: DataFrame, shingle_words: int) -> Dat
 
 def _postings(texts: DataFrame, width: int) -> DataFrame:
     """Every shingle of every text, with the number of words ``before`` it and ``remaining`` from it on."""
-
-    def located(shingles: Column) -> Column:
-        n_words = F.size(shingles) + width - 1
-        return F.transform(
-            shingles,
-            lambda shingle, at: F.struct(shingle.alias("shingle"), at.alias("before"), (n_words - at).alias("remaining")),
-        )
-
-    return texts.select("row_key", F.inline(bind(_shingles(_words(), width), located)))
+    # Behind a generator the array is computed once, although it is used twice.
+    hashed = texts.select("row_key", F.explode(F.array(_shingles(_words(), width))).alias("shingles"))
+    return (
+        hashed.withColumn("n_words", F.size("shingles") + width - 1)
+        .selectExpr("row_key", "n_words", "posexplode(shingles) AS (before, shingle)")
+        .selectExpr("row_key", "shingle", "before", "n_words - before AS remaining")
+    )
 
 
 def _verify(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> DataFrame:
