@@ -1,11 +1,16 @@
 from collections import Counter
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tests.support import bag
+from tests.support import bag, customer, day, deliveries, item, order, product
 from tillbook.catalog import all_queries
 from tillbook.cli import TESTS_FAILED, main
+from tillbook.model import ENTITIES
+from tillbook.sources.folder import Folder
+from tillbook.sources.table import Table
+from tillbook.warehouse import Warehouse
 
 # Made-up files of a shop with one sale, by entity, with the options that each needs.
 FILES = {
@@ -34,7 +39,8 @@ def test_from_files_to_a_repaired_report(spark, tmp_path, capsys):
     failed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")][1:]
     assert [line.replace(" ", "") for line in failed] == ["|fact_sales|customer_key|not_null|1|"]
 
-    load("customers", "customers-2", LATE_CUSTOMER)
+    load("customers", "customers-2", LATE_CUSTOMER, "--output", str(tmp_path / "loaded"))
+    assert bag(spark.read.parquet(str(tmp_path / "loaded"))) == {("customers-2", "LOADED", 1, 0): 1}
     assert run("refresh", "--task", "staging", "--task", "snapshots", "--task", "dimensions") == 0
     run("repair-keys")
     assert "Repaired 1 rows." in capsys.readouterr().out
@@ -48,6 +54,57 @@ def test_from_files_to_a_repaired_report(spark, tmp_path, capsys):
     assert "marts/fact_sales/write-" in capsys.readouterr().out
 
 
+def test_a_stored_warehouse_answers_sql_and_reports_and_can_be_maintained(spark, tmp_path, capsys):
+    first, second = day(10), day(10, 4)
+    raw = deliveries(
+        spark,
+        orders=[order(1, day(5), first), order(2, day(11, 4), second)],
+        order_items=[item(1, 1, first), item(2, 1, first, subtotal="3.00"), item(2, 2, second, subtotal="4.00")],
+        customers=[customer(1, first), customer(1, second, state="ZR")],
+        products=[product(1, first), product(1, second, category=2)],
+        categories=[(1, 1, "Pots", first), (2, 1, "Gifts", first)],
+        departments=[(1, "Kitchen", first)],
+    )
+    data_dir, root, reports = (str(tmp_path / name) for name in ("data", "warehouse", "reports"))
+    for entity in ENTITIES:
+        raw[entity].write.parquet(f"{data_dir}/{entity.raw_name}.parquet")
+
+    def run(command, *arguments):
+        capsys.readouterr()
+        assert main([command, "--warehouse", root, *arguments]) == 0
+        return capsys.readouterr().out.replace(" ", "")
+
+    def star():
+        text = """SELECT calendar_quarter, c.customer_state, g.category_name, net_sales_amount FROM Fact_Sales
+            JOIN dim_dates USING (order_date_key) JOIN dim_customers c USING (customer_key)
+            JOIN dim_categories g USING (category_key) ORDER BY 1"""
+        return [line for line in run("sql", text).splitlines() if line.startswith("|")][1:]
+
+    def report(name, *columns):
+        return bag(Table(Folder(spark, reports) / name).read(), *columns)
+
+    for run_time in (first, second):
+        run("refresh", "--data-dir", data_dir, "--run-time", run_time.isoformat())
+    run("calendar")
+    assert star() == ["|1|QB|Pots|10.00|", "|2|ZR|Gifts|4.00|"]
+    later_session = spark.newSession()
+    assert len(Warehouse.at(later_session, root).register_views()) == 17
+    assert later_session.table("orders_view").count() == 2
+
+    assert "|sales_by_state|2|2|2|2|14.00|10.00|" in run("publish", reports)
+    assert "sales_by_state" not in run("publish", reports, "--report", "revenue_trend")
+    assert report("revenue_trend", "order_month", "running_net") == {(date(2024, 1, 1), 10): 1, (date(2024, 4, 1), 14): 1}
+    assert report("product_category_movement") == {(1, second, "Kettle 1", 1, 2): 1}
+    assert report("customer_address_changes", "changed_at", "old_state", "new_state") == {(second, "QB", "ZR"): 1}
+
+    assert [run("withdraw", second.isoformat(), "--data-dir", data_dir) for _ in range(2)] == [
+        "Corrected1factrows.\n",
+        "Corrected0factrows.\n",
+    ]
+    assert [run("compact") for _ in range(2)] == ["Compacted2months.\n", "Compacted0months.\n"]
+    assert star() == ["|1|QB|Pots|10.00|", "|2|QB|Pots|4.00|"]
+
+
 def test_queries_can_be_listed_and_run(spark, messy_shop, capsys):
     main(["list-queries"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -13,11 +13,13 @@ from tillbook.catalog import all_queries
 from tillbook.functions.times import utc_now
 from tillbook.ingest.loader import RawLoader, loaded_deliveries
 from tillbook.mart.fact_loads import rebuild_fact
-from tillbook.mart.refresh import TASKS, refresh
+from tillbook.mart.refresh import TASKS, rebuild_calendar, refresh
 from tillbook.mart.repair import repair_keys
+from tillbook.mart.withdrawal import withdraw_run
 from tillbook.model import ENTITIES, ORDER_ITEMS, ORDERS
+from tillbook.reports.publishing import REPORTS, publish_reports
 from tillbook.reports.sales import sales_by
-from tillbook.sources.deliveries import read_deliveries
+from tillbook.sources.deliveries import Deliveries, read_deliveries
 from tillbook.sources.folder import Folder
 from tillbook.sources.formats import CsvFormat, JsonLinesFormat
 from tillbook.warehouse import Warehouse
@@ -43,14 +45,12 @@ def _load(options: Namespace) -> None:
     else:
         line_format = CsvFormat(separator=options.separator, quoted=options.quoted, **common)
     loader = RawLoader(_warehouse(options), ENTITY_NAMED[options.entity], line_format)
-    _show(loader.load(Folder(_spark(), options.folder), options.files, options.run_time))
+    _show(loader.load(Folder(_spark(), options.folder), options.files, options.run_time), options.output)
 
 
 def _refresh(options: Namespace) -> int:
     """Stage, capture history, rebuild the dimensions, load the fact and run the data tests."""
-    warehouse = _warehouse(options)
-    raw = read_deliveries(_spark(), options.data_dir) if options.data_dir else loaded_deliveries(warehouse)
-    tasks = options.task or TASKS
+    raw, warehouse, tasks = _deliveries(options), _warehouse(options), options.task or TASKS
     report = refresh(raw, warehouse, options.run_time, tasks, options.lookback_days, options.extend_staging)
     if report is None:
         return 0
@@ -73,6 +73,32 @@ def _repair_keys(options: Namespace) -> None:
     print(f"Repaired {repair_keys(warehouse.fact, warehouse.read_dimensions()).count()} rows.")
 
 
+def _calendar(options: Namespace) -> None:
+    """Rebuild dim_dates from the staged orders."""
+    rebuild_calendar(_warehouse(options))
+
+
+def _compact(options: Namespace) -> None:
+    """Rewrite the months of the fact that merges have scattered or left superseded rows in."""
+    print(f"Compacted {len(_warehouse(options).fact.compact())} months.")
+
+
+def _withdraw(options: Namespace) -> None:
+    """Take a faulty run's master extracts out of history, dimensions and fact."""
+    changed = withdraw_run(_deliveries(options), _warehouse(options), options.faulty_run)
+    print(f"Corrected {changed.count()} fact rows.")
+
+
+def _sql(options: Namespace) -> None:
+    """Run Spark SQL over the stored tables, by their names."""
+    _show(_warehouse(options).sql(options.text), options.output)
+
+
+def _publish(options: Namespace) -> None:
+    """Write the standard analyses from the stored tables, and show their control totals."""
+    _show(publish_reports(_spark(), options.warehouse, options.folder, options.report or REPORTS))
+
+
 def _sales_by(options: Namespace) -> None:
     """Report the stored fact's sales by any of its columns."""
     _show(sales_by(_warehouse(options).fact.read(), *options.columns), options.output)
@@ -104,14 +130,15 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=run)
         return added
 
-    warehouse, timed, output = (ArgumentParser(add_help=False) for _ in range(3))
+    warehouse, timed, output, delivered = (ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     timed.add_argument(
         "--run-time", type=zoneless_time, default=utc_now(), help="the run's time, without zone (default: now, in UTC)"
     )
     output.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+    delivered.add_argument("--data-dir", help="read delivered Parquet tables here instead of the warehouse's raw layer")
 
-    load = command("load", _load, warehouse, timed)
+    load = command("load", _load, warehouse, timed, output)
     load.add_argument("entity", choices=ENTITY_NAMED)
     load.add_argument("folder", help="the landing folder")
     load.add_argument("files", nargs="+", help="names of files in that folder")
@@ -121,8 +148,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--separator", default=",", help="the character between CSV fields")
     load.add_argument("--crlf", action="store_true", help="lines end in CR LF")
 
-    run = command("refresh", _refresh, warehouse, timed)
-    run.add_argument("--data-dir", help="read delivered Parquet tables here instead of the warehouse's raw layer")
+    run = command("refresh", _refresh, warehouse, timed, delivered)
     run.add_argument("--task", action="append", choices=TASKS, help="run only this task; may be repeated")
     run.add_argument("--lookback-days", type=int, help="also reprocess this many days before the high-water mark")
     run.add_argument("--extend-staging", action="store_true", help="stage only the new orders and lines")
@@ -130,6 +156,15 @@ def _parser() -> ArgumentParser:
 
     command("rebuild-fact", _rebuild_fact, warehouse, timed)
     command("repair-keys", _repair_keys, warehouse)
+    command("calendar", _calendar, warehouse)
+    command("compact", _compact, warehouse)
+    command("withdraw", _withdraw, warehouse, delivered).add_argument("faulty_run", type=zoneless_time)
+    command("sql", _sql, warehouse, output).add_argument("text")
+
+    publish = command("publish", _publish, warehouse)
+    publish.add_argument("folder", help="where the reports are kept")
+    publish.add_argument("--report", action="append", choices=REPORTS, help="only this report; may be repeated")
+
     command("sales-by", _sales_by, warehouse, output).add_argument("columns", nargs="+")
     command("superseded", _superseded, warehouse)
 
@@ -156,6 +191,10 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse.at(_spark(), options.warehouse)
 
 
+def _deliveries(options: Namespace) -> Deliveries:
+    return read_deliveries(_spark(), options.data_dir) if options.data_dir else loaded_deliveries(_warehouse(options))
+
+
 def _show(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)

@@ -101,7 +101,7 @@ def dim_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the calendar dimension to which the fact's ``order_date_key`` points."""
     days = calendar(read_deliveries(spark, data_dir)[ORDERS])
-    return Warehouse.temporary(spark).table("dimensions", "dim_dates").overwrite(days).read()
+    return Warehouse.temporary(spark).calendar.overwrite(days).read()
 
 
 def product_hierarchy_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,7 @@ from tillbook.operators.relational import union_all
 from tillbook.sources.archive import csv_lines, json_lines, restore_files, with_archived_names
 from tillbook.sources.deliveries import read_deliveries
 from tillbook.sources.formats import CsvFormat, JsonLinesFormat, LineFormat
-from tillbook.warehouse import Warehouse
-
-ORDERS_VIEW = "orders_view"
+from tillbook.warehouse import ORDERS_VIEW, Warehouse
 
 
 def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.measures import SALES_TOTALS
-from tillbook.functions.times import END_OF_TIME, utc_now
-from tillbook.history.snapshot import backfill_dimensions
+from tillbook.functions.times import END_OF_TIME, run_label, timestamp, utc_now
+from tillbook.history.snapshot import Snapshot, backfill_dimensions, rebuild_dimension
 from tillbook.ingest.loader import RawLoader, load_landing, loaded_deliveries
 from tillbook.mart import fact_loads
-from tillbook.mart.refresh import TEST_REPORTS, refresh, stage_sources
+from tillbook.mart.refresh import TEST_REPORTS, rebuild_calendar, refresh, stage_sources
 from tillbook.mart.repair import drift, repair_keys
 from tillbook.mart.summary import update_daily_summary
+from tillbook.mart.withdrawal import withdraw_run
 from tillbook.model import (
     CATEGORIES,
     CUSTOMERS,
     DEPARTMENTS,
     ENTITIES,
+    MASTERS,
     ORDER_CORRECTIONS,
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
+    Master,
 )
 from tillbook.operators.checks import column_profile
 from tillbook.operators.relational import aggregate, union_all
@@ -38,6 +43,22 @@ REFRESH_SUMMARY = (
     "rule_count bigint, failed_rules bigint, failures bigint"
 )
 
+# A question to the whole star schema, as an analyst would put it.
+QUARTERLY_SALES = """
+    SELECT calendar_year, calendar_quarter, c.customer_state, d.department_id, d.department_name,
+        count(*) AS line_count,
+        count(DISTINCT f.order_id) AS order_count,
+        count(DISTINCT p.product_id) AS product_count,
+        count(DISTINCT g.category_id) AS category_count,
+        CAST(sum(f.net_sales_amount) AS DECIMAL(38,2)) AS net
+    FROM fact_sales f
+    LEFT JOIN dim_dates USING (order_date_key)
+    LEFT JOIN dim_customers c USING (customer_key)
+    LEFT JOIN dim_products p USING (product_key)
+    LEFT JOIN dim_categories g USING (category_key)
+    LEFT JOIN dim_departments d USING (department_key)
+    GROUP BY ALL"""
+
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every delivered order header, unchanged and without audit columns."""
@@ -178,6 +199,32 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_sql(spark: SparkSession, data_dir: str, sql: str = QUARTERLY_SALES) -> DataFrame:
+    """Put one SQL question to the stored tables by name after every refresh, and list the answers by run."""
+    raw, warehouse = read_deliveries(spark, data_dir), Warehouse.temporary(spark)
+    answers = warehouse.audit("answers")
+    for run_time in raw.run_times() or [utc_now()]:
+        refresh(raw, warehouse, run_time)
+        rebuild_calendar(warehouse)
+        answers.put(run_label(run_time), warehouse.sql(sql).selectExpr(f"{timestamp(run_time)} AS run_ts", "*"))
+    return answers.read()
+
+
+def extract_withdrawal(spark: SparkSession, data_dir: str, faulty_run: datetime | None = None) -> DataFrame:
+    """Take a run's master extracts, by default the last but one, out of a warehouse and list the sales that change."""
+    raw, warehouse = read_deliveries(spark, data_dir), Warehouse.temporary(spark)
+
+    def store(master: Master) -> None:
+        Snapshot.of(warehouse, master).backfill(raw[master])
+        rebuild_dimension(warehouse, master)
+
+    in_parallel(spark, store, MASTERS)
+    items, orders = staged(raw, ORDER_ITEMS), staged(raw, ORDERS)
+    fact = fact_loads.rebuild_fact(warehouse, items, orders, warehouse.read_dimensions(), raw.last_run([ORDERS]))
+    faulty_run = faulty_run or max(raw.run_times(MASTERS)[:-1], default=None)
+    return (withdraw_run(raw, warehouse, faulty_run) if faulty_run else fact.limit(0)).drop("loaded_at")
+
+
 def files_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up from nothing: landed CSV files become raw tables, a tested star schema and sales by department."""
     lines, warehouse = csv_lines(spark, data_dir), Warehouse.temporary(spark)

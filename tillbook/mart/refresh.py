@@ -15,6 +15,7 @@ from tillbook.mart.fact_loads import load_fact
 from tillbook.model import ENTITIES, MASTERS, ORDER_ITEMS, ORDERS, TRANSACTIONS, Entity, Master
 from tillbook.operators.checks import run_rules
 from tillbook.operators.relational import union_all
+from tillbook.plans.dimensions import calendar
 from tillbook.plans.fact import FACT_KEY, FACT_NAME
 from tillbook.plans.staging import staged
 from tillbook.quality.rules import RULES
@@ -95,6 +96,11 @@ def rebuild_dimensions(warehouse: Warehouse) -> None:
     in_parallel(warehouse.spark, partial(rebuild_dimension, warehouse), MASTERS)
 
 
+def rebuild_calendar(warehouse: Warehouse) -> None:
+    """Replace ``dim_dates`` by the days that the staged orders span. This task is not part of the refresh."""
+    warehouse.calendar.overwrite(calendar(warehouse.staging(ORDERS).read()))
+
+
 def advance_fact(warehouse: Warehouse, run_time: datetime, lookback_days: int | None = None) -> None:
     """Merge the new staged lines into the fact."""
     items, orders = warehouse.staging(ORDER_ITEMS).read(), warehouse.staging(ORDERS).read()

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.times import utc_now
 from tillbook.history.snapshot import backfill_dimensions
+from tillbook.mart.refresh import refresh
 from tillbook.model import CATALOGUE, CATEGORIES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Master
 from tillbook.plans.dimensions import Dimensions, calendar, full_dimensions
 from tillbook.plans.fact import order_lines, sales_lines
 from tillbook.plans.staging import staged
 from tillbook.reports import customers, estimates, products, sales
+from tillbook.reports.publishing import publish_reports
+from tillbook.session import scratch_folder
 from tillbook.sources.deliveries import read_deliveries
 from tillbook.warehouse import Warehouse
 
@@ -42,6 +46,14 @@ def sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_by(_lines(spark, data_dir, CUSTOMERS), "customer_state")
 
 
+def warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ten standard analyses from the warehouse that all refreshes leave, with control totals."""
+    raw, warehouse = read_deliveries(spark, data_dir), Warehouse.temporary(spark)
+    for run_time in raw.run_times() or [utc_now()]:
+        refresh(raw, warehouse, run_time)
+    return publish_reports(spark, warehouse.root.path, scratch_folder(spark, "reports").path)
+
+
 def sales_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each month's sales sits in cancelled, suspected-fraud, pending and other statuses."""
     return sales.status_shares(_lines(spark, data_dir))

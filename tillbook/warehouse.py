@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from itertools import compress
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.times import month_label
-from tillbook.model import ENTITIES, MASTERS, Entity, Master
+from tillbook.model import ENTITIES, MASTERS, ORDERS, Entity, Master
 from tillbook.plans.dimensions import Dimensions
 from tillbook.plans.fact import FACT_NAME
-from tillbook.session import scratch_folder, tune
+from tillbook.session import in_parallel, scratch_folder, tune
 from tillbook.sources.folder import Folder
 from tillbook.sources.table import Table
 
 LAYERS = ("raw", "staging", "snapshots", "dimensions", "marts", "quarantine", "audit")
+CALENDAR_NAME = "dim_dates"
+ORDERS_VIEW = "orders_view"
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,10 @@ class Warehouse:
     def dimension(self, master: Master) -> Table:
         return self.table("dimensions", master.dimension_name)
 
+    @property
+    def calendar(self) -> Table:
+        return self.table("dimensions", CALENDAR_NAME)
+
     def by_order_month(self, name: str) -> Table:
         """A mart of dated orders or lines, partitioned by the month of ``order_date``."""
         return self.table("marts", name, partition_by=month_label("order_date"))
@@ -78,6 +86,30 @@ class Warehouse:
             FACT_NAME: self.fact,
         }
 
+    def register_views(self, *names: str) -> list[str]:
+        """Let SQL in this session read the star schema, ``dim_dates`` and ``orders_view``, or only the named ones.
+
+        A view stores nothing and shows its table as it stands now, so register again after a refresh. The names
+        of the views are returned; a table that has not been written gets none.
+        """
+        orders = self.raw(ORDERS) if self.raw(ORDERS).exists() else self.staging(ORDERS)
+        tables = {**self.star_schema(), CALENDAR_NAME: self.calendar, ORDERS_VIEW: orders}
+
+        def register(name: str) -> bool:
+            if not tables[name].exists():
+                self.spark.catalog.dropTempView(name)
+                return False
+            tables[name].read().select(*(ORDERS.columns if name == ORDERS_VIEW else "*")).createOrReplaceTempView(name)
+            return True
+
+        wanted = [name for name in tables if name in names or not names]
+        return list(compress(wanted, in_parallel(self.spark, register, wanted)))
+
+    def sql(self, text: str) -> DataFrame:
+        """Run Spark SQL over the tables as they stand now, which it names as ``register_views`` does."""
+        self.register_views(*re.findall(r"\w+", text.lower()))
+        return self.spark.sql(text)
+
     def superseded_paths(self) -> list[str]:
         """The data folders that no table uses any more. The jobs themselves never delete warehouse data."""
         tables = (self.table(layer, name) for layer in LAYERS for name in (self.root / layer).names())
