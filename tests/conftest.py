@@ -15,7 +15,9 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data():
     """The path of the sample tables at a scale: ``sample_data("sf0.001")``."""
-    root = os.environ["TEST_DATA_DIR"]
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return lambda scale: os.path.join(root, scale)
 
 

@@ -16,6 +16,9 @@ from tillbook.sources.deliveries import Deliveries
 # Tests run thousands of tiny jobs, on which the optimising compiler and a large heap only cost time.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn256m"
 
+# The types that DuckDB and Spark name differently.
+SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
+
 
 def start_spark():
     """A small local session. Its time zone has daylight saving, so that any dependence on it shows."""
@@ -88,13 +91,14 @@ def values(rows, column):
 
 
 def run_sql(data_dir, sql):
-    """The column names and rows that DuckDB returns over the tables of a data folder."""
+    """The columns, as names with Spark's types, and the rows that DuckDB returns over the tables of a data folder."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             if re.search(rf"\b{path.stem}\b", sql):
                 database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.sql(sql)
-        return result.columns, result.fetchall()
+        kinds = (str(kind).lower() for kind in result.types)
+        return [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, kinds)], result.fetchall()
 
 
 def assert_matches_sql(result, data_dir, sql):
@@ -102,6 +106,6 @@ def assert_matches_sql(result, data_dir, sql):
         return Counter(tuple(f"{cell + 0:.9g}" if isinstance(cell, float) else cell for cell in row) for row in rows)
 
     columns, rows = run_sql(data_dir, sql)
-    assert result.columns == columns
+    assert result.dtypes == columns, set(result.dtypes) ^ set(columns)
     actual, expected = comparable(result.collect()), comparable(rows)
     assert actual == expected, f"unexpected: {list(actual - expected)[:3]}, missing: {list(expected - actual)[:3]}"

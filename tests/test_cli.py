@@ -1,5 +1,4 @@
 from collections import Counter
-from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -93,7 +92,7 @@ def test_a_stored_warehouse_answers_sql_and_reports_and_can_be_maintained(spark,
 
     assert "|sales_by_state|2|2|2|2|14.00|10.00|" in run("publish", reports)
     assert "sales_by_state" not in run("publish", reports, "--report", "revenue_trend")
-    assert report("revenue_trend", "order_month", "running_net") == {(date(2024, 1, 1), 10): 1, (date(2024, 4, 1), 14): 1}
+    assert report("revenue_trend", "month(order_month)", "running_net") == {(1, 10): 1, (4, 14): 1}
     assert report("product_category_movement") == {(1, second, "Kettle 1", 1, 2): 1}
     assert report("customer_address_changes", "changed_at", "old_state", "new_state") == {(second, "QB", "ZR"): 1}
 

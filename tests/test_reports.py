@@ -1,16 +1,17 @@
 """Report options and edge cases that the comparison with SQL does not reach."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from tests.support import bag, customer, day, deliveries, item, order, product
-from tillbook.model import CATEGORIES, CUSTOMERS, PRODUCTS
+from tillbook.model import CATEGORIES, CUSTOMERS, ORDERS, PRODUCTS
+from tillbook.plans.dimensions import calendar
 from tillbook.plans.fact import sales_lines
 from tillbook.reports.customers import segment_history
 from tillbook.reports.products import hierarchy_rollup, top_products
-from tillbook.reports.sales import trend
+from tillbook.reports.sales import daily_revenue, trend
 
 
 @pytest.fixture
@@ -45,3 +46,10 @@ def test_segments_by_another_column(fact):
 
 def test_the_rollup_has_a_total_even_without_sales(fact):
     assert bag(hierarchy_rollup(fact.where("quantity < 0")), "grain", "line_count", "net") == {("total", 0, None): 1}
+
+
+def test_the_year_before_is_the_same_weekday(spark):
+    orders = [order(1, datetime(2023, 1, 6), day(9)), order(2, day(5), day(9))]
+    raw = deliveries(spark, orders=orders, order_items=[item(1, 1, day(9))])
+    compared = daily_revenue(sales_lines(raw), calendar(raw[ORDERS])).where("net_year_before IS NOT NULL")
+    assert bag(compared, "order_date_key", "net", "net_year_before") == {(date(2024, 1, 5), 0, 10): 1}

@@ -78,7 +78,8 @@ def score_orders(profiles: DataFrame, cutoff: datetime) -> DataFrame:
 
 def _fit(counted: DataFrame, terms: Sequence[str], n_orders: int) -> tuple[LogisticRegressionModel, float]:
     """A model over SQL ``terms``, and Akaike's information criterion for it; the less, the better."""
-    learner = LogisticRegression(weightCol="orders", regParam=PRIOR_STRENGTH / n_orders, standardization=False, tol=1e-4)
+    penalty = PRIOR_STRENGTH / n_orders
+    learner = LogisticRegression(weightCol="orders", regParam=penalty, standardization=False, tol=1e-4)
     model = learner.fit(counted.where("orders > 0").withColumn("features", _features(terms)))
     return model, 2 * (n_orders * model.summary.objectiveHistory[-1] + len(terms))
 
