@@ -37,12 +37,13 @@ def by_brute_force(rows, benchmark):
 def test_hits_match_brute_force(spark, shingle_words, broadcast_limit):
     chance, benchmark = random.Random(1), [(number, prose(number, number + 3, "south")) for number in range(25)]
     benchmark += [(100, benchmark[20][1]), (100, benchmark[21][1]), (None, prose("no id", 15)), benchmark[9]]
-    benchmark += [(101, "ONE"), (102, "same, row"), (103, None), (104, "?!"), (105, "la " * 20), (106, "ΟΔΟΣ"), (107, "οδος")]
+    benchmark += [(101, "ONE"), (102, "same, row"), (103, None), (104, "?!"), (105, "la " * 20)]
+    benchmark += [(106, "ΟΔΟΣ"), (107, "οδος")]
     rows = [(500, "la " * 12), (501, "x " + "La " * 30), *ODD_DOCS]
     for number in range(80):
         quoted = (chance.choice(benchmark)[1] or "").split()[chance.randint(0, 3) : chance.choice([None, 13, 15])]
-        parts = [prose(number, chance.choice([0, 5, 300])), " - ".join(quoted).title(), prose(-number, chance.choice([0, 9]))]
-        rows.append((number % 70, " ".join(parts)))
+        before, after = prose(number, chance.choice([0, 5, 300])), prose(-number, chance.choice([0, 9]))
+        rows.append((number % 70, " ".join([before, " - ".join(quoted).title(), after])))
     docs = with_clashing_columns(documents(spark, rows), "n_hit", "row_key", "places", "contaminated")
     with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         result = find_contamination(docs, items(spark, benchmark), shingle_words=shingle_words)

@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 
 import numpy as np
 import pytest
@@ -16,6 +16,7 @@ TITLE, FIRST, SHORT, SECOND = "Harbour reopens", prose(1, 70), "It was over.", p
 OTHER, LONG_OTHER = prose(3, 18), prose(4, 95)
 BODY = f"<p>{FIRST}</p><p>{SHORT}</p><p>{SECOND}</p>"
 MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "About us")) + "</ul>"
+MARKUP_FRAGMENTS = "< > </ <! <![ ]> <!-- --> <? &# &#x ; p li td h1 a svg title nav class= ' 9999999".split()
 
 # Hand-written pages, none of which the training has seen. Each holds the same article.
 LAYOUTS = {
@@ -29,7 +30,8 @@ LAYOUTS = {
         <div class="ad-slot">{OTHER}</div><p>{SHORT}</p><aside><p>{LONG_OTHER}</p></aside><p>{SECOND}</p>
         <form><label>Your mail</label><input><button>Send</button></form><footer>{OTHER}</footer>
         <section class="comments"><article><p>{LONG_OTHER}</p></article></section></article>""",
-    "more comments than article": f"""<div class="content"><h1>{TITLE}</h1>{BODY}</div><div id="comments"><h2>Replies</h2>
+    "more comments than article": f"""<div class="content"><h1>{TITLE}</h1>{BODY}</div>
+        <div id="comments"><h2>Replies</h2>
         {f'<div class="comment"><b>Someone</b><div class="content"><p>{LONG_OTHER}</p></div></div>' * 12}</div>""",
     "unnamed neighbours": f"""<div class="x1">{OTHER}</div><article><h1>{TITLE}</h1>{BODY}</article>
         <section><h3>Readers</h3><div><p>{LONG_OTHER}</p></div></section><div class="x2">{OTHER}</div>""",
@@ -60,7 +62,8 @@ def model(spark):
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_an_unseen_layout(model, layout):
     blocks = read_blocks(f"<html><head><title>{TITLE}</title></head><body>{LAYOUTS[layout]}</body></html>")
-    assert [block.text for block, main in zip(blocks, model.decode(describe(blocks))) if main] == [TITLE, FIRST, SHORT, SECOND]
+    article = compress(blocks, model.decode(describe(blocks)))
+    assert [block.text for block in article] == [TITLE, FIRST, SHORT, SECOND]
 
 
 def test_blocks_of_sloppy_markup():
@@ -70,7 +73,15 @@ def test_blocks_of_sloppy_markup():
     assert [block.text for block in read_blocks(html)] == ["Café &amp; bold A next", "1 < 2", "one", "two", "tail ©"]
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ ]> <!-- --> <? &# &#x ; p li td h1 a svg title nav class= ' 9999999".split())))
+def test_an_unclosed_link_ends_with_its_block():
+    assert [block.link_share for block in read_blocks('<div><a href="/"><p>in</p></div><p>out')] == [1, 0]
+
+
+def test_a_character_reference_of_absurd_length():
+    assert [block.text for block in read_blocks(f"a&#{'9' * 5000};b &#{'0' * 5000}65;")] == ["a\ufffdb A"]
+
+
+@given(st.lists(st.sampled_from(MARKUP_FRAGMENTS)))
 def test_no_markup_is_too_broken(fragments):
     for glue in ("", " "):
         blocks = read_blocks(glue.join(fragments))
@@ -94,7 +105,8 @@ def test_odd_pages(spark, model):
     markups = [None, "", "<script>only()", f"<nav>{MENU}</nav>", f"<p>{FIRST}", f"<p>{FIRST}", deep_page, long_page]
     result = extract_main_text(with_clashing_columns(pages(spark, markups), "text"), model)
     assert rows_of(result, "text") == Counter({("",): 4, (FIRST,): 3, ("\n".join([FIRST] * 3000),): 1})
-    assert extract_main_text(pages(spark, []), train_extractor(compose_labelled_pages(pages(spark, [])))).collect() == []
+    nothing = pages(spark, [])
+    assert extract_main_text(nothing, train_extractor(compose_labelled_pages(nothing))).collect() == []
 
 
 def test_the_labels_decide_what_is_extracted(spark):

@@ -50,9 +50,11 @@ def test_every_byte_of_a_long_text_counts(model):
 
 
 def test_odd_rows(spark, model):
-    result = identify_languages(with_clashing_columns(documents(spark, ODD_DOCS), "score", "lang_pred"), model).collect()
+    docs = with_clashing_columns(documents(spark, ODD_DOCS), "score", "lang_pred")
+    result = identify_languages(docs, model).collect()
     assert Counter(row.doc_id for row in result) == Counter(doc_id for doc_id, _ in ODD_DOCS)
-    assert {(row.doc_id, row.score) for row in result if row.lang_pred == "und"} == {(n, 0) for n in (None, 900, 901, 902, 903)}
+    undetermined = {row.doc_id: row.score for row in result if row.lang_pred == "und"}
+    assert undetermined == dict.fromkeys([None, 900, 901, 902, 903], 0)
     assert all(0 <= row.score <= 1 for row in result)
     assert identify_languages(documents(spark, []), model).collect() == []
 

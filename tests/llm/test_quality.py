@@ -50,11 +50,13 @@ def test_distances_match_their_definition(spark, references):
         return Counter(word if word in references.vocabulary else None for word in words_of(text))
 
     def class_bins(text):
-        return Counter(next((kind for kind in CHARACTER_CLASSES if regex.match(f"[{kind}]", one)), None) for one in text)
+        kinds = (next((kind for kind in CHARACTER_CLASSES if regex.match(f"[{kind}]", one)), None) for one in text)
+        return Counter(kinds)
 
     def distance(*histograms):
         p, q = ({key: n / histogram.total() for key, n in histogram.items()} for histogram in histograms)
-        return math.sqrt(sum(x * math.log2(2 * x / (x + b.get(key, 0))) for a, b in ((p, q), (q, p)) for key, x in a.items()) / 2)
+        bits = (x * math.log2(2 * x / (x + b.get(key, 0))) for a, b in ((p, q), (q, p)) for key, x in a.items())
+        return math.sqrt(sum(bits) / 2)
 
     text, corpus = prose("new", 90, "south") + " The 3 ## ska", [text for text, lang in TRAINING if lang == "south"]
     (row,) = judge_quality(documents(spark, [(1, text)]), references).collect()
@@ -70,7 +72,8 @@ def test_prose_is_kept_and_junk_is_not(spark, references):
     junk = [" ".join(words).upper(), "### ".join(words), " ".join(word for word in words if len(word) > 5)]
     junk.append(" ".join(map(str, range(200))))
     result = judge_quality(documents(spark, [(int(text in clean), text) for text in clean + junk]), references)
-    assert rows_of(result, "doc_id", "base_failed", "kept") == {(1, False, True): len(clean), (0, False, False): len(junk)}
+    verdicts = rows_of(result, "doc_id", "base_failed", "kept")
+    assert verdicts == {(1, False, True): len(clean), (0, False, False): len(junk)}
 
 
 def test_small_languages_share_one_reference(spark):

@@ -39,13 +39,15 @@ def test_the_first_occurrence_stays_and_later_ones_go(spark):
 def by_brute_force(rows):
     def spans(text):
         plain = [" ".join(sentence.split()) for sentence in split_sentences(text or "")]
-        runs = ((at, size, " ".join(plain[at : at + size])) for size in (1, 2, 3) for at in range(len(plain) - size + 1))
+        places = ((at, size) for size in (1, 2, 3) for at in range(len(plain) - size + 1))
+        runs = ((at, size, " ".join(plain[at : at + size])) for at, size in places)
         return [(at, size, run) for at, size, run in runs if len(run) >= (50 if size == 3 else 150)]
 
-    all_spans = [spans(text) for _, text in rows]
-    for (doc_id, text), own in zip(rows, all_spans):
-        earlier = {run for (other, _), runs in zip(rows, all_spans) for *_, run in runs if None not in (other, doc_id) and other < doc_id}
-        repeats = [(at, size) for at, size, run in own if run in earlier or any(a < at and r == run for a, _, r in own)]
+    holdings = [(doc_id, run) for doc_id, text in rows if doc_id is not None for *_, run in spans(text)]
+    for doc_id, text in rows:
+        own, earlier = spans(text), {run for other, run in holdings if doc_id is not None and other < doc_id}
+        first_at = {run: at for at, _, run in sorted(own, reverse=True)}
+        repeats = [(at, size) for at, size, run in own if run in earlier or first_at[run] < at]
         gone, sentences = {at + step for at, size in repeats for step in range(size)}, split_sentences(text or "")
         left = "".join(sentence for at, sentence in enumerate(sentences) if at not in gone) if gone else text
         yield doc_id, left, len(sentences), len(gone), len(text or "") - len(left or "")
@@ -54,10 +56,12 @@ def by_brute_force(rows):
 def test_removal_matches_brute_force(spark):
     chance = random.Random(2)
     stock = [prose(seed, size).replace(".", "") + ". " for seed, size in enumerate([1, 1, 2, 3, 6, 14, 25])]
-    rows = [(chance.choice([None, *range(40)]), "".join(chance.choices(stock, k=chance.randint(1, 12)))) for _ in range(60)]
+    texts = ("".join(chance.choices(stock, k=chance.randint(1, 12))) for _ in range(60))
+    rows = [(chance.choice([None, *range(40)]), text) for text in texts]
     rows += rows[:5] + ODD_DOCS
     result = remove_repeated_spans(with_clashing_columns(documents(spark, rows), "n_removed", "variant", "_earlier"))
-    assert rows_of(result, "doc_id", "text", "n_sentences", "n_removed", "removed_chars") == Counter(by_brute_force(rows))
+    actual = rows_of(result, "doc_id", "text", "n_sentences", "n_removed", "removed_chars")
+    assert actual == Counter(by_brute_force(rows))
 
 
 def test_only_documents_with_nothing_left_are_dropped(spark):
@@ -65,7 +69,8 @@ def test_only_documents_with_nothing_left_are_dropped(spark):
     docs = with_clashing_columns(documents(spark, [(1, text), (2, text), (3, ""), (4, None)]), "n_removed")
     kept = drop_repeated_spans(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text", "n_removed") == Counter([(1, text, "mine"), (3, "", "mine"), (4, None, "mine")])
+    assert rows_of(kept, "doc_id", "text") == Counter([(1, text), (3, ""), (4, None)])
+    assert rows_of(kept, "n_removed") == {("mine",): 3}
 
 
 def test_an_empty_table(spark):

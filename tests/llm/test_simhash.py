@@ -44,10 +44,12 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert len(set(roots.values())) < len(values)
 
     def first_id(value):
-        return min((doc_id for doc_id, other in prints if roots[other] == roots[value] and doc_id is not None), default=None)
+        members = (doc_id for doc_id, other in prints if roots[other] == roots[value] and doc_id is not None)
+        return min(members, default=None)
 
     groups = near_duplicate_groups(with_clashing_columns(documents(spark, rows), "fingerprint", "root", "node"))
-    assert rows_of(groups, "doc_id", "fingerprint", "component_id") == Counter((*row, first_id(row[1])) for row in prints)
+    expected = Counter((doc_id, value, first_id(value)) for doc_id, value in prints)
+    assert rows_of(groups, "doc_id", "fingerprint", "component_id") == expected
 
 
 @pytest.mark.parametrize("radius, tile_size", [(0, 8), (2, 1), (2, 16), (3, 4), (2, 5000)])
@@ -67,7 +69,8 @@ def test_no_link_is_lost_at_any_tile_size(spark, radius, tile_size):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 60) for seed in range(3))
-    rows = [(5, first), (3, first), (3, first), (None, first), (3, second), (None, third), (None, third), (8, None), (9, "")]
+    rows = [(5, first), (3, first), (3, first), (None, first), (3, second), (None, third), (None, third)]
+    rows += [(8, None), (9, "")]
     docs = with_clashing_columns(documents(spark, rows), "root", "_row_key")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import groupby
+from operator import mul
 
 import numpy as np
 import pytest
@@ -11,9 +12,8 @@ from tests.llm.corpus import ODD_DOCS, documents, prose, rows_of, with_clashing_
 from tillbook.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tillbook.llm.suffix_dedup import remove_repeated_bytes
 
-repetitive_texts = st.lists(
-    st.tuples(st.sampled_from([b"a", b"ab", b"\x00", b"\xff\x00", b"abc" * 10 + b"d", b"b"]), st.integers(1, 90)), max_size=8
-).map(lambda runs: b"".join(unit * count for unit, count in runs))
+units = st.sampled_from([b"a", b"ab", b"\x00", b"\xff\x00", b"abc" * 10 + b"d", b"b"])
+repetitive_texts = st.lists(st.builds(mul, units, st.integers(1, 90)), max_size=8).map(b"".join)
 
 
 def test_the_cover_holds_every_difference():
@@ -50,7 +50,8 @@ def patchwork():
         cuts = (source[(at := chance.randrange(len(source))) : at + chance.randint(30, 130)] for source in sources)
         rows.append((number, chance.choice(["", "|", "~~"]).join(cuts)))
     rows += [(200 + number % 5, rows[3][1]) for number in range(15)] + [(None, rows[4][1]), (-3, rows[5][1][:90])]
-    rows += [(300, "a" * 400), (301, "b" + "a" * 50 + "b" + "a" * 49), (302, "xy" * 200), (302, "yx" * 99), (303, "yx" * 30)]
+    rows += [(300, "a" * 400), (301, "b" + "a" * 50 + "b" + "a" * 49)]
+    rows += [(302, "xy" * 200), (302, "yx" * 99), (303, "yx" * 30)]
     return rows + [(304, "\x00" * 60), (305, "\x00" * 49), (306, "\x00" * 51)]
 
 

@@ -27,7 +27,8 @@ def labelled(spark, rows):
 
 
 def train(spark, rows, **options):
-    numbered = local_rows(spark, [(number, *row) for number, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    schema = "doc_id long, text string, toxic int"
+    numbered = local_rows(spark, [(number, *row) for number, row in enumerate(rows)], schema)
     return train_toxicity_model(numbered.drop("toxic"), numbered.drop("text"), **options)
 
 

@@ -38,7 +38,8 @@ def test_colliding_short_hashes_match_brute_force_without_a_broadcast(spark):
     chance = random.Random(0)
 
     def place(fewest):
-        return ".".join(chance.choices("abcd", k=chance.randint(fewest, 4))), "/" + "".join(chance.choices("xy/", k=chance.randint(0, 4)))
+        host = ".".join(chance.choices("abcd", k=chance.randint(fewest, 4)))
+        return host, "/" + "".join(chance.choices("xy/", k=chance.randint(0, 4)))
 
     rules = [(*place(2), chance.choice(["allow", "block"])) for _ in range(600)]
     places = [place(1) for _ in range(300)]
@@ -49,14 +50,17 @@ def test_colliding_short_hashes_match_brute_force_without_a_broadcast(spark):
         return max(ranked, default=(None, "review"))[-2:]
 
     with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        result = judged(spark, [f"http://{host}{path}" for host, path in places], rules, default="review", prefix_bytes=1)
+        urls = [f"http://{host}{path}" for host, path in places]
+        result = judged(spark, urls, rules, default="review", prefix_bytes=1)
         assert rows_of(result, "host", "path", "rule", "verdict") == Counter((*one, *decision(*one)) for one in places)
 
 
 def test_odd_rules(spark):
-    rules = [("A.test", None, "block"), (None, "/", "block"), ("b.test", "/", None), ("c.test", "/", "allow"), ("c.test", "/", "block")]
+    rules = [("A.test", None, "block"), (None, "/", "block"), ("b.test", "/", None)]
+    rules += [("c.test", "/", "allow"), ("c.test", "/", "block")]
     result = judged(spark, ["x://a.test", "x://b.test/", "x://c.test/", "x:///"], rules)
-    assert rows_of(result, "host", "verdict") == Counter([("a.test", "block"), ("b.test", "allow"), ("c.test", "block"), ("", "allow")])
+    verdicts = dict(result.select("host", "verdict").collect())
+    assert verdicts == {"a.test": "block", "b.test": "allow", "c.test": "block", "": "allow"}
 
 
 def test_empty_tables(spark):

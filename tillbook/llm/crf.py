@@ -36,7 +36,7 @@ class ChainCrf:
         return labels[::-1]
 
 
-def fit_crf(chains: Sequence[Sequence[tuple[Features, bool]]], steps: int = 120, l2: float = 1.0) -> ChainCrf:
+def fit_crf(chains: Sequence[Sequence[tuple[Features, bool]]], steps: int = 120, l2: float = 0.5) -> ChainCrf:
     """Maximise the likelihood of labelled chains, less an L2 penalty. Without any item all weights are zero."""
     items = [item for chain in chains for item in chain]
     names = sorted({name for features, _ in items for name in features})

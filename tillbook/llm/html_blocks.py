@@ -17,6 +17,12 @@ INLINE = frozenset(
 )
 UNSHOWN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
 
+# The elements that a block remembers among its ancestors.
+STRUCTURE = frozenset(
+    "address article aside blockquote button details dialog div dl fieldset figure footer form h1 h2 h3 head header "
+    "main menu nav ol pre section table ul".split()
+)
+
 # The open elements that the start of another one ends. Every block also ends an open paragraph.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY |= {"tr": {"td", "th", "tr"}, "body": {"head"}}
@@ -31,6 +37,8 @@ CLUTTER_CUES = frozenset(
     "social sponsor sponsored subscribe tags teaser toolbar topbar trending widget".split()
 )
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses numbers of thousands of digits, and eight digits are already beyond any character.
+OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 LEGAL_PHRASES = ("©", "rights reserved", "cookies", "privacy policy")
 
 
@@ -63,7 +71,7 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.element, self.n_open = Element("", None), Counter()
         self.blocks, self.pieces, self.linked_chars = [], [], 0
-        self.in_link, self.unshown = False, []
+        self.link_opened_in, self.unshown = None, []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in UNSHOWN and self.unshown[:1] in ([], [tag]):
@@ -71,8 +79,10 @@ class _BlockReader(HTMLParser):
         if self.unshown:
             return
         if tag in INLINE:
-            self.in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
-            self.pieces += " " * (tag == "br")
+            if tag == "a" and "href" in dict(attrs):
+                self.link_opened_in = self.element
+            elif tag == "br":
+                self.pieces.append(" ")
             return
         self.end_block()
         while self.element.tag == "p" or self.element.tag in ENDED_BY.get(tag, ()):
@@ -82,9 +92,10 @@ class _BlockReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.unshown:
-            del self.unshown[: tag == self.unshown[0]]
-        elif tag in INLINE:
-            self.in_link &= tag != "a"
+            if tag == self.unshown[-1]:
+                self.unshown.pop()
+        elif tag == "a":
+            self.link_opened_in = None
         elif self.n_open[tag]:
             self.end_block()
             while self.leave() != tag:
@@ -93,7 +104,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.unshown:
             self.pieces.append(data)
-            self.linked_chars += len(data.strip()) * self.in_link
+            self.linked_chars += len(data.strip()) if self.link_opened_in else 0
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         # Browsers read these as comments; the base class raises an error on kinds that it does not know.
@@ -106,8 +117,7 @@ class _BlockReader(HTMLParser):
                 words.update(map(str.lower, NAME_WORD.findall(value or "")))
             elif name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", ""):
                 words.add("hidden")
-        # Custom elements are not remembered, which keeps the set of ancestor tags small.
-        tags = outer.tags if tag in outer.tags or "-" in tag else outer.tags | {tag}
+        tags = outer.tags | {tag} if tag in STRUCTURE else outer.tags
         self.element = element = Element(tag, outer, tags, outer.cue, outer.content, outer.clutter)
         if tag not in ("html", "body"):
             if not words.isdisjoint(CLUTTER_CUES):
@@ -120,7 +130,8 @@ class _BlockReader(HTMLParser):
         left, self.element = self.element, self.element.parent
         self.element.prose += left.prose
         self.n_open[left.tag] -= 1
-        self.in_link &= left.tag not in ("li", "nav", "td")
+        if left is self.link_opened_in:
+            self.link_opened_in = None
         return left.tag
 
     def end_block(self) -> None:
@@ -134,7 +145,7 @@ class _BlockReader(HTMLParser):
 def read_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in order, with character references decoded."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(OVERLONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
     while reader.element.parent:
@@ -171,6 +182,7 @@ def describe(blocks: list[Block]) -> Iterator[list[str]]:
             f"zone:{zone}",
             f"cue:{element.cue}",
             f"tag:{element.tag}",
+            f"{zone}:{element.tag}:{element.parent is densest}",
             f"article:{has_article}:{'article' in element.tags}",
             f"legal:{zone}:{any(map(block.text.lower().__contains__, LEGAL_PHRASES))}",
             *(f"in:{tag}" for tag in element.tags),

@@ -35,6 +35,7 @@ class PageMaker:
         self.naming = self.random.choice(["elements", "elements", "classes", "classes", "none"])
         self.container = self.random.choice(["div"] * 5 + ["section", "td"])
         self.paragraph = "div" if self.chance(0.15) else "p"
+        self.interruptions = 0 if self.naming == "none" else self.random.choice([0, 0.1, 0.4])
 
     def html(self) -> str:
         before = self.some(self.header, self.menu, self.notice, self.advert)
@@ -57,10 +58,10 @@ class PageMaker:
         return self.part("article", opening + body)
 
     def passage(self) -> str:
-        if self.chance(0.7):
-            return self.main_block(self.paragraph, 1 if self.naming != "none" else 5, 120)
-        if self.naming != "none" and self.chance(0.3):
-            return self.random.choice([self.advert, self.sidebar, self.form, self.notice])()
+        if self.chance(self.interruptions):
+            return self.random.choice([self.advert, self.advert, self.sidebar, self.form, self.notice, self.sharing])()
+        if self.chance(0.75):
+            return self.main_block(self.paragraph, 1, 6 if self.chance(0.15) else 120)
         outer, inner, most = self.random.choice(
             [("", "h2", 8), ("", "h3", 8), ("", "pre", 40), ("", "div", 80), ("ul", "li", 20), ("ol", "li", 20)]
             + [("blockquote", "p", 50), ("table", "td", 6), ("figure", "figcaption", 12), ("dl", "dd", 20)]
@@ -92,7 +93,8 @@ class PageMaker:
         return self.part("advert", self.link(3, 15) if self.chance(0.4) else self.line(2, 30))
 
     def sidebar(self) -> str:
-        return self.part("sidebar", self.some(self.heading) + self.some(lambda: self.links(9), lambda: self.line(8, 70)))
+        filling = self.some(lambda: self.links(9), lambda: self.line(8, 70))
+        return self.part("sidebar", self.some(self.heading) + filling)
 
     def form(self) -> str:
         return self.part("form", self.line(2, 25) + "<input>" + self.button())

@@ -55,7 +55,8 @@ def learn_references(docs: DataFrame, common_words: int = 20, max_languages: int
     The vocabulary is the ``common_words`` most frequent words of each language. Documents without a language,
     or with one that is not among the ``max_languages`` largest, together make the reference ``und``.
     """
-    labelled = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text_of().alias("text"))
+    given = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
+    labelled = docs.select(given.alias("lang"), text_of().alias("text"))
     largest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
     lang = F.when(F.col("lang").isin([row.lang for row in largest]), F.col("lang")).otherwise("und").alias("lang")
 
@@ -139,7 +140,8 @@ def _class_counts(text: Column) -> Column:
 
     def with_spaces(unspaced: Column) -> Column:
         spaces = F.octet_length(text) - F.octet_length(unspaced)
-        return F.transform(counts(unspaced, CHARACTER_CLASSES), lambda n, kind: n + spaces * (kind == WHITE_SPACE).cast("int"))
+        others = counts(unspaced, CHARACTER_CLASSES)
+        return F.transform(others, lambda n, kind: F.when(kind == WHITE_SPACE, n + spaces).otherwise(n))
 
     return bind(F.replace(text, F.lit(" ")), with_spaces)
 
@@ -175,19 +177,26 @@ def _repeated_words(words: Column) -> Column:
 def _nearest(classes: Column, words: Column, references: References) -> Column:
     """The distances from the nearest reference; null if there is none."""
     languages = _constant(
-        [{"lang": lang, "characters": references.characters[lang], "words": shares} for lang, shares in references.words.items()],
+        [
+            {"lang": lang, "characters": references.characters[lang], "words": shares}
+            for lang, shares in references.words.items()
+        ],
         "array<struct<lang: string, characters: array<double>, words: array<double>>>",
     )
 
-    def entry(number: Column, count: Column) -> Column:
-        return F.struct(number.alias("bin"), count.alias("n"))
+    def entry(number: Column, share: Column) -> Column:
+        return F.struct(number.alias("bin"), share.alias("share"))
 
-    def word_counts(common: Column) -> Column:
-        counted = F.transform(
-            F.array_distinct(common),
-            lambda word: entry(_bin_of(word, references.vocabulary), F.size(common) - F.size(F.array_remove(common, word))),
-        )
-        return F.array_append(counted, entry(F.lit(len(references.vocabulary)), F.size(words) - F.size(common)))
+    def character_shares(n_chars: Column) -> Column:
+        return F.transform(classes, lambda count, number: entry(number, count / n_chars))
+
+    def word_shares(common: Column) -> Column:
+        def share_of(word: Column) -> Column:
+            count = F.size(common) - F.size(F.array_remove(common, word))
+            return entry(_bin_of(word, references.vocabulary), count / F.size(words))
+
+        others = entry(F.lit(len(references.vocabulary)), 1 - F.size(common) / F.size(words))
+        return F.array_append(F.transform(F.array_distinct(common), share_of), others)
 
     def distances(own: Column, language: Column) -> Column:
         both = F.array(*(jensen_shannon_distance(own[kind], language[kind]) for kind in ("characters", "words")))
@@ -202,8 +211,8 @@ def _nearest(classes: Column, words: Column, references: References) -> Column:
         )
 
     histograms = F.struct(
-        _normalised(F.transform(classes, lambda count, number: entry(number, count))).alias("characters"),
-        _normalised(bind(F.filter(words, lambda word: word.isin(*references.vocabulary)), word_counts)).alias("words"),
+        bind(F.aggregate(classes, F.lit(0), lambda total, n: total + n), character_shares).alias("characters"),
+        bind(F.filter(words, lambda word: word.isin(*references.vocabulary)), word_shares).alias("words"),
     )
     return bind(histograms, lambda own: F.array_min(F.transform(languages, lambda language: distances(own, language))))
 
@@ -221,18 +230,6 @@ def jensen_shannon_distance(histogram: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(bits, F.lit(0.0)))
 
 
-def _normalised(counts: Column) -> Column:
-    """Turn ``(bin, n)`` into ``(bin, share)``."""
-
-    def shares(bound: Column) -> Column:
-        return bind(
-            F.aggregate(bound, F.lit(0), lambda total, own: total + own["n"]),
-            lambda total: F.transform(bound, lambda own: F.struct(own["bin"].alias("bin"), (own["n"] / total).alias("share"))),
-        )
-
-    return bind(counts, shares)
-
-
 def _bin_of(word: Column, vocabulary: Sequence[str]) -> Column:
     return (F.array_position(_constant(list(vocabulary), "array<string>"), word) - 1).cast("int")
 

@@ -81,7 +81,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     judged = quality.judge_quality(docs.select("doc_id", "text"), quality.learn_references(docs))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", "nearest_lang", "character_distance", "word_distance")
+    distances = ("nearest_lang", "character_distance", "word_distance")
+    return judged.select("doc_id", *counts, "base_failed", "kept", *distances)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

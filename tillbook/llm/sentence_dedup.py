@@ -87,8 +87,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
             yield _without_repeats(text.decode(errors="replace"), set(earlier), rule)
 
     spans = texts.mapInArrow(hash_spans, "doc_id long, variant int, high long, low int")
-    firsts = aggregate(spans, ["high", "low"], first_id="min(doc_id)", last_id="max(doc_id)").where("first_id < last_id")
-    repeats = look_up(spans, firsts, ["high", "low"]).where("doc_id > first_id")
+    holders = aggregate(spans, ["high", "low"], first_id="min(doc_id)", last_id="max(doc_id)")
+    repeats = look_up(spans, holders.where("first_id < last_id"), ["high", "low"]).where("doc_id > first_id")
     earlier, shortened = spare_name(docs, "earlier"), spare_name(docs, "shortened")
     by_document = aggregate(repeats, ["doc_id", "variant"], **{earlier: "collect_set(struct(high, low))"})
     marked = attach(docs, by_document, doc_id=F.col("doc_id"), variant=F.hash("text"))

@@ -22,10 +22,14 @@ WITH texts AS (
     WHERE NOT is_item
 ), hits AS (
     SELECT row_no, count(DISTINCT word_no) AS hit_words, list_sort(list_distinct(list(item))) AS items
-    FROM (SELECT row_no, item, unnest(range(start, start + width)) AS word_no FROM places JOIN windows USING (width, passage))
+    FROM (
+        SELECT row_no, item, unnest(range(start, start + width)) AS word_no
+        FROM places JOIN windows USING (width, passage)
+    )
     GROUP BY row_no
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(hit_words, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
-    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM numbered LEFT JOIN hits USING (row_no)
 WHERE NOT is_item

@@ -278,8 +278,11 @@ class _Search:
         repeated[answers["start"][answer] + shift] = True
         for excerpts, originals in self._questions(block, inbox.filter(pc.invert(inbox["is_repeat"])))[1]:
             is_later = block.id_at(excerpts.starts) > block.id_at(originals)
-            copy, shift = ragged_range(excerpts.counts * (originals != excerpts.starts))
-            repeated[excerpts.starts[copy] + shift] = is_later[copy] | repeated[originals[copy] + shift]
+            copied_windows = excerpts.counts * (originals != excerpts.starts)
+            for part in slices_by_size(copied_windows, WINDOWS_AT_ONCE):
+                copy, shift = ragged_range(copied_windows[part])
+                copy += part.start
+                repeated[excerpts.starts[copy] + shift] = is_later[copy] | repeated[originals[copy] + shift]
         return repeated
 
 
