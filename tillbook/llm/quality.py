@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import math
+import string
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -18,8 +19,6 @@ from tillbook.llm.frames import bind, positions, spare_name, text_of, with_field
 from tillbook.operators.relational import aggregate
 from tillbook.session import materialize
 
-# In Java, white space means the six characters of ASCII.
-WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
 
 # Small and caseless letters, white space, capitals, digits, and the punctuation of prose. The rest is a last class.
@@ -103,11 +102,12 @@ def _exceeds(distance: str, limit: float, length: Column, min_length: int, n_bin
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Splitting at one fixed character needs no pattern matching.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _measures(text: Column, words: Column, references: References) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
     def with_counts(classes: Column, nearest: Column) -> Column:
         counts = {
@@ -128,7 +128,7 @@ def _measures(text: Column, words: Column, references: References) -> Column:
 
 
 def _class_counts(text: Column) -> Column:
-    """The characters per class. Spaces and then each class are stripped in turn, so that little is read twice."""
+    """The characters per class. Spaces and a-z are stripped first, so that the slow patterns read little."""
 
     def counts(unread: Column, classes: Sequence[str]) -> Column:
         if not classes:
@@ -138,12 +138,14 @@ def _class_counts(text: Column) -> Column:
             lambda rest: F.concat(F.array(F.length(unread) - F.length(rest)), counts(rest, classes[1:])),
         )
 
-    def with_spaces(unspaced: Column) -> Column:
-        spaces = F.octet_length(text) - F.octet_length(unspaced)
-        others = counts(unspaced, CHARACTER_CLASSES)
-        return F.transform(others, lambda n, kind: F.when(kind == WHITE_SPACE, n + spaces).otherwise(n))
+    def with_stripped(rest: Column, spaces: Column) -> Column:
+        small_letters = F.octet_length(text) - F.octet_length(rest) - spaces
+        stripped = F.array(small_letters, spaces)
+        return F.zip_with(counts(rest, CHARACTER_CLASSES), stripped, lambda n, more: n + F.coalesce(more, F.lit(0)))
 
-    return bind(F.replace(text, F.lit(" ")), with_spaces)
+    n_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    unusual = F.regexp_replace(text, f"[ {string.ascii_lowercase}]+", "")
+    return bind(n_spaces, lambda spaces: bind(unusual, lambda rest: with_stripped(rest, spaces)))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -152,8 +154,8 @@ def _repeated_words(words: Column) -> Column:
     Sorting numbers that hold a run's hash above its start finds the suspects, and only those are sorted as text.
     """
 
-    def run(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(3)]
+    def numbered(third: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[start], words[start + 1], third), 31).bitwiseOR(start)
 
     def with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
         def twins(ordered: Column) -> Column:
@@ -165,12 +167,13 @@ def _repeated_words(words: Column) -> Column:
 
     def spelt_out(number: Column) -> Column:
         start = number.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *run(start)).alias("run"), start.alias("start"))
+        run = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(run.alias("run"), start.alias("start"))
 
-    numbers = F.transform(positions(F.size(words) - 2), lambda start: F.shiftleft(F.xxhash64(*run(start)), 31) + start)
+    numbers = F.transform(F.slice(words, 3, F.size(words)), numbered)
     suspects = with_a_twin(numbers, lambda number: F.shiftright(number, 31))
     repeats = with_a_twin(F.transform(suspects, spelt_out), lambda suspect: suspect["run"])
-    covered = F.transform(repeats, lambda repeat: F.sequence(repeat["start"], repeat["start"] + 2))
+    covered = F.transform(repeats, lambda repeat: F.array(*(repeat["start"] + step for step in range(3))))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
