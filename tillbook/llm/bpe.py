@@ -32,16 +32,17 @@ BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 FEED_SIZE = 8192
 CACHED_WORDS = 400_000
 CACHED_WORD_LENGTH = 32
-NO_MERGE = (1 << 31, -1)
+NO_MERGE = 1 << 29
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE model. ``merges`` maps two token ids to the merge's rank and the id that it makes."""
+    """A byte-level BPE model. Merging two ids has the rank ``ranks[left][right]`` and gives ``made[rank]``."""
 
     token_bytes: dict[int, bytes]
     byte_ids: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    ranks: list[dict[int, int]]
+    made: list[int]
     special_ids: dict[str, int]
     lookahead: int
     basic_word: re.Pattern
@@ -53,16 +54,16 @@ class Vocabulary:
 
     def merge(self, window: bytes) -> list[int]:
         """The tokens of some bytes: merge the pair of least rank, leftmost first, until none is left."""
-        rule_for, ids = self.merges.get, list(map(self.byte_ids.__getitem__, window))
-        rules = list(map(rule_for, zip(ids, ids[1:]), repeat(NO_MERGE)))
-        while rules and (best := min(rules)) is not NO_MERGE:
-            at = rules.index(best)
-            ids[at] = made = best[1]
-            del ids[at + 1], rules[at]
+        table, ids = self.ranks, list(map(self.byte_ids.__getitem__, window))
+        ranks = list(map(dict.get, map(table.__getitem__, ids), ids[1:], repeat(NO_MERGE)))
+        while ranks and (best := min(ranks)) < NO_MERGE:
+            at = ranks.index(best)
+            ids[at] = made = self.made[best]
+            del ids[at + 1], ranks[at]
             if at:
-                rules[at - 1] = rule_for((ids[at - 1], made), NO_MERGE)
-            if at < len(rules):
-                rules[at] = rule_for((made, ids[at + 1]), NO_MERGE)
+                ranks[at - 1] = table[ids[at - 1]].get(made, NO_MERGE)
+            if at < len(ranks):
+                ranks[at] = table[made].get(ids[at + 1], NO_MERGE)
         return ids
 
 
@@ -94,10 +95,12 @@ def vocabulary_of(ids: dict[bytes, int], pairs: list[tuple[bytes, bytes]], speci
     """Build the model from token ids and merges in the order of their rank."""
     token_bytes = {token_id: token for token, token_id in ids.items()}
     token_bytes |= {token_id: text.encode() for text, token_id in special_ids.items()}
-    merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
+    ranks, made = [{} for _ in range(max(ids.values()) + 1)], [ids[left + right] for left, right in pairs]
+    for rank, (left, right) in enumerate(pairs):
+        ranks[ids[left]][ids[right]] = rank
     byte_ids = [ids[bytes([byte])] for byte in range(256)]
     patterns = _word_pattern(0x10000), _word_pattern(0x110000)
-    return Vocabulary(token_bytes, byte_ids, merges, special_ids, sufficient_lookahead(pairs), *patterns)
+    return Vocabulary(token_bytes, byte_ids, ranks, made, special_ids, sufficient_lookahead(pairs), *patterns)
 
 
 def sufficient_lookahead(pairs: Iterable[tuple[bytes, bytes]]) -> int:
@@ -221,11 +224,15 @@ class Decoder:
     """Turns token ids into text as they arrive. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.token_bytes, self.unfinished = vocabulary.token_bytes, b""
+        # The last entry is empty, and stands for every unknown id.
+        n_ids = max(vocabulary.token_bytes) + 1
+        self.token_bytes = np.array([vocabulary.token_bytes.get(token, b"") for token in range(n_ids + 1)], object)
+        self.unfinished = b""
 
-    def feed(self, ids: Iterable[int], final: bool = False) -> str:
+    def feed(self, ids: Sequence[int], final: bool = False) -> str:
         """The characters that ``ids`` complete. With ``final`` the text ends here, and the next one may begin."""
-        pending = self.unfinished + b"".join(map(self.token_bytes.get, ids, repeat(b"")))
+        pieces = self.token_bytes.take(np.asarray(ids, np.int32).view(np.uint32), mode="clip")
+        pending = self.unfinished + b"".join(pieces.tolist())
         text, consumed = codecs.utf_8_decode(pending, "replace", final)
         self.unfinished = pending[consumed:]
         return text
@@ -249,7 +256,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``decoded`` text of ``token_ids``; empty for null. Null and unknown ids are skipped."""
     decoder = Decoder(vocabulary)
-    ids = F.coalesce(F.col("token_ids"), F.array().cast("array<int>"))
+    ids = F.coalesce(F.array_compact("token_ids"), F.array().cast("array<int>"))
     return with_computed(rows, "decoded string", lambda lists: [(decoder.decode(ids),) for ids in lists], ids)
 
 
@@ -260,6 +267,6 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def there_and_back(texts: list[bytes]) -> Iterator[tuple]:
         for text in texts:
             ids = encoder.encode(text.decode(errors="replace"))
-            yield ids, decoder.decode(ids.data)
+            yield ids, decoder.decode(ids)
 
     return with_computed(docs, "token_ids array<int>, decoded string", there_and_back, utf8_of())
