@@ -45,10 +45,11 @@ def top_products(fact: DataFrame, how_many: int = 10) -> DataFrame:
     """
     category = ["order_year", "category_id"]
     sold = fact.where("category_id IS NOT NULL AND net_sales_amount IS NOT NULL").selectExpr("*", ORDER_YEAR)
-    totals = sold.groupingSets([category, [*category, "product_id"]], *category, "product_id").agg(
+    products = aggregate(sold, [*category, "product_id"], line_count="count(*)", net="sum(net_sales_amount)")
+    totals = products.groupingSets([category, [*category, "product_id"]], *category, "product_id").agg(
         F.expr("grouping(product_id) AS is_category"),
-        F.expr("count(*) AS line_count"),
-        F.expr(f"{total('net_sales_amount')} AS net"),
+        F.expr("sum(line_count) AS line_count"),
+        F.expr(f"{total('net')} AS net"),
     )
     best_first = "OVER (PARTITION BY order_year, category_id ORDER BY is_category DESC, net DESC, product_id)"
     leaders = totals.selectExpr("*", f"row_number() {best_first} AS place").where(f"place <= {how_many + 1}")
