@@ -99,7 +99,8 @@ class Warehouse:
             if not tables[name].exists():
                 self.spark.catalog.dropTempView(name)
                 return False
-            tables[name].read().select(*(ORDERS.columns if name == ORDERS_VIEW else "*")).createOrReplaceTempView(name)
+            rows = tables[name].read()
+            (rows.select(*ORDERS.columns) if name == ORDERS_VIEW else rows).createOrReplaceTempView(name)
             return True
 
         wanted = [name for name in tables if name in names or not names]
