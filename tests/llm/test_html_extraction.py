@@ -77,6 +77,11 @@ def test_an_unclosed_link_ends_with_its_block():
     assert [block.link_share for block in read_blocks('<div><a href="/"><p>in</p></div><p>out')] == [1, 0]
 
 
+@pytest.mark.parametrize("opening", ["<a ", '<p x="', "<!--", "</"])
+def test_markup_that_never_ends_is_dropped_at_once(opening):
+    assert [block.text for block in read_blocks("<p>text" + opening * 50_000)] == ["text"]
+
+
 def test_a_character_reference_of_absurd_length():
     assert [block.text for block in read_blocks(f"a&#{'9' * 5000};b &#{'0' * 5000}65;")] == ["a\ufffdb A"]
 

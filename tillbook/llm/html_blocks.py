@@ -39,6 +39,7 @@ CLUTTER_CUES = frozenset(
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses numbers of thousands of digits, and eight digits are already beyond any character.
 OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+UNFINISHED_MARKUP = re.compile("<[a-zA-Z/!?]")
 LEGAL_PHRASES = ("©", "rights reserved", "cookies", "privacy policy")
 
 
@@ -146,7 +147,9 @@ def read_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in order, with character references decoded."""
     reader = _BlockReader()
     reader.feed(OVERLONG_REFERENCE.sub(r"&#\1", html))
-    reader.close()
+    # Like a browser, drop a tag or comment that never ends. Retrying it as text would take quadratic time.
+    if not UNFINISHED_MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     while reader.element.parent:
         reader.leave()
