@@ -14,6 +14,7 @@ from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from heapq import heappop, heappush
 from itertools import repeat
 from pathlib import Path
 
@@ -35,7 +36,7 @@ CACHED_WORD_LENGTH = 32
 NO_MERGE = 1 << 29
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class Vocabulary:
     """A byte-level BPE model. Merging two ids has the rank ``ranks[left][right]`` and gives ``made[rank]``."""
 
@@ -66,6 +67,23 @@ class Vocabulary:
                 ranks[at] = table[made].get(ids[at + 1], NO_MERGE)
         return ids
 
+    def merge_long(self, window: bytes) -> list[int]:
+        """The same as ``merge``, by a heap over linked tokens, which pays off beyond the length of a word."""
+        table, ids = self.ranks, [*map(self.byte_ids.__getitem__, window), None]
+        before, after = list(range(-1, len(ids))), list(range(1, len(ids)))
+        heap = sorted((rank, at) for at in range(len(window)) if (rank := table[ids[at]].get(ids[at + 1])) is not None)
+        while heap:
+            rank, at = heappop(heap)
+            if ids[at] is None or table[ids[at]].get(ids[after[at]]) != rank:
+                continue
+            ids[at], ids[after[at]] = self.made[rank], None
+            after[at] = after[after[at]]
+            before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and (rank := table[ids[left]].get(ids[after[left]])) is not None:
+                    heappush(heap, (rank, left))
+        return [token for token in ids if token is not None]
+
 
 def read_vocabulary(path: str) -> Vocabulary:
     """Read a file of the ``tokenizers`` library. Any model but plain byte-level BPE is refused."""
@@ -147,7 +165,7 @@ class _WordCache(dict):
     def __missing__(self, word: str) -> bytes:
         if len(word) > CACHED_WORD_LENGTH:
             stable, rest = _stable_tokens(self.vocabulary, word.encode())
-            return array("i", stable + self.vocabulary.merge(rest)).tobytes()
+            return array("i", stable + self.vocabulary.merge_long(rest)).tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = packed = array("i", self.vocabulary.merge(word.encode())).tobytes()
@@ -159,7 +177,7 @@ def _stable_tokens(vocabulary: Vocabulary, start_of_word: bytes) -> tuple[list[i
     stable, done, width = [], 0, 2 * vocabulary.lookahead + 1
     while len(start_of_word) - done >= width:
         limit, before = done + width - vocabulary.lookahead, done
-        for token in vocabulary.merge(start_of_word[done : done + width]):
+        for token in vocabulary.merge_long(start_of_word[done : done + width]):
             if done + len(vocabulary.token_bytes[token]) > limit:
                 break
             stable.append(token)
@@ -208,7 +226,7 @@ class Encoder:
                 last = words.pop() + last
         if words and self.unmerged:
             stable, rest = _stable_tokens(self.vocabulary, self.unmerged + words.pop(0).encode())
-            packed.append(array("i", stable + self.vocabulary.merge(rest)))
+            packed.append(array("i", stable + self.vocabulary.merge_long(rest)))
             self.unmerged = b""
         packed += map(self.cache.__getitem__, words)
         if len(last) > 3:
