@@ -29,6 +29,11 @@ def library():
     return Tokenizer.from_file(path_of("byte_bpe_50k.json"))
 
 
+@pytest.fixture(scope="module")
+def encoder(vocabulary):
+    return bpe.Encoder(vocabulary)
+
+
 def fed_in_pieces(encoder, text, size):
     pieces = [encoder.feed(text[at : at + size]) for at in range(0, len(text), size)] + [encoder.feed("", final=True)]
     return [token for piece in pieces for token in piece.tolist()]
@@ -36,8 +41,12 @@ def fed_in_pieces(encoder, text, size):
 
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join), st.integers(1, 20))
 @settings(deadline=None, max_examples=600)
-def test_ids_match_the_library_however_the_text_is_cut(vocabulary, library, text, size):
-    assert fed_in_pieces(bpe.Encoder(vocabulary), text, size) == library.encode(text, add_special_tokens=False).ids
+def test_ids_match_the_library_however_the_text_is_cut(encoder, library, text, size):
+    expected = library.encode(text, add_special_tokens=False).ids
+    encoder.merger.cache.clear()
+    assert fed_in_pieces(encoder, text, size) == expected
+    encoder.merger.cache.clear()
+    assert [ids.tolist() for ids in encoder.encode_each([text, ""])] == [expected, []]
 
 
 @pytest.mark.parametrize("alphabet", ["a", "ab", "etaoinshr", "=-", " ", " \n", "0123456789", "漢字", "'!", "ÃÂ"])

@@ -15,10 +15,11 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from heapq import heappop, heappush
-from itertools import repeat
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
@@ -30,11 +31,14 @@ WORD = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}
 CHARACTER_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
-FEED_SIZE = 8192
+FEED_SIZE = 1 << 17
 CACHED_WORDS = 400_000
 CACHED_WORD_LENGTH = 32
 NO_MERGE = 1 << 29
 
+# A whole word that is still to be merged, or packed token ids.
+Piece = str | bytes
+
 
 @dataclass(frozen=True, repr=False)
 class Vocabulary:
@@ -55,20 +59,6 @@ class Vocabulary:
 
     def merge(self, window: bytes) -> list[int]:
         """The tokens of some bytes: merge the pair of least rank, leftmost first, until none is left."""
-        table, ids = self.ranks, list(map(self.byte_ids.__getitem__, window))
-        ranks = list(map(dict.get, map(table.__getitem__, ids), ids[1:], repeat(NO_MERGE)))
-        while ranks and (best := min(ranks)) < NO_MERGE:
-            at = ranks.index(best)
-            ids[at] = made = self.made[best]
-            del ids[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = table[ids[at - 1]].get(made, NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = table[made].get(ids[at + 1], NO_MERGE)
-        return ids
-
-    def merge_long(self, window: bytes) -> list[int]:
-        """The same as ``merge``, by a heap over linked tokens, which pays off beyond the length of a word."""
         table, ids = self.ranks, [*map(self.byte_ids.__getitem__, window), None]
         before, after = list(range(-1, len(ids))), list(range(1, len(ids)))
         heap = sorted((rank, at) for at in range(len(window)) if (rank := table[ids[at]].get(ids[at + 1])) is not None)
@@ -156,28 +146,64 @@ def _word_pattern(n_code_points: int) -> re.Pattern:
     return re.compile(WORD.format_map({name: ranges(members) for name, members in CHARACTER_CLASSES.items()}))
 
 
-class _WordCache(dict):
-    """The packed token ids of short words. It starts afresh when it is full."""
+class _WordMerger:
+    """Merges many whole words at a time, and remembers short ones in a cache that starts afresh when it is full."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-
-    def __missing__(self, word: str) -> bytes:
-        if len(word) > CACHED_WORD_LENGTH:
-            stable, rest = _stable_tokens(self.vocabulary, word.encode())
-            return array("i", stable + self.vocabulary.merge_long(rest)).tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = packed = array("i", self.vocabulary.merge(word.encode())).tobytes()
+        self.vocabulary, self.cache, self.made = vocabulary, {}, np.array(vocabulary.made, np.int64)
+        pairs = {left << 32 | right: rank for left, row in enumerate(vocabulary.ranks) for right, rank in row.items()}
+        self.pairs, self.pair_ranks = pd.Index(pairs, np.int64), np.array([*pairs.values(), NO_MERGE])
+
+    def packed_ids(self, pieces: list[Piece]) -> list[bytes]:
+        packed = list(map(self.cache.get, pieces))
+        missing = [at for at, ids in enumerate(packed) if ids is None]
+        unknown = set(map(pieces.__getitem__, missing))
+        merged = self._merge_short([word for word in unknown if type(word) is str and len(word) <= CACHED_WORD_LENGTH])
+        for at in missing:
+            packed[at] = merged.get(piece := pieces[at]) or (piece if type(piece) is bytes else self.ending(piece))
+        if len(self.cache) + len(merged) > CACHED_WORDS:
+            self.cache.clear()
+        self.cache |= merged
         return packed
 
+    def ending(self, end_of_word: str, unmerged: bytes = b"") -> bytes:
+        """The packed ids of a word of any length, or of what is left of it."""
+        stable, rest = _stable_tokens(self.vocabulary, unmerged + end_of_word.encode())
+        return _pack(stable + self.vocabulary.merge(rest))
+
+    def _merge_short(self, words: list[str]) -> dict[str, bytes]:
+        """Words of equally many tokens form a matrix, which each merge narrows by one column."""
+        lengths, names = np.fromiter(map(len, map(str.encode, words)), np.int64), np.array(words, object)
+        byte_ids = np.take(self.vocabulary.byte_ids, np.frombuffer("".join(words).encode(), np.uint8))
+        starts, waiting, ids, merged = np.cumsum(lengths) - lengths, names[:0], byte_ids[:0], {}
+        for width in range(lengths.max(initial=0), 0, -1):
+            waiting, columns = np.append(waiting, names[lengths == width]), np.arange(width)
+            ids = np.append(ids, byte_ids[starts[lengths == width, None] + columns]).reshape(-1, width)
+            pairs = np.where(columns < width - 1, ids << 32 | np.roll(ids, -1), -1)
+            ranks = self.pair_ranks[self.pairs.get_indexer(pairs.ravel())].reshape(ids.shape)
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(ids)), at]
+            merges = best < NO_MERGE
+            merged.update(zip(waiting[~merges], ids[~merges].astype(np.intc).ravel().view(f"V{4 * width}").tolist()))
+            ids[merges, at[merges]] = self.made[best[merges]]
+            waiting, ids = waiting[merges], ids[merges[:, None] & (columns != at[:, None] + 1)]
+        return merged
+
+
+def _pack(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
+def _unpack(packed: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), np.intc)
+
 
 def _stable_tokens(vocabulary: Vocabulary, start_of_word: bytes) -> tuple[list[int], bytes]:
     """Slide a window over the start of a word. Gives the tokens that are final and the bytes that must wait."""
     stable, done, width = [], 0, 2 * vocabulary.lookahead + 1
     while len(start_of_word) - done >= width:
         limit, before = done + width - vocabulary.lookahead, done
-        for token in vocabulary.merge_long(start_of_word[done : done + width]):
+        for token in vocabulary.merge(start_of_word[done : done + width]):
             if done + len(vocabulary.token_bytes[token]) > limit:
                 break
             stable.append(token)
@@ -191,7 +217,7 @@ class Encoder:
     """Turns text into token ids as it arrives. The ids do not depend on how the text is cut."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.cache = vocabulary, _WordCache(vocabulary)
+        self.vocabulary, self.merger = vocabulary, _WordMerger(vocabulary)
         specials = sorted(vocabulary.special_ids, key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self.special_lookahead = max(map(len, specials), default=1) - 1
@@ -200,42 +226,50 @@ class Encoder:
 
     def feed(self, text: str, final: bool = False) -> np.ndarray:
         """The ids that ``text`` makes stable. With ``final`` the text ends here, and the next one may begin."""
-        text, packed, done = self.unscanned + text, [], 0
+        return _unpack(self.merger.packed_ids(self._scan(text, final)))
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text."""
+        starts = range(0, len(text) + 1, FEED_SIZE)
+        return np.concatenate([self.feed(text[at : at + FEED_SIZE], final=at == starts[-1]) for at in starts])
+
+    def encode_each(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        """The ids of several whole texts. Those that fit into one feed have their words merged together."""
+        scanned = [self._scan(text, final=True) if len(text) <= FEED_SIZE else [] for text in texts]
+        packed = iter(self.merger.packed_ids(list(chain.from_iterable(scanned))))
+        for text, pieces in zip(texts, scanned):
+            yield _unpack(islice(packed, len(pieces))) if len(text) <= FEED_SIZE else self.encode(text)
+
+    def _scan(self, text: str, final: bool) -> list[Piece]:
+        """Advance the state, and give what has become stable. Special tokens are found before anything is split."""
+        text, pieces, done = self.unscanned + text, [], 0
         decided = len(text) if final else len(text) - self.special_lookahead
         for match in self.special.finditer(text):
             if match.start() >= decided:
                 break
-            packed += self._split(text[done : match.start()], final=True)
-            packed.append(array("i", [self.vocabulary.special_ids[match[0]]]))
+            pieces += self._split(text[done : match.start()], final=True)
+            pieces.append(_pack([self.vocabulary.special_ids[match[0]]]))
             done = match.end()
         decided = max(decided, done)
-        packed += self._split(text[done:decided], final)
+        pieces += self._split(text[done:decided], final)
         self.unscanned = text[decided:]
-        return np.frombuffer(b"".join(packed), np.intc)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text."""
-        starts = range(0, len(text) + 1, FEED_SIZE)
-        return np.concatenate([self.feed(text[at : at + FEED_SIZE], final=at == starts[-1]) for at in starts])
-
-    def _split(self, text: str, final: bool) -> list:
-        words, packed, last = self.vocabulary.words(self.unsplit + text), [], ""
-        if words and not final:
-            last = words.pop()
-            if len(last) == 1 and words[-1:] == ["'"]:
-                last = words.pop() + last
-        if words and self.unmerged:
-            stable, rest = _stable_tokens(self.vocabulary, self.unmerged + words.pop(0).encode())
-            packed.append(array("i", stable + self.vocabulary.merge_long(rest)))
-            self.unmerged = b""
-        packed += map(self.cache.__getitem__, words)
+        return pieces
+
+    def _split(self, text: str, final: bool) -> list[Piece]:
+        pieces, last = self.vocabulary.words(self.unsplit + text), ""
+        if pieces and not final:
+            last = pieces.pop()
+            if len(last) == 1 and pieces[-1:] == ["'"]:
+                last = pieces.pop() + last
+        if pieces and self.unmerged:
+            pieces[0], self.unmerged = self.merger.ending(pieces[0], self.unmerged), b""
         if len(last) > 3:
             # This is a run of one kind of character, and its last two are enough to find where it ends.
             stable, self.unmerged = _stable_tokens(self.vocabulary, self.unmerged + last[:-2].encode())
-            packed.append(array("i", stable))
+            pieces.append(_pack(stable))
             last = last[-2:]
         self.unsplit = last
-        return packed
+        return pieces
 
 
 class Decoder:
@@ -265,8 +299,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``; none for null. A special token's text becomes its id."""
     encoder = Encoder(vocabulary)
 
-    def encoded(texts: list[bytes]) -> list[tuple]:
-        return [(encoder.encode(text.decode(errors="replace")),) for text in texts]
+    def encoded(texts: list[bytes]) -> Iterator[tuple]:
+        return zip(encoder.encode_each([text.decode(errors="replace") for text in texts]))
 
     return with_computed(docs, "token_ids array<int>", encoded, utf8_of())
 
@@ -283,8 +317,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
 
     def there_and_back(texts: list[bytes]) -> Iterator[tuple]:
-        for text in texts:
-            ids = encoder.encode(text.decode(errors="replace"))
+        for ids in encoder.encode_each([text.decode(errors="replace") for text in texts]):
             yield ids, decoder.decode(ids)
 
     return with_computed(docs, "token_ids array<int>, decoded string", there_and_back, utf8_of())
