@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import islice
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -36,16 +37,30 @@ def test_the_first_occurrence_stays_and_later_ones_go(spark):
     )
 
 
+def test_a_passage_of_very_short_sentences_goes_as_a_whole(spark):
+    curt = " ".join(f"No{number}." for number in range(60))
+    result = remove_repeated_spans(documents(spark, [(1, curt), (2, f"Mine. {curt} Also mine.")]))
+    assert rows_of(result, "text") == {(curt,): 1, ("Mine. Also mine.",): 1}
+
+
 def by_brute_force(rows):
     def spans(text):
         plain = [" ".join(sentence.split()) for sentence in split_sentences(text or "")]
-        places = ((at, size) for size in (1, 2, 3) for at in range(len(plain) - size + 1))
-        runs = ((at, size, " ".join(plain[at : at + size])) for at, size in places)
-        return [(at, size, run) for at, size, run in runs if len(run) >= (50 if size == 3 else 150)]
+
+        def first_long_enough(places, needed):
+            runs = ((at, end - at, " ".join(plain[at:end])) for at, end in places)
+            return islice((run for run in runs if len(run[2]) >= needed), 1)
+
+        for at in range(len(plain)):
+            for end in range(at + 1, min(at + 2, len(plain)) + 1):
+                yield from first_long_enough([(at, end)], 150)
+            yield from first_long_enough(((at, end) for end in range(at + 3, len(plain) + 1)), 50)
+            yield from first_long_enough(((start, at + 1) for start in range(at - 2, -1, -1)), 50)
 
     holdings = [(doc_id, run) for doc_id, text in rows if doc_id is not None for *_, run in spans(text)]
     for doc_id, text in rows:
-        own, earlier = spans(text), {run for other, run in holdings if doc_id is not None and other < doc_id}
+        own = list(spans(text))
+        earlier = {run for other, run in holdings if doc_id is not None and other < doc_id}
         first_at = {run: at for at, _, run in sorted(own, reverse=True)}
         repeats = [(at, size) for at, size, run in own if run in earlier or first_at[run] < at]
         gone, sentences = {at + step for at, size in repeats for step in range(size)}, split_sentences(text or "")

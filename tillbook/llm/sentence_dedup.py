@@ -7,10 +7,11 @@ back can split a span that much of the corpus holds. The texts are shuffled once
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, compress
-from operator import add
+from operator import add, sub
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,9 @@ DOCS_AT_ONCE = 256
 class SpanRule:
     """Which runs of consecutive sentences are spans.
 
-    A run of ``sentences`` is one if it has ``min_chars``; shorter ones repeat by chance. Fewer sentences make
-    a span once they have ``long_chars``. Spans are compared exactly, except for the amount and kind of white space.
+    Every run of ``sentences`` is one. As short runs repeat by chance, one of under ``min_chars`` is lengthened to
+    that, once forwards and once backwards. Fewer sentences make a span if they have ``long_chars``. Spans are
+    compared exactly, except for the amount and kind of white space.
     """
 
     sentences: int = 3
@@ -43,14 +45,24 @@ class SpanRule:
     long_chars: int = 150
 
     def spans(self, sentences: list[str]) -> Iterator[tuple[bytes, int, int]]:
-        """The hash, first sentence and end of each span, in the order of their starts for each length."""
+        """The hash, first sentence and end of each span, in the order of their starts."""
         plain = [" ".join(sentence.split()) + " " for sentence in sentences]
         text, offsets = "".join(plain), [0, *accumulate(map(len, plain))]
-        for length in range(1, self.sentences + 1):
-            needed = self.min_chars if length == self.sentences else self.long_chars
-            for first, (start, end) in enumerate(zip(offsets, offsets[length:])):
-                if end - start > needed:
-                    yield xxh3_128_digest(text[start:end].encode())[: SPAN_HASH.itemsize], first, first + length
+        for first, end in sorted(set(self._runs(offsets))):
+            yield xxh3_128_digest(text[offsets[first] : offsets[end]].encode())[: SPAN_HASH.itemsize], first, end
+
+    def _runs(self, offsets: list[int]) -> Iterator[tuple[int, int]]:
+        for length in range(1, self.sentences):
+            sizes = enumerate(map(sub, offsets[length:], offsets))
+            yield from [(first, first + length) for first, size in sizes if size > self.long_chars]
+        for first, end in enumerate(range(self.sentences, len(offsets))):
+            if offsets[end] - offsets[first] > self.min_chars:
+                yield first, end
+                continue
+            if (later_end := bisect_right(offsets, offsets[first] + self.min_chars)) < len(offsets):
+                yield first, later_end
+            if (earlier_first := bisect_left(offsets, offsets[end] - self.min_chars) - 1) >= 0:
+                yield earlier_first, end
 
 
 def split_sentences(text: str) -> list[str]:
