@@ -1,8 +1,7 @@
 """A daily revenue forecast per department: recent level, plus trend, times weekday pattern.
 
-The fact is reduced to one row per department and day first. Everything after that, windows included,
-works on one row per department and calendar day. Every day before the cutoff is learned from; older ones
-weigh less.
+The fact is reduced to one row per department and day first, so the calendar bounds everything after that,
+windows included. Every day before the cutoff is learned from; older ones weigh less.
 """
 
 from datetime import date
