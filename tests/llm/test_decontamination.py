@@ -33,8 +33,9 @@ def by_brute_force(rows, benchmark):
         yield doc_id, len(words), len(hit), tuple(sorted(map(str, found))), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("shingle_words, broadcast_limit", [(3, "10m"), (1, "-1")])
-def test_hits_match_brute_force(spark, shingle_words, broadcast_limit):
+@pytest.mark.parametrize("shingle_words, broadcast_limit", [(3, 10_000_000), (1, -1)])
+def test_hits_match_brute_force(spark, monkeypatch, shingle_words, broadcast_limit):
+    monkeypatch.setattr("tillbook.llm.decontamination.MAX_BROADCAST_WINDOWS", broadcast_limit)
     chance, benchmark = random.Random(1), [(number, prose(number, number + 3, "south")) for number in range(25)]
     benchmark += [(100, benchmark[20][1]), (100, benchmark[21][1]), (None, prose("no id", 15)), benchmark[9]]
     benchmark += [(101, "ONE"), (102, "same, row"), (103, None), (104, "?!"), (105, "la " * 20)]
@@ -45,7 +46,7 @@ def test_hits_match_brute_force(spark, shingle_words, broadcast_limit):
         before, after = prose(number, chance.choice([0, 5, 300])), prose(-number, chance.choice([0, 9]))
         rows.append((number % 70, " ".join([before, " - ".join(quoted).title(), after])))
     docs = with_clashing_columns(documents(spark, rows), "n_hit", "row_key", "places", "contaminated")
-    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": str(broadcast_limit)}):
         result = find_contamination(docs, items(spark, benchmark), shingle_words=shingle_words)
         actual = rows_of(result, "doc_id", "n_words", "n_hit", "item_ids", "contaminated")
     assert actual == Counter(by_brute_force(rows, benchmark))

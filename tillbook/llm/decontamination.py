@@ -5,7 +5,8 @@ one of the first ``size - required + 1`` of them to hold ``required``; for full
 rarest shingle alone. Only prefixes are joined with the documents. A shingle's offset fixes where the window would
 start, length and position rule out what cannot fit, and the remaining places are compared word for word.
 
-No side is forced into a broadcast, so the benchmark may be of any size.
+Up to ``MAX_BROADCAST_WINDOWS`` the benchmark's shingles are broadcast. Beyond that Spark may shuffle both sides,
+so the benchmark can be of any size.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from tillbook.session import materialize, tune
 # Java, which is three times as fast as a union of ranges.
 WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 
+MAX_BROADCAST_WINDOWS = 1_000_000
+WINDOWS_PER_FILE = 250_000
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5, shingle_words: int = 3
@@ -35,7 +39,7 @@ def find_contamination(
     """
     tune(docs.sparkSession)
     texts = docs.select(_row_key().alias("row_key"), "text")
-    windows = materialize(_windows(benchmark, window_words))
+    windows = _windows(benchmark, window_words)
     hits = _verify(texts, _candidates(texts, windows, shingle_words), windows)
     counted = docs.withColumn("n_words", F.regexp_count(text_of(), F.lit(WORD)).cast("long"))
     judged = attach(counted, hits, row_key=_row_key()).withColumns(
@@ -83,7 +87,13 @@ def _candidates(texts: DataFrame, windows: DataFrame, shingle_words: int) -> Dat
     """Per document, the ``places`` (start and length) that pass the prefix, length and position filters."""
     passages = windows.selectExpr("passage", "length", f"least(length, {shingle_words}) AS width").distinct()
     # A window shorter than a shingle is its own shingle, so there are at most ``shingle_words`` widths.
-    widths = sorted({shingle_words, *passages.agg(F.collect_set("width")).first()[0]})
+    n_windows, used_widths = passages.selectExpr("count(*)", "collect_set(width)").first()
+    widths = sorted({shingle_words, *used_widths})
+
+    def stored(lookup: DataFrame) -> DataFrame:
+        copy = materialize(lookup.repartition(n_windows // WINDOWS_PER_FILE + 1))
+        return F.broadcast(copy) if n_windows <= MAX_BROADCAST_WINDOWS else copy
+
     members = union_all(
         passages.where(F.col("width") == width).select(
             "passage", "length", F.posexplode(_shingles(F.split("passage", " "), width)).alias("offset", "shingle")
@@ -92,7 +102,7 @@ def _candidates(texts: DataFrame, windows: DataFrame, shingle_words: int) -> Dat
     )
     postings = union_all(_postings(texts, width) for width in widths)
 
-    wanted = materialize(members.select("shingle").distinct())
+    wanted = stored(members.select("shingle").distinct())
     frequencies = aggregate(postings.join(wanted, "shingle", "left_semi"), ["shingle"], frequency="count(*)")
     rarest = aggregate(
         look_up(members, frequencies, ["shingle"], "left"),
@@ -106,7 +116,7 @@ def _candidates(texts: DataFrame, windows: DataFrame, shingle_words: int) -> Dat
         shapes="collect_set(struct(prefix.offset, length))",
     )
     places = (
-        postings.join(materialize(probes), "shingle")
+        postings.join(stored(probes), "shingle")
         .selectExpr("row_key", "before", "remaining", "inline(shapes)")
         .where("length <= before + remaining AND offset <= before AND length - offset <= remaining")
     )
