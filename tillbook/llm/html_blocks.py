@@ -64,6 +64,10 @@ class Block:
     element: Element
     link_share: float
 
+    @property
+    def prose(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
 
 class _BlockReader(HTMLParser):
     """Follows the open elements as forgivingly as a browser: stray end tags are ignored, missing ones implied."""
@@ -158,25 +162,24 @@ def read_blocks(html: str) -> list[Block]:
 
 def describe(blocks: list[Block]) -> Iterator[list[str]]:
     """The features of each block of a page."""
-    lengths = [len(block.text) * (1 - block.link_share) for block in blocks]
-    page_prose, paragraphs = max(1.0, sum(lengths)), Counter()
-    headline = _headline(blocks)
-    # A wrapper such as <div class="with-sidebar"> says nothing about the article inside it.
-    wrappers = _lineage(headline.element.content or headline.element.parent) if headline else set()
-    wrappers = {element for element in wrappers if element.prose > 0.6 * page_prose}
-    is_clutter = [block.element.clutter is not None and block.element.clutter not in wrappers for block in blocks]
-    for block, length, cluttered in zip(blocks, lengths, is_clutter):
-        paragraphs[block.element.parent] += 0 if cluttered else length
-    densest = max(paragraphs, key=paragraphs.get, default=None)
-    marks_content = any(block.element.content and not cluttered for block, cluttered in zip(blocks, is_clutter))
-    has_article = any("article" in block.element.tags and not cluttered for block, cluttered in zip(blocks, is_clutter))
-    section = _Descendants(_section_of(headline))
-    body = _Descendants(densest)
-
-    place = "before" if headline else "none"
-    for block, cluttered in zip(blocks, is_clutter):
-        element, place = block.element, "at" if block is headline else "after" if place == "at" else place
-        zone = "clutter" if cluttered else "content" if element.content else "outside" if marks_content else "unmarked"
+    headline, prose_under = _headline(blocks), Counter()
+    harmless = {None, *_wrappers(blocks, headline)}
+    for block in blocks:
+        prose_under[block.element.parent] += block.prose if block.element.clutter in harmless else 0
+    densest = max(prose_under, key=prose_under.get, default=None)
+    section, body = _Descendants(_section_of(headline)), _Descendants(densest)
+    uncluttered = [block.element for block in blocks if block.element.clutter in harmless]
+    has_article = any("article" in element.tags for element in uncluttered)
+    elsewhere = "outside" if any(element.content for element in uncluttered) else "unmarked"
+
+    side = "before" if headline else "none"
+    for block in blocks:
+        element, place = block.element, side
+        if block is headline:
+            place, side = "at", "after"
+        zone = "content" if element.content else elsewhere
+        if element.clutter not in harmless:
+            zone = "clutter"
         size = f"words:{bisect((1, 3, 7, 15, 31), block.text.count(' '))}"
         links = f"links:{bisect((0.01, 0.3, 0.6, 0.9), block.link_share)}"
         ending = f"sentence:{block.text[-1] in '.!?…。'}"
@@ -229,9 +232,11 @@ def _section_of(headline: Block | None) -> Element | None:
     return element
 
 
-def _lineage(element: Element | None) -> set[Element]:
-    lineage = set()
+def _wrappers(blocks: list[Block], headline: Block | None) -> Iterator[Element]:
+    """The elements around the headline that hold most of the page. A name like "with-sidebar" means nothing there."""
+    page_prose = sum(block.prose for block in blocks)
+    element = headline and (headline.element.content or headline.element.parent)
     while element:
-        lineage.add(element)
+        if element.prose > 0.6 * page_prose:
+            yield element
         element = element.parent
-    return lineage
