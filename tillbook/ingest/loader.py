@@ -59,9 +59,9 @@ class RawLoader:
         ledger = self._ledger.contents().only(set(self._finished_loads()) - {apart_from_load})
         if not ledger.folders:
             return self._named([])
-        # Entries from before folders were recorded have none, and count for every folder.
-        is_there = F.coalesce("folder", F.lit(folder.uri)) == folder.uri if "folder" in ledger.schema.names else "true"
-        return ledger.read().where(is_there).select("file_name")
+        # An entry without a folder stems from an older version of the ledger, and counts for every folder.
+        entries = union_all([ledger.read(), local_rows(self.warehouse.spark, [], "folder string")])
+        return entries.where(F.isnull("folder") | (F.col("folder") == folder.uri)).select("file_name")
 
     def load(self, folder: Folder, file_names: Collection[str], run_time: datetime) -> DataFrame:
         """Load those of the named files that were not loaded before, and report on every named file."""

@@ -19,6 +19,8 @@ def withdraw_run(raw: Deliveries, warehouse: Warehouse, faulty_run: datetime) ->
     ``raw`` has to hold the other extracts. Orders, lines, measures and load times all stay. As attributes can change
     under an unchanged key, every fact row is matched again, but only the changed ones are written. Each table changes
     in one step. After a failure, call this again; once it has succeeded, a repeat changes no row.
+
+    A refresh stages the latest extract. If that is the faulty one, deliver a sound one before the next refresh.
     """
 
     def correct(master: Master) -> None:
