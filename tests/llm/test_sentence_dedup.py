@@ -22,6 +22,13 @@ def test_sentences_lose_no_character(text):
     assert all(sentence.strip() for sentence in sentences)
 
 
+@given(st.lists(st.sampled_from(["a ", "bé\t", "c,  ", "漢 "]), min_size=51, max_size=90), st.sampled_from(["", "z"]))
+def test_run_on_text_loses_no_character(words, ending):
+    sentences = split_sentences(text := "".join(words) + ending)
+    assert "".join(sentences) == text
+    assert all(sentence.strip() for sentence in sentences)
+
+
 def test_the_first_occurrence_stays_and_later_ones_go(spark):
     passage, own = prose("passage", 56), [prose(seed, 24) for seed in range(4)]
     long_sentence = prose("long", 60).replace(".", "") + "."
@@ -33,16 +40,32 @@ def test_the_first_occurrence_stays_and_later_ones_go(spark):
         (5, f"{long_sentence} {own[3]}"),
     ]
     assert rows_of(remove_repeated_spans(documents(spark, rows)), "doc_id", "text", "n_removed") == Counter(
-        [(*rows[1], 0), (2, f"{own[0]} {own[1]}", 7), (3, "", 7), (4, f"{own[2]}\nYes. No. So.", 3), (5, own[3], 1)]
+        [(*rows[1], 0), (2, f"{own[0]} {own[1]}", 7), (3, "", 7), (4, f"{own[2]}\nYes. No. So.", 3), (5, own[3], 11)]
     )
 
 
+def test_one_long_sentence_is_a_span_by_itself(spark):
+    sentence = prose("long", 50).replace(".", "") + "."
+    result = remove_repeated_spans(documents(spark, [(1, f"Mine. {sentence}"), (2, f"{sentence} Yours.")]))
+    assert rows_of(result, "text", "n_removed") == {(f"Mine. {sentence}", 0): 1, ("Yours.", 1): 1}
+
+
 def test_a_passage_of_very_short_sentences_goes_as_a_whole(spark):
     curt = " ".join(f"No{number}." for number in range(60))
     result = remove_repeated_spans(documents(spark, [(1, curt), (2, f"Mine. {curt} Also mine.")]))
     assert rows_of(result, "text") == {(curt,): 1, ("Mine. Also mine.",): 1}
 
 
+def test_a_passage_within_run_on_text_goes_and_the_words_around_it_stay(spark):
+    passage = prose("transcript", 200, "east").replace(".", "")
+    own = [prose(seed, 30).replace(".", "") for seed in range(4)]
+    rows = [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]} {passage} {own[3]}")]
+    texts = dict(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text").collect())
+    assert texts[1] == rows[0][1]
+    assert texts[2].startswith(own[2]) and texts[2].endswith(own[3])
+    assert len(rows[1][1]) - len(texts[2]) > 0.85 * len(passage)
+
+
 def by_brute_force(rows):
     def spans(text):
         plain = [" ".join(sentence.split()) for sentence in split_sentences(text or "")]

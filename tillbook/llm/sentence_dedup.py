@@ -10,8 +10,9 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, compress
+from itertools import accumulate, compress, pairwise
 from operator import add, sub
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,12 @@ from tillbook.operators.relational import aggregate, look_up
 # A full stop, question or exclamation mark, with any closing quotes, before white space; or such a mark of
 # East Asian scripts; or a line break. The white space belongs to the sentence before it.
 SENTENCE_END = re.compile(r"""([.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*\s+))""")
+WORD = re.compile(r"(\S+)\s+")
+
+# More words than these without an ending are run-on text, such as a transcript or a list.
+RUN_ON_WORDS = 50
+# Run-on text counts as sentences of this many words on average.
+RUN_ON_PART_WORDS = 6
 
 # A span is known by 96 bits of its hash. That keeps false matches unlikely among trillions of spans.
 SPAN_HASH = np.dtype([("high", "<i8"), ("low", "<i4")])
@@ -66,9 +73,21 @@ class SpanRule:
 
 
 def split_sentences(text: str) -> list[str]:
-    """Sentences that concatenate to ``text`` without its leading white space."""
-    parts = SENTENCE_END.split(text.lstrip())
-    return list(filter(None, map(add, parts[::2], [*parts[1::2], ""])))
+    """Sentences that concatenate to ``text`` without its leading white space. Run-on text counts as several."""
+    parts, sentences = SENTENCE_END.split(text.lstrip()), []
+    for sentence in filter(None, map(add, parts[::2], [*parts[1::2], ""])):
+        if len(sentence) > 2 * RUN_ON_WORDS and len(sentence.split()) > RUN_ON_WORDS:
+            sentences += _split_run_on(sentence)
+        else:
+            sentences.append(sentence)
+    return sentences
+
+
+def _split_run_on(text: str) -> list[str]:
+    """Cut behind pairs of words that their hash picks, so that a passage is cut alike wherever it stands."""
+    pairs = pairwise(WORD.finditer(text))
+    cuts = [word.end() for before, word in pairs if crc32((before[1] + word[1]).encode()) % RUN_ON_PART_WORDS == 0]
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)]) if start < end]
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
