@@ -29,7 +29,8 @@ OTHER_BREAKS = re.compile(r"[\x80-\xbf -⁯　-〿]")
 PAIR_DISTANCES = (1, 2, 3)
 # A word also counts by its first bytes, so that an inflected form is known by its stem.
 STEM_BYTES = (4, 5, 6, 7, 8)
-MAX_COUNT = 3
+# A feature counts at most this often, so that length alone makes no text toxic.
+MAX_COUNT = 6
 BIAS = 0
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,7 +41,7 @@ class Ftrl:
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 1.0
     l2: float = 0.0
     epochs: int = 4
 
@@ -136,20 +137,20 @@ def _fit(shard: pa.Table, learner: Ftrl) -> pa.Table:
     held.sort()
     features = np.union1d(held[1:][held[1:] == held[:-1]], [BIAS])
 
-    holders = np.zeros((2, len(features)))
+    occurrences = np.zeros((2, len(features)))
     for number, (hashes, counts) in enumerate(bags):
         slots = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
         known = features[slots] == hashes
         bags[number] = slots[known], counts[known]
-        holders[int(labels[number]), slots[known]] += 1
-    scales = _scales(features, *holders)
+        occurrences[int(labels[number]), slots[known]] += counts[known]
+    scales = _scales(features, *occurrences)
     weights = scales * learner.fit([(slots, counts * scales[slots]) for slots, counts in bags], labels, len(features))
     useful = (weights != 0) | (features == BIAS)
     return pa.table({"feature": features[useful], "weight": weights[useful]})
 
 
 def _scales(features: np.ndarray, in_clean: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
-    """Scale features by how one-sided they are (after Wang and Manning, "Baselines and Bigrams", 2012).
+    """Scale features by how one-sided their counts are (after Wang and Manning, "Baselines and Bigrams", 2012).
 
     A few telling words among thousands would otherwise be learnt no faster than the rest. Word pairs are damped,
     since so many of them are one-sided by chance.
