@@ -26,7 +26,7 @@ from tillbook.operators.relational import aggregate, look_up
 # A full stop, question or exclamation mark, with any closing quotes, before white space; or such a mark of
 # East Asian scripts; or a line break. The white space belongs to the sentence before it.
 SENTENCE_END = re.compile(r"""([.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*\s+))""")
-WORD = re.compile(r"(\S+)\s+")
+WORD = re.compile(r"\S+\s*")
 
 # More words than these without an ending are run-on text, such as a transcript or a list.
 RUN_ON_WORDS = 50
@@ -51,32 +51,41 @@ class SpanRule:
     min_chars: int = 50
     long_chars: int = 150
 
-    def spans(self, sentences: list[str]) -> Iterator[tuple[bytes, int, int]]:
-        """The hash, first sentence and end of each span, in the order of their starts."""
-        plain = [" ".join(sentence.split()) + " " for sentence in sentences]
+    def spans(self, sentences: list[str]) -> tuple[list[tuple[int, int]], list[bytes]]:
+        """The first sentence and the end of each span, in the order of their starts, and the spans' hashes."""
+        plain = list(map(_with_single_spaces, sentences))
         text, offsets = "".join(plain), [0, *accumulate(map(len, plain))]
-        for first, end in sorted(set(self._runs(offsets))):
-            yield xxh3_128_digest(text[offsets[first] : offsets[end]].encode())[: SPAN_HASH.itemsize], first, end
-
-    def _runs(self, offsets: list[int]) -> Iterator[tuple[int, int]]:
-        for length in range(1, self.sentences):
-            sizes = enumerate(map(sub, offsets[length:], offsets))
-            yield from [(first, first + length) for first, size in sizes if size > self.long_chars]
-        for first, end in enumerate(range(self.sentences, len(offsets))):
-            if offsets[end] - offsets[first] > self.min_chars:
-                yield first, end
-                continue
+        runs, width = self._runs(offsets), SPAN_HASH.itemsize
+        return runs, [xxh3_128_digest(text[offsets[first] : offsets[end]].encode())[:width] for first, end in runs]
+
+    def _runs(self, offsets: list[int]) -> list[tuple[int, int]]:
+        def sizes(length: int) -> Iterator[tuple[int, int]]:
+            return enumerate(map(sub, offsets[length:], offsets))
+
+        runs, lengthened = [], set()
+        for length in range(1, self.sentences + 1):
+            needed = self.min_chars if length == self.sentences else self.long_chars
+            runs += [(first, first + length) for first, size in sizes(length) if size > needed]
+        for first in [first for first, size in sizes(self.sentences) if size <= self.min_chars]:
+            end = first + self.sentences
             if (later_end := bisect_right(offsets, offsets[first] + self.min_chars)) < len(offsets):
-                yield first, later_end
+                lengthened.add((first, later_end))
             if (earlier_first := bisect_left(offsets, offsets[end] - self.min_chars) - 1) >= 0:
-                yield earlier_first, end
+                lengthened.add((earlier_first, end))
+        return sorted([*runs, *lengthened])
+
+
+def _with_single_spaces(sentence: str) -> str:
+    """Each word followed by one space. A printable text has no other white space, and mostly needs no splitting."""
+    bare = sentence.strip()
+    return (bare if bare.isprintable() and "  " not in bare else " ".join(bare.split())) + " "
 
 
 def split_sentences(text: str) -> list[str]:
     """Sentences that concatenate to ``text`` without its leading white space. Run-on text counts as several."""
     parts, sentences = SENTENCE_END.split(text.lstrip()), []
     for sentence in filter(None, map(add, parts[::2], [*parts[1::2], ""])):
-        if len(sentence) > 2 * RUN_ON_WORDS and len(sentence.split()) > RUN_ON_WORDS:
+        if len(sentence) > 2 * RUN_ON_WORDS and _with_single_spaces(sentence).count(" ") > RUN_ON_WORDS:
             sentences += _split_run_on(sentence)
         else:
             sentences.append(sentence)
@@ -85,9 +94,10 @@ def split_sentences(text: str) -> list[str]:
 
 def _split_run_on(text: str) -> list[str]:
     """Cut behind pairs of words that their hash picks, so that a passage is cut alike wherever it stands."""
-    pairs = pairwise(WORD.finditer(text))
-    cuts = [word.end() for before, word in pairs if crc32((before[1] + word[1]).encode()) % RUN_ON_PART_WORDS == 0]
-    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)]) if start < end]
+    words, ends = _with_single_spaces(text).encode().split(), [*accumulate(map(len, WORD.findall(text)))]
+    hashes = map(crc32, map(add, words, words[1:]))
+    cuts = [end for end, pair in zip(ends[1:-1], hashes) if pair % RUN_ON_PART_WORDS == 0]
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -106,7 +116,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(at, DOCS_AT_ONCE) for batch in batches for at in range(0, len(batch), DOCS_AT_ONCE)):
             split = (split_sentences(text.decode(errors="replace")) for text in part["text"].to_pylist())
-            packed = [b"".join(dict.fromkeys(span[0] for span in rule.spans(sentences))) for sentences in split]
+            packed = [b"".join(dict.fromkeys(own)) for _, own in map(rule.spans, split)]
             hashes = np.frombuffer(b"".join(packed), SPAN_HASH)
             owners = np.repeat(np.arange(len(part)), [len(own) // SPAN_HASH.itemsize for own in packed])
             ids = {name: part[name].take(owners) for name in ("doc_id", "variant")}
@@ -138,7 +148,7 @@ def _without_repeats(text: str, seen: set[bytes], rule: SpanRule) -> tuple[str |
     """What is left of a text (null if nothing goes), its sentences, and the sentences and characters removed."""
     sentences = split_sentences(text)
     keep = [True] * len(sentences)
-    for span, first, end in rule.spans(sentences):
+    for (first, end), span in zip(*rule.spans(sentences)):
         if span in seen:
             keep[first:end] = [False] * (end - first)
         seen.add(span)
