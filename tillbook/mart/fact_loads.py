@@ -45,7 +45,9 @@ def rebuild_fact(
     warehouse: Warehouse, items: DataFrame, orders: DataFrame, dimensions: Dimensions, run_time: datetime
 ) -> DataFrame:
     """Replace the fact by one built from all lines, and return it as stored."""
-    return warehouse.fact.overwrite(fact_rows(items, orders, dimensions, run_time)).read()
+    rebuilt = warehouse.fact.stage_in_place(fact_rows(items, orders, dimensions, run_time))
+    warehouse.fact.publish(rebuilt)
+    return rebuilt.read()
 
 
 def load_fact(

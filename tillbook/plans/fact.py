@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -79,31 +79,45 @@ SUPPLIED_BY = {
 VERSION_COLUMNS = tuple(column for columns in SUPPLIED_BY.values() for column in columns)
 SURROGATE_KEYS = tuple(master.surrogate_key for master in MASTERS)
 
+# Many lines share a product and few a customer, so the customer's texts are the ones that no shuffle should carry.
+LARGE_MASTERS = (PRODUCTS, CUSTOMERS)
+JOIN_ORDER = (*LARGE_MASTERS, CATEGORIES, DEPARTMENTS)
 
-def attach_versions(rows: DataFrame, dimensions: Dimensions, masters: Iterable[Master] = MASTERS) -> DataFrame:
+
+def joined_in_key_order(dimensions: Dimensions) -> Dimensions:
+    """Have the dimensions that grow with the shop joined by sorting, whatever their size.
+
+    The rows of one version then leave the join side by side, so its key and texts compress to almost nothing in
+    the next shuffle or file. The join's shuffle also deals the rows out in tasks of a good size for writing.
+    """
+    return {master: rows.hint("merge") if master in LARGE_MASTERS else rows for master, rows in dimensions.items()}
+
+
+def attach_versions(rows: DataFrame, dimensions: Dimensions, masters: Collection[Master] = MASTERS) -> DataFrame:
     """Add what each of the given dimensions held at ``order_date``. No match keeps the row, with nulls."""
-    for master in masters:
-        if master in dimensions:
-            versions = dimensions[master].withColumnRenamed("product_price", "current_product_price")
-            rows = point_in_time_join(rows, versions, master.key, "order_date", SUPPLIED_BY[master])
-    return rows
+    wanted = [master for master in MASTERS if master in masters and master in dimensions]
+    columns = [*rows.columns, *(name for master in wanted for name in SUPPLIED_BY[master])]
+    if set(LARGE_MASTERS) <= set(wanted):
+        dimensions = joined_in_key_order(dimensions)
+    for master in sorted(wanted, key=JOIN_ORDER.index):
+        versions = dimensions[master].withColumnRenamed("product_price", "current_product_price")
+        rows = point_in_time_join(rows, versions, master.key, "order_date", SUPPLIED_BY[master])
+    return rows.select(*columns)
+
+
+def order_headers(orders: DataFrame) -> DataFrame:
+    """Staged orders under the fact's column names."""
+    return orders.selectExpr("order_id", "order_date", "order_status", "order_customer_id AS customer_id")
 
 
 def order_lines(items: DataFrame, orders: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Pair every line with every header of its order, and add the measures and the versions at order time.
 
     Repeats on either side multiply. Only the given dimensions are joined, so a report pays for no
-    more than it reads. Customers are matched on the headers, which are far fewer than the lines.
-    Columns of ``items`` beyond the staged ones are passed through.
+    more than it reads. Customers are matched on the headers, which are far fewer than the lines, unless
+    each line would then carry its customer's texts through the join with the products. What can be computed
+    is computed after the last shuffle. Columns of ``items`` beyond the staged ones are passed through.
     """
-    headers = orders.selectExpr(
-        "order_id",
-        "order_date",
-        "CAST(order_date AS DATE) AS order_date_key",
-        "order_status",
-        "order_customer_id AS customer_id",
-    )
-    gross = gross_amount("order_item_quantity", "order_item_product_price")
     passed_through = [name for name in items.columns if name not in ORDER_ITEMS.columns]
     lines = items.selectExpr(
         "order_item_id",
@@ -111,13 +125,28 @@ def order_lines(items: DataFrame, orders: DataFrame, dimensions: Dimensions) ->
         "order_item_product_id AS product_id",
         "order_item_quantity AS quantity",
         "order_item_product_price AS unit_price",
-        f"{gross} AS gross_sales_amount",
         "order_item_subtotal AS net_sales_amount",
-        f"{discount_amount(gross, 'order_item_subtotal')} AS discount_amount",
         *passed_through,
     )
-    paired = lines.join(attach_versions(headers, dimensions, [CUSTOMERS]), "order_id")
-    return attach_versions(paired, dimensions, CATALOGUE)
+    on_headers, on_lines = ((), MASTERS) if PRODUCTS in dimensions else ([CUSTOMERS], CATALOGUE)
+    paired = lines.join(attach_versions(order_headers(orders), dimensions, on_headers), "order_id")
+    gross = gross_amount("quantity", "unit_price")
+    return attach_versions(paired, dimensions, on_lines).selectExpr(
+        "order_id",
+        "order_item_id",
+        "product_id",
+        "quantity",
+        "unit_price",
+        f"{gross} AS gross_sales_amount",
+        "net_sales_amount",
+        f"{discount_amount(gross, 'net_sales_amount')} AS discount_amount",
+        *passed_through,
+        "order_date",
+        "CAST(order_date AS DATE) AS order_date_key",
+        "order_status",
+        "customer_id",
+        *(name for master in MASTERS if master in dimensions for name in SUPPLIED_BY[master]),
+    )
 
 
 def stamped(lines: DataFrame, loaded_at: datetime) -> DataFrame:

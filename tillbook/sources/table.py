@@ -27,6 +27,8 @@ POINTERS = "_versions"
 WRITE_PREFIX = "write-"
 PARTITION = "part"
 WHOLE_TABLE = "all"
+# Hexadecimal keys fill most of a warehouse's files, and Snappy cannot shorten them.
+COMPRESSION = "zstd"
 
 # Where a stored row lies. This tells even equal rows apart, and still holds when the table is moved.
 OWN_PATH = f"substring_index(_metadata.file_path, '/{WRITE_PREFIX}', -1)"
@@ -164,15 +166,19 @@ class Table:
         target = self.folder / name
         label = split_by or self.partition_by
         if label is None:
-            rows.write.parquet(target.path)
+            rows.write.parquet(target.path, compression=COMPRESSION)
             return Contents(self.folder, rows.schema, {name: WHOLE_TABLE})
         labelled = rows.withColumn(PARTITION, F.expr(label))
         if split_by is None:
             labelled = labelled.hint("rebalance", PARTITION)
-        labelled.write.partitionBy(PARTITION).parquet(target.path)
+        labelled.write.partitionBy(PARTITION).parquet(target.path, compression=COMPRESSION)
         folders = {f"{name}/{entry}": entry.removeprefix(f"{PARTITION}=") for entry in target.names()}
         return Contents(self.folder, rows.schema, folders)
 
+    def stage_in_place(self, rows: DataFrame) -> Contents:
+        """Like ``stage``, for rows too wide to shuffle again: each task writes a file per partition it holds."""
+        return self.stage(rows, self.partition_by)
+
     def stage_removal(self, contents: Contents, rows: DataFrame) -> Removal:
         """Write down that ``rows`` of ``contents.read_with_places()`` are to go. No data file is touched."""
         listed = Table(self.folder).stage(rows.hint("rebalance"))
