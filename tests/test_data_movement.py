@@ -67,3 +67,9 @@ def test_a_rebuild_shuffles_no_whole_rows(raw, warehouse, shuffles_whole_rows):
     fact = fact_loads.rebuild_fact(warehouse, raw[ORDER_ITEMS], raw[ORDERS], full_dimensions(raw), day(9))
     assert values(fact, "customer_state") == ["QB", "QB", "ZR"]
     assert not shuffles_whole_rows()
+
+
+def test_incremental_loads_shuffle_no_whole_rows(raw, warehouse, shuffles_whole_rows):
+    fact_loads.replay_fact_loads(raw, warehouse)
+    assert values(warehouse.fact.read(), "customer_state") == [None, "QB", "ZR"]
+    assert not shuffles_whole_rows()

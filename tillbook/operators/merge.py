@@ -38,8 +38,9 @@ def upsert(table: Table, delta: DataFrame, key: str, **notes: Any) -> Merge:
 
     Repeats within the delta all stay, and a null key matches nothing. The delta is computed and written once,
     with a list of the rows that it replaces. Of the stored rows only the keys are read, and none is written again.
+    The delta is written by the tasks that compute it; ``Table.compact`` gathers their files.
     """
-    stored, incoming = table.contents(), table.stage(delta)
+    stored, incoming = table.contents(), table.stage_in_place(delta)
     written = incoming.read()
     removal = Removal(stored, written.select(key).limit(0), 0)
     if stored.folders and incoming.folders:
