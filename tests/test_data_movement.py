@@ -7,6 +7,8 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import customer, day, deliveries, item, order, product, settings_of, values
 from tillbook.mart import fact_loads
+from tillbook.mart.queries import QUARTERLY_SALES
+from tillbook.mart.refresh import rebuild_calendar, refresh
 from tillbook.model import ORDER_ITEMS, ORDERS
 from tillbook.plans.dimensions import full_dimensions
 
@@ -73,3 +75,11 @@ def test_incremental_loads_shuffle_no_whole_rows(raw, warehouse, shuffles_whole_
     fact_loads.replay_fact_loads(raw, warehouse)
     assert values(warehouse.fact.read(), "customer_state") == [None, "QB", "ZR"]
     assert not shuffles_whole_rows()
+
+
+def test_quarterly_sales_carry_no_keys_of_small_dimensions_to_the_large_ones(raw, warehouse, inputs_of):
+    refresh(raw, warehouse, day(9), ["staging", "snapshots", "dimensions", "fact"])
+    rebuild_calendar(warehouse)
+    shuffles = inputs_of(warehouse.sql(QUARTERLY_SALES))
+    after_customers = [columns for columns in shuffles if {"order_id", "customer_state"} <= columns]
+    assert after_customers and not any(columns & {"category_key", "department_key"} for columns in after_customers)

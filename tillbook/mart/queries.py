@@ -43,7 +43,8 @@ REFRESH_SUMMARY = (
     "rule_count bigint, failed_rules bigint, failures bigint"
 )
 
-# A question to the whole star schema, as an analyst would put it.
+# A question to the whole star schema, as an analyst would put it. The small dimensions come first, so that
+# their long keys are not carried through the shuffles for the large ones.
 QUARTERLY_SALES = """
     SELECT calendar_year, calendar_quarter, c.customer_state, d.department_id, d.department_name,
         count(*) AS line_count,
@@ -53,10 +54,10 @@ QUARTERLY_SALES = """
         CAST(sum(f.net_sales_amount) AS DECIMAL(38,2)) AS net
     FROM fact_sales f
     LEFT JOIN dim_dates USING (order_date_key)
-    LEFT JOIN dim_customers c USING (customer_key)
-    LEFT JOIN dim_products p USING (product_key)
     LEFT JOIN dim_categories g USING (category_key)
     LEFT JOIN dim_departments d USING (department_key)
+    LEFT JOIN dim_customers c USING (customer_key)
+    LEFT JOIN dim_products p USING (product_key)
     GROUP BY ALL"""
 
 
