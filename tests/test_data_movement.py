@@ -1,16 +1,19 @@
 """Wide rows are written where they are put together, and no task gets all the lines of a best seller."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import customer, day, deliveries, item, order, product, settings_of, values
+from tests.support import bag, customer, day, deliveries, item, order, product, settings_of, values
 from tillbook.mart import fact_loads
 from tillbook.mart.queries import QUARTERLY_SALES
 from tillbook.mart.refresh import rebuild_calendar, refresh
 from tillbook.model import ORDER_ITEMS, ORDERS
+from tillbook.operators.merge import upsert
 from tillbook.plans.dimensions import full_dimensions
+from tillbook.sources import table as tables
 
 NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_JOIN = re.compile(r"hashpartitioning\((category|department)_id#")
@@ -83,3 +86,17 @@ def test_quarterly_sales_carry_no_keys_of_small_dimensions_to_the_large_ones(raw
     shuffles = inputs_of(warehouse.sql(QUARTERLY_SALES))
     after_customers = [columns for columns in shuffles if {"order_id", "customer_state"} <= columns]
     assert after_customers and not any(columns & {"category_key", "department_key"} for columns in after_customers)
+
+
+def test_replaced_rows_are_left_out_without_shuffling_the_table(spark, warehouse, inputs_of, monkeypatch):
+    table = warehouse.table("marts", "numbers")
+    table.overwrite(spark.range(5000, numPartitions=2).selectExpr("id", "'old' AS age"))
+    for step in (7, 64):
+        upsert(table, spark.range(step - 1, 5000, step).selectExpr("id", "'new' AS age"), "id")
+    expected = Counter((number, "new" if number % 7 == 6 or number % 64 == 63 else "old") for number in range(5000))
+    assert bag(table.read()) == expected
+    assert not any("age" in columns for columns in inputs_of(table.read()))
+
+    monkeypatch.setattr(tables, "MAX_BROADCAST_MASKS", 1)
+    assert bag(table.read()) == expected
+    assert not inputs_of(table.read(), "BroadcastExchange")

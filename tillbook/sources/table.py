@@ -5,12 +5,14 @@ to a new folder, and a small numbered pointer file then names the folders that m
 Untouched folders are named again instead of being copied. A table has one writer at a time.
 
 Single rows are not cut out of their files either. Their places are written to a list, and readers leave
-them out with an anti-join until ``compact`` rewrites the partitions concerned.
+them out with an anti-join until ``compact`` rewrites the partitions concerned. Packed into bit masks, even a long
+list can be broadcast, so that reading does not shuffle the table.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.relational import aggregate
 from tillbook.sources.folder import Folder
 
 POINTERS = "_versions"
@@ -38,12 +41,20 @@ PLACE = {
     "place_row": "_metadata.row_index",
 }
 
+# A mask has a bit for each of 1,024 neighbouring rows of a file, and takes about 180 bytes.
+MASK_WORDS = 16
+MASK_NO = f"place_row div {64 * MASK_WORDS}"
+WORD_NO = f"int(place_row div 64 % {MASK_WORDS})"
+ROW_BIT = "shiftleft(1L, int(place_row % 64))"
+MAX_BROADCAST_MASKS = 500_000
+
 
 @dataclass(frozen=True)
 class Contents:
     """Finished Parquet folders below ``root``, each mapped to the partition that it belongs to.
 
-    ``removals`` names, for each folder that has lost rows, the lists that hold their places.
+    ``removals`` names, for each folder that has lost rows, the lists that hold their places, and
+    ``mask_counts`` says into how many masks each list packs.
     """
 
     root: Folder
@@ -51,6 +62,7 @@ class Contents:
     folders: Mapping[str, str]
     notes: Mapping[str, Any] = field(default_factory=dict)
     removals: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    mask_counts: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def partitions(self) -> list[str]:
@@ -81,7 +93,12 @@ class Contents:
         return replace(self, schema=StructType([self.schema[name] for name in columns]))
 
     def __add__(self, newer: Contents) -> Contents:
-        return replace(newer, folders={**self.folders, **newer.folders}, removals={**self.removals, **newer.removals})
+        return replace(
+            newer,
+            folders={**self.folders, **newer.folders},
+            removals={**self.removals, **newer.removals},
+            mask_counts={**self.mask_counts, **newer.mask_counts},
+        )
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -98,8 +115,7 @@ class Contents:
         intact = [path for path in self.folders if path not in self.removals]
         if not self.removals:
             return placed(intact)
-        gone = self._scan(self.removal_lists, "place_file bigint, place_row bigint")
-        left = placed(self.removals).join(gone, gone.columns, "left_anti").select(*self.schema.names, *PLACE)
+        left = self._without_removed(placed(self.removals)).select(*self.schema.names, *PLACE)
         return placed(intact).union(left) if intact else left
 
     def read_files(self) -> DataFrame:
@@ -108,6 +124,15 @@ class Contents:
             return self.root.spark.createDataFrame([], self.schema).limit(0)
         return self._scan(self.folders)
 
+    def _without_removed(self, placed: DataFrame) -> DataFrame:
+        gone = self._scan(self.removal_lists, "place_file bigint, place_row bigint")
+        if sum(self.mask_counts.get(name, math.inf) for name in self.removal_lists) > MAX_BROADCAST_MASKS:
+            return placed.join(gone, gone.columns, "left_anti")
+        words = ", ".join(f"bit_or(IF({WORD_NO} = {number}, {ROW_BIT}, 0L))" for number in range(MASK_WORDS))
+        masks = aggregate(gone, ["place_file AS mask_file", f"{MASK_NO} AS mask_no"], mask=f"array({words})")
+        is_gone = F.expr(f"place_file = mask_file AND {MASK_NO} = mask_no AND (mask[{WORD_NO}] & {ROW_BIT}) != 0")
+        return placed.join(F.broadcast(masks), is_gone, "left_anti")
+
     def _scan(self, folders: Iterable[str], schema: str | None = None) -> DataFrame:
         return self.root.spark.read.schema(schema or self.schema).parquet(*map(self.root.path_of, folders))
 
@@ -146,7 +171,8 @@ class Table:
             return Contents(self.folder, StructType(), {})
         saved = json.loads(self._pointers.read_text(versions[-1]))
         schema = StructType.fromJson(saved["schema"])
-        return Contents(self.folder, schema, saved["folders"], saved["notes"], saved.get("removals", {}))
+        removals, mask_counts = saved.get("removals", {}), saved.get("mask_counts", {})
+        return Contents(self.folder, schema, saved["folders"], saved["notes"], removals, mask_counts)
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not affect the returned DataFrame."""
@@ -182,20 +208,25 @@ class Table:
     def stage_removal(self, contents: Contents, rows: DataFrame) -> Removal:
         """Write down that ``rows`` of ``contents.read_with_places()`` are to go. No data file is touched."""
         listed = Table(self.folder).stage(rows.hint("rebalance"))
-        counts = dict(listed.read().groupBy("place_folder").count().collect())
-        extended = {path: [*contents.removals.get(path, ()), *listed.folders] for path in counts}
-        rest = replace(contents, removals={**contents.removals, **extended})
-        return Removal(rest, listed.read().drop(*PLACE), sum(counts.values()))
+        losses = aggregate(
+            listed.read(), ["place_folder"], n_rows="count(*)", n_masks=f"count(DISTINCT place_file, {MASK_NO})"
+        ).collect()
+        extended = {path: [*contents.removals.get(path, ()), *listed.folders] for path, _, _ in losses}
+        packed = dict.fromkeys(listed.folders, sum(loss.n_masks for loss in losses))
+        rest = contents + replace(contents, removals=extended, mask_counts=packed)
+        return Removal(rest, listed.read().drop(*PLACE), sum(loss.n_rows for loss in losses))
 
     def publish(self, contents: Contents, **notes: Any) -> None:
         """Make ``contents`` the table. Notes, such as the last run applied, are saved in the same step."""
         versions = self._pointers.names()
         number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
         earlier_notes = json.loads(self._pointers.read_text(versions[-1]))["notes"] if versions else {}
+        lists = contents.removal_lists
         saved = {
             "schema": contents.schema.jsonValue(),
             "folders": dict(contents.folders),
             "removals": dict(contents.removals),
+            "mask_counts": {name: count for name, count in contents.mask_counts.items() if name in lists},
             "notes": {**earlier_notes, **notes},
         }
         self._pointers.write_text(f"{number:010d}.json", json.dumps(saved))
