@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import bag, customer, day, deliveries, item, order, product, settings_of, values
-from tillbook.mart import fact_loads
+from tillbook.history.snapshot import backfill_dimensions
+from tillbook.mart import fact_loads, repair
 from tillbook.mart.queries import QUARTERLY_SALES
 from tillbook.mart.refresh import rebuild_calendar, refresh
 from tillbook.model import ORDER_ITEMS, ORDERS
@@ -100,3 +101,15 @@ def test_replaced_rows_are_left_out_without_shuffling_the_table(spark, warehouse
     monkeypatch.setattr(tables, "MAX_BROADCAST_MASKS", 1)
     assert bag(table.read()) == expected
     assert not inputs_of(table.read(), "BroadcastExchange")
+
+
+@pytest.mark.parametrize("stored_run, current_run", [(day(9), day(2)), (day(2), day(9))])
+def test_only_rows_with_unconfirmed_versions_are_in_doubt(raw, warehouse, monkeypatch, stored_run, current_run):
+    fact_loads.rebuild_fact(warehouse, raw[ORDER_ITEMS], raw[ORDERS], full_dimensions(raw.until(stored_run)), day(9))
+    stored, dimensions = warehouse.fact.contents(), backfill_dimensions(raw.until(current_run), warehouse)
+    doubted = set(values(repair.rows_in_doubt(stored, dimensions), "order_item_id"))
+    # Lines 1 and 3 are judged together while they store the same version.
+    assert doubted == ({2, 3} if stored_run == day(9) else {1, 2, 3})
+
+    monkeypatch.setattr(repair, "MAX_BROADCAST_PERIODS", 1)
+    assert repair.rows_in_doubt(stored, dimensions).count() == 3

@@ -6,14 +6,16 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.keys import fingerprint
 from tillbook.functions.measures import total_or_zero
-from tillbook.functions.times import BEGINNING_OF_TIME, UNDATED, timestamp
+from tillbook.functions.times import BEGINNING_OF_TIME, UNDATED, timestamp, valid_at
 from tillbook.model import Master
 from tillbook.operators.relational import aggregate, union_all
 from tillbook.plans.dimensions import Dimensions
-from tillbook.plans.fact import FACT_COLUMNS, FACT_KEY, SURROGATE_KEYS, VERSION_COLUMNS, attach_versions
+from tillbook.plans.fact import FACT_COLUMNS, FACT_KEY, SUPPLIED_BY, SURROGATE_KEYS, VERSION_COLUMNS, attach_versions
+from tillbook.session import materialize
 from tillbook.sources.table import PLACE, Contents, Table
 
 LACKS_A_KEY = " OR ".join(f"{key} IS NULL" for key in SURROGATE_KEYS)
@@ -21,6 +23,9 @@ VERSIONS = f"struct({', '.join(VERSION_COLUMNS)})"
 HAS_CHANGED = f"before != {VERSIONS}"
 OWN_COLUMNS = tuple(name for name in FACT_COLUMNS if name not in VERSION_COLUMNS)
 
+# An id and its period take about 60 bytes.
+MAX_BROADCAST_PERIODS = 2_000_000
+
 
 class Rematch(NamedTuple):
     """A fact table, not yet published, as the rows that got other versions and all the rest."""
@@ -66,6 +71,28 @@ def rows_concerned(stored: Contents, dimensions: Dimensions, since: datetime) ->
     return concerned.union(awaited.select(*concerned.columns))
 
 
+def rows_in_doubt(stored: Contents, dimensions: Dimensions) -> DataFrame:
+    """At least the fact rows, with their places, whose versions differ from those that the dimensions now give.
+
+    No whole row is shuffled to find them: each id's doubtful period is broadcast. If more ids are in doubt than
+    a broadcast can hold, all rows are returned.
+    """
+    rows = stored.read_with_places()
+    periods = materialize(union_all(_doubtful_periods(rows, *dimension) for dimension in dimensions.items()))
+    if periods.count() > MAX_BROADCAST_PERIODS:
+        return rows
+    marked = rows
+    for master in dimensions:
+        own = periods.where(f"master = '{master.name}'").selectExpr(f"id AS {master.key}", f"period AS {master.name}")
+        marked = marked.join(F.broadcast(own), master.key, "left")
+    in_doubt = " OR ".join(
+        f"""order_date BETWEEN {master.name}.first_sale AND {master.name}.last_sale
+            OR (({master.key} IS NULL OR order_date IS NULL) AND NOT {_is_blank(master)})"""
+        for master in dimensions
+    )
+    return marked.where(in_doubt).select(*rows.columns)
+
+
 def rematch(fact: Table, suspects: DataFrame, dimensions: Dimensions, accept: str = HAS_CHANGED) -> Rematch:
     """Match ``suspects``, stored rows with their places, again and take the new match where ``accept`` holds.
 
@@ -103,6 +130,30 @@ def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return items.where("reason IS NOT NULL")
 
 
+def _doubtful_periods(fact: DataFrame, master: Master, versions: DataFrame) -> DataFrame:
+    """Per id, the ``period`` that spans its dated rows whose stored version the dimension does not confirm.
+
+    Rows that store the same values are judged together, by their first and last date. They are right if one
+    version with exactly those values holds throughout, or if they store none and none holds in that time.
+    """
+    key, supplied = master.key, SUPPLIED_BY[master]
+    values = f"struct({', '.join(supplied)})"
+    matchable = fact.where(f"{key} IS NOT NULL AND order_date IS NOT NULL")
+    uses = aggregate(matchable, [key, *supplied], first_sale="min(order_date)", last_sale="max(order_date)")
+    offers = versions.withColumnRenamed("product_price", "current_product_price").selectExpr(
+        f"{key} AS version_of", "valid_from", "valid_to", f"{values} AS offered"
+    )
+    overlaps = F.expr(f"{key} = version_of AND valid_from <= last_sale AND (valid_to IS NULL OR first_sale < valid_to)")
+    confirms = f"offered = {values} AND {valid_at('first_sale')} AND {valid_at('last_sale')}"
+    doubtful = uses.join(offers, overlaps, "left").where(f"NOT IF(version_of IS NULL, {_is_blank(master)}, {confirms})")
+    period = "struct(min(first_sale) AS first_sale, max(last_sale) AS last_sale)"
+    return aggregate(doubtful, [f"{key} AS id"], period=period).withColumn("master", F.lit(master.name))
+
+
+def _is_blank(master: Master) -> str:
+    return f"({' AND '.join(f'{name} IS NULL' for name in SUPPLIED_BY[master])})"
+
+
 def _new_ids(dimensions: Dimensions, since: datetime) -> dict[Master, DataFrame]:
     """The first versions opened from ``since`` on, for each dimension that has any."""
     is_new = f"valid_from = {timestamp(BEGINNING_OF_TIME)} AND scd_updated_at >= {timestamp(since)}"

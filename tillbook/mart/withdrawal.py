@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillbook.history.snapshot import Snapshot, rebuild_dimension
-from tillbook.mart.repair import rematch
+from tillbook.mart.repair import rematch, rows_in_doubt
 from tillbook.model import MASTERS, Master
 from tillbook.quality.audits import dangling_keys
 from tillbook.session import in_parallel
@@ -17,8 +17,9 @@ def withdraw_run(raw: Deliveries, warehouse: Warehouse, faulty_run: datetime) ->
     """Make snapshots, dimensions and fact what they would be without that run's extracts. Returns the changed rows.
 
     ``raw`` has to hold the other extracts. Orders, lines, measures and load times all stay. As attributes can change
-    under an unchanged key, every fact row is matched again, but only the changed ones are written. Each table changes
-    in one step. After a failure, call this again; once it has succeeded, a repeat changes no row.
+    under an unchanged key, the values in every fact row are checked, but only the rows in doubt are matched again and
+    only the changed ones are written. Each table changes in one step. After a failure, call this again; once it has
+    succeeded, a repeat changes no row.
 
     A refresh stages the latest extract. If that is the faulty one, deliver a sound one before the next refresh.
     """
@@ -29,7 +30,7 @@ def withdraw_run(raw: Deliveries, warehouse: Warehouse, faulty_run: datetime) ->
 
     in_parallel(warehouse.spark, correct, MASTERS)
     fact, dimensions = warehouse.fact, warehouse.read_dimensions()
-    changed, rest = rematch(fact, fact.contents().read_with_places(), dimensions)
+    changed, rest = rematch(fact, rows_in_doubt(fact.contents(), dimensions), dimensions)
     if dangling := dangling_keys((rest + changed).read(), dimensions).first():
         raise RuntimeError(f"The corrected fact would hold a {dangling.column_name} that no dimension has.")
     if changed.folders:
