@@ -81,6 +81,13 @@ def test_incremental_loads_shuffle_no_whole_rows(raw, warehouse, shuffles_whole_
     assert not shuffles_whole_rows()
 
 
+def test_a_lookback_shuffles_neither_new_nor_stored_rows(raw, warehouse, shuffles_whole_rows, inputs_of):
+    fact_loads.replay_fact_loads(raw, warehouse, lookback_days=7)
+    assert values(warehouse.fact.read(), "customer_state") == ["QB", "QB", "ZR"]
+    assert not shuffles_whole_rows()
+    assert not any("quantity" in columns for columns in inputs_of(warehouse.fact.read()))
+
+
 def test_quarterly_sales_carry_no_keys_of_small_dimensions_to_the_large_ones(raw, warehouse, inputs_of):
     refresh(raw, warehouse, day(9), ["staging", "snapshots", "dimensions", "fact"])
     rebuild_calendar(warehouse)
