@@ -110,6 +110,16 @@ def test_replaced_rows_are_left_out_without_shuffling_the_table(spark, warehouse
     assert not inputs_of(table.read(), "BroadcastExchange")
 
 
+def test_compaction_joins_the_small_files_of_a_single_load(spark, warehouse):
+    table = warehouse.table("marts", "numbers", partition_by="string(id % 2)")
+    table.publish(table.stage(spark.range(40, numPartitions=4), split_by=table.partition_by))
+    with settings_of(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert table.compact() == ["0", "1"]
+    assert len(table.read().inputFiles()) == 2
+    assert values(table.read(), "id") == list(range(40))
+    assert table.compact() == []
+
+
 @pytest.mark.parametrize("stored_run, current_run", [(day(9), day(2)), (day(2), day(9))])
 def test_only_rows_with_unconfirmed_versions_are_in_doubt(raw, warehouse, monkeypatch, stored_run, current_run):
     fact_loads.rebuild_fact(warehouse, raw[ORDER_ITEMS], raw[ORDERS], full_dimensions(raw.until(stored_run)), day(9))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.relational import aggregate
+from tillbook.operators.relational import aggregate, union_all
 from tillbook.sources.folder import Folder
 
 POINTERS = "_versions"
@@ -244,17 +244,23 @@ class Table:
         return staged
 
     def compact(self) -> list[str]:
-        """Rewrite the partitions that lie in several folders or have lost rows, and return their names.
+        """Rewrite the partitions that loads have left in several files or with lost rows, and return their names.
 
         Afterwards the table's files hold exactly its current rows, and the old ones are among ``superseded_paths``.
+        Each partition is scanned on its own, so a task reads small files of just one and joins them without a shuffle.
         """
         if self.partition_by is None:
             raise ValueError(f"{self.folder.path} has no partitioning by which to regroup its rows.")
         stored = self.contents()
         scattered = {name for name, n_folders in Counter(stored.folders.values()).items() if n_folders > 1}
-        untidy = sorted(scattered | {stored.folders[path] for path in stored.removals})
+        compacted = set(stored.notes.get("compacted", ()))
+        loaded = (path for path in stored.folders if path not in compacted)
+        split = {stored.folders[path] for path in loaded if len((self.folder / path).names()) > 1}
+        untidy = sorted(scattered | split | {stored.folders[path] for path in stored.removals})
         if untidy:
-            self.publish(stored.without(untidy) + self.stage(stored.only(untidy).read()))
+            rows = union_all(stored.only([name]).read() for name in untidy)
+            tidy = stored.without(untidy) + self.stage_in_place(rows)
+            self.publish(tidy, compacted=sorted(tidy.folders))
         return untidy
 
     def superseded_paths(self) -> list[str]:
