@@ -11,10 +11,12 @@ from tillbook.history.snapshot import backfill_dimensions
 from tillbook.mart import fact_loads, repair
 from tillbook.mart.queries import QUARTERLY_SALES
 from tillbook.mart.refresh import rebuild_calendar, refresh
-from tillbook.model import ORDER_ITEMS, ORDERS
+from tillbook.model import ENTITIES, ORDER_ITEMS, ORDERS
 from tillbook.operators.merge import upsert
 from tillbook.plans.dimensions import full_dimensions
 from tillbook.sources import table as tables
+from tillbook.streaming.inbox import replay
+from tillbook.streaming.live_warehouse import LiveWarehouse
 
 NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_JOIN = re.compile(r"hashpartitioning\((category|department)_id#")
@@ -88,6 +90,12 @@ def test_a_lookback_shuffles_neither_new_nor_stored_rows(raw, warehouse, shuffle
     assert not any("quantity" in columns for columns in inputs_of(warehouse.fact.read()))
 
 
+def test_the_live_warehouse_shuffles_no_whole_rows(raw, warehouse, shuffles_whole_rows):
+    replay(raw.until(day(2)), ENTITIES, LiveWarehouse(warehouse))
+    assert values(warehouse.fact.read(), "customer_state") == [None, "QB"]
+    assert not shuffles_whole_rows()
+
+
 def test_quarterly_sales_carry_no_keys_of_small_dimensions_to_the_large_ones(raw, warehouse, inputs_of):
     refresh(raw, warehouse, day(9), ["staging", "snapshots", "dimensions", "fact"])
     rebuild_calendar(warehouse)

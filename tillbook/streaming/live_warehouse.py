@@ -51,7 +51,7 @@ class LiveWarehouse:
         earlier, added = side_by_side(
             spark,
             partial(follow_new_versions, fact, dimensions, since=min(chain(*extract_times), default=None)),
-            partial(fact.stage, new_rows),
+            partial(fact.stage_in_place, new_rows),
         )
         fact.publish(earlier + added, batch_id=batch_id)
 
