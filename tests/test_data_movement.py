@@ -14,9 +14,11 @@ from tillbook.mart.refresh import rebuild_calendar, refresh
 from tillbook.model import ENTITIES, ORDER_ITEMS, ORDERS
 from tillbook.operators.merge import upsert
 from tillbook.plans.dimensions import full_dimensions
+from tillbook.plans.fact import latest_headers
 from tillbook.sources import table as tables
 from tillbook.streaming.inbox import replay
 from tillbook.streaming.live_warehouse import LiveWarehouse
+from tillbook.streaming.sales import LatestLineFact
 
 NOTHING_FITS_A_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_JOIN = re.compile(r"hashpartitioning\((category|department)_id#")
@@ -96,6 +98,13 @@ def test_the_live_warehouse_shuffles_no_whole_rows(raw, warehouse, shuffles_whol
     assert not shuffles_whole_rows()
 
 
+def test_streamed_lines_are_merged_without_shuffling_whole_rows(raw, warehouse, shuffles_whole_rows):
+    job = LatestLineFact(warehouse, latest_headers(raw[ORDERS]), full_dimensions(raw))
+    replay(raw, [ORDER_ITEMS], job, max_batches=1)
+    assert values(warehouse.fact.read(), "customer_state") == ["QB", "QB", "ZR"]
+    assert not shuffles_whole_rows()
+
+
 def test_quarterly_sales_carry_no_keys_of_small_dimensions_to_the_large_ones(raw, warehouse, inputs_of):
     refresh(raw, warehouse, day(9), ["staging", "snapshots", "dimensions", "fact"])
     rebuild_calendar(warehouse)
