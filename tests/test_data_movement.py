@@ -92,6 +92,13 @@ def test_a_lookback_shuffles_neither_new_nor_stored_rows(raw, warehouse, shuffle
     assert not any("quantity" in columns for columns in inputs_of(warehouse.fact.read()))
 
 
+def test_a_key_repair_does_not_shuffle_the_rows_it_has_completed(raw, warehouse, shuffles_whole_rows):
+    fact_loads.rebuild_fact(warehouse, raw[ORDER_ITEMS], raw[ORDERS], full_dimensions(raw.until(day(2))), day(9))
+    repaired = repair.repair_keys(warehouse.fact, full_dimensions(raw))
+    assert bag(repaired, "order_item_id", "customer_state") == Counter([(2, "QB")])
+    assert not shuffles_whole_rows()
+
+
 def test_the_live_warehouse_shuffles_no_whole_rows(raw, warehouse, shuffles_whole_rows):
     replay(raw.until(day(2)), ENTITIES, LiveWarehouse(warehouse))
     assert values(warehouse.fact.read(), "customer_state") == [None, "QB"]

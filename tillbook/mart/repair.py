@@ -99,7 +99,7 @@ def rematch(fact: Table, suspects: DataFrame, dimensions: Dimensions, accept: st
     ``accept`` sees the stored versions in the struct ``before``. Only the changed rows are written.
     """
     matched = attach_versions(suspects.selectExpr(*OWN_COLUMNS, *PLACE, f"{VERSIONS} AS before"), dimensions)
-    rest, changed = fact.contents(), fact.stage(matched.where(accept).select(*FACT_COLUMNS, *PLACE))
+    rest, changed = fact.contents(), fact.stage_in_place(matched.where(accept).select(*FACT_COLUMNS, *PLACE))
     if changed.folders:
         rest = fact.stage_removal(rest, changed.read().select(*PLACE)).rest
     return Rematch(changed.select(FACT_COLUMNS), rest)
