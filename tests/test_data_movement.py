@@ -11,10 +11,11 @@ from tillbook.history.snapshot import backfill_dimensions
 from tillbook.mart import fact_loads, repair
 from tillbook.mart.queries import QUARTERLY_SALES
 from tillbook.mart.refresh import rebuild_calendar, refresh
-from tillbook.model import ENTITIES, ORDER_ITEMS, ORDERS
+from tillbook.model import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillbook.operators.merge import upsert
 from tillbook.plans.dimensions import full_dimensions
 from tillbook.plans.fact import latest_headers
+from tillbook.reports.sales import lines_with_attributes
 from tillbook.sources import table as tables
 from tillbook.streaming.inbox import replay
 from tillbook.streaming.live_warehouse import LiveWarehouse
@@ -154,3 +155,19 @@ def test_only_rows_with_unconfirmed_versions_are_in_doubt(raw, warehouse, monkey
 
     monkeypatch.setattr(repair, "MAX_BROADCAST_PERIODS", 1)
     assert repair.rows_in_doubt(stored, dimensions).count() == 3
+
+
+def test_fetched_attributes_meet_only_in_the_last_join(spark, inputs_of):
+    raw = deliveries(
+        spark,
+        orders=[order(1, placed, day(2)) for placed in (day(1), day(1), day(9), None)],
+        order_items=[item(1, 1, day(2))],
+        customers=[customer(1, day(2)), customer(1, day(9), state="ZR")],
+        products=[product(1, day(2))],
+    )
+    wanted = {CUSTOMERS: ["customer_state"], PRODUCTS: ["product_name"]}
+    lines = lines_with_attributes(raw[ORDER_ITEMS], raw[ORDERS], full_dimensions(raw, wanted), wanted)
+    assert bag(lines, "order_date", "customer_state", "product_name") == Counter(
+        {(day(1), "QB", "Kettle 1"): 2, (day(9), "ZR", "Kettle 1"): 1, (None, None, None): 1}
+    )
+    assert not any({"customer_key", "product_key"} <= columns for columns in inputs_of(lines))
