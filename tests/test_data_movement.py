@@ -15,6 +15,7 @@ from tillbook.model import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillbook.operators.merge import upsert
 from tillbook.plans.dimensions import full_dimensions
 from tillbook.plans.fact import latest_headers
+from tillbook.reports import queries as reports
 from tillbook.reports.sales import lines_with_attributes
 from tillbook.sources import table as tables
 from tillbook.streaming.inbox import replay
@@ -171,3 +172,8 @@ def test_fetched_attributes_meet_only_in_the_last_join(spark, inputs_of):
         {(day(1), "QB", "Kettle 1"): 2, (day(9), "ZR", "Kettle 1"): 1, (None, None, None): 1}
     )
     assert not any({"customer_key", "product_key"} <= columns for columns in inputs_of(lines))
+
+
+def test_a_products_orders_are_not_counted_in_the_task_that_joins_it(spark, messy_shop, inputs_of):
+    shuffles = inputs_of(reports.sales_by_product(spark, messy_shop))
+    assert any({"order_id", "product_name"} <= columns for columns in shuffles)

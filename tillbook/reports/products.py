@@ -13,6 +13,15 @@ from tillbook.reports.sales import ORDER_YEAR, sales_by
 from tillbook.session import materialize
 
 
+def product_sales(lines: DataFrame) -> DataFrame:
+    """Sales per product and name, for lines that come straight from their join with the products.
+
+    That join leaves a best seller's lines in one task, which would have to hold all its order ids to count them.
+    Dealt out by order, each task counts its own share, and only subtotals meet.
+    """
+    return sales_by(lines.repartition("order_id", "product_id"), "product_id", "product_name")
+
+
 def hierarchy_rollup(fact: DataFrame) -> DataFrame:
     """Sales per product, category and department at order time, and in total; ``grain`` says which."""
     # A rollup of no rows has no total. One all-null row, which no measure counts, makes sure of it.

@@ -28,7 +28,7 @@ def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per product, under the name it had when it was sold."""
-    return sales.sales_by(_lines(spark, data_dir, PRODUCTS), "product_id", "product_name")
+    return products.product_sales(_lines(spark, data_dir, PRODUCTS))
 
 
 def sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
