@@ -177,3 +177,8 @@ def test_fetched_attributes_meet_only_in_the_last_join(spark, inputs_of):
 def test_a_products_orders_are_not_counted_in_the_task_that_joins_it(spark, messy_shop, inputs_of):
     shuffles = inputs_of(reports.sales_by_product(spark, messy_shop))
     assert any({"order_id", "product_name"} <= columns for columns in shuffles)
+
+
+def test_the_rollup_copies_products_instead_of_lines(spark, messy_shop, inputs_of):
+    (copied,) = inputs_of(reports.sales_hierarchy_rollup(spark, messy_shop), "Expand")
+    assert "order_id" not in copied

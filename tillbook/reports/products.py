@@ -23,18 +23,33 @@ def product_sales(lines: DataFrame) -> DataFrame:
 
 
 def hierarchy_rollup(fact: DataFrame) -> DataFrame:
-    """Sales per product, category and department at order time, and in total; ``grain`` says which."""
-    # A rollup of no rows has no total. One all-null row, which no measure counts, makes sure of it.
-    filler = fact.sparkSession.sql("SELECT CAST(NULL AS BIGINT) AS order_id")
+    """Sales per product, category and department at order time, and in total; ``grain`` says which.
+
+    An order is counted at its first line in each group. That makes order counts add up like the other measures,
+    so the rollup runs over one row per product instead of over four copies of every line.
+    """
     levels = ["department_id", "category_id", "product_id"]
+    grains = ["total", "department", "category", "product"]
+    in_order = f"OVER (PARTITION BY order_id ORDER BY {', '.join(levels)})"
+    turns = [f"row_number() {in_order} = 1", *(f"NOT {level} <=> lag({level}) {in_order}" for level in levels)]
+    firsts = (f"{' OR '.join(turns[:depth])} AS opens_{name}" for depth, name in enumerate(grains, 1))
+    additive = {name: expression for name, expression in SALES_TOTALS.items() if name != "order_count"}
+    orders = {f"{name}_orders": f"count(order_id) FILTER (WHERE opens_{name})" for name in grains}
+    products = aggregate(fact.selectExpr("*", *firsts), levels, **additive, **orders)
+
+    # A rollup of no rows has no total. One row without lines makes sure of it.
+    filler = fact.sparkSession.sql("SELECT 0L AS line_count, 0L AS total_orders")
     grain = """
         CASE WHEN grouping(department_id) = 1 THEN 'total'
              WHEN grouping(category_id) = 1 THEN 'department'
              WHEN grouping(product_id) = 1 THEN 'category'
              ELSE 'product' END"""
-    columns = [F.expr(f"{expression} AS {name}") for name, expression in {"grain": grain, **SALES_TOTALS}.items()]
-    groups = union_all([fact, filler]).rollup(*levels).agg(*columns)
-    return groups.where("line_count > 0 OR grain = 'total'").select("grain", *levels, *SALES_TOTALS)
+    sums = {name: f"CAST(sum({name}) AS {kind})" for name, kind in products.dtypes if name not in levels}
+    columns = [F.expr(f"{expression} AS {name}") for name, expression in {"grain": grain, **sums}.items()]
+    groups = union_all([products, filler]).rollup(*levels).agg(*columns).where("line_count > 0 OR grain = 'total'")
+    own_orders = " ".join(f"WHEN '{name}' THEN {name}_orders" for name in grains)
+    counted = groups.withColumn("order_count", F.expr(f"CASE grain {own_orders} END"))
+    return counted.select("grain", *levels, *SALES_TOTALS)
 
 
 def restatement(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
