@@ -17,6 +17,7 @@ from tillbook.plans.dimensions import full_dimensions
 from tillbook.plans.fact import latest_headers
 from tillbook.reports import queries as reports
 from tillbook.reports.sales import lines_with_attributes
+from tillbook.session import tune
 from tillbook.sources import table as tables
 from tillbook.streaming.inbox import replay
 from tillbook.streaming.live_warehouse import LiveWarehouse
@@ -182,3 +183,9 @@ def test_a_products_orders_are_not_counted_in_the_task_that_joins_it(spark, mess
 def test_the_rollup_copies_products_instead_of_lines(spark, messy_shop, inputs_of):
     (copied,) = inputs_of(reports.sales_hierarchy_rollup(spark, messy_shop), "Expand")
     assert "order_id" not in copied
+
+
+def test_a_hot_partition_is_split_once_it_outgrows_an_ordinary_task(spark):
+    settings = tune(spark.newSession()).conf
+    assert settings.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == "64m"
+    assert float(settings.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor")) == 2

@@ -26,6 +26,10 @@ CONCURRENT_JOBS = 8
 JOIN_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Split it once it outgrows an ordinary task. Spark would wait for 256 MB and five times the median partition,
+    # which unpack to more than a task can sort in memory.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Hash instead of sorting both sides when every partition of one side is measured below this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
