@@ -13,8 +13,9 @@ from tillbook.mart.queries import QUARTERLY_SALES
 from tillbook.mart.refresh import rebuild_calendar, refresh
 from tillbook.model import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillbook.operators.merge import upsert
+from tillbook.plans import popularity
 from tillbook.plans.dimensions import full_dimensions
-from tillbook.plans.fact import latest_headers
+from tillbook.plans.fact import fact_rows, latest_headers
 from tillbook.reports import queries as reports
 from tillbook.reports.sales import lines_with_attributes
 from tillbook.session import tune
@@ -189,3 +190,47 @@ def test_a_hot_partition_is_split_once_it_outgrows_an_ordinary_task(spark):
     settings = tune(spark.newSession()).conf
     assert settings.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == "64m"
     assert float(settings.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor")) == 2
+
+
+@pytest.fixture
+def busy_shop(spark):
+    """Products 1 to 3 sell less and less often, and 9 is unknown. The second run changes two prices."""
+    sold = [1] * 12 + [2] * 2 + [3, 9, None]
+    orders = [order(1, day(1), day(2)), order(2, None, day(2)), order(3, day(8), day(9)), order(4, day(9), day(9))]
+    return deliveries(
+        spark,
+        orders=orders,
+        order_items=[
+            item(100 * order_id + number, order_id, run, product=product_id)
+            for order_id, *_, run in orders
+            for number, product_id in enumerate(sold)
+        ],
+        customers=[customer(1, day(2)), customer(1, day(9), state="ZR")],
+        products=[*(product(n, day(2)) for n in (1, 2, 3)), *(product(n, day(9), price="12.00") for n in (1, 3))],
+        categories=[(1, 1, "Pots", day(2))],
+        departments=[(1, "Kitchen", day(2))],
+    )
+
+
+@pytest.mark.parametrize("room, expected", [(3, [1, 2]), (2, [1]), (1, None)])
+def test_popular_products_fit_a_broadcast_and_change_no_row(busy_shop, monkeypatch, room, expected):
+    monkeypatch.setattr(popularity, "MAX_BROADCAST_VERSIONS", room)
+    items, orders, dimensions = busy_shop[ORDER_ITEMS], busy_shop[ORDERS], full_dimensions(busy_shop)
+    with popularity.popular_products(items, dimensions[PRODUCTS]) as popular:
+        assert (popular and values(popular, "product_id")) == expected
+        matched = bag(fact_rows(items, orders, dimensions, day(9), popular))
+    assert matched == bag(fact_rows(items, orders, dimensions, day(9)))
+
+
+def test_a_lookback_broadcasts_its_popular_products(busy_shop, warehouse, inputs_of, monkeypatch):
+    broadcasts = []
+
+    def watched_upsert(table, delta, key, **notes):
+        broadcasts.append(set().union(*inputs_of(delta, "BroadcastExchange")))
+        return upsert(table, delta, key, **notes)
+
+    monkeypatch.setattr(fact_loads, "upsert", watched_upsert)
+    fact_loads.replay_fact_loads(busy_shop, warehouse, lookback_days=7)
+    assert ["product_key" in columns for columns in broadcasts] == [True, True]
+    rebuilt = fact_rows(busy_shop[ORDER_ITEMS], busy_shop[ORDERS], full_dimensions(busy_shop), day(9))
+    assert bag(warehouse.fact.read().drop("loaded_at")) == bag(rebuilt.drop("loaded_at"))

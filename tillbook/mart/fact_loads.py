@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.times import run_label, timestamp, utc_now
 from tillbook.history.snapshot import backfill_dimensions
-from tillbook.model import ORDER_CORRECTIONS, ORDER_ITEMS, ORDERS
+from tillbook.model import ORDER_CORRECTIONS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillbook.operators.key_filter import possible_partners
 from tillbook.operators.merge import Merge, high_water_mark, past_mark, upsert
 from tillbook.operators.relational import aggregate, union_all
 from tillbook.operators.temporal import known_at
 from tillbook.plans.dimensions import Dimensions
 from tillbook.plans.fact import FACT_KEY, FACT_NAME, corrected_headers, fact_rows, order_lines
+from tillbook.plans.popularity import popular_products
 from tillbook.plans.staging import staged
 from tillbook.session import local_rows
 from tillbook.sources.deliveries import Deliveries
@@ -74,7 +75,10 @@ def load_fact(
     if mark is not None:
         orders = orders.where(past_mark("order_date", mark, lookback_days))
         items = possible_partners(items, "order_item_order_id", orders, "order_id")
-    merge = upsert(fact, fact_rows(items, orders, dimensions, run_time), FACT_KEY, last_run=run)
+        still_held = f"valid_to IS NULL OR {past_mark('valid_to', mark, lookback_days)}"
+        dimensions = {master: versions.where(still_held) for master, versions in dimensions.items()}
+    with popular_products(items, dimensions[PRODUCTS]) as popular:
+        merge = upsert(fact, fact_rows(items, orders, dimensions, run_time, popular), FACT_KEY, last_run=run)
     return FactLoad(run_time, mark, merge)
 
 

@@ -21,7 +21,7 @@ from tillbook.model import (
     PRODUCTS,
     Master,
 )
-from tillbook.operators.relational import greatest_per_key
+from tillbook.operators.relational import greatest_per_key, union_all
 from tillbook.operators.temporal import point_in_time_join
 from tillbook.plans.dimensions import Dimensions, full_dimensions
 from tillbook.plans.staging import staged
@@ -110,13 +110,17 @@ def order_headers(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("order_id", "order_date", "order_status", "order_customer_id AS customer_id")
 
 
-def order_lines(items: DataFrame, orders: DataFrame, dimensions: Dimensions) -> DataFrame:
+def order_lines(
+    items: DataFrame, orders: DataFrame, dimensions: Dimensions, popular: DataFrame | None = None
+) -> DataFrame:
     """Pair every line with every header of its order, and add the measures and the versions at order time.
 
     Repeats on either side multiply. Only the given dimensions are joined, so a report pays for no
     more than it reads. Customers are matched on the headers, which are far fewer than the lines, unless
     each line would then carry its customer's texts through the join with the products. What can be computed
     is computed after the last shuffle. Columns of ``items`` beyond the staged ones are passed through.
+
+    With all four dimensions, ``popular`` may hold the ids of ``popular_products``, whose lines then save a shuffle.
     """
     passed_through = [name for name in items.columns if name not in ORDER_ITEMS.columns]
     lines = items.selectExpr(
@@ -129,9 +133,13 @@ def order_lines(items: DataFrame, orders: DataFrame, dimensions: Dimensions) ->
         *passed_through,
     )
     on_headers, on_lines = ((), MASTERS) if PRODUCTS in dimensions else ([CUSTOMERS], CATALOGUE)
-    paired = lines.join(attach_versions(order_headers(orders), dimensions, on_headers), "order_id")
+    headers = attach_versions(order_headers(orders), dimensions, on_headers)
+    if popular is None:
+        matched = attach_versions(lines.join(headers, "order_id"), dimensions, on_lines)
+    else:
+        matched = _match_by_popularity(lines, headers, dimensions, popular)
     gross = gross_amount("quantity", "unit_price")
-    return attach_versions(paired, dimensions, on_lines).selectExpr(
+    return matched.selectExpr(
         "order_id",
         "order_item_id",
         "product_id",
@@ -149,14 +157,36 @@ def order_lines(items: DataFrame, orders: DataFrame, dimensions: Dimensions) ->
     )
 
 
+def _match_by_popularity(lines: DataFrame, headers: DataFrame, dimensions: Dimensions, popular: DataFrame) -> DataFrame:
+    """Lines with headers and versions. Only the lines of rare products are shuffled by product and carry its texts.
+
+    The other lines get their product from a broadcast, after the last shuffle.
+    """
+
+    def split(rows: DataFrame) -> list[DataFrame]:
+        return [rows.join(F.broadcast(popular), PRODUCTS.key, how) for how in ("left_semi", "left_anti")]
+
+    popular_lines, rare_lines = (part.join(headers, "order_id") for part in split(lines))
+    popular_versions, rare_versions = split(dimensions[PRODUCTS])
+    shuffled = joined_in_key_order({**dimensions, PRODUCTS: rare_versions})
+    carried = {name: f"rare_{name}" for name in SUPPLIED_BY[PRODUCTS]}
+    rare_lines = attach_versions(rare_lines, shuffled, [PRODUCTS]).withColumnsRenamed(carried)
+    rows = attach_versions(union_all([popular_lines, rare_lines]), shuffled, [CUSTOMERS])
+    rows = attach_versions(rows, {PRODUCTS: F.broadcast(popular_versions)})
+    rows = rows.withColumns({name: F.coalesce(name, rare) for name, rare in carried.items()})
+    return attach_versions(rows.drop(*carried.values()), dimensions, [CATEGORIES, DEPARTMENTS])
+
+
 def stamped(lines: DataFrame, loaded_at: datetime) -> DataFrame:
     """Order lines with all four versions as rows of the fact table, under one load time."""
     return lines.withColumn("loaded_at", F.expr(timestamp(loaded_at))).selectExpr(*FACT_COLUMNS)
 
 
-def fact_rows(items: DataFrame, orders: DataFrame, dimensions: Dimensions, loaded_at: datetime) -> DataFrame:
+def fact_rows(
+    items: DataFrame, orders: DataFrame, dimensions: Dimensions, loaded_at: datetime, popular: DataFrame | None = None
+) -> DataFrame:
     """The rows of the fact table for the given lines and orders."""
-    return stamped(order_lines(items, orders, dimensions), loaded_at)
+    return stamped(order_lines(items, orders, dimensions, popular), loaded_at)
 
 
 def sales_lines(raw: Deliveries, *masters: Master) -> DataFrame:
