@@ -17,7 +17,8 @@ from tillbook.plans import popularity
 from tillbook.plans.dimensions import full_dimensions
 from tillbook.plans.fact import fact_rows, latest_headers
 from tillbook.reports import queries as reports
-from tillbook.reports.sales import lines_with_attributes
+from tillbook.reports.publishing import REPORTS
+from tillbook.reports.sales import ORDER_YEAR, lines_with_attributes, sales_by
 from tillbook.session import tune
 from tillbook.sources import table as tables
 from tillbook.streaming.inbox import replay
@@ -234,3 +235,22 @@ def test_a_lookback_broadcasts_its_popular_products(busy_shop, warehouse, inputs
     assert ["product_key" in columns for columns in broadcasts] == [True, True]
     rebuilt = fact_rows(busy_shop[ORDER_ITEMS], busy_shop[ORDERS], full_dimensions(busy_shop), day(9))
     assert bag(warehouse.fact.read().drop("loaded_at")) == bag(rebuilt.drop("loaded_at"))
+
+
+def test_published_totals_shuffle_no_sums_per_order(busy_shop, warehouse, inputs_of):
+    fact_loads.rebuild_fact(warehouse, busy_shop[ORDER_ITEMS], busy_shop[ORDERS], full_dimensions(busy_shop), day(9))
+    for name in ("sales_by_state", "sales_by_category", "customer_segments_history", "revenue_trend"):
+        assert not any("order_id" in columns for columns in inputs_of(REPORTS[name](warehouse)))
+
+
+def test_a_rescan_counts_every_id_once(spark):
+    fact = spark.range(-200, 200, numPartitions=3).selectExpr(
+        "IF(id % 7 = 0, NULL, id div 2) AS order_id",
+        "nullif(id % 9, 0) * 1000000000000000000 AS customer_id",
+        "nullif(id % 7, 1) AS shop",
+        "IF(id < 0, NULL, DATE '2024-01-01') AS order_date_key",
+        "nullif(id % 7, 2) AS quantity",
+        *(f"decimal(id) AS {name}_amount" for name in ("gross_sales", "net_sales", "discount")),
+    )
+    once, twice = (sales_by(fact, ORDER_YEAR, "shop", rescan=rescan, buyers="customer_id") for rescan in (False, True))
+    assert (twice.dtypes, bag(twice)) == (once.dtypes, bag(once))

@@ -5,6 +5,8 @@ groups of older data; and the keys themselves, packed 64 neighbours to a bit mas
 enough to broadcast even when the batch is not.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +29,18 @@ def possible_partners(stored: DataFrame, key: str, wanted: DataFrame, wanted_key
     return narrowed
 
 
+def key_masks(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """The set of keys in each group of SQL expressions: a ``mask`` with a bit per key for each ``mask_no``."""
+    return aggregate(rows, [*by, f"shiftright({key}, 6) AS mask_no"], mask=f"bit_or(shiftleft(1L, int({key} & 63)))")
+
+
 def _narrow(stored: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, bool]:
     """The stored rows that may have one of the keys, and whether all of them do."""
     low, high, key_count = keys.selectExpr("min(wanted_key)", "max(wanted_key)", "count(wanted_key)").first()
     if key_count == 0:
         return stored.limit(0), True
     in_range = stored.where(f"{key} BETWEEN {low} AND {high}")
-    masks = aggregate(
-        keys, ["shiftright(wanted_key, 6) AS mask_no"], mask="bit_or(shiftleft(1L, int(wanted_key & 63)))"
-    )
+    masks = key_masks(keys, "wanted_key")
     if key_count > MAX_BROADCAST_MASKS and masks.count() > MAX_BROADCAST_MASKS:
         return in_range, False
     is_wanted = F.expr(f"shiftright({key}, 6) = mask_no AND getbit(mask, int({key} & 63)) = 1")

@@ -8,7 +8,7 @@ from tillbook.history.changes import ADDRESS_PARTS
 from tillbook.operators.components import connected_components, link_by_shared_values
 from tillbook.operators.ranking import with_quantile_scores
 from tillbook.operators.relational import aggregate, look_up
-from tillbook.reports.sales import ORDER_MONTH, ORDER_YEAR
+from tillbook.reports.sales import ORDER_MONTH, ORDER_YEAR, sales_by
 from tillbook.session import materialize
 
 
@@ -17,10 +17,10 @@ def purchases(fact: DataFrame) -> DataFrame:
     return fact.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
 
 
-def segment_history(fact: DataFrame, segment_column: str) -> DataFrame:
+def segment_history(fact: DataFrame, segment_column: str, rescan: bool = False) -> DataFrame:
     """Buyers and sales per year and segment. A customer who moves counts in each segment they ordered from."""
     groups = [ORDER_YEAR, f"{segment_column} AS segment"]
-    return aggregate(fact, groups, buyer_count="count(DISTINCT customer_id)", **SALES_TOTALS)
+    return sales_by(fact, *groups, rescan=rescan, buyer_count="customer_id")
 
 
 def cohorts(fact: DataFrame) -> DataFrame:

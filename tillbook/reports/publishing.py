@@ -20,8 +20,12 @@ from tillbook.warehouse import Warehouse
 Report = Callable[[Warehouse], DataFrame]
 
 
-def _sales(*groups: str) -> Report:
-    return lambda warehouse: sales_by(warehouse.fact.read(), *groups)
+def _sales(*groups: str, rescan: bool = False) -> Report:
+    return lambda warehouse: sales_by(warehouse.fact.read(), *groups, rescan=rescan)
+
+
+def _segments(warehouse: Warehouse) -> DataFrame:
+    return segment_history(warehouse.fact.read(), "customer_state", rescan=True)
 
 
 def _category_moves(warehouse: Warehouse) -> DataFrame:
@@ -31,13 +35,13 @@ def _category_moves(warehouse: Warehouse) -> DataFrame:
 
 REPORTS: Mapping[str, Report] = {
     "sales_by_customer": _sales("customer_id", "customer_fname", "customer_lname"),
-    "sales_by_city": _sales("customer_state", "customer_city"),
-    "sales_by_state": _sales("customer_state"),
+    "sales_by_city": _sales("customer_state", "customer_city", rescan=True),
+    "sales_by_state": _sales("customer_state", rescan=True),
     "sales_by_product": _sales("product_id", "product_name"),
-    "sales_by_category": _sales("category_id", "category_name"),
-    "sales_by_department": _sales("department_id", "department_name"),
-    "customer_segments_history": lambda warehouse: segment_history(warehouse.fact.read(), "customer_state"),
-    "revenue_trend": lambda warehouse: trend(warehouse.fact.read()),
+    "sales_by_category": _sales("category_id", "category_name", rescan=True),
+    "sales_by_department": _sales("department_id", "department_name", rescan=True),
+    "customer_segments_history": _segments,
+    "revenue_trend": lambda warehouse: trend(warehouse.fact.read(), rescan=True),
     "product_category_movement": _category_moves,
     "customer_address_changes": lambda warehouse: address_changes(warehouse.dimension(CUSTOMERS).read()),
 }

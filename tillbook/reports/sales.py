@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import SALES_TOTALS, ratio, total_or_zero
 from tillbook.functions.times import month_of
 from tillbook.model import CUSTOMERS, PRODUCTS, Master
-from tillbook.operators.relational import aggregate
+from tillbook.operators.key_filter import key_masks
+from tillbook.operators.relational import aggregate, union_all
 from tillbook.plans.dimensions import Dimensions
 from tillbook.plans.fact import attach_versions, joined_in_key_order, order_headers, order_lines
 
@@ -20,9 +21,20 @@ ORDER_YEAR = "year(order_date_key) AS order_year"
 GRAINS = ("week", "month", "quarter", "year")
 
 
-def sales_by(fact: DataFrame, *groups: str) -> DataFrame:
-    """Lines, orders, quantity, gross, net and discount per group of columns or SQL expressions."""
-    return aggregate(fact, groups, **SALES_TOTALS)
+def sales_by(fact: DataFrame, *groups: str, rescan: bool = False, **counted_ids: str) -> DataFrame:
+    """Lines, orders, quantity, gross, net and discount per group of columns or SQL expressions.
+
+    Each of ``counted_ids`` names the count of an id column's different values. ``rescan`` is for large groups of a
+    stored fact: ids are counted as bit masks in a scan of their own, so that no sums are shuffled with each id.
+    """
+    measures = {**{name: f"count(DISTINCT {key})" for name, key in counted_ids.items()}, **SALES_TOTALS}
+    if not rescan:
+        return aggregate(fact, groups, **measures)
+    counted_ids["order_count"] = "order_id"
+    sums = aggregate(fact, groups, **{name: total for name, total in measures.items() if name not in counted_ids})
+    counts = (key_masks(fact, key, groups).withColumn(name, F.bit_count("mask")) for name, key in counted_ids.items())
+    gathered = {name: f"coalesce(sum({name}), 0)" if name in counted_ids else f"max({name})" for name in measures}
+    return aggregate(union_all([sums, *counts]), [f"`{name}`" for name in sums.columns[: len(groups)]], **gathered)
 
 
 def attach_attributes(fact: DataFrame, dimension: DataFrame, master: Master, *attributes: str) -> DataFrame:
@@ -56,7 +68,7 @@ def status_shares(fact: DataFrame) -> DataFrame:
     return sales_by(fact, ORDER_MONTH, "order_status").selectExpr("*", f"{share} AS net_share")
 
 
-def trend(fact: DataFrame, grain: str = "month") -> DataFrame:
+def trend(fact: DataFrame, grain: str = "month", rescan: bool = False) -> DataFrame:
     """Sales per period (``order_<grain>``), the change from the previous period with sales, and the running net.
 
     Undated lines form a row of their own that takes no part in either.
@@ -65,7 +77,7 @@ def trend(fact: DataFrame, grain: str = "month") -> DataFrame:
         raise ValueError(f"Unknown grain {grain!r}; choose from {GRAINS}.")
     period = f"order_{grain}"
     in_order = f"OVER (PARTITION BY {period} IS NULL ORDER BY {period})"
-    return sales_by(fact, f"trunc(order_date_key, '{grain}') AS {period}").selectExpr(
+    return sales_by(fact, f"trunc(order_date_key, '{grain}') AS {period}", rescan=rescan).selectExpr(
         "*",
         f"net - lag(net) {in_order} AS net_change",
         f"IF({period} IS NULL, NULL, sum(coalesce(net, 0)) {in_order}) AS running_net",
