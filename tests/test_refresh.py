@@ -5,6 +5,7 @@ import pytest
 from tests.support import bag, customer, day, deliveries, item, order, product, values
 from tillbook.mart.refresh import TASKS, TEST_REPORTS, refresh, table_census
 from tillbook.model import CUSTOMERS, ORDERS
+from tillbook.sources.deliveries import Deliveries
 from tillbook.sources.table import Table
 
 
@@ -68,3 +69,21 @@ def test_unknown_tasks_and_missing_input_are_refused(raw, warehouse):
         refresh(raw, warehouse, day(10), ["facts"])
     with pytest.raises(FileNotFoundError, match="stg_"):
         refresh(raw, warehouse, day(10), ["fact"])
+
+
+def test_a_repeated_run_writes_again_only_what_has_changed_since(spark, raw, warehouse):
+    def folders_after(delivered):
+        refresh(delivered, warehouse, day(10), TASKS[:-1])
+        return {name: table.contents().folders for name, table in warehouse.star_schema().items()}
+
+    first = folders_after(raw)
+    assert folders_after(raw) == first
+
+    resent = deliveries(spark, customers=[customer(2, day(10))])
+    second = folders_after(Deliveries(spark, lambda entity: (resent if entity is CUSTOMERS else raw)[entity]))
+    assert {name for name in first if first[name] != second[name]} == {
+        "stg_customers",
+        "snap_customers",
+        "dim_customers",
+    }
+    assert values(warehouse.dimension(CUSTOMERS).read(), "customer_id") == [1, 2]

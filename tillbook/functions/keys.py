@@ -27,3 +27,8 @@ def dimension_key(key: str) -> str:
 def fingerprint(columns: Iterable[str]) -> str:
     """A 64-bit hash of a row. Each column's nullness is hashed too, since xxhash64 skips nulls."""
     return f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in columns)})"
+
+
+def halves(number: str) -> tuple[str, str]:
+    """The two signed 32-bit halves of a fingerprint, billions of which add up without overflow."""
+    return f"shiftright({number}, 32)", f"shiftright(shiftleft({number}, 32), 32)"

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillbook.functions.keys import fingerprint, halves
 from tillbook.functions.times import END_OF_TIME, run_label, timestamp
 from tillbook.history.snapshot import Snapshot, rebuild_dimension
 from tillbook.mart.fact_loads import load_fact
@@ -67,6 +68,8 @@ def stage_sources(raw: Deliveries, warehouse: Warehouse, run_time: datetime, ext
 
     With ``extend``, a transaction table only gains the deliveries since it was last staged. The result
     is the same as long as past deliveries are left alone, and the cost no longer grows with history.
+
+    A restart keeps a table that it has already staged for this run, if that still holds the delivered rows.
     """
 
     def stage(entity: Entity) -> None:
@@ -75,6 +78,8 @@ def stage_sources(raw: Deliveries, warehouse: Warehouse, run_time: datetime, ext
         staged_until = datetime.fromisoformat(stored.notes.get("staged_until", END_OF_TIME.isoformat()))
         if extend and entity in TRANSACTIONS and staged_until <= run_time:
             contents = stored + table.stage(staged(delivered.after(staged_until), entity))
+        elif stored.folders and staged_until == run_time and _same_rows(stored.read(), staged(delivered, entity)):
+            return
         else:
             contents = table.stage(staged(delivered, entity))
         table.publish(contents, staged_until=run_time.isoformat())
@@ -86,14 +91,20 @@ def capture_history(warehouse: Warehouse, run_time: datetime) -> None:
     """Advance the four snapshots by the staged extracts. Changes are dated at the run that detects them."""
 
     def capture(master: Master) -> None:
-        Snapshot.of(warehouse, master).apply(warehouse.staging(master).read(), run_time)
+        snapshot, extract = Snapshot.of(warehouse, master), warehouse.staging(master)
+        _unless_done(snapshot.table, extract, lambda: snapshot.apply(extract.read(), run_time), run_label(run_time))
 
     in_parallel(warehouse.spark, capture, MASTERS)
 
 
 def rebuild_dimensions(warehouse: Warehouse) -> None:
     """Replace the four dimensions by ones built from the stored snapshots."""
-    in_parallel(warehouse.spark, partial(rebuild_dimension, warehouse), MASTERS)
+
+    def rebuild(master: Master) -> None:
+        step = partial(rebuild_dimension, warehouse, master)
+        _unless_done(warehouse.dimension(master), warehouse.snapshot(master), step)
+
+    in_parallel(warehouse.spark, rebuild, MASTERS)
 
 
 def rebuild_calendar(warehouse: Warehouse) -> None:
@@ -133,3 +144,25 @@ def table_census(warehouse: Warehouse, run_time: datetime) -> DataFrame:
         for name in (master.snapshot_name, master.dimension_name)
     )
     return union_all([*histories, count(FACT_NAME, FACT_KEY, "loaded_at")])
+
+
+def _unless_done(target: Table, source: Table, step: Callable[[], object], run: str = "") -> None:
+    """Let ``step`` update ``target`` from ``source``, unless it did so for ``run`` and neither has changed since.
+
+    Published files never change, so their names stand for the rows. A step counts as done only after it has ended.
+    """
+    inputs, stored = [run, source.contents().sources()], target.contents()
+    if stored.notes.get("last_step") != [*inputs, stored.sources()]:
+        step()
+        updated = target.contents()
+        target.publish(updated, last_step=[*inputs, updated.sources()])
+
+
+def _same_rows(stored: DataFrame, wanted: DataFrame) -> bool:
+    """Whether two bags agree in their columns, their size and the sums of their rows' 64-bit fingerprints."""
+
+    def digest(rows: DataFrame) -> tuple:
+        contents = rows.selectExpr(f"{fingerprint(rows.columns)} AS content")
+        return tuple(contents.selectExpr("count(*)", *(f"sum({half})" for half in halves("content"))).first())
+
+    return stored.dtypes == wanted.dtypes and digest(stored) == digest(wanted)
