@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import bag, customer, day, deliveries, item, order, product, settings_of, values
 from tillbook.history.snapshot import backfill_dimensions
@@ -254,3 +255,14 @@ def test_a_rescan_counts_every_id_once(spark):
     )
     once, twice = (sales_by(fact, ORDER_YEAR, "shop", rescan=rescan, buyers="customer_id") for rescan in (False, True))
     assert (twice.dtypes, bag(twice)) == (once.dtypes, bag(once))
+
+
+def test_drift_is_exact_to_the_cent_without_shuffling_decimal_sums(raw, warehouse, inputs_of):
+    stored = fact_loads.rebuild_fact(warehouse, raw[ORDER_ITEMS], raw[ORDERS], full_dimensions(raw), day(9))
+    net = "CAST(CASE order_item_id WHEN 1 THEN -99999999.99 WHEN 3 THEN 10 END AS DECIMAL(10,2))"
+    drifted = repair.drift(stored, stored.withColumn("net_sales_amount", F.expr(net)))
+    assert bag(drifted, "order_item_id", "reason", "string(net_difference)") == Counter(
+        [(1, "values", "-100000009.99"), (2, "values", "-10.00")]
+    )
+    # A partial sum of decimals travels with this flag.
+    assert not any("isEmpty" in columns for columns in inputs_of(drifted))

@@ -31,9 +31,10 @@ from tillbook.operators.checks import column_profile
 from tillbook.operators.relational import aggregate, union_all
 from tillbook.plans.dimensions import full_dimensions
 from tillbook.plans.fact import FACT_KEY, order_lines
+from tillbook.plans.popularity import popular_products
 from tillbook.plans.staging import staged
 from tillbook.reports.sales import ORDER_MONTH, sales_by
-from tillbook.session import in_parallel, local_rows
+from tillbook.session import in_parallel, local_rows, materialize
 from tillbook.sources.archive import csv_lines, restore_files
 from tillbook.sources.deliveries import read_deliveries
 from tillbook.warehouse import Warehouse
@@ -133,8 +134,10 @@ def fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the order items on which the incrementally loaded fact differs from a full rebuild."""
     raw, warehouse = read_deliveries(spark, data_dir), Warehouse.temporary(spark)
     fact_loads.replay_fact_loads(raw, warehouse)
-    rebuilt = order_lines(staged(raw, ORDER_ITEMS), staged(raw, ORDERS), warehouse.read_dimensions())
-    return drift(warehouse.fact.read(), rebuilt)
+    items, dimensions = staged(raw, ORDER_ITEMS), warehouse.read_dimensions()
+    with popular_products(items, dimensions[PRODUCTS]) as popular:
+        rebuilt = order_lines(items, staged(raw, ORDERS), dimensions, popular)
+        return materialize(drift(warehouse.fact.read(), rebuilt))
 
 
 def fact_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.keys import fingerprint
-from tillbook.functions.measures import total_or_zero
+from tillbook.functions.keys import fingerprint, halves
+from tillbook.functions.measures import TOTAL_AMOUNT
 from tillbook.functions.times import BEGINNING_OF_TIME, UNDATED, timestamp, valid_at
 from tillbook.model import Master
 from tillbook.operators.relational import aggregate, union_all
@@ -108,24 +108,25 @@ def rematch(fact: Table, suspects: DataFrame, dimensions: Dimensions, accept: st
 def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The order items whose rows, taken as bags and apart from the load time, differ between two facts.
 
-    Bags of one size are compared by the sum of their rows' 64-bit fingerprints, so that four narrow
-    columns are shuffled instead of two whole facts.
+    Bags of one size are compared by the sum of their rows' 64-bit fingerprints, so that a few numbers
+    are shuffled instead of two whole facts. All are summed as integers, which take half the room of wide decimals.
     """
     content = fingerprint(name for name in FACT_COLUMNS if name != "loaded_at")
     sides = union_all(
-        fact.selectExpr(FACT_KEY, "net_sales_amount", f"CAST({content} AS DECIMAL(20,0)) AS content", f"{side} AS side")
+        fact.selectExpr(FACT_KEY, "bigint(net_sales_amount * 100) AS cents", f"{content} AS content", f"{side} AS side")
         for fact, side in [(stored, -1), (rebuilt, 1)]
     )
+    unbalanced = " OR ".join(f"sum(side * {half}) != 0" for half in halves("content"))
     items = aggregate(
         sides,
         [FACT_KEY],
-        reason="""
+        reason=f"""
             CASE WHEN count_if(side < 0) = 0 THEN 'missing'
                  WHEN count_if(side < 0) != count_if(side > 0) THEN 'row_count'
-                 WHEN sum(side * content) != 0 THEN 'values' END""",
+                 WHEN {unbalanced} THEN 'values' END""",
         stored_rows="count_if(side < 0)",
         rebuilt_rows="count_if(side > 0)",
-        net_difference=total_or_zero("side * net_sales_amount"),
+        net_difference=f"CAST(coalesce(sum(side * cents), 0) * 0.01 AS {TOTAL_AMOUNT})",
     )
     return items.where("reason IS NOT NULL")
 
