@@ -2,17 +2,20 @@
 
 import re
 from collections import Counter
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import bag, customer, day, deliveries, item, order, product, settings_of, values
-from tillbook.history.snapshot import backfill_dimensions
+from tillbook.history.snapshot import Snapshot, backfill_dimensions, rebuild_dimension
 from tillbook.mart import fact_loads, repair
 from tillbook.mart.queries import QUARTERLY_SALES
 from tillbook.mart.refresh import rebuild_calendar, refresh
 from tillbook.model import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillbook.operators import key_filter
+from tillbook.operators.checks import Relationship, Unique, run_rules
 from tillbook.operators.merge import upsert
 from tillbook.plans import popularity
 from tillbook.plans.dimensions import full_dimensions
@@ -20,7 +23,7 @@ from tillbook.plans.fact import fact_rows, latest_headers
 from tillbook.reports import queries as reports
 from tillbook.reports.publishing import REPORTS
 from tillbook.reports.sales import ORDER_YEAR, lines_with_attributes, sales_by
-from tillbook.session import tune
+from tillbook.session import local_rows, tune
 from tillbook.sources import table as tables
 from tillbook.streaming.inbox import replay
 from tillbook.streaming.live_warehouse import LiveWarehouse
@@ -266,3 +269,42 @@ def test_drift_is_exact_to_the_cent_without_shuffling_decimal_sums(raw, warehous
     )
     # A partial sum of decimals travels with this flag.
     assert not any("isEmpty" in columns for columns in inputs_of(drifted))
+
+
+@pytest.fixture
+def shuffles_of_writes(monkeypatch, inputs_of):
+    """Collects, for each write, its columns and the columns that enter each of its shuffles."""
+    writes, write, one_plan_at_a_time = [], DataFrameWriter.parquet, Lock()
+
+    def record(writer, *args, **options):
+        with one_plan_at_a_time:
+            writes.append((writer._df.columns, inputs_of(writer._df)))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return writes
+
+
+@pytest.mark.parametrize("max_masks", [0, 100])
+def test_a_dimension_is_rebuilt_without_shuffling_its_texts(raw, warehouse, shuffles_of_writes, monkeypatch, max_masks):
+    monkeypatch.setattr(key_filter, "MAX_BROADCAST_MASKS", max_masks)
+    Snapshot.of(warehouse, CUSTOMERS).backfill(raw[CUSTOMERS])
+    rebuild_dimension(warehouse, CUSTOMERS)
+    assert bag(warehouse.dimension(CUSTOMERS).read()) == bag(full_dimensions(raw)[CUSTOMERS])
+    _, shuffles = shuffles_of_writes[-1]
+    assert any("customer_city" in columns for columns in shuffles) == (max_masks == 0)
+
+
+def test_rules_count_neighbouring_ids_together_and_still_tell_all_values_apart(spark, inputs_of):
+    ids = [-(2**63), -(2**63), -9, -8, -1, -1, 0, 7, 8, 8, 8, 2**63 - 1]
+    codes = ["ab", "AB", "0a", "a", "61", "61", "", "", "é", "c3a9", None, "00"]
+    tables = {
+        "child": local_rows(spark, zip(ids, codes), "id bigint, code string"),
+        "parent": local_rows(spark, [(-8, "a"), (1, "ab"), (8, "é")], "id bigint, code string"),
+    }
+    unique = [Unique("child", name) for name in ("id", "code")]
+    report = run_rules(tables, [*unique, *(Relationship("child", name, "parent", name) for name in ("id", "code"))])
+    assert bag(report, "column_name", "rule", "failures") == Counter(
+        [("id", "unique", 3), ("code", "unique", 2), ("id", "relationships", 8), ("code", "relationships", 8)]
+    )
+    assert not any("number" in columns for columns in inputs_of(report))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.times import BEGINNING_OF_TIME, run_label, run_label_of, timestamp
 from tillbook.model import MASTERS, Master
 from tillbook.operators import scd2
-from tillbook.operators.relational import union_all
+from tillbook.operators.key_filter import key_marker
+from tillbook.operators.relational import aggregate, union_all
 from tillbook.operators.scd2 import CLOSED, OPEN, OUT_OF_ORDER, REJECTED, Tracking
 from tillbook.operators.temporal import as_of
 from tillbook.plans.dimensions import Dimensions, build_dimension, full_history, tracking_of
@@ -141,8 +142,11 @@ class Snapshot:
 
 
 def rebuild_dimension(warehouse: Warehouse, master: Master) -> None:
-    """Replace the entity's dimension by one built from its stored snapshot."""
-    warehouse.dimension(master).overwrite(build_dimension(warehouse.snapshot(master).read(), master))
+    """Replace the entity's dimension by one built from its stored snapshot. Only ids and starts are shuffled."""
+    history = warehouse.snapshot(master).read()
+    starts = aggregate(history, [master.key], valid_from="min(valid_from)")
+    with key_marker(starts, master.key, "is_first", by=["valid_from"]) as mark_first:
+        warehouse.dimension(master).overwrite(build_dimension(mark_first(history), master, "is_first"))
 
 
 def backfill_dimensions(raw: Deliveries, warehouse: Warehouse, masters: Collection[Master] = MASTERS) -> Dimensions:

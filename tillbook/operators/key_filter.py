@@ -5,12 +5,14 @@ groups of older data; and the keys themselves, packed 64 neighbours to a bit mas
 enough to broadcast even when the batch is not.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.relational import aggregate, look_up
+from tillbook.session import materialized
 
 # A mask and its number take 16 bytes, and stand for up to 64 keys.
 MAX_BROADCAST_MASKS = 2_000_000
@@ -34,6 +36,25 @@ def key_masks(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     return aggregate(rows, [*by, f"shiftright({key}, 6) AS mask_no"], mask=f"bit_or(shiftleft(1L, int({key} & 63)))")
 
 
+@contextmanager
+def key_marker(
+    wanted: DataFrame, key: str, flag: str, by: Sequence[str] = ()
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that adds the column ``flag`` to rows: whether their key and columns ``by`` occur in ``wanted``.
+
+    ``wanted`` is computed once, and marked rows can be read until the block ends. They are shuffled only if the
+    masks are too many to broadcast.
+    """
+    with materialized(key_masks(wanted, key, by)) as stored:
+        masks = F.broadcast(stored) if stored.count() <= MAX_BROADCAST_MASKS else stored
+
+        def mark(rows: DataFrame) -> DataFrame:
+            matched = rows.selectExpr("*", f"shiftright({key}, 6) AS mask_no").join(masks, [*by, "mask_no"], "left")
+            return matched.selectExpr(*rows.columns, f"getbit(mask, int({key} & 63)) <=> 1 AS {flag}")
+
+        yield mark
+
+
 def _narrow(stored: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, bool]:
     """The stored rows that may have one of the keys, and whether all of them do."""
     low, high, key_count = keys.selectExpr("min(wanted_key)", "max(wanted_key)", "count(wanted_key)").first()

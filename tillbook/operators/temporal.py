@@ -33,9 +33,14 @@ def known_at(versions: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def backdate_first_version(versions: DataFrame, key: str, start: datetime = BEGINNING_OF_TIME) -> DataFrame:
-    """Move the start of each key's first version back, so that events from before it was seen find it."""
-    is_first = f"row_number() {_in_order(key)} = 1"
+def backdate_first_version(
+    versions: DataFrame, key: str, start: datetime = BEGINNING_OF_TIME, is_first: str | None = None
+) -> DataFrame:
+    """Move the start of each key's first version back, so that events from before it was seen find it.
+
+    If a column ``is_first`` already marks those versions, nothing is shuffled.
+    """
+    is_first = is_first or f"row_number() {_in_order(key)} = 1"
     return versions.withColumn("valid_from", F.expr(f"IF({is_first}, {timestamp(start)}, valid_from)"))
 
 

@@ -25,10 +25,10 @@ def full_history(raw: Deliveries, master: Master) -> DataFrame:
     return history_of(raw[master], tracking_of(master))
 
 
-def build_dimension(history: DataFrame, master: Master) -> DataFrame:
+def build_dimension(history: DataFrame, master: Master, is_first: str | None = None) -> DataFrame:
     """Backdate each id's first version, then key every version by its id and start."""
     attributes = [f"{name} AS {master.dimension_renames.get(name, name)}" for name in master.tracked]
-    return backdate_first_version(history, master.key).selectExpr(
+    return backdate_first_version(history, master.key, is_first=is_first).selectExpr(
         f"{dimension_key(master.key)} AS {master.surrogate_key}",
         master.key,
         *attributes,
