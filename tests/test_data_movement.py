@@ -308,3 +308,22 @@ def test_rules_count_neighbouring_ids_together_and_still_tell_all_values_apart(s
         [("id", "unique", 3), ("code", "unique", 2), ("id", "relationships", 8), ("code", "relationships", 8)]
     )
     assert not any("number" in columns for columns in inputs_of(report))
+
+
+def test_only_streamed_lines_with_a_rival_are_ranked(spark, raw, warehouse, monkeypatch):
+    first = [item(1, 1, day(2)), item(-2, 1, day(2)), item(-2, 2, day(2)), item(3, 1, day(2)), item(3, 99, day(2))]
+    second = [item(1, 3, day(9)), item(4, 3, day(9)), item(5, None, day(9)), item(None, 3, day(9))]
+    ranked, rank = [], LatestLineFact._beating_stored_rows
+
+    def watched_rank(job, items):
+        ranked.append(values(items, "order_item_id"))
+        return rank(job, items)
+
+    monkeypatch.setattr(LatestLineFact, "_beating_stored_rows", watched_rank)
+    job = LatestLineFact(warehouse, latest_headers(raw[ORDERS]), backfill_dimensions(raw, warehouse))
+    replay(deliveries(spark, order_items=first + second), [ORDER_ITEMS], job)
+    assert ranked == [[-2, -2, 3], [1]]
+    assert bag(job.table.read(), "order_item_id", "order_id") == Counter([(1, 3), (-2, 2), (3, 1), (4, 3)])
+    assert bag(warehouse.quarantine("fact_sales").read(), "order_item_id", "reason") == Counter(
+        [(3, "unknown_order"), (5, "unknown_order"), (None, "null_id")]
+    )

@@ -4,6 +4,12 @@ Most keys occur once or twice, so a count per key shrinks little before its shuf
 same file, so a count per block does. Scattered keys are counted just as exactly, with a block each.
 """
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tillbook.operators.relational import aggregate
+
 BLOCK_BITS = 3
 BLOCK_SIZE = 1 << BLOCK_BITS
 
@@ -21,3 +27,14 @@ def slot_of(key: str) -> str:
 def counts_per_slot(slot: str) -> str:
     """An aggregate over a block's rows: the array of how many have each position."""
     return f"array({', '.join(f'count_if({slot} = {number})' for number in range(BLOCK_SIZE))})"
+
+
+def block_counts(rows: DataFrame, key: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and ``block_no``, the array ``name`` of each key's number of rows. Null keys are not counted."""
+    return aggregate(rows, [*by, f"{block_of(key)} AS block_no"], **{name: counts_per_slot(slot_of(key))})
+
+
+def repeated_keys(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """The non-null keys that occur more than once within a group of the columns ``by``, with that group."""
+    slots = block_counts(rows, key, "counts", by).selectExpr(*by, "block_no", "posexplode(counts) AS (slot, copies)")
+    return slots.where("copies > 1").selectExpr(*by, f"shiftleft(block_no, {BLOCK_BITS}) + slot AS {key}")

@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillbook.functions.measures import SALES_TOTALS
-from tillbook.model import ORDER_ITEMS, ORDERS, TRANSACTIONS, Entity
-from tillbook.operators.key_filter import possible_partners, rows_with_keys
+from tillbook.model import ORDER_ITEMS, ORDERS, PRODUCTS, TRANSACTIONS, Entity
+from tillbook.operators.key_counts import repeated_keys
+from tillbook.operators.key_filter import key_marker, possible_partners, rows_with_keys
 from tillbook.operators.merge import accumulate, upsert
 from tillbook.operators.relational import aggregate, greatest_per_key, union_all
 from tillbook.plans.dimensions import Dimensions
 from tillbook.plans.fact import FACT_COLUMNS, FACT_KEY, FACT_NAME, order_lines
+from tillbook.plans.popularity import popular_products
 from tillbook.session import in_parallel, materialized
 from tillbook.sources.table import Table
 from tillbook.streaming.inbox import batch_label, claim, rows_of
@@ -92,6 +94,7 @@ class LatestLineFact:
     """Keeps a fact with one row per order item: its last delivered line, in whatever order lines arrive.
 
     ``headers`` has one row per order. A row's ``loaded_at`` is the run that its line was delivered for.
+    Only lines whose id is repeated in the batch or already stored are shuffled to find the last one.
     """
 
     warehouse: Warehouse
@@ -106,12 +109,27 @@ class LatestLineFact:
         claim(self.table)
         items = rows_of(batch, ORDER_ITEMS)
         headers = possible_partners(self.headers, "order_id", items, "order_item_order_id")
-        reason = f"CASE WHEN {FACT_KEY} IS NULL THEN 'null_id' WHEN order_id IS NULL THEN 'unknown_order' END"
-        matched = items.join(headers.select("order_id"), items.order_item_order_id == headers.order_id, "left")
-        with materialized(matched.selectExpr(*items.columns, f"{reason} AS reason")) as judged:
+        reason = f"CASE WHEN {FACT_KEY} IS NULL THEN 'null_id' WHEN NOT has_header THEN 'unknown_order' END"
+        order_ids = headers.selectExpr("order_id AS order_item_order_id")
+        with (
+            key_marker(order_ids, "order_item_order_id", "has_header") as mark_headed,
+            key_marker(self._contested_ids(items), FACT_KEY, "contested") as mark_contested,
+            popular_products(items, self.dimensions[PRODUCTS]) as popular,
+        ):
+            judged = mark_headed(items).selectExpr(*items.columns, f"{reason} AS reason")
             self.warehouse.quarantine(FACT_NAME).put(batch_label(batch_id), judged.where("reason IS NOT NULL"))
-            winners = self._beating_stored_rows(judged.where("reason IS NULL")).withColumnRenamed("run_ts", "loaded_at")
-            upsert(self.table, order_lines(winners, headers, self.dimensions).selectExpr(*FACT_COLUMNS), FACT_KEY)
+            usable = mark_contested(judged.where("reason IS NULL"))
+            lone, contested = (usable.where(kind).select(*items.columns) for kind in ("NOT contested", "contested"))
+            with materialized(self._beating_stored_rows(contested)) as winners:
+                lines = union_all([lone, winners]).withColumnRenamed("run_ts", "loaded_at")
+                rows = order_lines(lines, headers, self.dimensions, popular)
+                upsert(self.table, rows.selectExpr(*FACT_COLUMNS), FACT_KEY)
+
+    def _contested_ids(self, items: DataFrame) -> DataFrame:
+        repeated = repeated_keys(items, FACT_KEY)
+        if not self.table.exists():
+            return repeated
+        return repeated.union(rows_with_keys(self.table.read().select(FACT_KEY), items, FACT_KEY))
 
     def _beating_stored_rows(self, items: DataFrame) -> DataFrame:
         best = greatest_per_key(items, FACT_KEY, list(LINE_PRECEDENCE))
