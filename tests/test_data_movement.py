@@ -13,6 +13,7 @@ from tillbook.history.snapshot import Snapshot, backfill_dimensions, rebuild_dim
 from tillbook.mart import fact_loads, repair
 from tillbook.mart.queries import QUARTERLY_SALES
 from tillbook.mart.refresh import rebuild_calendar, refresh
+from tillbook.mart.summary import update_daily_summary
 from tillbook.model import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillbook.operators import key_filter
 from tillbook.operators.checks import Relationship, Unique, run_rules
@@ -327,3 +328,12 @@ def test_only_streamed_lines_with_a_rival_are_ranked(spark, raw, warehouse, monk
     assert bag(warehouse.quarantine("fact_sales").read(), "order_item_id", "reason") == Counter(
         [(3, "unknown_order"), (5, "unknown_order"), (None, "null_id")]
     )
+
+
+def test_the_daily_summary_shuffles_no_sums_per_order(raw, warehouse, shuffles_of_writes):
+    fact = fact_loads.rebuild_fact(warehouse, raw[ORDER_ITEMS], raw[ORDERS], full_dimensions(raw), day(9))
+    summary = warehouse.table("marts", "daily_sales")
+    update_daily_summary(summary, warehouse.fact)
+    assert bag(summary.read()) == bag(sales_by(fact, "order_date_key", "department_id"))
+    _, shuffles = shuffles_of_writes[-1]
+    assert shuffles and not any("order_id" in columns for columns in shuffles)

@@ -18,7 +18,7 @@ def update_daily_summary(summary: Table, fact: Table) -> None:
     if summary.exists() and summarised == sources:
         return
     stale_months = {month for month in {*summarised, *sources} if summarised.get(month) != sources.get(month)}
-    days = sales_by(source.only(stale_months).read(), "order_date_key", "department_id")
+    days = sales_by(source.only(stale_months).read(), "order_date_key", "department_id", rescan=True)
     if stored.folders:
         days = days.unionByName(stored.read().where(~F.expr(month_label("order_date_key")).isin(stale_months)))
     summary.overwrite(days, fact_sources=sources)
