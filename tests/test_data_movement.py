@@ -15,7 +15,7 @@ from tillbook.mart.queries import QUARTERLY_SALES
 from tillbook.mart.refresh import rebuild_calendar, refresh
 from tillbook.mart.summary import update_daily_summary
 from tillbook.model import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
-from tillbook.operators import key_filter
+from tillbook.operators import key_filter, scd2
 from tillbook.operators.checks import Relationship, Unique, run_rules
 from tillbook.operators.merge import upsert
 from tillbook.plans import popularity
@@ -337,3 +337,33 @@ def test_the_daily_summary_shuffles_no_sums_per_order(raw, warehouse, shuffles_o
     assert bag(summary.read()) == bag(sales_by(fact, "order_date_key", "department_id"))
     _, shuffles = shuffles_of_writes[-1]
     assert shuffles and not any("order_id" in columns for columns in shuffles)
+
+
+def test_candidates_are_counted_without_a_shuffled_row_per_order(spark, warehouse, shuffles_of_writes):
+    raw = deliveries(
+        spark,
+        orders=[order(order_id, day(1), day(2)) for order_id in (-1, 0, 7, 7, 8, None)],
+        order_items=[item(number, order_id, day(2)) for number, order_id in enumerate((-1, 1, 7, 7, 7, 8, None))],
+    )
+    load = fact_loads.load_fact(warehouse, raw[ORDER_ITEMS], raw[ORDERS], full_dimensions(raw), day(2))
+    fact_loads.log_load(warehouse, load, raw)
+    assert bag(fact_loads.read_load_log(warehouse), "candidate_count", "taken_count") == Counter([(8, 8)])
+    _, shuffles = shuffles_of_writes[-1]
+    assert shuffles and not any(columns & {"order_id", "order_item_order_id"} for columns in shuffles)
+
+
+def test_a_backfill_compares_only_the_extract_rows_that_share_an_id(spark, warehouse, monkeypatch):
+    first = [customer(1, day(2)), customer(2, day(2)), customer(2, day(2)), customer(None, day(2))]
+    second = [customer(1, day(9), state="ZR"), customer(1, day(9), state="XV"), customer(2, day(9), state="ZR")]
+    compared, compare = [], scd2._state_ranges
+
+    def watched_compare(extracts, tracking):
+        compared.append(bag(extracts, "customer_id", "run_ts"))
+        return compare(extracts, tracking)
+
+    monkeypatch.setattr(scd2, "_state_ranges", watched_compare)
+    stored = backfill_dimensions(deliveries(spark, customers=first + second), warehouse, [CUSTOMERS])[CUSTOMERS]
+    assert compared == [{(2, day(2)): 2, (1, day(9)): 2}]
+    assert bag(stored, "customer_id", "customer_state", "valid_to") == Counter(
+        [(1, "QB", None), (2, "QB", day(9)), (2, "ZR", None)]
+    )

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.times import BEGINNING_OF_TIME, run_label, run_label_of, timestamp
 from tillbook.model import MASTERS, Master
 from tillbook.operators import scd2
+from tillbook.operators.key_counts import repeated_keys
 from tillbook.operators.key_filter import key_marker
 from tillbook.operators.relational import aggregate, union_all
 from tillbook.operators.scd2 import CLOSED, OPEN, OUT_OF_ORDER, REJECTED, Tracking
 from tillbook.operators.temporal import as_of
-from tillbook.plans.dimensions import Dimensions, build_dimension, full_history, tracking_of
+from tillbook.plans.dimensions import Dimensions, build_dimension, tracking_of
 from tillbook.session import in_parallel, materialize, side_by_side
 from tillbook.sources.deliveries import Deliveries, delivered_at, run_times
 from tillbook.sources.table import Contents, Table
@@ -153,6 +154,9 @@ def backfill_dimensions(raw: Deliveries, warehouse: Warehouse, masters: Collecti
     """Store the dimensions over all delivered extracts, and return them as stored."""
 
     def store(master: Master) -> DataFrame:
-        return warehouse.dimension(master).overwrite(build_dimension(full_history(raw, master), master)).read()
+        repeats = repeated_keys(raw[master], master.key, by=["run_ts"])
+        with key_marker(repeats, master.key, "is_repeated", by=["run_ts"]) as mark_repeats:
+            history = scd2.history_of(mark_repeats(raw[master]), tracking_of(master), "is_repeated")
+            return warehouse.dimension(master).overwrite(build_dimension(history, master)).read()
 
     return dict(zip(masters, in_parallel(warehouse.spark, store, masters)))

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from tillbook.functions.times import run_label, timestamp, utc_now
 from tillbook.history.snapshot import backfill_dimensions
 from tillbook.model import ORDER_CORRECTIONS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillbook.operators.key_counts import block_counts
 from tillbook.operators.key_filter import possible_partners
 from tillbook.operators.merge import Merge, high_water_mark, past_mark, upsert
-from tillbook.operators.relational import aggregate, union_all
+from tillbook.operators.relational import union_all
 from tillbook.operators.temporal import known_at
 from tillbook.plans.dimensions import Dimensions
 from tillbook.plans.fact import FACT_KEY, FACT_NAME, corrected_headers, fact_rows, order_lines
@@ -148,8 +149,9 @@ def _completed_pairs(raw: Deliveries, after: datetime | None) -> DataFrame:
     """Counts of lines and headers per order, whose products are the pairs that were not complete by ``after``."""
 
     def counted(items: DataFrame, orders: DataFrame) -> DataFrame:
-        lines = aggregate(items, ["order_item_order_id AS order_id"], line_count="count(*)")
-        return lines.join(aggregate(orders, ["order_id"], header_count="count(*)"), "order_id")
+        lines = block_counts(items, "order_item_order_id", "line_count")
+        headers = block_counts(orders, "order_id", "header_count")
+        return lines.join(headers, "block_no").selectExpr("inline(arrays_zip(line_count, header_count))")
 
     if after is None:
         return counted(raw[ORDER_ITEMS], raw[ORDERS])

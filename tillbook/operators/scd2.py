@@ -58,9 +58,16 @@ class Tracking:
         return f"CASE WHEN {self.key} IS NULL THEN 'null_id' {undated} END"
 
 
-def agreed_states(extracts: DataFrame, tracking: Tracking) -> DataFrame:
-    """The ``state`` of each key in each extract (``run_ts``) in which its rows agree."""
-    return _state_ranges(extracts, tracking).where("state = greatest_state").drop("greatest_state")
+def agreed_states(extracts: DataFrame, tracking: Tracking, is_repeated: str | None = None) -> DataFrame:
+    """The ``state`` of each key in each extract (``run_ts``) in which its rows agree.
+
+    If a column ``is_repeated`` marks the rows whose key occurs again in their extract, only those are shuffled.
+    """
+    if is_repeated is None:
+        return _state_ranges(extracts, tracking).where("state = greatest_state").drop("greatest_state")
+    lone = extracts.where(f"{tracking.key} IS NOT NULL AND NOT {is_repeated}")
+    states = lone.selectExpr(tracking.key, "run_ts", f"{tracking.state} AS state")
+    return union_all([states, agreed_states(extracts.where(is_repeated), tracking)])
 
 
 def disagreements(extracts: DataFrame, tracking: Tracking) -> DataFrame:
@@ -77,13 +84,13 @@ def _state_ranges(extracts: DataFrame, tracking: Tracking) -> DataFrame:
     )
 
 
-def history_of(extracts: DataFrame, tracking: Tracking) -> DataFrame:
+def history_of(extracts: DataFrame, tracking: Tracking, is_repeated: str | None = None) -> DataFrame:
     """The history that applying the extracts one by one would leave, computed in a single pass."""
     if tracking.updated_at:
         raise ValueError("History by edit time has to be built extract by extract.")
     in_order = f"OVER (PARTITION BY {tracking.key} ORDER BY run_ts)"
     versions = (
-        agreed_states(extracts, tracking)
+        agreed_states(extracts, tracking, is_repeated)
         .selectExpr("*", f"state <=> lag(state) {in_order} AS unchanged")
         .where("NOT unchanged")
         .selectExpr(
